@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_gateway_time
+from tillbook.functions.json_text import constant
 from tillbook.models.evaluation import Evaluation, reported
 from tillbook.operators.groups import smallest_per_key
 from tillbook.operators.rows import compute_once
@@ -41,6 +41,19 @@ def _attempts(history: DataFrame) -> DataFrame:
     )
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression over the sparse ``features``.
+
+    ``model.transform`` would ship the training summary, and with it the session, to the tasks;
+    that fails once the session has observed any metric.
+    """
+    weights = constant(model.coefficients.toArray().tolist(), "array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda at, x: weights[at] * x)
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-margin))
+
+
 def predict_declines(history: DataFrame, cutoff: date) -> Evaluation:
     """Fit a logistic regression on attempts before ``cutoff`` and score those from then on."""
     hasher = FeatureHasher(
@@ -57,8 +70,7 @@ def predict_declines(history: DataFrame, cutoff: date) -> Evaluation:
         regression = LogisticRegression(
             family="binomial", regParam=0.002, standardization=False, tol=1e-4
         )
-        test = regression.fit(train).transform(test)
-        score = vector_to_array(F.col("probability"))[1]
+        score = _probability(regression.fit(train))
     scored = test.select(*_ATTEMPT, "declined", score.alias("score"), "label")
 
     area = None
