@@ -5,7 +5,7 @@ from fnmatch import fnmatchcase
 from functools import cached_property
 
 from tests.brute_force import files
-from tests.brute_force.values import day, digest, pick
+from tests.brute_force.values import day, digest, grouped, ordering, pick
 
 NAME_RULES = {
     "z": ["REPZ*.TXT"],
@@ -36,10 +36,14 @@ def parsed(file):
     return files.read_file(file["content"], file["feed"])
 
 
-def run_counters(lake, names):
+def run_by_name(lake, names):
     """One run over the files; adds the names that gave rows to ``names``."""
     new = [file for file in lake if (file["feed"], file["basename"]) not in names]
     names |= {(file["feed"], file["basename"]) for file in new if parsed(file)["rows"]}
+    return run_counters(lake, new)
+
+
+def run_counters(lake, new):
     for feed in NAME_RULES:
         results = [parsed(file) for file in new if file["feed"] == feed]
         yield {
@@ -177,9 +181,19 @@ class LakeAnswers:
 
     @property
     def process_lake(self):
-        counters = run_counters(self.routed, self.ledger_names)
+        counters = run_by_name(self.routed, self.ledger_names)
         return [row | {"registros": row["cargados"]} for row in counters]
 
+    @property
+    def process_lake_by_content(self):
+        loaded = grouped(self.table("load_ledger"), "feed", "filename")
+        new = [
+            min(twins, key=ordering("path"))
+            for twins in grouped(self.routed, "feed", "etiqueta", "basename", "content").values()
+            if not any((twin["feed"], twin["path"]) in loaded for twin in twins)
+        ]
+        return [row | {"registros": row["cargados"]} for row in run_counters(self.routed, new)]
+
     @property
     def process_lake_scoped(self):
         scopes = [
@@ -191,21 +205,18 @@ class LakeAnswers:
         ]
         names = self.ledger_names
         for n, scope in enumerate(scopes, start=1):
-            for row in run_counters(list(filter(scope, self.routed)), names):
+            for row in run_by_name(list(filter(scope, self.routed)), names):
                 yield {"request_no": n} | row
 
-    def file_outcomes(self, lake):
+    @property
+    def stream_process_lake(self):
         names = self.ledger_names
-        for file in lake:
+        for file in self.routed:
             outcome = "failed" if parsed(file)["failed"] else "read"
             outcome = "skipped" if (file["feed"], file["basename"]) in names else outcome
             n_rows = len(parsed(file)["rows"]) if outcome == "read" else 0
             yield pick(file, "path", "feed") | {"outcome": outcome, "n_rows": n_rows}
 
-    @property
-    def stream_process_lake(self):
-        return self.file_outcomes(self.routed)
-
     @property
     def process_lake_restart(self):
         return [

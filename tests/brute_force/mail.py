@@ -201,7 +201,7 @@ class MailAnswers:
 
     @property
     def stream_transfer_alerts(self):
-        return self.transfers(self.pending_alerts)
+        return [pick(row, *(row.keys() - {"memo"})) for row in self.transfers(self.pending_alerts)]
 
     @cached_property
     def attachments(self):
@@ -321,9 +321,12 @@ class MailAnswers:
 
     @cached_property
     def landings(self):
+        return self._landings(BUSINESS_FILES)
+
+    def _landings(self, names):
         taken, stopped, landings = {file["path"] for file in self.lake}, set(), []
         for part in self.attachments:
-            wanted = part["pending"] and is_named(part["filename"], BUSINESS_FILES)
+            wanted = part["pending"] and is_named(part["filename"], names)
             if not wanted or part["msg_id"] in stopped:
                 continue
             outcome = first_true(error=part["status"] != "ok", exists=part["path"] in taken, uploaded=True)
@@ -383,17 +386,30 @@ class MailAnswers:
                 "status": status,
             }
 
+    def _through_the_lake(self, landings, more_feeds):
+        landed = {r["path"]: pick(r, "path", "content") for r in landings if r["outcome"] == "uploaded"}
+        names = self.ledger_names
+        for file in map(described, [*self.lake, *landed.values()]):
+            more = (feed for feed in more_feeds if is_named(file["basename"], MAIL_RULES[feed]))
+            feed = file["feed"] or next(more, None)
+            is_new = feed and (feed, file["basename"]) not in names
+            if is_new and (rows := files.read_file(file["content"], feed, not file["feed"])["rows"]):
+                yield {
+                    "feed": file["feed"] or more_feeds[feed],
+                    "filename": file["path"],
+                    "etiqueta": file["etiqueta"],
+                    "from_mail": file["path"] in landed,
+                    "n_rows": len(rows),
+                }
+
     @property
     def mail_to_warehouse(self):
-        landed = {row["path"]: described(pick(row, "path", "content")) for row in self.uploads}
-        lake = self.routed + [file for file in landed.values() if file["feed"]]
-        return [
-            pick(file, "feed", "n_rows")
-            | {"filename": file["path"], "from_mail": file["path"] in landed}
-            | pick(described(file), "etiqueta")
-            for file in self.file_outcomes(lake)
-            if file["n_rows"]
-        ]
+        return self._through_the_lake(self.landings, {})
+
+    @property
+    def mail_to_warehouse_all_formats(self):
+        landings = self._landings([*BUSINESS_FILES, "*.CSV"])
+        return self._through_the_lake(landings, {"ubii": "ubii_lotes", "platco": "platco"})
 
     @property
     def mail_lake_completeness(self):

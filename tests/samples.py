@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillbook.mail.mailbox import Mailbox
 from tillbook.sources.inputs import INPUT_SCHEMAS
 
 NOON = datetime(2026, 3, 29, 12, tzinfo=UTC)
@@ -178,3 +179,19 @@ def frame(spark, table, rows):
     """Dict rows as a frame with the schema of an input table, or of a DDL string."""
     schema = StructType.fromDDL(INPUT_SCHEMAS.get(table, table))
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def mailbox(spark, *mail):
+    """A mailbox with the one branch "Odd", from messages and ``mail_with_files`` pairs."""
+    pairs = [item if isinstance(item, tuple) else (item, []) for item in mail]
+    return Mailbox(
+        frame(spark, "mail_messages", [row for row, _ in pairs]),
+        frame(spark, "mail_attachments", [row for _, stored in pairs for row in stored]),
+        frame(spark, "mail_labels", [{"id": "odd", "name": "odd"}]),
+        frame(spark, "branches", [{"list_pos": 1, "etiqueta": "Odd"}]),
+    )
+
+
+def alert(msg_id, code="777", payer="Alex Uno", **more):
+    body = f"{payer} sent you money\nAmount $10\nTransaction number {code}"
+    return message(msg_id, text_part(body), From="alerts@bank-a.example", **more)

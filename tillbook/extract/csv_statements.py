@@ -7,7 +7,7 @@ from tillbook.extract.rejects import row_reject
 from tillbook.functions.amounts import point_amount
 from tillbook.functions.dates import DAY_FIRST_SLASHES, parse_date
 from tillbook.functions.text import strip
-from tillbook.operators.positional import with_typed_columns
+from tillbook.operators.positional import TypedColumns
 from tillbook.operators.rows import compute_once, explode_numbered
 from tillbook.schemas import PLATCO_TRANSACTION
 from tillbook.sources.csv_files import csv_records, record_fields
@@ -16,11 +16,14 @@ _PREAMBLE_RECORDS = 4
 _REQUIRED_FIELDS = 4
 _FOOTER = "totales"
 
-_CONVERTERS = {
-    "string": strip,
-    "date": lambda text: parse_date(strip(text), DAY_FIRST_SLASHES),
-    "double": lambda text: point_amount(strip(text)),
-}
+_COLUMNS = TypedColumns(
+    PLATCO_TRANSACTION,
+    {
+        "string": strip,
+        "date": lambda text: parse_date(strip(text), DAY_FIRST_SLASHES),
+        "double": lambda text: point_amount(strip(text)),
+    },
+)
 
 
 def parse_csv_statements(files: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def parse_csv_statements(files: DataFrame) -> DataFrame:
     )
     body = records.where(F.col("record_no") > _PREAMBLE_RECORDS).drop("content", "records")
     rows = compute_once(body, fields=record_fields(F.col("record")))
-    typed = with_typed_columns(rows, F.col("fields"), PLATCO_TRANSACTION, _CONVERTERS)
+    typed = _COLUMNS.add_to(rows, F.col("fields"))
 
     is_last = F.col("record_no") == F.col("last_record")
     is_footer = is_last & F.lower("terminal").startswith(_FOOTER)

@@ -67,7 +67,8 @@ LAST_DOCUMENTS = {
     "ultimo_rmf": "ULTIMO RMF",
 }
 
-_LABELLED_AMOUNT = rf"^{BLANK}*+(\S(?:.*?\S)??)\s++Bs\s*+([-\d.,]+)"
+# A line's label, of at most four words like those above, and its amount.
+_LABELLED_AMOUNT = rf"^{BLANK}*+(\S++(?: \S++){{0,3}}?)\s++Bs\s*+([-\d.,]+)"
 
 
 @cache

@@ -9,10 +9,9 @@ from tillbook.functions.dates import DAY_FIRST_SLASHES, parse_date
 from tillbook.functions.encodings import utf8_text
 from tillbook.functions.json_text import constant, is_whole, parse_whole, quote_numbers
 from tillbook.functions.text import empty_to_null, strip
-from tillbook.operators.positional import with_typed_columns
+from tillbook.operators.positional import TypedColumns
 from tillbook.operators.rows import compute_once, explode_numbered
-from tillbook.schemas import CREDICARD_TRANSACTION
-from tillbook.storage.warehouse import column_types
+from tillbook.schemas import CREDICARD_TRANSACTION, column_types
 
 _CONVERTERS = {
     "string": lambda text: text,
@@ -20,6 +19,9 @@ _CONVERTERS = {
     "bigint": whole_number,
     "double": lambda text: comma_amount(strip(F.replace(text, F.lit(" Bs")))),
 }
+_ANY_DATE = TypedColumns(CREDICARD_TRANSACTION, _CONVERTERS, strict=["bigint"])
+_REAL_DATE = TypedColumns(CREDICARD_TRANSACTION, _CONVERTERS, strict=["bigint", "date"])
+_KEYS = [str(at) for at in range(len(column_types(CREDICARD_TRANSACTION)))]
 
 
 def _file_fault(text: Column, parsed: Column) -> Column:
@@ -43,17 +45,12 @@ def parse_json_statements(files: DataFrame, reject_bad_dates: bool) -> DataFrame
     elements = F.when(F.isnull("fault"), F.get("parsed", 0))
     rows = explode_numbered(checked, elements, "row_no", "element", outer=True)
 
-    keys = [str(at) for at, _ in enumerate(column_types(CREDICARD_TRANSACTION))]
-    typed = with_typed_columns(
-        rows.drop("content", "parsed"),
-        F.transform(
-            constant(keys, "array<string>"),
-            lambda key: strip(empty_to_null(F.try_element_at("element", key))),
-        ),
-        CREDICARD_TRANSACTION,
-        _CONVERTERS,
-        strict=("bigint", "date") if reject_bad_dates else ("bigint",),
+    values = F.transform(
+        constant(_KEYS, "array<string>"),
+        lambda key: strip(empty_to_null(F.try_element_at("element", key))),
     )
+    columns = _REAL_DATE if reject_bad_dates else _ANY_DATE
+    typed = columns.add_to(rows.drop("content", "parsed"), values)
     is_transaction = F.isnotnull("afiliado") & ~F.col("tarjeta").eqNullSafe("Total")
     items = typed.where(is_transaction | F.isnotnull("fault"))
     reject = F.coalesce("fault", misfit_reject(F.to_json("element")))

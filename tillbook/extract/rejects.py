@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.rows import record
+_REJECT = "struct<level: string, reason: string, raw: string, is_error: boolean>"
 
 
 def _reject(level: str, reason: Column | str, raw: Column | str, is_error: bool) -> Column:
-    return record(level=F.lit(level), reason=F.lit(reason), raw=raw, is_error=F.lit(is_error))
+    return F.struct(F.lit(level), F.lit(reason), raw, F.lit(is_error)).cast(_REJECT)
 
 
 def file_reject(reason: Column | str, is_error: bool) -> Column:
     """A whole file is dropped. An error also counts against the run that met it."""
-    return _reject("file", reason, F.lit(None).cast("string"), is_error)
+    return _reject("file", reason, F.lit(None), is_error)
 
 
 def document_reject(reason: Column | str, raw: Column | str) -> Column:
@@ -24,16 +24,16 @@ def row_reject(reason: Column | str, raw: Column | str) -> Column:
 
 
 def misfit_reject(raw: Column | str) -> Column:
-    """A row reject if ``with_typed_columns`` found misfits, else null."""
+    """A row reject if ``TypedColumns`` found misfits, else null."""
     reason = F.concat(F.lit("unreadable value in "), F.array_join("misfits", ", "))
     return F.when(F.array_size("misfits") > 0, row_reject(reason, raw))
 
 
 def accepted(items: DataFrame) -> DataFrame:
-    return items.where(F.isnull("reject")).drop("reject")
+    return items.where("reject IS NULL").drop("reject")
 
 
 def rejected(items: DataFrame, position: str | None) -> DataFrame:
     """The dropped items with ``level, reason, raw`` and ``item_no``, which is 0 for a file."""
-    item_no = F.zeroifnull(position) if position else F.lit(0)
-    return items.where(F.isnotnull("reject")).select("*", "reject.*", item_no.alias("item_no"))
+    item_no = f"coalesce({position}, 0)" if position else "0"
+    return items.where("reject IS NOT NULL").selectExpr("*", "reject.*", f"{item_no} AS item_no")

@@ -1,6 +1,7 @@
 """Card statements and delivery exports that come as workbooks, read by cell position."""
 
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,9 @@ from tillbook.extract.rejects import file_reject, misfit_reject, row_reject
 from tillbook.functions.amounts import plain_number, whole_number
 from tillbook.functions.dates import DAY_FIRST_HYPHENS, ISO, DateStyle, parse_date
 from tillbook.functions.text import strip
-from tillbook.operators.positional import with_typed_columns
+from tillbook.operators.positional import TypedColumns
 from tillbook.operators.rows import compute_once
 from tillbook.sources.workbooks import with_first_sheet
-from tillbook.storage.warehouse import column_types
 
 
 @dataclass(frozen=True)
@@ -65,44 +65,47 @@ def _flag(cell: Column) -> Column:
     return cell["text"] != unset
 
 
-def _last_header_row(layout: SheetLayout) -> Column:
-    if layout.header_text is None:
-        return F.lit(layout.header_rows)
-    headers = F.filter("sheet", lambda row: _text(F.get(row["cells"], 0)) == layout.header_text)
-    return F.get(headers, 0)["row_no"]
+@cache
+def _columns(layout: SheetLayout) -> TypedColumns:
+    converters = {
+        "string": _text,
+        "double": lambda cell: plain_number(_text(cell)),
+        "bigint": _whole,
+        "date": lambda cell: _day(cell, layout.date_style),
+        "boolean": _flag,
+    }
+    is_given = _is_filled if layout.blank_numbers_allowed else F.isnotnull
+    return TypedColumns(layout.ddl, converters, ("double", "bigint"), is_given)
+
+
+@cache
+def _sheet_facts(layout: SheetLayout) -> dict[str, Column]:
+    """The sheet's last ``header_row`` and its ``width``, found while it is still one row."""
+    header_row = F.lit(layout.header_rows)
+    if layout.header_text:
+        headers = F.filter("sheet", lambda row: _text(F.get(row["cells"], 0)) == layout.header_text)
+        header_row = F.get(headers, 0)["row_no"]
+    width = F.array_max(F.transform("sheet", lambda row: F.array_size(row["cells"])))
+    return {"header_row": header_row, "width": width}
+
+
+@cache
+def _reject(layout: SheetLayout) -> Column:
+    needed, raw = len(schemas.column_types(layout.ddl)), F.to_json("cells.text")
+    unreadable = F.concat(F.lit("unreadable workbook: "), "sheet_error")
+    return (
+        F.when(F.isnotnull("sheet_error"), file_reject(unreadable, is_error=True))
+        .when(F.col("width") < needed, row_reject(f"sheet has fewer than {needed} columns", raw))
+        .otherwise(misfit_reject(raw))
+    )
 
 
 def parse_sheets(files: DataFrame, layout: SheetLayout) -> DataFrame:
     """One item per data row of each workbook's first sheet, numbered by ``row_no``."""
-    sheets = compute_once(
-        with_first_sheet(files),
-        header_row=_last_header_row(layout),
-        width=F.array_max(F.transform("sheet", lambda row: F.array_size(row["cells"]))),
-    )
+    sheets = compute_once(with_first_sheet(files), **_sheet_facts(layout))
     starts_row = _is_filled if layout.skip_blank_first_cell else F.isnotnull
-    is_data = (F.col("row_no") > F.col("header_row")) & starts_row(F.get("cells", 0))
-    unreadable = F.isnotnull("sheet_error")
-    rows = sheets.select("*", F.inline_outer("sheet")).drop("sheet").where(is_data | unreadable)
-
-    typed = with_typed_columns(
-        rows,
-        F.col("cells"),
-        layout.ddl,
-        {
-            "string": _text,
-            "double": lambda cell: plain_number(_text(cell)),
-            "bigint": _whole,
-            "date": lambda cell: _day(cell, layout.date_style),
-            "boolean": _flag,
-        },
-        strict=("double", "bigint"),
-        is_given=_is_filled if layout.blank_numbers_allowed else F.isnotnull,
-    )
-    needed, raw = len(column_types(layout.ddl)), F.to_json("cells.text")
-    reject = (
-        F.when(unreadable, file_reject(F.concat(F.lit("unreadable workbook: "), "sheet_error"), True))
-        .when(F.col("width") < needed, row_reject(f"sheet has fewer than {needed} columns", raw))
-        .otherwise(misfit_reject(raw))
-    )
+    is_data = F.expr("row_no > header_row") & starts_row(F.get("cells", 0))
+    rows = sheets.selectExpr("* EXCEPT (sheet)", "inline_outer(sheet)")
+    typed = _columns(layout).add_to(rows.where(is_data | F.isnotnull("sheet_error")), F.col("cells"))
     working = ("sheet_error", "header_row", "width", "cells", "misfits")
-    return typed.withColumn("reject", reject).drop(*working)
+    return typed.withColumn("reject", _reject(layout)).drop(*working)

@@ -107,6 +107,19 @@ MAIL_FEEDS = (
     CSV_STATEMENTS,
 )
 
+# By default batch details and CSV statements load only from mail, and settlements only from the
+# lake. With these lists every format loads from either.
+ALL_LAKE_FEEDS = (*LAKE_FEEDS, replace(BATCH_DETAILS, name="ubii_lotes"), CSV_STATEMENTS)
+ALL_MAIL_FEEDS = (*MAIL_FEEDS, replace(SETTLEMENTS, name="ubii_liquidaciones"))
+
+
+def feeds_sharing_tables(feeds: Sequence[Feed]) -> dict[str, list[str]]:
+    """For each feed name that a ledger may hold, those of ``feeds`` that load the same table."""
+    sharing: dict[str, set[str]] = {}
+    for other in (*feeds, *ALL_LAKE_FEEDS, *ALL_MAIL_FEEDS):
+        sharing.setdefault(other.name, set()).update(f.name for f in feeds if f.table == other.table)
+    return {name: sorted(names) for name, names in sharing.items()}
+
 
 def select_feeds(feeds: Sequence[Feed], names: Iterable[str] = ()) -> list[Feed]:
     """The feeds named, by name or code in any case, in their own order; no names means all."""

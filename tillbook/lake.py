@@ -55,21 +55,14 @@ def in_scope(lake: DataFrame, etiqueta: str | None = None, fecha: str | None = N
 
 def as_source_files(classified: DataFrame, *more: Column | str) -> DataFrame:
     """Lake files with the provenance that their rows will carry."""
-    return classified.select(
-        "feed",
-        "etiqueta",
-        F.col("path").alias("filename"),
-        F.lit("").alias("gmail_msg_id"),
-        F.lit(None).cast("int").alias("part_no"),
-        "content",
-        *more,
-    )
+    provenance = ["path AS filename", "'' AS gmail_msg_id", "CAST(NULL AS int) AS part_no"]
+    return classified.select("feed", "etiqueta", *map(F.expr, provenance), *more)
 
 
 def files_of(lake: DataFrame, *feeds: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The files of some feeds, ready for an extractor, with further columns to ``keep``."""
     wanted = F.col("feed").isin([feed.name for feed in feeds])
-    return as_source_files(classify(lake).where(wanted), *keep)
+    return as_source_files(classify(lake).where(wanted), "content", *keep)
 
 
 def rows_of(lake: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:

@@ -6,23 +6,19 @@ from pyspark.sql import functions as F
 from tillbook.functions.encodings import urlsafe_base64_bytes
 from tillbook.functions.paths import has_ending, lake_path
 from tillbook.mail.mime import with_nodes
-from tillbook.operators.rows import record
+from tillbook.operators.lookup import prefiltered
 
 # The endings of the business files that are kept in the lake.
 LANDED_ENDINGS = ("txt", "xlsx", "xls", "json")
+ALL_ENDINGS = (*LANDED_ENDINGS, "csv")
 
 _PAYLOAD_KEY = ["msg_id", "attachment_id"]
 
 
 def _attachment_list() -> Column:
     """``(part_no, filename, attachment_id)`` for the ``nodes`` below the root that have an id."""
-    parts = F.transform(
-        "nodes",
-        lambda node, at: record(
-            part_no=at, filename=node["filename"], attachment_id=node["attachment_id"]
-        ),
-    )
-    return F.filter(parts, lambda part: (part["part_no"] > 0) & (part["attachment_id"] != ""))
+    attached = F.filter("nodes", lambda node: (node["part_no"] > 0) & (node["attachment_id"] != ""))
+    return F.transform(attached, lambda node: node.dropFields("parent_no", "depth", "mime_type", "data"))
 
 
 def with_attachment_list(messages: DataFrame) -> DataFrame:
@@ -57,20 +53,12 @@ def _payloads(attachments: DataFrame) -> DataFrame:
     return decoded.withColumns(facts).drop("has_data").dropDuplicates(_PAYLOAD_KEY)
 
 
-def _attach(parts: DataFrame, payloads: DataFrame) -> DataFrame:
-    return parts.join(payloads, _PAYLOAD_KEY, "left").fillna({"status": "missing"})
-
-
 def with_payloads(parts: DataFrame, attachments: DataFrame) -> DataFrame:
     """Add ``status`` (ok, missing or invalid) and, if ok, ``content``, ``size`` and ``sha256``."""
-    return _attach(parts, _payloads(attachments))
+    return parts.join(_payloads(attachments), _PAYLOAD_KEY, "left").fillna({"status": "missing"})
 
 
 def fetch(staged_parts: DataFrame, attachments: DataFrame) -> DataFrame:
-    """``with_payloads`` for a selection of parts that has been staged.
-
-    While the selection is small enough to broadcast, Catalyst moves the semi-join down to the
-    scan, and the rest of the mailbox's payloads are neither decoded nor shuffled.
-    """
-    wanted = _payloads(attachments).join(staged_parts, _PAYLOAD_KEY, "left_semi")
-    return _attach(staged_parts, wanted)
+    """``with_payloads`` for a stored selection of parts, leaving other payloads undecoded."""
+    wanted = prefiltered(attachments, staged_parts, _PAYLOAD_KEY, staged_parts.count())
+    return with_payloads(staged_parts, wanted)

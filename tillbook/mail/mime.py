@@ -1,84 +1,85 @@
-"""A message's MIME tree, flattened inside its own row: to any depth, with no shuffle or Python."""
+"""A message's MIME tree, flattened inside its own row, so without a shuffle.
 
-from functools import cache
+Spark types cannot recurse. ``from_json`` would parse a subtree again at every level, and gives up
+at a depth of 500, so a small Arrow UDF walks each tree once instead.
+"""
 
-from pyspark.sql import Column, DataFrame
+import json
+import sys
+from contextlib import suppress
+from json.scanner import py_make_scanner
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tillbook.functions.json_text import is_whole, parse_whole
 from tillbook.operators.rows import compute_once, record
 
-_PART_JSON = """struct<mimeType: string, filename: string, parts: array<string>,
-                       body: struct<data: string, attachmentId: string>>"""
-_NODE = """struct<address: array<int>, mime_type: string, filename: string,
-                  attachment_id: string, data: string>"""
-
-
-def _subtree(address: Column, part: Column) -> Column:
-    """A node, with its children still as JSON text."""
-    body = part["body"]
-    node = record(
-        address=address,
-        mime_type=part["mimeType"],
-        filename=part["filename"],
-        attachment_id=body["attachmentId"],
-        data=body["data"],
-    )
-    return record(node=node, children=F.coalesce(part["parts"], F.array()))
+_NUMBERS = dict.fromkeys(["part_no", "parent_no", "depth"], pa.int32())
+_TEXTS = dict.fromkeys(["mime_type", "filename", "attachment_id", "data"], pa.string())
+_NODES = pa.list_(pa.struct(_NUMBERS | _TEXTS))
 
+# The walk travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _subtrees_below(parent: Column) -> Column:
-    parsed = F.transform(parent["children"], lambda text: parse_whole(text, _PART_JSON))
-    objects = F.filter(parsed, lambda child: is_whole(child) & F.isnotnull(F.get(child, 0)))
-    address = parent["node"]["address"]
-    return F.transform(
-        objects, lambda child, at: _subtree(F.array_append(address, at), F.get(child, 0))
-    )
 
+def _decode(text: str) -> object:
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+    limit = sys.getrecursionlimit()
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        # Unlike the C scanner, the Python one is held back only by the recursion limit.
+        decoder.scan_once = py_make_scanner(decoder)
+        sys.setrecursionlimit(limit + 2 * len(text))
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
 
-def _descend(walk: Column, _: Column) -> Column:
-    """Visit one level of the tree and parse the next."""
-    level = walk["level"]
-    deeper = record(
-        visited=F.concat(walk["visited"], level["node"]),
-        level=F.flatten(F.transform(level, _subtrees_below)),
-    )
-    return F.when(F.array_size(level) == 0, walk).otherwise(deeper)
 
+def _node_texts(part: dict) -> list[bytes | None]:
+    body = part["body"] if isinstance(part.get("body"), dict) else {}
+    values = part.get("mimeType"), part.get("filename"), body.get("attachmentId"), body.get("data")
+    return [value.encode(errors="replace") if isinstance(value, str) else None for value in values]
 
-@cache
-def _nodes() -> Column:
-    root = _subtree(F.array().cast("array<int>"), F.col("payload"))
-    start = record(visited=F.array().cast(f"array<{_NODE}>"), level=F.array(root))
-    # Every further level opens a JSON array, so counting brackets bounds the depth.
-    brackets = F.array_size(F.split(F.concat_ws("", "payload.parts"), r"\["))
-    walk = F.aggregate(F.sequence(F.lit(0), brackets), start, _descend)
-    # An address lists the child positions from the root, so addresses sort depth-first.
-    return F.sort_array(walk["visited"])
+
+def _walk(children: list[str | None]) -> list[tuple]:
+    """The nodes below a root, depth-first. Whatever is not a JSON object is ignored."""
+    nodes, waiting = [], []
+    for text in reversed(children):
+        with suppress(ValueError):
+            waiting.append((_decode(text or ""), 0, 1))
+    while waiting:
+        part, parent_no, depth = waiting.pop()
+        if isinstance(part, dict):
+            nodes.append((len(nodes) + 1, parent_no, depth, *_node_texts(part)))
+            if isinstance(part.get("parts"), list):
+                waiting += [(child, len(nodes), depth + 1) for child in reversed(part["parts"])]
+    return nodes
+
+
+@F.arrow_udf(from_arrow_type(_NODES))
+def _nodes_below_root(trees: pa.Array) -> pa.Array:
+    return pa.array([_walk(children or []) for children in trees.to_pylist()], _NODES)
 
 
 def with_nodes(messages: DataFrame) -> DataFrame:
-    """Add ``nodes``: the tree's parts, depth-first. A part's number is its index; the root is 0."""
-    return compute_once(messages, nodes=_nodes())
+    """Add ``nodes``: the tree's parts, numbered depth-first from the root, which is 0."""
+    root = record(
+        part_no=F.lit(0),
+        parent_no=F.lit(None),
+        depth=F.lit(0),
+        mime_type="payload.mimeType",
+        filename="payload.filename",
+        attachment_id="payload.body.attachmentId",
+        data="payload.body.data",
+    )
+    return compute_once(messages, nodes=F.concat(F.array(root), _nodes_below_root("payload.parts")))
 
 
 def mime_parts(messages: DataFrame) -> DataFrame:
     """One row per part of each distinct message, with its parent and depth."""
-    addresses = F.col("addresses")
-
-    def describe(node: Column, part_no: Column) -> Column:
-        depth = F.array_size(node["address"])
-        parent_no = F.array_position(addresses, F.slice(node["address"], 1, depth - 1)) - 1
-        return record(
-            part_no=part_no,
-            parent_no=F.when(depth > 0, parent_no.cast("int")),
-            depth=depth,
-            mime_type=node["mime_type"],
-            filename=node["filename"],
-            attachment_id=node["attachment_id"],
-            has_data=F.coalesce(node["data"] != "", F.lit(False)),
-        )
-
-    trees = compute_once(with_nodes(messages), addresses=F.col("nodes.address"))
-    parts = F.inline(F.transform("nodes", describe))
-    return trees.select(F.col("id").alias("msg_id"), parts).distinct()
+    parts = with_nodes(messages).selectExpr("id AS msg_id", "inline(nodes)")
+    return parts.selectExpr("* EXCEPT (data)", "coalesce(data != '', false) AS has_data").distinct()

@@ -66,10 +66,7 @@ def predict_declines(history: DataFrame, cutoff: date) -> Evaluation:
 
     score = F.lit(0.5)
     if not train.isEmpty():
-        # Unscaled features let the penalty shrink rare terminals most.
-        regression = LogisticRegression(
-            family="binomial", regParam=0.002, standardization=False, tol=1e-4
-        )
+        regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
         score = _probability(regression.fit(train))
     scored = test.select(*_ATTEMPT, "declined", score.alias("score"), "label")
 

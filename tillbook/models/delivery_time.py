@@ -61,7 +61,7 @@ def predict_minutes(history: DataFrame, cutoff: date) -> Evaluation:
     if quantiles:
         # An order closed days late would pull least squares far off, so labels are clipped.
         median, ceiling = quantiles
-        regression = LinearRegression(regParam=0.01, standardization=False, tol=1e-4)
+        regression = LinearRegression(regParam=0.01, tol=1e-4)
         model = regression.fit(train.withColumn("label", F.least("minutes", F.lit(ceiling))))
         test, predicted = model.transform(test), F.greatest("prediction", F.lit(_MIN_MINUTES))
 

@@ -69,4 +69,4 @@ def rank_day_closes(reports: DataFrame) -> DataFrame:
     shown = ["serial_impresora", "id_reporte_z", "fecha_reporte", "etiqueta", "filename"]
     scored = worst.select(*shown, "worst.*", "printer_days", *_SIGNALS)
     in_order = Sequences.of(scored.withColumn("place", -F.col("score")), [], ["place", "filename"])
-    return in_order.with_running_total("rank", F.lit(1)).rows.select("rank", *scored.columns)
+    return in_order.with_running_total("rank", F.lit(1)).select("rank", *scored.columns)

@@ -5,14 +5,40 @@ An edge points from a ``node`` to a smaller ``parent``. The steps never add edge
 of steps grows with the logarithm of a component's size, not with its diameter.
 """
 
-from itertools import cycle
+from collections.abc import Iterator
+from itertools import batched, cycle
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.operators.lookup import ROWS_PER_SHARD, salted_lookup
 from tillbook.storage.scratch import Staging, materialize
 
+# How many Arrow batches of edges a task contracts at a time.
+_BATCHES_PER_CHUNK = 100
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Turn the edges that meet in one task into stars, as a combiner would.
+
+    Linked ids tend to be close, so ranges of nodes settle most groups before the first step.
+    """
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            codes, ids = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
+            ends, roots = codes.reshape(-1, 2), np.arange(len(ids))
+            while (roots[ends[:, 0]] != roots[ends[:, 1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            leaves = np.flatnonzero(roots != np.arange(len(ids)))
+            yield pd.DataFrame({"node": ids[leaves], "parent": ids[roots[leaves]]})
+
+    return edges.repartitionByRange("node", "parent").mapInPandas(contract, edges.schema)
+
 
 def _with_smallest_parent(edges: DataFrame, end: str, size: int) -> DataFrame:
     """Add ``smallest``, the smallest parent of the given end of each edge."""
@@ -49,7 +75,8 @@ def _store(staging: Staging, edges: DataFrame) -> tuple[DataFrame, int, int]:
 
 def _stars(staging: Staging, edges: DataFrame) -> DataFrame:
     """Step until each node points straight at the smallest node of its component."""
-    edges, size, _ = _store(staging, edges.withColumn("moved", F.lit(False)))
+    contracted = _contracted(staging.write(edges.select("node", "parent")))
+    edges, size, _ = _store(staging, contracted.withColumn("moved", F.lit(False)))
     steps = cycle([_large_star, _small_star])
     idle_steps = 0
     while size and idle_steps < 2:

@@ -1,59 +1,72 @@
 """From an array of raw values to named, typed columns."""
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.json_text import constant
 from tillbook.operators.rows import compute_once
-from tillbook.storage.warehouse import column_types
+from tillbook.schemas import column_types
 
 Converter = Callable[[Column], Column]
 
 
-def _converted(positions: list[int], convert: Converter) -> Column:
-    return F.transform(constant(positions, "array<int>"), lambda at: convert(F.get("raw_values", at)))
+@dataclass(frozen=True)
+class TypedColumns:
+    """The columns of ``ddl``, taken from an array by position.
 
+    Each type has a converter, which gives null for what it cannot read. For the ``strict`` types
+    that is a fault if the value ``is_given``. One expression per type, not per column, keeps the
+    plan small however wide the table is.
+    """
 
-def _misfits(kind: str, positions: dict[str, int], is_given: Converter) -> Column:
-    """The names of this type's columns whose value was given but converted to null."""
-    places = constant(
-        [{"name": name, "at": at} for name, at in positions.items()],
-        "array<struct<name: string, at: int>>",
-    )
+    ddl: str
+    converters: Mapping[str, Converter]
+    strict: Collection[str] = ()
+    is_given: Converter = F.isnotnull
 
-    def name_if_lost(place: Column, value: Column) -> Column:
-        return F.when(F.isnull(value) & is_given(F.get("raw_values", place["at"])), place["name"])
+    def add_to(self, rows: DataFrame, values: Column) -> DataFrame:
+        """Add the columns, and ``misfits``: the names of those with a fault."""
+        picks = [
+            f"as_{kind}[{index}] AS {place['name']}"
+            for kind, places in self._places.items()
+            for index, place in enumerate(places)
+        ]
+        converted = compute_once(rows.withColumn("raw_values", values), **self._arrays)
+        checked = compute_once(converted, misfits=self._misfits)
+        return checked.selectExpr(f"* EXCEPT (raw_values, {', '.join(self._arrays)})", *picks)
 
-    return F.filter(F.zip_with(places, f"as_{kind}", name_if_lost), lambda name: F.isnotnull(name))
+    @cached_property
+    def _places(self) -> dict[str, list[dict]]:
+        """By type, each column's ``name`` and the position it is ``at``."""
+        places: dict[str, list[dict]] = {}
+        for at, (name, kind) in enumerate(column_types(self.ddl).items()):
+            places.setdefault(kind, []).append({"name": name, "at": at})
+        return places
 
+    def _places_of(self, kind: str) -> Column:
+        return constant(self._places[kind], "array<struct<name: string, at: int>>")
 
-def with_typed_columns(
-    rows: DataFrame,
-    values: Column,
-    ddl: str,
-    converters: Mapping[str, Converter],
-    strict: Collection[str] = (),
-    is_given: Converter = F.isnotnull,
-) -> DataFrame:
-    """Add the columns of ``ddl``, taking the array ``values`` by position.
+    @cached_property
+    def _arrays(self) -> dict[str, Column]:
+        def converted(kind: str) -> Column:
+            convert = self.converters[kind]
+            return F.transform(self._places_of(kind), lambda place: convert(_raw_value(place)))
 
-    Each type has a converter, which gives null for what it cannot read. For the ``strict`` types
-    that is a fault: ``misfits`` lists the columns where it happened. One expression per type,
-    not per column, keeps the plan small however wide the table is.
-    """
-    positions: dict[str, dict[str, int]] = {}
-    picks = []
-    for at, (name, kind) in enumerate(column_types(ddl).items()):
-        of_kind = positions.setdefault(kind, {})
-        picks.append(f"as_{kind}[{len(of_kind)}] AS {name}")
-        of_kind[name] = at
-    arrays = {
-        f"as_{kind}": _converted(list(of_kind.values()), converters[kind])
-        for kind, of_kind in positions.items()
-    }
-    misfits = [_misfits(kind, positions[kind], is_given) for kind in positions if kind in strict]
-    converted = compute_once(rows.withColumn("raw_values", values), **arrays)
-    checked = compute_once(converted, misfits=F.concat(constant([], "array<string>"), *misfits))
-    return checked.selectExpr(*rows.columns, *picks, "misfits")
+        return {f"as_{kind}": converted(kind) for kind in self._places}
+
+    @cached_property
+    def _misfits(self) -> Column:
+        def name_if_lost(place: Column, value: Column) -> Column:
+            return F.when(F.isnull(value) & self.is_given(_raw_value(place)), place["name"])
+
+        kinds = [kind for kind in self._places if kind in self.strict]
+        lost = [F.zip_with(self._places_of(kind), f"as_{kind}", name_if_lost) for kind in kinds]
+        return F.array_compact(F.concat(constant([], "array<string>"), *lost))
+
+
+def _raw_value(place: Column) -> Column:
+    return F.get("raw_values", place["at"])

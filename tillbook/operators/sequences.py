@@ -5,14 +5,16 @@ slices of about equal size, windows run inside a slice, and one summary row per
 carries the result across. Keys must not be null, and ``order`` must be unique within a key.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.storage.scratch import materialize
 
+_START = Window.unboundedPreceding
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -28,37 +30,49 @@ class Sequences:
         sliced = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
         return cls(materialize(sliced), keys, order)
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.sliced.drop("slice")
+    def with_previous(self, *columns: str) -> DataFrame:
+        """The rows with ``previous``: a struct of the order and these columns of the row before."""
+        return self._with_previous(*columns).drop("slice")
 
-    def with_previous(self, *columns: str) -> "Sequences":
-        """Add ``previous``: a struct of the order and the given columns of the row before."""
-        row = F.struct(*self.order, *columns)
-        previous = F.coalesce(F.lag(row).over(self._within_slice()), "carried")
-        return self._with("previous", previous, row, F.max)
+    def with_running_total(self, name: str, value: Column) -> DataFrame:
+        """The rows with the sum of ``value`` from the start of their sequence up to themselves."""
+        sums = self.sliced.groupBy(*self.keys, "slice").agg(F.sum(value).alias("sum"))
+        carried = sums.withColumn("carried", F.sum("sum").over(self._earlier_slices()))
+        total = F.sum(value).over(self._up_to_row()) + F.zeroifnull("carried")
+        return self._joined(carried).withColumn(name, total).drop("slice", "carried")
 
-    def with_running_total(self, name: str, value: Column) -> "Sequences":
-        """Add the sum of ``value`` from the start of the sequence up to each row."""
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._with(name, F.sum(value).over(so_far) + F.zeroifnull("carried"), value, F.sum)
+    def runs(self, column: str, *measures: Column) -> DataFrame:
+        """Aggregate the stretches in which ``column`` keeps its value; ``run`` counts them from 1.
+
+        A run that crosses slices gives a row for each, which the caller combines.
+        """
+        changed = ~F.col(column).eqNullSafe(F.col(f"previous.{column}")) | F.isnull("previous")
+        changes = F.count_if(changed).over(self._up_to_row())
+        counted = self._with_previous(column).withColumn("changes", changes)
+        pieces = counted.groupBy(*self.keys, "slice", "changes", column).agg(*measures)
+        in_order = Sequences(materialize(pieces), self.keys, ["changes"])
+        return in_order.with_running_total("run", F.least("changes", F.lit(1))).drop("changes")
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "slice").orderBy(*self.order)
 
-    def _with(
-        self, name: str, result: Column, value: Column, combine: Callable[[Column], Column]
-    ) -> "Sequences":
-        """Add ``result``, which may use ``carried``: ``value`` combined over earlier slices."""
+    def _up_to_row(self) -> WindowSpec:
+        return self._within_slice().rowsBetween(_START, Window.currentRow)
+
+    def _earlier_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("slice").rangeBetween(_START, -1)
+
+    def _joined(self, carried: DataFrame) -> DataFrame:
         place = [*self.keys, "slice"]
-        by_slice = Window.partitionBy(*self.keys).orderBy("slice")
-        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            self.sliced.groupBy(*place)
-            .agg(combine(value).alias("summary"))
-            .select(*place, combine(F.col("summary")).over(earlier).alias("carried"))
-            .where(F.isnotnull("carried"))
-        )
+        crossing = carried.select(*place, "carried").where(F.isnotnull("carried"))
         # Only one key can cross each slice boundary, so there are fewer such rows than slices.
-        joined = self.sliced.join(F.broadcast(carried), place, "left")
-        return replace(self, sliced=joined.withColumn(name, result).drop("carried"))
+        return self.sliced.join(F.broadcast(crossing), place, "left")
+
+    def _with_previous(self, *columns: str) -> DataFrame:
+        row = F.struct(*self.order, *columns)
+        keyed_row = F.struct(*self.keys, row.alias("row"))
+        per_slice = self.sliced.groupBy("slice").agg(F.array(F.min(keyed_row), F.max(keyed_row)).alias("ends"))
+        ends = per_slice.select("slice", F.posexplode("ends")).select("slice", "pos", "col.*")
+        carried = ends.withColumn("carried", F.max("row").over(self._earlier_slices())).where("pos = 0")
+        previous = F.coalesce(F.lag(row).over(self._within_slice()), "carried")
+        return self._joined(carried).withColumn("previous", previous).drop("carried")

@@ -6,21 +6,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.extract.rejects import accepted, rejected
 from tillbook.feeds import Feed
-from tillbook.functions.amounts import sum_counts
 from tillbook.operators.groups import stack
 from tillbook.plans.runs import Run, counter_rows
 from tillbook.storage.warehouse import Warehouse
-from tillbook.tables import FILE_LOG, REJECTS
+from tillbook.tables import FILE_LOG, REJECTS, SOURCE_FILE
 
 logger = logging.getLogger(__name__)
 
-_SOURCE_FILE = ["feed", "etiqueta", "filename", "gmail_msg_id", "part_no"]
-
 
 @dataclass(frozen=True)
 class FeedLoad:
@@ -36,41 +33,46 @@ class FeedLoad:
 
 def _file_outcomes(files: DataFrame, items: DataFrame) -> DataFrame:
     """One row per file, also for those that gave no item."""
-    reject = F.col("reject")
-    verdicts = items.select(
-        *_SOURCE_FILE,
-        F.isnull(reject).alias("is_accepted"),
-        F.when(reject["is_error"], reject["reason"]).alias("error"),
+    verdicts = items.selectExpr(
+        *SOURCE_FILE,
+        "reject IS NULL AS is_accepted",
+        "CASE WHEN reject.is_error THEN reject.reason END AS error",
     )
     return (
-        stack(verdicts, files.select(*_SOURCE_FILE))
-        .groupBy(*_SOURCE_FILE)
+        stack(verdicts, files.selectExpr(*SOURCE_FILE))
+        .groupBy(*SOURCE_FILE)
         .agg(
-            F.when(F.count("error") > 0, "failed").otherwise("read").alias("outcome"),
-            F.count_if("is_accepted").alias("n_rows"),
-            F.count_if(~F.col("is_accepted")).alias("n_rejects"),
-            F.max("error").alias("error"),
+            F.expr("if(count(error) > 0, 'failed', 'read') AS outcome"),
+            F.expr("count_if(is_accepted) AS n_rows"),
+            F.expr("count_if(NOT is_accepted) AS n_rejects"),
+            F.expr("max(error) AS error"),
         )
     )
 
 
-def load_feed(files: DataFrame, feed: Feed, warehouse: Warehouse, run: Run) -> FeedLoad:
-    """Parse the files once, and commit their rows, their rejects and their log together."""
+def load_feed(
+    files: DataFrame, feed: Feed, warehouse: Warehouse, run: Run, unread: DataFrame | None = None
+) -> FeedLoad:
+    """Parse the files once, and commit their rows, their rejects and their log together.
+
+    ``unread`` holds ready log entries for further files, which the caller has passed over.
+    """
     parsed = feed.parse(files)
-    needed = {*_SOURCE_FILE, *feed.table.columns, "reject"}
-    items = parsed.selectExpr(*(name for name in parsed.columns if name in needed)).persist()
+    needed = {*SOURCE_FILE, *feed.table.columns, "reject"}
+    items = parsed.drop(*(name for name in parsed.columns if name not in needed)).persist()
+    log = _file_outcomes(files, items)
     totals = Observation()
-    outcomes = _file_outcomes(files, items).observe(
+    log = (log if unread is None else stack(log, unread)).observe(
         totals,
-        F.count_if(F.isnull("error")).alias("files_read"),
-        F.count("error").alias("files_failed"),
-        sum_counts("n_rows").alias("rows_parsed"),
-        sum_counts("n_rejects").alias("rejects"),
+        F.expr("count_if(outcome = 'read') AS files_read"),
+        F.expr("count(error) AS files_failed"),
+        F.expr("coalesce(sum(n_rows), 0) AS rows_parsed"),
+        F.expr("coalesce(sum(n_rejects), 0) AS rejects"),
     )
     rows_loaded = 0
     try:
         with warehouse.batch() as batch:
-            batch.write(FILE_LOG, run.stamp(outcomes))
+            batch.write(FILE_LOG, run.stamp(log))
             counts = totals.get
             if counts["rows_parsed"]:
                 rows_loaded = batch.write(feed.table, run.stamp(accepted(items)))
@@ -84,24 +86,38 @@ def load_feed(files: DataFrame, feed: Feed, warehouse: Warehouse, run: Run) -> F
 
 
 def load_feeds(
-    files: DataFrame, feeds: Sequence[Feed], warehouse: Warehouse, run: Run
+    files: DataFrame,
+    feeds: Sequence[Feed],
+    warehouse: Warehouse,
+    run: Run,
+    unread: DataFrame | None = None,
 ) -> dict[str, FeedLoad]:
     """Load files that are staged by feed. The feeds run side by side, and fail on their own."""
 
     def load(feed: Feed) -> FeedLoad:
-        own = files.where(F.col("feed") == feed.name)
+        is_own = F.col("feed") == feed.name
+        own_unread = None if unread is None else unread.where(is_own)
         try:
-            return FeedLoad() if own.isEmpty() else load_feed(own, feed, warehouse, run)
+            return load_feed(files.where(is_own), feed, warehouse, run, own_unread)
         except Exception as failure:
             logger.exception("%s could not be loaded", feed.table.name)
             return FeedLoad(error=f"{type(failure).__name__}: {failure}")
 
-    with ThreadPoolExecutor(len(feeds)) as pool:
-        in_session = inheritable_thread_target(files.sparkSession)
-        started = {feed.name: pool.submit(in_session(load), feed) for feed in feeds}
+    with ThreadPoolExecutor(max(len(feeds), 1)) as pool:
+        # Each thread needs its own copy of the caller's job properties.
+        started = {
+            feed.name: pool.submit(inheritable_thread_target(warehouse.spark)(load), feed)
+            for feed in feeds
+        }
     return {name: future.result() for name, future in started.items()}
 
 
+def count_by_feed(name: str, feeds: Sequence[Feed], condition: str = "true") -> Column:
+    """An observable metric: for each feed, how many of its rows meet the condition."""
+    counts = ", ".join(f"'{f.name}', count_if(feed = '{f.name}' AND {condition})" for f in feeds)
+    return F.expr(f"map({counts}) AS {name}")
+
+
 def load_errors(loads: Mapping[str, FeedLoad], warehouse: Warehouse, run: Run) -> DataFrame:
     """``source, error`` for each file that failed in the run, and each table that did."""
     source = F.concat_ws(": ", F.nullif("gmail_msg_id", F.lit("")), "filename")

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.feeds import LAKE_FEEDS, Feed, select_feeds
+from tillbook.feeds import LAKE_FEEDS, Feed, feeds_sharing_tables, select_feeds
+from tillbook.functions.json_text import constant
 from tillbook.functions.paths import branch_of
 from tillbook.lake import as_source_files, decide_by_content, decide_by_name, feed_of, in_scope
 from tillbook.operators.groups import stack
-from tillbook.plans.feed_loads import FeedLoad, load_errors, load_feeds
+from tillbook.operators.lookup import prefiltered
+from tillbook.plans.feed_loads import FeedLoad, count_by_feed, load_errors, load_feeds
 from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
@@ -23,28 +25,47 @@ def _decide(
     feeds: Sequence[Feed],
     by_content: bool,
 ) -> DataFrame:
-    """``path, feed, skipped``. Only a file that gave rows counts as loaded."""
+    """``path, feed, skipped``. A file counts as loaded once it has given rows to the feed's table."""
     loaded = warehouse.read(FILE_LOG).where("n_rows > 0").select("feed", "filename")
     if ledger is not None:
         loaded = stack(ledger.select("feed", "filename"), loaded)
+    sharing = constant(feeds_sharing_tables(feeds), "map<string, array<string>>")
+    loaded = loaded.withColumn("feed", F.explode(F.try_element_at(sharing, "feed")))
     if by_content:
         decided = decide_by_content(lake, loaded, feeds)
         return decided.selectExpr("path", "feed", "decision != 'new' AS skipped")
     return decide_by_name(lake, loaded, feeds).drop("basename")
 
 
-def load_chosen(
-    lake: DataFrame, chosen: DataFrame, feeds: Sequence[Feed], warehouse: Warehouse, run: Run
-) -> dict[str, FeedLoad]:
-    """Load the files listed in ``chosen``, a staged table of ``path, feed``.
+def load_new_files(
+    lake: DataFrame,
+    decisions: DataFrame,
+    feeds: Sequence[Feed],
+    warehouse: Warehouse,
+    run: Run,
+    log_skipped: bool = False,
+) -> tuple[dict[str, FeedLoad], dict[str, int]]:
+    """Load the files that ``decisions`` does not skip. Returns, by feed, its load and its skips.
 
-    The lake's contents are scanned once, however many feeds there are, and the new files are
-    staged by feed so that each feed reads only its own.
+    The lake's contents are scanned once, however many feeds there are, and not at all if nothing
+    is new. The new files are staged by feed, so that each feed reads only its own.
     """
-    files = lake.select("path", "content").join(chosen, "path")
+    seen = Observation()
+    counted = decisions.observe(
+        seen, count_by_feed("new", feeds, "NOT skipped"), count_by_feed("old", feeds, "skipped")
+    )
+    loads = dict.fromkeys((feed.name for feed in feeds), FeedLoad())
     with Staging(warehouse.spark) as staging:
-        sources = as_source_files(files.withColumn("etiqueta", branch_of("path")))
-        return load_feeds(staging.write(sources, ["feed"]), feeds, warehouse, run)
+        decided = staging.write(counted).withColumn("etiqueta", branch_of("path"))
+        new, old = seen.get["new"], seen.get["old"]
+        busy = [feed for feed in feeds if new[feed.name] or (log_skipped and old[feed.name])]
+        if busy:
+            chosen = decided.where("NOT skipped")
+            contents = prefiltered(lake.select("path", "content"), chosen, ["path"], sum(new.values()))
+            files = staging.write(as_source_files(contents.join(chosen, "path"), "content"), ["feed"])
+            skipped = as_source_files(decided.where("skipped"), F.expr("'skipped' AS outcome"))
+            loads |= load_feeds(files, busy, warehouse, run, skipped if log_skipped else None)
+    return loads, old
 
 
 def process_lake(
@@ -72,25 +93,13 @@ def process_lake(
     if tipo:
         lake = lake.where(feed_of("path", feeds).isin([feed.name for feed in wanted]))
 
-    seen = Observation()
-    skipped_feed = F.when(F.col("skipped"), F.col("feed"))
-    decisions = _decide(lake, warehouse, ledger, feeds, by_content).observe(
-        seen,
-        F.count_if(~F.col("skipped")).alias("new files"),
-        *(F.count_if(skipped_feed == feed.name).alias(feed.name) for feed in feeds),
-    )
-    loads = dict.fromkeys((feed.name for feed in feeds), FeedLoad())
-    with Staging(warehouse.spark) as staging:
-        new = staging.write(decisions).where("NOT skipped")
-        counts = seen.get
-        if counts["new files"]:
-            loads |= load_chosen(lake, new, wanted, warehouse, run)
-
+    decisions = _decide(lake, warehouse, ledger, feeds, by_content)
+    loads, skipped = load_new_files(lake, decisions, feeds, warehouse, run)
     counters = [
         {
             "feed": name,
             "archivos": load.files_read,
-            "skipped": counts[name],
+            "skipped": skipped[name],
             "errores": load.files_failed,
             "registros": load.rows_parsed,
             "cargados": load.rows_loaded,

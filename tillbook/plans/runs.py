@@ -4,9 +4,10 @@ import logging
 import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.storage.warehouse import Table, Warehouse
@@ -25,8 +26,12 @@ class Run:
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     run_date: date = field(default_factory=lambda: datetime.now(UTC).date())
 
+    @cached_property
+    def _stamps(self) -> dict[str, Column]:
+        return {"run_id": F.lit(self.run_id), "processed_at": F.lit(self.started_at)}
+
     def stamp(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"run_id": F.lit(self.run_id), "processed_at": F.lit(self.started_at)})
+        return rows.withColumns(self._stamps)
 
     def own(self, rows: DataFrame) -> DataFrame:
         """The stored rows that this run stamped."""

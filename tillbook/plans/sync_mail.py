@@ -1,6 +1,5 @@
 """Mail to tables: load the attachments of pending mail without passing through the lake."""
 
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from enum import Enum
 
@@ -11,12 +10,12 @@ from tillbook.feeds import MAIL_FEEDS, Feed, select_feeds
 from tillbook.mail.attachments import fetch
 from tillbook.mail.mailbox import Mailbox
 from tillbook.mail.routing import as_source_files, claims, with_reach
-from tillbook.operators.groups import stack
-from tillbook.plans.feed_loads import FeedLoad, load_errors, load_feeds
+from tillbook.operators.groups import smallest_per_key, stack
+from tillbook.plans.feed_loads import FeedLoad, count_by_feed, load_errors, load_feeds
 from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
-from tillbook.tables import FILE_LOG, MAIL_MARKS, SYNC_RUNS
+from tillbook.tables import FILE_LOG, MAIL_MARKS, SOURCE_FILE, SYNC_RUNS
 
 _MARK = ["msg_id", "feed"]
 
@@ -56,46 +55,37 @@ def _is_taken(take: Take) -> Column:
     return F.expr("reached" if take is Take.FIRST_FEED else "NOT reached AND NOT closed")
 
 
-def _counted_by_feed(rows: DataFrame, feeds: Sequence[Feed]) -> tuple[DataFrame, Observation]:
-    counts, name = Observation(), F.col("feed")
-    return rows.observe(counts, *(F.count_if(name == f.name).alias(f.name) for f in feeds)), counts
-
-
-def _log_unfetched(files: DataFrame, feeds: Sequence[Feed], warehouse: Warehouse, run: Run) -> Counter:
-    """Log, for each message and feed that cannot be fetched, the first attachment at fault."""
-    faults = files.where("status != 'ok'").groupBy("feed", "etiqueta", "gmail_msg_id")
-    logged = faults.agg(F.min(F.struct("part_no", "filename", "status")).alias("first")).selectExpr(
-        "*", "first.*", "'unfetched' AS outcome", "0 AS n_rows", "first.status || ' data' AS error"
-    )
-    logged, counts = _counted_by_feed(logged, feeds)
-    warehouse.append(FILE_LOG, run.stamp(logged))
-    return Counter(counts.get)
+def _unfetched(files: DataFrame) -> DataFrame:
+    """A log entry for each message and feed that cannot be fetched, naming the first file at fault."""
+    faulty = files.where("status != 'ok'")
+    firsts = smallest_per_key(faulty, ["feed", "gmail_msg_id"], ["part_no", "filename", "etiqueta", "status"])
+    return firsts.selectExpr(*SOURCE_FILE, "'unfetched' AS outcome", "status || ' data' AS error")
 
 
 def load_attachments(
     mailbox: Mailbox, warehouse: Warehouse, feeds: Sequence[Feed], take: Take, run: Run
-) -> tuple[dict[str, FeedLoad], Counter]:
-    """Write the rows of pending attachments. Returns each feed's load and unfetched messages."""
+) -> dict[str, FeedLoad]:
+    """Write the rows of pending attachments, but no marks yet."""
+    loads = dict.fromkeys((feed.name for feed in feeds), FeedLoad())
     with Staging(warehouse.spark) as staging:
         claimed = staging.write(_open_claims(mailbox, warehouse, feeds, take))
         routes = with_reach(fetch(claimed, mailbox.attachments)).where(_is_taken(take))
         seen = Observation()
         sources = as_source_files(routes, "fetched", "status")
-        sources = sources.observe(seen, F.count_if(~F.col("fetched")).alias("unfetched"))
-        files = staging.write(sources, ["feed"])
-        loads = load_feeds(files.where("fetched").drop("fetched", "status"), feeds, warehouse, run)
-        if not seen.get["unfetched"]:
-            return loads, Counter()
-        return loads, _log_unfetched(files, feeds, warehouse, run)
+        files = staging.write(sources.observe(seen, count_by_feed("files", feeds)), ["feed"])
+        counts = seen.get["files"]
+        busy = [feed for feed in feeds if counts[feed.name]]
+        fetched = files.where("fetched").drop("fetched", "status")
+        return loads | load_feeds(fetched, busy, warehouse, run, _unfetched(files))
 
 
-def mark_loaded(warehouse: Warehouse, feeds: Sequence[Feed], run: Run) -> Counter:
+def mark_loaded(warehouse: Warehouse, feeds: Sequence[Feed], run: Run) -> dict[str, int]:
     """Give a done mark to every message and feed whose rows are stored; count them by feed."""
     unmarked = _loaded_attachments(warehouse).join(warehouse.read(MAIL_MARKS), _MARK, "left_anti")
     marks = unmarked.groupBy(*_MARK, "etiqueta").agg(F.count("*").alias("files"))
-    marks, counts = _counted_by_feed(marks, feeds)
-    warehouse.append(MAIL_MARKS, run.stamp(marks))
-    return Counter(counts.get)
+    seen = Observation()
+    warehouse.append(MAIL_MARKS, run.stamp(marks).observe(seen, count_by_feed("marks", feeds)))
+    return seen.get["marks"]
 
 
 def sync_mail(
@@ -115,7 +105,7 @@ def sync_mail(
     """
     wanted = select_feeds(feeds, modulos)
     run = run or Run()
-    loads, unfetched = load_attachments(mailbox, warehouse, wanted, take, run)
+    loads = load_attachments(mailbox, warehouse, wanted, take, run)
     marked = mark_loaded(warehouse, wanted, run)
     counters = [
         {
@@ -123,7 +113,7 @@ def sync_mail(
             "mensajes": marked[name],
             "procesados": load.rows_parsed,
             "cargados": load.rows_loaded,
-            "errores": unfetched[name] + load.files_failed,
+            "errores": load.files_failed,
             "load_error": load.error,
         }
         for name, load in loads.items()

@@ -24,6 +24,8 @@ CATCH_UP_REQUESTS = (
     {},
 )
 
+_COUNTERS = ["feed", "archivos", "skipped", "errores", "registros", "cargados", "status"]
+
 
 def _full_load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = new_warehouse(spark)
@@ -80,8 +82,14 @@ def quarantine_lake_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every new lake file into its feed's table, and return the run's counters per feed."""
     lake, ledger = _lake_and_ledger(spark, data_dir)
-    counters = job.process_lake(lake, new_warehouse(spark), ledger).counters
-    return counters.select("feed", "archivos", "skipped", "errores", "registros", "cargados", "status")
+    return job.process_lake(lake, new_warehouse(spark), ledger).counters.select(_COUNTERS)
+
+
+def process_lake_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``process_lake``, but files are new by their bytes, so fixed-name exports load too."""
+    lake, ledger = _lake_and_ledger(spark, data_dir)
+    report = job.process_lake(lake, new_warehouse(spark), ledger, by_content=True)
+    return report.counters.select(_COUNTERS)
 
 
 def process_lake_scoped(spark: SparkSession, data_dir: str) -> DataFrame:

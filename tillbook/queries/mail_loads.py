@@ -1,10 +1,14 @@
 """Loading pending mail: into the lake, or straight into typed tables."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook import feeds
 from tillbook.feeds import LAKE_FEEDS, MAIL_FEEDS, Feed
+from tillbook.mail.attachments import ALL_ENDINGS
+from tillbook.mail.mailbox import Mailbox
 from tillbook.plans import ingest_mail as ingest
 from tillbook.plans import sync_mail as sync
 from tillbook.plans.drills import restart_drill
@@ -48,20 +52,31 @@ def ingest_mail_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.ingested_messages(warehouse)
 
 
-def mail_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run mailbox to lake and then lake to tables; count each file's rows and tell its origin."""
-    mailbox, lake = read_mailbox(spark, data_dir), read_input(spark, data_dir, "lake_objects")
-    ledger, warehouse = read_input(spark, data_dir, "load_ledger"), new_warehouse(spark)
+def _through_the_lake(mailbox: Mailbox, data_dir: str, lake_feeds: Sequence[Feed]) -> DataFrame:
+    spark = mailbox.messages.sparkSession
+    lake, warehouse = read_input(spark, data_dir, "lake_objects"), new_warehouse(spark)
     ingest.ingest_mail(mailbox, lake, warehouse, run=new_run())
-    process_lake(ingest.whole_lake(lake, warehouse), warehouse, ledger)
+    ledger = read_input(spark, data_dir, "load_ledger")
+    process_lake(ingest.whole_lake(lake, warehouse), warehouse, ledger, feeds=lake_feeds)
 
-    files = intake.stored_rows(warehouse, LAKE_FEEDS).groupBy("feed", "filename", "etiqueta").count()
+    files = intake.stored_rows(warehouse, lake_feeds).groupBy("feed", "filename", "etiqueta").count()
     landed = warehouse.read(LANDED_FILES).selectExpr("path AS filename", "msg_id")
     return files.join(landed, "filename", "left").selectExpr(
         "feed", "filename", "etiqueta", "msg_id IS NOT NULL AS from_mail", "count AS n_rows"
     )
 
 
+def mail_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run mailbox to lake and then lake to tables; count each file's rows and tell its origin."""
+    return _through_the_lake(read_mailbox(spark, data_dir), data_dir, LAKE_FEEDS)
+
+
+def mail_to_warehouse_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``mail_to_warehouse``, but CSV statements and batch details take that way too."""
+    mailbox = replace(read_mailbox(spark, data_dir), landed_endings=ALL_ENDINGS)
+    return _through_the_lake(mailbox, data_dir, feeds.ALL_LAKE_FEEDS)
+
+
 def _sync_one(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = new_warehouse(spark)
     sync.sync_mail(read_mailbox(spark, data_dir), warehouse, [feed.name])

@@ -81,21 +81,20 @@ def name_history(history: DataFrame) -> DataFrame:
         name=empty_to_null(F.upper(squeeze("razon_social"))),
     )
     invoices = named.dropna(subset=["rif", "name"]).select("rif", "name", *order)
-    is_renamed = F.expr("name IS DISTINCT FROM previous.name")
-    sequences = Sequences.of(invoices, ["rif"], order).with_previous("name")
-    versioned = sequences.with_running_total("version", is_renamed.cast("int")).rows
-
-    # A run's first invoice also closes the run before it, which spares a self-join.
-    is_closing = F.explode(F.when(is_renamed, F.lit([False, True])).otherwise(F.lit([False])))
-    closing, day = F.col("closing"), F.col("fecha_documento")
-    entries = versioned.withColumn("closing", is_closing)
-    runs = entries.groupBy("rif", (F.col("version") - closing.cast("int")).cast("int").alias("version"))
-    return runs.agg(
-        F.max(F.when(~closing, F.col("name"))).alias("name"),
-        F.min(day).alias("valid_from"),
-        F.max(F.when(closing, day)).alias("valid_to"),
-        F.count_if(~closing).alias("invoices"),
-    ).where("version > 0")
+    pieces = Sequences.of(invoices, ["rif"], order).runs(
+        "name", F.min("fecha_documento").alias("day"), F.count("*").alias("invoices")
+    )
+    # A piece also tells the run before its own how soon that one was over, which spares a join.
+    entries = pieces.selectExpr(
+        "rif",
+        """stack(2, int(run), name, day, NULL, invoices, int(run - 1), NULL, NULL, day, NULL)
+           AS (version, name, valid_from, valid_to, invoices)""",
+    )
+    versions = entries.where("version > 0").groupBy("rif", "version")
+    return versions.agg(
+        *(F.min(name).alias(name) for name in ("name", "valid_from", "valid_to")),
+        F.sum("invoices").alias("invoices"),
+    )
 
 
 def payer_clusters(attempts: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def continuity(reports: DataFrame) -> DataFrame:
         ["filename", "fecha_reporte", "last_invoice", "issued"],
     )
     in_order = Sequences.of(distinct.drop("filename"), ["serial_impresora"], ["z_number"])
-    return in_order.with_previous("fecha_reporte", "last_invoice").rows.selectExpr(
+    return in_order.with_previous("fecha_reporte", "last_invoice").selectExpr(
         "serial_impresora",
         "z_number",
         "fecha_reporte",

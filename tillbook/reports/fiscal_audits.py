@@ -7,6 +7,7 @@ from tillbook.extract.receipts import CREDIT_NOTE
 from tillbook.functions.amounts import cents, counter_number, sum_cents
 from tillbook.operators.groups import smallest_per_key
 from tillbook.operators.lookup import salted_lookup
+from tillbook.operators.rows import compute_once
 from tillbook.operators.sequences import Sequences
 from tillbook.storage.scratch import materialize
 from tillbook.versions import best_documents, best_invoices
@@ -16,21 +17,28 @@ _REFUNDED = ["refunded_serial", "refunded_number"]
 
 
 def number_gaps(history: DataFrame) -> DataFrame:
-    """The runs of numbers missing from each printer's sequence of each kind of document."""
-    numbered = history.select(*_SEQUENCE, counter_number("num_documento").alias("number"), "fecha_documento")
-    present = (
-        numbered.dropna(subset=["serial_impresora", "number"])
-        .groupBy(*_SEQUENCE, "number")
-        .agg(F.min("fecha_documento").alias("earliest"), F.max("fecha_documento").alias("latest"))
+    """The runs of numbers missing from each printer's sequence of each kind of document.
+
+    Every document also signs in at the number after its own. One aggregation then finds where
+    gaps open and close, and only those few places have to be put in order.
+    """
+    numbered = compute_once(history, own=counter_number("num_documento"))
+    signed = numbered.dropna(subset=["serial_impresora", "own"]).selectExpr(
+        *_SEQUENCE,
+        "stack(2, own, fecha_documento, NULL, own + 1, NULL, fecha_documento) AS (number, here, below)",
+    )
+    places = signed.groupBy(*_SEQUENCE, "number").agg(
+        F.min("here").alias("date_here"), F.max("below").alias("date_below")
     )
-    neighbours = Sequences.of(present, _SEQUENCE, ["number"]).with_previous("latest").rows
-    return neighbours.where("number > previous.number + 1").selectExpr(
+    edges = Sequences.of(places.where("date_here IS NULL OR date_below IS NULL"), _SEQUENCE, ["number"])
+    closings = edges.with_previous("date_below").where("previous.date_below IS NOT NULL")
+    return closings.selectExpr(
         *_SEQUENCE,
-        "previous.number + 1 AS first_missing",
+        "previous.number AS first_missing",
         "number - 1 AS last_missing",
-        "number - previous.number - 1 AS missing",
-        "previous.latest AS date_before",
-        "earliest AS date_after",
+        "number - previous.number AS missing",
+        "previous.date_below AS date_before",
+        "date_here AS date_after",
     )
 
 

@@ -15,13 +15,11 @@ from tillbook.operators.groups import stack
 from tillbook.operators.lookup import salted_lookup
 from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import Warehouse
-from tillbook.tables import FILE_LOG, LANDED_FILES, MAIL_MARKS, ZELLE_PAYMENTS
+from tillbook.tables import FILE_LOG, LANDED_FILES, MAIL_MARKS, SOURCE_FILE, ZELLE_PAYMENTS
 
 # A file mailed more days than this after its last document is late.
 GRACE_DAYS = 1
 
-_SOURCE_FILE = ["feed", "etiqueta", "filename", "gmail_msg_id", "part_no"]
-
 
 def mailing_delays(lake: DataFrame) -> DataFrame:
     """Per branch and fiscal feed, the days from a file's last document to its mailing."""
@@ -67,7 +65,7 @@ def stored_rows(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     return stack(
         *(
             warehouse.read(feed.table).select(
-                F.lit(feed.name).alias("feed"), *_SOURCE_FILE[1:], F.lit(1).alias("n_rows")
+                F.lit(feed.name).alias("feed"), *SOURCE_FILE[1:], F.lit(1).alias("n_rows")
             )
             for feed in feeds
         )
@@ -76,10 +74,10 @@ def stored_rows(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
 
 def rows_per_file(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     """Each logged file with its last ``outcome`` and the ``n_rows`` that its table really holds."""
-    log = warehouse.read(FILE_LOG).select(*_SOURCE_FILE, "outcome", "processed_at")
+    log = warehouse.read(FILE_LOG).select(*SOURCE_FILE, "outcome", "processed_at")
     return (
         stack(log, stored_rows(warehouse, feeds))
-        .groupBy(*_SOURCE_FILE)
+        .groupBy(*SOURCE_FILE)
         .agg(F.max_by("outcome", "processed_at").alias("outcome"), F.count("n_rows").alias("n_rows"))
     )
 

@@ -77,6 +77,12 @@ TAX_LINES = {
 }
 
 
+def column_types(ddl: str) -> dict[str, str]:
+    """``{name: type}`` for a flat list of columns such as ``a string, b double``."""
+    words = ddl.split()
+    return {name: kind.rstrip(",") for name, kind in zip(words[::2], words[1::2], strict=True)}
+
+
 def _tax_columns(*sections: str) -> str:
     return ", ".join(f"{section}_{line} double" for section in sections for line in TAX_LINES)
 

@@ -36,6 +36,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_input_or_nothing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that a new installation does not have yet; without it there are no rows."""
+    if Folder(spark, f"{data_dir}/{name}.parquet").exists():
+        return read_input(spark, data_dir, name)
+    if not Folder(spark, data_dir).exists():
+        raise FileNotFoundError(data_dir)
+    return spark.createDataFrame([], INPUT_SCHEMAS[name]).limit(0)
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to parse, so that every core gets some.
 
@@ -46,4 +55,4 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     if len(rows.inputFiles()) >= cores:
         return rows
     size = Folder(spark, f"{data_dir}/{name}.parquet").size()
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT else rows
+    return rows.repartition(cores) if size < cores / 2 * _SMALLEST_SPLIT else rows

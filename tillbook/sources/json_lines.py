@@ -14,10 +14,10 @@ from tillbook.functions.json_text import (
     tag_strings,
 )
 from tillbook.functions.text import strip
-from tillbook.operators.positional import with_typed_columns
+from tillbook.operators.positional import TypedColumns
 from tillbook.operators.rows import compute_once
+from tillbook.schemas import column_types
 from tillbook.sources.inputs import MESSAGES
-from tillbook.storage.warehouse import column_types
 
 _FORMATS = {
     "dateFormat": "yyyy-MM-dd",
@@ -90,7 +90,7 @@ def check_json_lines(lines: DataFrame, ddl: str) -> DataFrame:
         {"keys": F.reverse(F.map_keys(entries)), "texts": F.reverse(F.map_values(entries))}
     )
     values = F.transform(names, lambda name: F.get("texts", F.array_position("keys", name) - 1))
-    typed = with_typed_columns(last_first, values, ddl, _CONVERTERS, strict=_CONVERTERS)
+    typed = TypedColumns(ddl, _CONVERTERS, strict=_CONVERTERS).add_to(last_first, values)
     faults = {
         "malformed": F.isnull("keys"),
         "unknown_key": _untagged(F.array_min(F.array_except("keys", names))),

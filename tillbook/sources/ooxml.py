@@ -4,8 +4,11 @@ import io
 import math
 import posixpath
 import re
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import reduce
+from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -19,6 +22,8 @@ _DATE_TOKEN = re.compile("[dmyhs]", re.IGNORECASE)
 _EPOCH_1900 = datetime(1899, 12, 30)
 _EPOCH_1904 = datetime(1904, 1, 1)
 _MAX_COLUMNS = 16_384
+_MAX_ROWS = 2**31 - 1
+_CHUNK_BYTES = 1 << 18
 
 
 def _links(archive: ZipFile, part: str) -> dict[str, str]:
@@ -41,13 +46,28 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(index) for index, style in cell_styles if is_date.get(style.get("numFmtId"))}
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - 64
-    if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
-    return number
+class _ColumnNumbers(dict):
+    """Column numbers by their letters, worked out on first use."""
+
+    def __missing__(self, letters: str) -> int:
+        self[letters] = reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0)
+        if not 0 < self[letters] <= _MAX_COLUMNS:
+            raise ValueError(f"no such column: {letters}")
+        return self[letters]
+
+
+def _row_elements(sheet: BinaryIO) -> Iterator[ElementTree.Element]:
+    """A sheet's rows, parsed a chunk at a time so that its XML is never in memory whole."""
+    builder = ElementTree.TreeBuilder()
+    holder = builder.start("holder", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while chunk := sheet.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        for rows in holder.iterfind("*/{*}sheetData"):
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from holder.iterfind("*/{*}sheetData/*")
 
 
 def _number_text(number: float) -> str:
@@ -62,7 +82,8 @@ class _Workbook:
         links = _links(archive, book_part)
         sheet = book.find("{*}sheets/{*}sheet")
         self.sheet_part = next(links[ref] for key, ref in sheet.items() if key.endswith("}id"))
-        self.namespace = book.tag.removesuffix("workbook")
+        tags = (book.tag.removesuffix("workbook") + name for name in ("c", "v", "is", "r", "t"))
+        self.cell_tag, self.value_tag, self.inline_tag, self.run_tag, self.text_tag = tags
         in_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         self.epoch = _EPOCH_1904 if in_1904 else _EPOCH_1900
 
@@ -74,8 +95,10 @@ class _Workbook:
         self.strings = [self._joined_runs(item) for item in optional("sharedStrings")]
 
     def _joined_runs(self, item: ElementTree.Element) -> Cell:
-        runs = [item, *item.findall(self.namespace + "r")]
-        return "text", "".join([run.findtext(self.namespace + "t", "") for run in runs])
+        text = item.findtext(self.text_tag, "")
+        for run in item.findall(self.run_tag):
+            text += run.findtext(self.text_tag, "")
+        return "text", text
 
     def _date(self, serial: float) -> Cell:
         # The 1900 calendar counts a 29 February 1900 that never was.
@@ -89,9 +112,9 @@ class _Workbook:
     def cell(self, element: ElementTree.Element) -> Cell | None:
         kind = element.get("t", "n")
         if kind == "inlineStr":
-            item = element.find(self.namespace + "is")
+            item = element.find(self.inline_tag)
             return None if item is None else self._joined_runs(item)
-        value = element.findtext(self.namespace + "v")
+        value = element.findtext(self.value_tag)
         if kind in ("str", "e") and value is not None:
             return "text", value
         if not value:
@@ -113,16 +136,16 @@ def first_sheet(content: bytes) -> list[SheetRow]:
     rows: dict[int, dict[int, Cell]] = {}
     with ZipFile(io.BytesIO(content)) as archive:
         book = _Workbook(archive)
-        row_tag, cell_tag = book.namespace + "row", book.namespace + "c"
-        row_no = 0
-        for _, row in ElementTree.iterparse(archive.open(book.sheet_part)):
-            if row.tag != row_tag:
-                continue
+        columns, row_no = _ColumnNumbers(), 0
+        for row in _row_elements(archive.open(book.sheet_part)):
             row_no, col_no = int(row.get("r", row_no + 1)), 0
-            for element in row.findall(cell_tag):
+            if not 0 < row_no <= _MAX_ROWS:
+                raise ValueError(f"no such row: {row_no}")
+            cells = rows.setdefault(row_no, {})
+            for element in row.findall(book.cell_tag):
                 address = element.get("r")
-                col_no = _column_number(address) if address else col_no + 1
+                col_no = columns[address.rstrip("0123456789")] if address else col_no + 1
                 if cell := book.cell(element):
-                    rows.setdefault(row_no, {})[col_no] = cell
-            row.clear()
-    return [(n, list(map(row.get, range(1, max(row) + 1)))) for n, row in sorted(rows.items())]
+                    cells[col_no] = cell
+    filled = sorted((row_no, cells) for row_no, cells in rows.items() if cells)
+    return [(row_no, list(map(cells.get, range(1, max(cells) + 1)))) for row_no, cells in filled]

@@ -1,11 +1,12 @@
 """Parquet tables that grow by whole batches.
 
-A batch writes ``<root>/<table>/batch=<name>/`` for each table it touches and then the empty file
-``<root>/_commits/<name>``. Readers take committed batches only, so an interrupted job leaves
-nothing half visible, on any file system. Stored files are never changed. One job writes to a
-table at a time.
+A batch writes ``<root>/<table>/batch=<number>-<id>/`` for each table it touches, and then the empty
+file ``<root>/_commits/<id>``. Readers take committed batches only, so an interrupted job leaves
+nothing half visible, on any file system. Stored files are never changed. One job at a time may
+write to a warehouse.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,18 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.schemas import column_types
 from tillbook.storage.folders import Folder
 
 _COMMITS = "_commits"
 _REPLACES = "-full"
 
 
-def column_types(ddl: str) -> dict[str, str]:
-    """``{name: type}`` for a flat list of columns such as ``a string, b double``."""
-    words = ddl.split()
-    return {name: kind.rstrip(",") for name, kind in zip(words[::2], words[1::2], strict=True)}
-
-
 @dataclass(frozen=True)
 class Table:
     """A fixed schema. With a ``key``, a row supersedes that key's row in earlier batches."""
@@ -58,27 +54,35 @@ class Table:
         )
 
 
+def _batches(root: Folder, table: Table) -> list[tuple[int, str, Folder]]:
+    """The number, id and folder of each of a table's batches, committed or not, oldest first."""
+    folder = root / table.name
+    matches = (re.fullmatch(r"batch=(\d+)-(.+)", name) for name in folder.names())
+    return [(int(match[1]), match[2], folder / match[0]) for match in matches if match]
+
+
 class Batch:
     """Writes to one or more tables that become visible together."""
 
-    def __init__(self, root: Folder, name: str):
+    def __init__(self, root: Folder, replace: bool):
         self._root = root
-        self.name = name
+        self.id = uuid.uuid4().hex + (_REPLACES if replace else "")
         self.written: dict[Table, int] = {}
 
     def write(self, table: Table, rows: DataFrame) -> int:
         """Add this batch's rows for a table and count them. No rows leave no files."""
-        folder = self._root / table.name / f"batch={self.name}"
+        number = max((n for n, _, _ in _batches(self._root, table)), default=0) + 1
+        folder = self._root / table.name / f"batch={number:010d}-{self.id}"
         rows = table.conform(rows)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         counter = Observation()
-        rows = rows.observe(counter, F.count("*").alias("rows"))
+        rows = rows.observe(counter, F.expr("count(*) AS rows"))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows.write.partitionBy(*table.partition_by).parquet(folder.path)
         count = counter.get["rows"]
-        if count or self.name.endswith(_REPLACES):
+        if count or self.id.endswith(_REPLACES):
             self.written[table] = count
         else:
             folder.remove()
@@ -95,12 +99,10 @@ class Warehouse:
     @contextmanager
     def batch(self, replace: bool = False) -> Iterator[Batch]:
         """Commit the block's writes if it succeeds; with ``replace``, in place of older rows."""
-        commits = self.root / _COMMITS
-        name = f"{len(commits.names()):010d}-{uuid.uuid4().hex}{_REPLACES if replace else ''}"
-        batch = Batch(self.root, name)
+        batch = Batch(self.root, replace)
         yield batch
         if batch.written:
-            commits.touch(name)
+            (self.root / _COMMITS).touch(batch.id)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         with self.batch() as batch:
@@ -116,12 +118,11 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later batches do not change the returned frame."""
-        folder = self.root / table.name
-        paths = [(folder / f"batch={name}").path for name in self._live_batches(table)]
+        paths = self._live_paths(table)
         if not paths:
             return table.conform(self.spark.range(0).select()).limit(0)
         reader = self.spark.read.schema(f"{table.ddl}, batch string")
-        rows = reader.option("basePath", folder.path).parquet(*paths)
+        rows = reader.option("basePath", (self.root / table.name).path).parquet(*paths)
         if table.key and len(paths) > 1:
             # A batch holds a key once, so a key's window is no longer than the list of batches.
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("batch"))
@@ -130,10 +131,14 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether anything was ever committed to the table."""
-        return bool(self._live_batches(table))
-
-    def _live_batches(self, table: Table) -> list[str]:
-        stored = {name.removeprefix("batch=") for name in (self.root / table.name).names()}
-        names = [name for name in (self.root / _COMMITS).names() if name in stored]
-        start = max((i for i, name in enumerate(names) if name.endswith(_REPLACES)), default=0)
-        return names[start:]
+        return bool(self._live_paths(table))
+
+    def _live_paths(self, table: Table) -> list[str]:
+        """The committed batches, back to the last one that replaced the table."""
+        paths = []
+        for _, batch_id, folder in reversed(_batches(self.root, table)):
+            if (self.root / _COMMITS / batch_id).exists():
+                paths.append(folder.path)
+                if batch_id.endswith(_REPLACES):
+                    break
+        return paths

@@ -15,6 +15,9 @@ _RUN = "run_id string, processed_at timestamp"
 _RUN_RESULT = f"status string, duracion_s double, {_RUN}"
 _SOURCE_FILE = "feed string, etiqueta string, filename string, gmail_msg_id string, part_no int"
 
+# The columns that tell one source file from all others.
+SOURCE_FILE = list(schemas.column_types(_SOURCE_FILE))
+
 
 def _feed_table(name: str, columns: str, position: str) -> Table:
     return Table(name, f"{columns}, {schemas.PROVENANCE}, part_no int, {position} int")

@@ -8,7 +8,7 @@ from tillbook.extract.receipts import INVOICE
 from tillbook.feeds import ORDERS
 from tillbook.lake import rows_of
 from tillbook.operators.groups import greatest_per_key, smallest_per_key
-from tillbook.storage.warehouse import column_types
+from tillbook.schemas import column_types
 from tillbook.tables import CURRENT_ORDERS, FISCAL_ROW
 
 INVOICE_KEY = ["serial_impresora", "num_documento"]
