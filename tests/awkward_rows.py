@@ -72,7 +72,8 @@ _BATCH_DETAILS = workbook(
 
 
 def _order(store, number, total, first="Local"):
-    return [first, number, store, *["x"] * 4, "Entregado", "2026-03-29 10:00", *[None] * 10, total, *[""] * 22]
+    identity = [first, number, store, *["x"] * 4]
+    return [*identity, "Entregado", "2026-03-29 10:00", *[None] * 10, total, *[""] * 22]
 
 
 _ORDERS = workbook(
@@ -154,7 +155,9 @@ def _nested(depth, leaf):
 
 
 def _alerts():
-    english = "Alex Uno sent you money\nAmount $1,040.50\nSent on MAR  5, 2026\nTransaction number 777\nMemo  \n"
+    english = (
+        "Alex Uno sent you money\nAmount $1,040.50\nSent on MAR  5, 2026\nTransaction number 777\nMemo  \n"
+    )
     spanish = "  Sam Dos LE ENVIÓ $25.\nFecha: 13/04/2026\nConfirmacion: ab12\nNotas: mesa 4\r\n"
     page = (
         "<!DOCTYPE html><style>p>b{}</style><script>if (a<b) 'Nadie le envió $1'</script>"
@@ -169,7 +172,7 @@ def _alerts():
         message("odd-b1", text_part("x" * 200_000 + "\n" + spanish), From=bank_b),
         message("odd-c1", text_part(" \u00a0\n"), text_part(page, "text/html"), From=bank_c),
         message("odd-c2", text_part(b"Se\xf1or le envio $3"), From=bank_c, Date="31 Feb 2026 10:00"),
-        message("odd-c3", {"mimeType": "text/plain", "body": {"data": "!!"}}, text_part(spanish), From=bank_c),
+        message("odd-c3", text_part("") | {"body": {"data": "!!"}}, text_part(spanish), From=bank_c),
         message("odd-stranger", text_part(english), From=None, Date="5 mar 2026 01:02 GMT (UTC)"),
     ]
 
@@ -186,6 +189,7 @@ def _mail():
         mail_with_files("odd-06", [("detalles_lote_U9.xlsx", _BATCH_DETAILS), ("null.json", "null")]),
         mail_with_files("odd-07", [("TransaccionesRealizadas.CSV", _CSV), ("open.csv", 'a,"b\n')]),
         mail_with_files("odd-08", [("FAC_undated.txt", journal)], Date="yesterday"),
+        mail_with_files("odd-10", [("REPZ_n.txt", "no report"), ("n.json", "[]"), ("lost.json", None)]),
         mail_with_files(
             "odd-09",
             [("NC.txt", _JOURNAL), ("odd.json", "[]"), ("cut.json", None), ("lost.txt", "x")],
@@ -194,18 +198,18 @@ def _mail():
         ),
     ]
     deep = message("odd-deep", None, "cut {", "[]", _nested(150, file_part("FAC_deep.txt", "d")))
+    damaged = {"bare": encoded("ab").rstrip("="), "short": "abcde", "plus": "ab+/", "null": None}
     others = [
         deep,
         deep,
-        message("odd-bad", *(file_part(f"FAC_{name}.txt", name) for name in ["bare", "short", "plus", "null"])),
+        message("odd-bad", *(file_part(f"FAC_{name}.txt", name) for name in damaged)),
         message("odd-root", root=file_part("FAC_root.txt", "r"), labels=None),
         message("odd-bare", root={"headers": None}, labels=[]),
         message("odd-t1", Message_ID="<1>", In_Reply_To=" <2> "),
         message("odd-t2", Message_ID="<2>", in_reply_to="<1>"),
         *(message(f"odd-twin{n}", Message_ID="<twin>", In_Reply_To="<gone>") for n in range(2)),
     ]
-    damaged = {"bare": encoded("ab").rstrip("="), "short": "abcde", "plus": "ab+/", "null": None}
-    attachments = [{"msg_id": "odd-bad", "attachment_id": name, "data": data} for name, data in damaged.items()]
+    attachments = [{"msg_id": "odd-bad", "attachment_id": name, "data": damaged[name]} for name in damaged]
     attachments += [{"msg_id": "odd-deep", "attachment_id": "d", "data": encoded(journal)}] * 2
     attachments += [row for _, stored in with_files for row in stored]
     return [row for row, _ in with_files] + others + _alerts(), attachments
@@ -242,7 +246,8 @@ def _fiscal_history():
         } | values
 
     def note(number, origin, total, **values):
-        return row(number, 5, tipo_documento="NOTA DE CREDITO", num_factura_origen=origin, total=total, **values)
+        refund = {"tipo_documento": "NOTA DE CREDITO", "num_factura_origen": origin, "total": total}
+        return row(number, 5, **refund, **values)
 
     paid = "[{'medio': 'A', 'monto': 1.005}, {'medio': 'A', 'monto': None}, {'medio': 'B', 'monto': -1.01}]"
     return [
@@ -294,7 +299,8 @@ def _delivery_history():
 
 
 def _archive():
-    old = "antes factura:7 fecha:01-02-2025 serial:ODD9\nFactura: 7\nFECHA: 02-02-2025\nSERIAL: ODD9 x\nRIF/C.I.: "
+    old = "antes factura:7 fecha:01-02-2025 serial:ODD9\n"
+    old += "Factura: 7\nFECHA: 02-02-2025\nSERIAL: ODD9 x\nRIF/C.I.: "
     return [
         lake_object("odd/a.txt", old + "FACTURA: x FECHA: 01-01-2025 FACTURA:8 FECHA:01-01-2025"),
         lake_object("odd/b.txt", "FACTURA: 0001 FECHA: 01-01-2025 SERIAL: ODD0000001"),

@@ -99,17 +99,23 @@ class LakeAnswers:
             if f["path"] not in folders
         ]
 
-    @property
-    def workbook_cells(self):
-        for file in self.lake:
+    def _workbooks(self):
+        for file in (file for file in self.lake if is_named(file["path"], ["*.XLSX", "*.XLS"])):
             try:
-                is_workbook = is_named(file["path"], ["*.XLSX", "*.XLS"])
-                cells = files.workbook_cells(file["content"]) if is_workbook else {}
+                yield file["path"], files.workbook_cells(file["content"])
             except files.DroppedFile:
-                continue
-            for (row, column), (kind, text) in cells.items():
+                yield file["path"], None
+
+    @property
+    def unreadable_workbooks(self):
+        return [{"path": path} for path, cells in self._workbooks() if cells is None]
+
+    @property
+    def workbook_cells(self):
+        for path, cells in self._workbooks():
+            for (row, column), (kind, text) in (cells or {}).items():
                 value = {"kind": kind, "text": text, "number": float(text) if kind == "number" else None}
-                yield {"path": file["path"], "row_no": row, "col_no": column} | value
+                yield {"path": path, "row_no": row, "col_no": column} | value
 
     @cached_property
     def split_receipts(self):

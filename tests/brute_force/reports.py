@@ -74,12 +74,13 @@ class ReportAnswers:
             count = sum(report["num_facturas"] or 0 for report in reports) if reports else None
             amount = total(reports, "total_venta") if reports else None
             agree = (count, amount) == (len(invoices), total(invoices, "total"))
+            none_found = count and not invoices
             yield key | {
                 "z_invoices": count,
                 "invoices": len(invoices),
                 "z_total": amount,
                 "invoice_total": total(invoices, "total"),
-                "status": first_true(no_z=not reports, no_invoices=count and not invoices, match=agree, mismatch=True),
+                "status": first_true(no_z=not reports, no_invoices=none_found, match=agree, mismatch=True),
             }
 
     @property
@@ -160,10 +161,13 @@ class ReportAnswers:
             if not row["reversada"]
         ]
         batch = ["terminal", "nro_lote"]
-        sides = (grouped(without_resends(rows), *batch) for rows in (transactions, self.load_ubii_settlements))
-        for key, sales, settlements in side_by_side(batch, *sides):
+        details = grouped(without_resends(transactions), *batch)
+        batches = grouped(without_resends(self.load_ubii_settlements), *batch)
+        for key, sales, settlements in side_by_side(batch, details, batches):
             sold, settled = total(sales, "monto"), total(settlements, "monto")
-            status = first_true(unsettled=not settlements, no_details=not sales, match=sold == settled, mismatch=True)
+            status = first_true(
+                unsettled=not settlements, no_details=not sales, match=sold == settled, mismatch=True
+            )
             if None not in key.values():
                 counts = {"transactions": len(sales), "settlements": len(settlements)}
                 yield key | counts | {"sold": sold, "settled": settled, "status": status}
@@ -250,18 +254,20 @@ class ReportAnswers:
 
     @property
     def stream_hourly_sales(self):
-        timed = [
-            row | {"fecha": row["fecha_documento"], "hour": row["hora_documento"] and int(row["hora_documento"][:2])}
-            for row in self.first_copies
-        ]
+        def hour_of(row):
+            return row["hora_documento"] and int(row["hora_documento"][:2])
+
+        timed = [row | {"fecha": row["fecha_documento"], "hour": hour_of(row)} for row in self.first_copies]
         for rows in grouped(timed, "etiqueta", "fecha", "hour").values():
-            yield pick(rows[0], "etiqueta", "fecha", "hour") | {"invoices": len(rows), "total": total(rows, "total")}
+            sums = {"invoices": len(rows), "total": total(rows, "total")}
+            yield pick(rows[0], "etiqueta", "fecha", "hour") | sums
 
     @property
     def stream_day_close_monitor(self):
         stored_at = {file["path"]: file["updated_at"] for file in self.lake}
         closed = grouped(self.load_z_reports, "serial_impresora", "fecha_reporte")
-        issued = grouped([r for r in self.load_invoices if r["serial_impresora"]], "serial_impresora", "fecha_documento")
+        identified = [row for row in self.load_invoices if row["serial_impresora"]]
+        issued = grouped(identified, "serial_impresora", "fecha_documento")
         for key, *sides in side_by_side(["serial_impresora", "fecha"], closed, issued):
             reports, journals = ({row["filename"] for row in rows} for rows in sides)
             state = first_true(no_z=not reports, no_journal=not journals, complete=True)

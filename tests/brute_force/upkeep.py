@@ -52,7 +52,7 @@ def _fitted(value, kind):
     return {"string": str, "double": number, "timestamp": _instant}[kind](value)
 
 
-def judged_line(staged):
+def checked_line(staged):
     try:
         given = json.loads(staged["line"], parse_int=_Written, parse_float=_Written, parse_constant=_refuse)
     except ValueError:
@@ -83,18 +83,18 @@ def recovered_stub(piece):
 
 class UpkeepAnswers:
     @cached_property
-    def judged_lines(self):
-        return [judged_line(row) for row in self.table("staged_lines") if row["line"].strip()]
+    def checked_lines(self):
+        return [checked_line(row) for row in self.table("staged_lines") if row["line"].strip()]
 
     @property
     def conform_and_append(self):
-        refused = {row["batch_id"] for row in self.judged_lines if row["malformed"] or row["bad"]}
-        loaded = [row for row in self.judged_lines if row["batch_id"] not in refused]
+        refused = {row["batch_id"] for row in self.checked_lines if row["malformed"] or row["bad"]}
+        loaded = [row for row in self.checked_lines if row["batch_id"] not in refused]
         return [pick(row, *FISCAL_TYPES, "batch_id", "line_no") for row in loaded]
 
     @property
     def checked_append(self):
-        for row in self.judged_lines:
+        for row in self.checked_lines:
             outcome = first_true(
                 malformed=row["malformed"], unknown_key=row["unknown"], bad_value=row["bad"], inserted=True
             )
@@ -121,12 +121,16 @@ class UpkeepAnswers:
         ]
         return [stub for stub in stubs if stub["num_documento"] and stub["fecha_documento"]]
 
+    @property
+    def stored_invoices(self):
+        return [row for row in self.table("fiscal_history") if row["tipo_documento"] == "FACTURA"]
+
     @property
     def merge_recovered_invoices(self):
-        stored = grouped([r for r in self.table("fiscal_history") if r["tipo_documento"] == "FACTURA"], *INVOICE)
+        stored = grouped(self.stored_invoices, *INVOICE)
         for key, copies in grouped(self.recover_invoices, *INVOICE).items():
             for place, stub in enumerate(sorted(copies, key=ordering("filename", "piece_no"))):
-                action = first_true(no_serial=key[0] is None, present=key in stored, repeat=place, inserted=True)
+                action = first_true(no_serial=not key[0], present=key in stored, repeat=place, inserted=True)
                 yield pick(stub, "filename", "piece_no", *INVOICE, "fecha_documento") | {"action": action}
 
     @cached_property
@@ -134,8 +138,7 @@ class UpkeepAnswers:
         def rank(row):
             return row["etiqueta"] == STUB, -row["processed_at"].timestamp(), ordering(*row)(row)
 
-        history = self.table("fiscal_history")
-        invoices = [r for r in history if r["tipo_documento"] == "FACTURA" and r["serial_impresora"] is not None]
+        invoices = [row for row in self.stored_invoices if row["serial_impresora"] is not None]
         return [min(copies, key=rank) for copies in grouped(invoices, *INVOICE).values()]
 
     @property

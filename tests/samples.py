@@ -112,7 +112,9 @@ def workbook(rows, strings="", formats=(), in_1904=False):
             ("styles", "styles.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/styles.xml": f"<styleSheet {main}><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
+        "xl/styles.xml": (
+            f"<styleSheet {main}><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
+        ),
         "xl/sharedStrings.xml": f"<sst {main}>{strings}</sst>",
         "xl/worksheets/sheet1.xml": sheet([["not the first sheet"]] * 5),
         "xl/worksheets/sheet2.xml": sheet(rows),
@@ -126,7 +128,8 @@ def workbook(rows, strings="", formats=(), in_1904=False):
 
 def charge(time, amount, terminal="M1", seq_num=1, code="00", reversed_=0):
     """A row of a gateway workbook."""
-    return [time, "FOGON", "7", "1", terminal, seq_num, *["x"] * 10, reversed_, 0, code, "", amount, 40, 1, "USD"]
+    identity = [time, "FOGON", "7", "1", terminal, seq_num, *["x"] * 10]
+    return [*identity, reversed_, 0, code, "", amount, 40, 1, "USD"]
 
 
 def lake_object(path, content, minutes=0):
@@ -143,7 +146,7 @@ def text_part(content, mime_type="text/plain"):
 
 
 def file_part(filename, attachment_id):
-    return {"mimeType": "application/octet-stream", "filename": filename, "body": {"attachmentId": attachment_id}}
+    return {"mimeType": "text/plain", "filename": filename, "body": {"attachmentId": attachment_id}}
 
 
 def message(msg_id, *parts, labels=("odd",), minutes=0, root=None, **headers):

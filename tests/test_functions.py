@@ -35,7 +35,7 @@ def check(spark, expression, cases, kind="string"):
 
 
 def test_white_space_is_all_of_unicodes(spark):
-    check(spark, strip, {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", "﻿a": "﻿a", None: None})
+    check(spark, strip, {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", "\ufeffa": "\ufeffa", None: None})
 
 
 def test_a_field_is_null_when_missing_or_blank(spark):

@@ -107,15 +107,16 @@ def test_an_ingest_resumed_on_another_day_stores_nothing_twice(spark, warehouse)
     undated = mail_with_files("m1", [("FAC.txt", INVOICE)], Date="soon")
     damaged = mail_with_files("m2", [("a.txt", "a"), ("b.txt", None), ("c.txt", "c")])
     job = partial(ingest_mail, mailbox(spark, undated, damaged, alert("m3")), lake_of(spark, {}))
-    assert interrupt(partial(job, run=Run(run_date=date(2026, 6, 1))), warehouse, {tables.MAIL_MARKS}.issubset)
+    on_first_day = partial(job, run=Run(run_date=date(2026, 6, 1)))
+    assert interrupt(on_first_day, warehouse, {tables.MAIL_MARKS}.issubset)
     assert sizes(warehouse, tables.LANDED_FILES, tables.ZELLE_PAYMENTS, tables.MAIL_MARKS) == (2, 1, 0)
 
     report = job(warehouse, ["Odd", "Nowhere"], run=Run(run_date=date(2026, 6, 2)))
     assert report.status == "PARCIAL" and report.counters.count() == 2
     assert counter(report, "archivos_subidos") == counter(report, "zelle_cargados") == 0
     assert_rows(report.errors, [{"source": "m2: Odd/2026/03/29/b.txt", "error": "missing data"}])
-    ledger = intake.ingested_messages(warehouse).drop("etiqueta")
-    assert sorted(map(tuple, ledger.collect())) == [("m1", 1, 0, True), ("m2", 1, 0, False), ("m3", 0, 1, True)]
+    ledger = intake.ingested_messages(warehouse).drop("etiqueta").collect()
+    assert sorted(map(tuple, ledger)) == [("m1", 1, 0, True), ("m2", 1, 0, False), ("m3", 0, 1, True)]
 
 
 def test_landing_and_alerts_alone_add_nothing_when_run_again(spark, warehouse):
@@ -137,7 +138,8 @@ def test_each_staged_batch_reports_its_rows_or_its_first_error(spark, warehouse)
     report = sorted(map(tuple, warehouse.read(tables.STAGED_BATCHES).collect()))
     assert report == [(1, 2, None), (2, 0, "line 2: bad value for total"), (3, 0, None)]
     assert staged_loads.checked_append(frame(spark, "staged_lines", rows), warehouse) == (3, 2)
-    assert sorted(row["line"] for row in rows_of(warehouse.read(tables.REFUSED_LINES))) == sorted(batches[2][1:])
+    refused = rows_of(warehouse.read(tables.REFUSED_LINES))
+    assert sorted(row["line"] for row in refused) == sorted(batches[2][1:])
 
 
 def test_a_second_merge_writes_nothing(spark, warehouse, data_dir):

@@ -24,7 +24,8 @@ def test_a_tree_is_flattened_however_deep_it_is(spark, depth):
 def test_a_part_with_misshapen_fields_is_still_a_part(spark):
     odd = {"mimeType": "odd", "body": "none", "parts": [{"mimeType": "inner", "parts": 3}, "{}"]}
     parts = mime_parts(frame(spark, "mail_messages", [message("m", odd, '{"mimeType": "x"} tail')]))
-    assert [row["mime_type"] for row in rows_of(parts.orderBy("part_no"))] == ["multipart/mixed", "odd", "inner"]
+    in_order = rows_of(parts.orderBy("part_no"))
+    assert [row["mime_type"] for row in in_order] == ["multipart/mixed", "odd", "inner"]
 
 
 def test_joined_labels_agree_with_inlined_ones(spark, data_dir):

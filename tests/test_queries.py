@@ -1,8 +1,6 @@
 """Every exact query against its SQL or its brute-force version, on samples with awkward rows."""
 
-import importlib
-import inspect
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,36 +8,35 @@ import pytest
 from tests.brute_force import Answers
 from tests.compare import assert_rows, sql_rows
 from tillbook import queries
+from tillbook.queries.catalog import QUERIES
 
-
-def _all_queries():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and found.name != "common"
-            if is_own and not name.startswith("_"):
-                yield name, function
-
-
-QUERIES = dict(_all_queries())
 SQL_FILES = {file.stem: file for file in sorted(Path(queries.__path__[0]).glob("*.sql"))}
 BRUTE_FORCED = [name for name in QUERIES if hasattr(Answers, name)]
 
 # Columns whose value is the run's own choice.
-_FREE = ("processed_at", "reason", "id", "line")
+_FREE = ("processed_at", "reason", "error", "id", "line")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results by name. Small jobs mostly wait, so a few run at a time."""
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL_FILES)
-def test_query_equals_its_sql(name, spark, data_dir):
+def test_query_equals_its_sql(name, results, data_dir):
     expected = sql_rows(SQL_FILES[name].read_text(encoding="utf-8"), data_dir)
     assert expected
-    assert_rows(QUERIES[name](spark, data_dir), expected)
+    assert_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_query_equals_brute_force(name, spark, data_dir, answers):
-    expected = list(getattr(answers, name))
-    result = QUERIES[name](spark, data_dir)
+def test_query_equals_brute_force(name, results, answers):
+    expected, result = list(getattr(answers, name)), results[name].result()
     free = [column for column in _FREE if column in result.columns and column not in expected[0]]
     assert_rows(result, expected, free)
 

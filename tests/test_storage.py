@@ -92,7 +92,10 @@ def test_a_tree_gives_back_every_file_whatever_its_name(spark, warehouse, tmp_pa
 def test_a_mail_export_gives_back_every_value(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "America/Caracas"})
     # Made-up messages.
-    rows = [message("ñ 🎂\n", text_part("x"), None, labels=[None, ""], minutes=1e-7), message("", labels=None)]
+    rows = [
+        message("ñ 🎂\n", text_part("x"), None, labels=[None, ""], minutes=1e-7),
+        message("", labels=None),
+    ]
     messages, path = frame(spark, "mail_messages", rows), tmp_path / "export"
     write_json_lines(messages, str(path))
     assert rows_of(read_mail_export(spark, str(path)).orderBy("id")) == rows_of(messages.orderBy("id"))

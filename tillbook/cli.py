@@ -1,4 +1,4 @@
-"""The command line: run a loading job and print its report as JSON."""
+"""The command line: run a job and print its report as JSON."""
 
 import argparse
 import json
@@ -16,10 +16,11 @@ from tillbook.plans.process_lake import process_lake
 from tillbook.plans.recovery import recover_invoices
 from tillbook.plans.runs import RunReport
 from tillbook.plans.sync_mail import Take, sync_mail
+from tillbook.queries.catalog import QUERIES
 from tillbook.session import build_session
 from tillbook.sources.inputs import read_input, read_input_or_nothing
 from tillbook.sources.lake_tree import pack_tree
-from tillbook.storage.warehouse import Warehouse
+from tillbook.storage.warehouse import Table, Warehouse
 from tillbook.tables import PACKED_LAKE
 
 EXIT_PARTIAL = 3
@@ -84,6 +85,12 @@ def _recover(options: argparse.Namespace, warehouse: Warehouse) -> dict:
     return {"status": "OK", **asdict(recover_invoices(archive, warehouse))}
 
 
+def _query(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+    result = QUERIES[options.name](warehouse.spark, options.data)
+    table = Table(f"query_{options.name}", ", ".join(f"{name} {kind}" for name, kind in result.dtypes))
+    return {"status": "OK", "table": table.name, "rows": warehouse.replace(table, result)}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -116,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     job("recover", _recover, "backfill invoice headers from the text archive")
+    query = job("query", _query, "run a ready-made query and store its result as a table")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     for own in (process, ingest, sync):
         own.add_argument("--all-formats", action="store_true", help="take every known file format")
     return parser

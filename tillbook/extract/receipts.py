@@ -54,6 +54,7 @@ def split_journals(files: DataFrame, kind: Column | str) -> DataFrame:
     return explode_numbered(files, receipts, "receipt_no", "receipt").drop("content")
 
 
+@cache
 def unidentified_reject(raw: str) -> Column:
     """A document needs a number and a real date."""
     no_number = F.when(F.isnull("num_documento"), document_reject("no document number", raw))
@@ -74,18 +75,21 @@ def _details(kind: str) -> dict[str, Column]:
         "base_imponible_16": printed_amount("receipt", _BASE_AND_VAT, 1),
         "iva_16": printed_amount("receipt", _BASE_AND_VAT, 2),
         "medios_pago": receipt_tenders_text("tenders"),
-        "reject": unidentified_reject("receipt"),
     }
 
 
-def parse_journals(
-    files: DataFrame, kind: str, tenders: Sequence[str] = KNOWN_TENDERS
-) -> DataFrame:
-    """One item per receipt of the given kind, with its ``tenders`` also as a typed array."""
-    identified = compute_once(
+def identify_receipts(files: DataFrame, kind: Column | str) -> DataFrame:
+    """``split_journals`` with each receipt's number and date, or the ``reject`` for lacking them."""
+    numbers = (F.when(F.lit(kind) == k, field("receipt", rf"{k}:\s+(\d+)")) for k in (INVOICE, CREDIT_NOTE))
+    receipts = compute_once(
         split_journals(files, kind),
-        num_documento=field("receipt", rf"{kind}:\s+(\d+)"),
+        num_documento=F.coalesce(*numbers),
         fecha_documento=printed_date("receipt"),
     )
-    with_tenders = identified.withColumn("tenders", receipt_tenders("receipt", tenders))
-    return with_tenders.withColumns(_details(kind)).drop("receipt")
+    return receipts.withColumn("reject", unidentified_reject("receipt"))
+
+
+def parse_journals(files: DataFrame, kind: str, tenders: Sequence[str] = KNOWN_TENDERS) -> DataFrame:
+    """One item per receipt of the given kind, with its ``tenders`` also as a typed array."""
+    receipts = identify_receipts(files, kind).withColumn("tenders", receipt_tenders("receipt", tenders))
+    return receipts.withColumns(_details(kind)).drop("receipt")

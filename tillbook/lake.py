@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.extract.day_closes import read_reports
+from tillbook.extract.receipts import CREDIT_NOTE, INVOICE
 from tillbook.extract.rejects import accepted
-from tillbook.feeds import DAY_CLOSES, LAKE_FEEDS, Feed, name_matches
+from tillbook.feeds import CREDIT_NOTES, DAY_CLOSES, INVOICES, LAKE_FEEDS, Feed, name_matches
 from tillbook.functions.paths import basename, branch_of, day_folders, folder_date
 from tillbook.operators.lookup import salted_lookup
 from tillbook.storage.scratch import materialize
@@ -70,6 +71,12 @@ def rows_of(lake: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     return accepted(feed.parse(files_of(lake, feed, keep=keep)))
 
 
+def journals(lake: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Invoice and credit-note journals from one scan, each with the ``kind`` of its receipts."""
+    kind = F.when(F.col("feed") == INVOICES.name, INVOICE).otherwise(CREDIT_NOTE)
+    return files_of(lake, INVOICES, CREDIT_NOTES, keep=keep).withColumn("kind", kind)
+
+
 def day_close_reports(lake: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lake's valid day-closes, with their text and header."""
     return accepted(read_reports(files_of(lake, DAY_CLOSES, keep=keep)))

@@ -1 +1 @@
-"""Models learned from the documents, each judged on rows that it was not trained on."""
+"""Models learned from the documents, each scored on rows that it was not trained on."""

@@ -1,7 +1,7 @@
 """Telling a file's feed from its content, to suggest one for files that the name rules drop."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ TEST_DAYS = list(range(3, 31, 3))
 
 _ZIP_SIGNATURE = b"PK\x03\x04"
 _HASHED_WORDS = 1 << 16
+# A feed's examples together count as this many words, against a smoothing of one per word.
+_FEED_WEIGHT = 100_000
 
 
 def _words(text: Column) -> Column:
@@ -40,6 +42,20 @@ def _with_words(files: DataFrame) -> DataFrame:
     return sheets.withColumn("words", F.concat("words", cell_words)).drop("sheet", "sheet_error")
 
 
+def _with_features(files: DataFrame) -> DataFrame:
+    """Hashed words that add up to 1, so that a long file of unknown words gets no false confidence."""
+    hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS, binary=True)
+    return Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(hasher.transform(files))
+
+
+def _fit(examples: DataFrame, sizes: dict[str, int]) -> NaiveBayesModel:
+    """Labels are positions in ``sizes``. All feeds weigh the same, however many examples they have."""
+    label = F.array_position(constant(list(sizes), "array<string>"), F.col("feed")) - 1
+    weight = _FEED_WEIGHT / F.get(constant(list(sizes.values()), "array<bigint>"), label)
+    weighted = _with_features(examples).withColumns({"label": label, "weight": weight})
+    return NaiveBayes(smoothing=1.0, weightCol="weight").fit(weighted)
+
+
 def learn_routing(lake: DataFrame) -> Evaluation:
     """Predict every file's feed by naive Bayes on its words, using the name rules as labels."""
     role = (
@@ -47,18 +63,15 @@ def learn_routing(lake: DataFrame) -> Evaluation:
         .when(F.dayofmonth("folder_date").isin(TEST_DAYS), "test")
         .otherwise("train")
     )
-    labelled = classify(lake).select("path", "feed", role.alias("role"), "content")
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
-    files = hasher.transform(materialize(_with_words(labelled)))
+    files = materialize(_with_words(classify(lake).select("path", "feed", role.alias("role"), "content")))
+    # Copies count once, or a file sent again and again would stand for its whole feed.
+    examples = files.where("role = 'train'").select("feed", "words").distinct()
+    sizes = dict(sorted(examples.groupBy("feed").count().collect()))
 
-    train = files.where("role = 'train'")
-    seen_feeds = sorted(train.agg(F.collect_set("feed")).first()[0])
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if seen_feeds:
-        feeds = constant(seen_feeds, "array<string>")
-        label = F.array_position(feeds, F.col("feed")) - 1
-        files = NaiveBayes(smoothing=0.01).fit(train.withColumn("label", label)).transform(files)
-        predicted = F.get(feeds, F.col("prediction").cast("int"))
+    if sizes:
+        files = _fit(examples, sizes).transform(_with_features(files))
+        predicted = F.get(constant(list(sizes), "array<string>"), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
 
     predictions = files.select(

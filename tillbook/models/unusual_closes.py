@@ -45,7 +45,7 @@ def _signals(reports: DataFrame) -> DataFrame:
         **{name: _share(F.abs(total), F.abs(total) + sales) for name, (_, total) in _ADJUSTMENTS.items()},
         **{name: _share(_takings(pattern), takings) for name, pattern in _TENDER_KINDS.items()},
     }
-    return first_reports(figures.withColumns(shares), "fecha_reporte", "etiqueta", *_SIGNALS)
+    return first_reports(figures.withColumns(shares), "fecha_reporte", "etiqueta", "num_facturas", *_SIGNALS)
 
 
 def _deviation(signal: str) -> Column:
@@ -53,7 +53,11 @@ def _deviation(signal: str) -> Column:
     value = F.col(signal)
     low, median, high = (F.get(f"{signal}_quartiles", at) for at in range(3))
     spread = F.greatest((high - low) / _QUARTILE_SPAN, F.lit(_MIN_SPREAD))
-    excess = value - median if signal in _ADJUSTMENTS else F.abs(value - median)
+    excess = value - median
+    if signal in _TENDER_KINDS:
+        # On a day of few invoices, one guest's way of paying moves the mix by chance.
+        chance = 0.5 / F.sqrt(F.greatest("num_facturas", F.lit(1)))
+        excess, spread = F.abs(excess), F.greatest(spread, chance)
     return record(score=excess / spread, signal=F.lit(signal), value=value, usual=median)
 
 

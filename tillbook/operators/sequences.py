@@ -71,7 +71,8 @@ class Sequences:
     def _with_previous(self, *columns: str) -> DataFrame:
         row = F.struct(*self.order, *columns)
         keyed_row = F.struct(*self.keys, row.alias("row"))
-        per_slice = self.sliced.groupBy("slice").agg(F.array(F.min(keyed_row), F.max(keyed_row)).alias("ends"))
+        first_and_last = F.array(F.min(keyed_row), F.max(keyed_row))
+        per_slice = self.sliced.groupBy("slice").agg(first_and_last.alias("ends"))
         ends = per_slice.select("slice", F.posexplode("ends")).select("slice", "pos", "col.*")
         carried = ends.withColumn("carried", F.max("row").over(self._earlier_slices())).where("pos = 0")
         previous = F.coalesce(F.lag(row).over(self._within_slice()), "carried")

@@ -39,9 +39,9 @@ def merge(
     stored = warehouse.read(table).select(*table.key, F.struct(*compared).alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(wins, "updated").otherwise("kept")
     matched = source.join(stored, list(table.key), "left")
-    judged = materialize(matched.withColumn("action", action).drop("stored"))
-    warehouse.append(table, judged.where("action != 'kept'"))
-    return judged
+    decided = materialize(matched.withColumn("action", action).drop("stored"))
+    warehouse.append(table, decided.where("action != 'kept'"))
+    return decided
 
 
 def with_actions(warehouse: Warehouse, table: Table, merged: DataFrame, *keep: str) -> DataFrame:

@@ -145,9 +145,8 @@ def sync_missed_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the attachments that a full sync passes over because an earlier feed marks their mail."""
     warehouse = new_warehouse(spark)
     sync.sync_mail(read_mailbox(spark, data_dir), warehouse, take=sync.Take.LATER_FEEDS)
-    return intake.rows_per_file(warehouse, MAIL_FEEDS).selectExpr(
-        "gmail_msg_id AS msg_id", "part_no", "feed", "etiqueta", "filename", "n_rows"
-    )
+    files = intake.rows_per_file(warehouse, MAIL_FEEDS).where("outcome != 'unfetched'")
+    return files.selectExpr("gmail_msg_id AS msg_id", "part_no", "feed", "etiqueta", "filename", "n_rows")
 
 
 def quarantine_mail_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

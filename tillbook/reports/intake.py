@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.feeds import CREDIT_NOTES, INVOICES, MAIL_FEEDS, Feed
-from tillbook.lake import day_close_reports, rows_of
+from tillbook.extract.receipts import identify_receipts
+from tillbook.extract.rejects import accepted
+from tillbook.feeds import MAIL_FEEDS, Feed
+from tillbook.lake import day_close_reports, journals
 from tillbook.mail.attachments import lake_bound, with_attachment_list, with_payloads
 from tillbook.mail.headers import with_headers
 from tillbook.mail.mailbox import Mailbox
@@ -24,12 +26,10 @@ GRACE_DAYS = 1
 def mailing_delays(lake: DataFrame) -> DataFrame:
     """Per branch and fiscal feed, the days from a file's last document to its mailing."""
     file = ["etiqueta", "feed", "filename", "folder_date"]
+    receipts = accepted(identify_receipts(journals(lake, ["folder_date"]), F.col("kind")))
     dated = stack(
         day_close_reports(lake, ["folder_date"]).selectExpr(*file, "fecha_reporte AS day"),
-        *(
-            rows_of(lake, feed, ["folder_date"]).selectExpr(*file, "fecha_documento AS day")
-            for feed in (INVOICES, CREDIT_NOTES)
-        ),
+        receipts.selectExpr(*file, "fecha_documento AS day"),
     )
     files = dated.where(F.isnotnull("folder_date")).groupBy(*file)
     lags = files.agg(F.datediff("folder_date", F.max("day")).alias("lag"))

@@ -45,7 +45,17 @@ class Folder:
         file_system, path = (self / name)._open()
         file_system.create(path, False).close()
 
+    def new_child(self, name: str) -> "NewFolder":
+        """A subfolder that does not exist yet, so that all it comes to hold is the caller's own."""
+        child = self / name
+        if child.exists():
+            raise FileExistsError(child.path)
+        return NewFolder(self.spark, child.path)
+
+
+class NewFolder(Folder):
+    """A folder made by this run: the only kind that can be removed."""
+
     def remove(self) -> None:
-        """Delete a folder that the caller made, under a fresh name, in this run."""
         file_system, path = self._open()
         file_system.delete(path, True)

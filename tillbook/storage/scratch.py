@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.storage.folders import Folder
+from tillbook.storage.folders import Folder, NewFolder
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -20,9 +20,9 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> Folder:
+def new_folder(spark: SparkSession, purpose: str) -> NewFolder:
     """A name that nothing uses yet, under ``spark.checkpoint.dir``."""
-    return Folder(spark, _checkpoint_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    return Folder(spark, _checkpoint_root(spark)).new_child(f"{purpose}-{uuid.uuid4().hex}")
 
 
 class Staging:

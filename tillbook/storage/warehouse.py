@@ -2,8 +2,8 @@
 
 A batch writes ``<root>/<table>/batch=<number>-<id>/`` for each table it touches, and then the empty
 file ``<root>/_commits/<id>``. Readers take committed batches only, so an interrupted job leaves
-nothing half visible, on any file system. Stored files are never changed. One job at a time may
-write to a warehouse.
+nothing half visible, on any file system. Stored files are never changed. Nothing is locked, so two
+jobs must not load the same input at the same time.
 """
 
 import re
@@ -72,7 +72,7 @@ class Batch:
     def write(self, table: Table, rows: DataFrame) -> int:
         """Add this batch's rows for a table and count them. No rows leave no files."""
         number = max((n for n, _, _ in _batches(self._root, table)), default=0) + 1
-        folder = self._root / table.name / f"batch={number:010d}-{self.id}"
+        folder = (self._root / table.name).new_child(f"batch={number:010d}-{self.id}")
         rows = table.conform(rows)
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)

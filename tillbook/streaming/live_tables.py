@@ -1,4 +1,7 @@
-"""Tables kept current by stateful streams. Each batch writes only the rows that it changed."""
+"""Tables kept current by stateful streams. Each batch writes only the rows that it changed.
+
+Their state grows with the documents seen; ``build_session`` keeps it in RocksDB for that reason.
+"""
 
 from datetime import date
 from functools import partial

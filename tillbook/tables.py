@@ -41,13 +41,15 @@ ZELLE_PAYMENTS = Table(
         processed_at timestamp""",
 )
 
-# Raw files: those landed from mail, and a folder tree packed into a table.
+# Raw files landed from mail. A run adds few per day, so each branch has a folder in which they lie
+# in path order, which is date order, and Parquet's statistics find a day.
 LANDED_FILES = Table(
     "landed_files",
     "path string, content binary, updated_at timestamp, msg_id string, part_no int, etiqueta string",
     partition_by=("etiqueta",),
     sort_by=("path",),
 )
+# A folder tree of raw files, packed into a table.
 PACKED_LAKE = Table(
     "packed_lake",
     "path string, content binary, updated_at timestamp, etiqueta string, folder_date date",
