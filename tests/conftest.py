@@ -17,7 +17,8 @@ from tillbook.storage.warehouse import Warehouse
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # Tests run many tiny jobs, on which the optimising compiler only burns time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -116,6 +116,7 @@ def test_html_keeps_only_text_nodes(spark):
         "<SCRIPT>if (a<b) '</p>'</SCRIPT>x<style>p>b{}</style>": "x",
         "<a title='1>0' href=x>it's</a> 1 < 2": "it's\n 1 < 2",
         "&lt;b&gt;&amp;lt;&#8217;&#xF3;&apos;&nope;": "<b>&lt;’ó'&nope;",
+        f"&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
         "a<br>\n<br>\n<br>b": "a\n\nb",
         "<i>" * 100_000 + "deep": "deep",
     }

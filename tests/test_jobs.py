@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
@@ -77,6 +78,18 @@ def test_a_lake_load_stopped_between_tables_shows_whole_batches_and_resumes(spar
     assert sizes(warehouse, *both) == (2, 2)
 
 
+def test_tasks_that_die_midway_change_nothing(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    lake = lake_of(spark, {f"A/FAC{n}.txt": INVOICE * 2 for n in range(4)}).coalesce(2)
+    report = process_lake(lake.mapInArrow(die_on_first_attempt, lake.schema), warehouse)
+    assert (report.status, counter(report, "archivos"), counter(report, "cargados")) == ("OK", 4, 8)
+    assert sizes(warehouse, tables.INVOICES, tables.FILE_LOG) == (8, 4)
+
+
 def test_a_fixed_name_loads_again_only_by_content(spark, warehouse):
     sync_mail(mailbox(spark, mail_with_files("m", [("FAC.txt", INVOICE)])), warehouse, ["FACTURAS"])
     lake = lake_of(spark, {"A/1/FAC.txt": receipt("5"), "A/2/FAC.txt": receipt("5")})
@@ -177,5 +190,7 @@ def test_the_command_line_loads_a_folder_tree(spark, tmp_path, capsys):
 
     assert cli.main([*command, "--tipo", "FACT", "--fecha", "2026/03/29"]) == 0
     assert sum(row["cargados"] for row in json.loads(capsys.readouterr().out)["counters"]) == 1
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--tipo", "unknown"])
     assert cli.main(command) == cli.EXIT_PARTIAL
     assert json.loads(capsys.readouterr().out)["errores"][0]["source"] == "NORTE/2026/03/29/odd.json"

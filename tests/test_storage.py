@@ -8,7 +8,7 @@ from tests.compare import assert_rows, rows_of
 from tests.samples import frame, lake_object, message, text_part
 from tillbook.lake import in_scope
 from tillbook.sources.json_lines import read_mail_export, write_json_lines
-from tillbook.sources.lake_tree import pack_tree, write_tree
+from tillbook.sources.lake_tree import pack_tree, read_tree, write_tree
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Table
 from tillbook.tables import PACKED_LAKE
@@ -84,6 +84,7 @@ def test_a_tree_gives_back_every_file_whatever_its_name(spark, warehouse, tmp_pa
     lake = warehouse.read(PACKED_LAKE)
     expected = [{"path": row["path"], "content": row["content"]} for row in objects[: len(kept)]]
     assert_rows(lake.select("path", "content"), expected)
+    assert_rows(read_tree(spark, root).select("path", "content"), expected)
     assert [row["path"] for row in rows_of(in_scope(lake, "A", "2026/03/30"))] == [kept[2]]
     with pytest.raises(FileExistsError):
         write_tree(frame(spark, "lake_objects", objects), root)

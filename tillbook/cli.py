@@ -131,9 +131,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    summary = options.run(options, Warehouse(build_session(), options.warehouse))
+    try:
+        summary = options.run(options, Warehouse(build_session(), options.warehouse))
+    except feeds.UnknownFeeds as refusal:
+        parser.error(str(refusal))
     print(json.dumps(summary, ensure_ascii=False))
     return 0 if summary["status"] == "OK" else EXIT_PARTIAL

@@ -19,6 +19,10 @@ from tillbook.extract.receipts import CREDIT_NOTE, INVOICE, parse_journals
 from tillbook.storage.warehouse import Table
 
 
+class UnknownFeeds(ValueError):
+    """A request names feeds that do not exist."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """``names`` is a pattern for whole, upper-cased file names.
@@ -127,5 +131,5 @@ def select_feeds(feeds: Sequence[Feed], names: Iterable[str] = ()) -> list[Feed]
     unknown = wanted - {alias for feed in feeds for alias in (feed.name, feed.code)}
     if unknown:
         known = sorted(feed.name for feed in feeds)
-        raise ValueError(f"Unknown feeds {sorted(unknown)}; choose from {known}.")
+        raise UnknownFeeds(f"Unknown feeds {sorted(unknown)}; choose from {known}.")
     return [feed for feed in feeds if not wanted or wanted & {feed.name, feed.code}]

@@ -20,10 +20,16 @@ _MARKUP = "|".join(
 )
 
 
-@F.pandas_udf(StringType())
-def _decode_entities(texts: pd.Series) -> pd.Series:
+def _decode_entities(text: Column) -> Column:
     """Spark has no function for HTML's two thousand named entities."""
-    return texts.map(html.unescape, na_action="ignore")
+
+    @F.pandas_udf(StringType())
+    def unescape(texts: pd.Series) -> pd.Series:
+        return texts.map(html.unescape, na_action="ignore")
+
+    # ``html.unescape`` fails on a number of thousands of digits, which names no character anyway.
+    unpadded = F.regexp_replace(text, r"&#0+(?=\d)", "&#")
+    return unescape(F.regexp_replace(unpadded, r"&#\d{8,};?", "\ufffd"))
 
 
 def html_text(markup: Column) -> Column:

@@ -60,7 +60,6 @@ def _walk(children: list[str | None]) -> list[tuple]:
     return nodes
 
 
-@F.arrow_udf(from_arrow_type(_NODES))
 def _nodes_below_root(trees: pa.Array) -> pa.Array:
     return pa.array([_walk(children or []) for children in trees.to_pylist()], _NODES)
 
@@ -76,7 +75,8 @@ def with_nodes(messages: DataFrame) -> DataFrame:
         attachment_id="payload.body.attachmentId",
         data="payload.body.data",
     )
-    return compute_once(messages, nodes=F.concat(F.array(root), _nodes_below_root("payload.parts")))
+    below = F.arrow_udf(_nodes_below_root, from_arrow_type(_NODES))("payload.parts")
+    return compute_once(messages, nodes=F.concat(F.array(root), below))
 
 
 def mime_parts(messages: DataFrame) -> DataFrame:

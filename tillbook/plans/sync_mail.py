@@ -12,6 +12,7 @@ from tillbook.mail.mailbox import Mailbox
 from tillbook.mail.routing import as_source_files, claims, with_reach
 from tillbook.operators.groups import smallest_per_key, stack
 from tillbook.plans.feed_loads import FeedLoad, count_by_feed, load_errors, load_feeds
+from tillbook.plans.open_mail import worth_parsing
 from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
@@ -21,7 +22,10 @@ _MARK = ["msg_id", "feed"]
 
 
 class Take(Enum):
-    """What to do with a message that holds files for several feeds."""
+    """Which feeds load from a message that holds files for several.
+
+    The first that can fetch its files, only those after that one, or all.
+    """
 
     FIRST_FEED = "first"
     LATER_FEEDS = "later"
@@ -33,14 +37,17 @@ def _loaded_attachments(warehouse: Warehouse) -> DataFrame:
     return log.where("part_no IS NOT NULL AND outcome != 'unfetched'")
 
 
-def _open_claims(mailbox: Mailbox, warehouse: Warehouse, feeds: Sequence[Feed], take: Take) -> DataFrame:
+def _open_claims(
+    mailbox: Mailbox, warehouse: Warehouse, feeds: Sequence[Feed], take: Take, staging: Staging
+) -> DataFrame:
     """The claims on pending mail that still matter; ``closed`` ones only decide who comes first.
 
     A logged attachment counts as a mark, since a run may have stopped before writing its marks.
     """
     marks = stack(warehouse.read(MAIL_MARKS).select(_MARK), _loaded_attachments(warehouse).select(_MARK))
     whole = marks if take is Take.FIRST_FEED else marks.where(F.isnull("feed"))
-    claimed = claims(mailbox.pending(), feeds).join(whole, "msg_id", "left_anti")
+    messages = worth_parsing(mailbox, warehouse, whole, staging)
+    claimed = claims(messages, feeds).join(whole, "msg_id", "left_anti")
     if take is Take.LATER_FEEDS:
         closed = marks.distinct().withColumn("closed", F.lit(True))
         return claimed.join(closed, _MARK, "left").withColumn("closed", F.isnotnull("closed"))
@@ -68,7 +75,7 @@ def load_attachments(
     """Write the rows of pending attachments, but no marks yet."""
     loads = dict.fromkeys((feed.name for feed in feeds), FeedLoad())
     with Staging(warehouse.spark) as staging:
-        claimed = staging.write(_open_claims(mailbox, warehouse, feeds, take))
+        claimed = staging.write(_open_claims(mailbox, warehouse, feeds, take, staging))
         routes = with_reach(fetch(claimed, mailbox.attachments)).where(_is_taken(take))
         seen = Observation()
         sources = as_source_files(routes, "fetched", "status")
