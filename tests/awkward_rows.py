@@ -91,7 +91,7 @@ _ORDERS = workbook(
 
 _STATEMENT = (
     '[{"0": 9, "1": "5/3/2026", "2": 0, "8": 12.50, "9": " 1.037,50 Bs ", "10": "n/a", "11": "1d"},'
-    ' {"0": "9", "1": "31/02/2026"}, {"0": "9", "2": "1.0"}, {"0": " ", "3": " "}, {},'
+    ' {"0": "9", "1": "31/02/2026"}, {"0": "9", "2": "1", "2": "1.0"}, {"0": " ", "3": " "}, {},'
     ' {"0": "-", "6": " Total "}, {"0": null, "1": "bad"}]'
 )
 
@@ -117,6 +117,7 @@ def _lake():
         "REPZ_long_id.txt": DAY_CLOSE.replace("0412", "1" * 19),
         "REPZ_decoy.txt": "\ufeff\nVENTAS\nTOTAL VENTA Bs 7,00\n" + next_report.replace("\n", "\r\n"),
         "REPZ_no_end.txt": DAY_CLOSE.replace("CORRECCIONES", "correcciones").replace("DESCUENTOS", ""),
+        "REPZ_names.txt": DAY_CLOSE.replace("0412", "1").replace("MEGA - MAN", " (#7) Bs 1,00\n a (b)"),
         "REPZ_no_serial.txt": DAY_CLOSE.replace("MH", " MH"),
         "Transacciones_odd.xls": _GATEWAY,
         "Transacciones_no_header.xlsx": workbook([["Fecha"], charge("x", 1)]),
@@ -130,6 +131,10 @@ def _lake():
         "cut.json": _STATEMENT[:-1],
         "trailing.json": _STATEMENT + "]",
         "holes.json": "[{}, null]",
+        "mixed.json": '[{"0": "9"}, "", 3]',
+        "empty_text.json": '[{"0": "9"}, ""]',
+        "nested.json": '[[{"0": "9"}]]',
+        "object.json": '{"0": "9"}',
         "null.json": "null",
         "none.json": " [ ] ",
         ".hidden": b"\0",

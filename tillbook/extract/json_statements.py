@@ -7,7 +7,7 @@ from tillbook.extract.rejects import file_reject, misfit_reject
 from tillbook.functions.amounts import comma_amount, whole_number
 from tillbook.functions.dates import DAY_FIRST_SLASHES, parse_date
 from tillbook.functions.encodings import utf8_text
-from tillbook.functions.json_text import constant, is_whole, parse_whole, quote_numbers
+from tillbook.functions.json_text import is_whole, parse_whole, quote_numbers
 from tillbook.functions.text import empty_to_null, strip
 from tillbook.operators.positional import TypedColumns
 from tillbook.operators.rows import compute_once, explode_numbered
@@ -21,7 +21,7 @@ _CONVERTERS = {
 }
 _ANY_DATE = TypedColumns(CREDICARD_TRANSACTION, _CONVERTERS, strict=["bigint"])
 _REAL_DATE = TypedColumns(CREDICARD_TRANSACTION, _CONVERTERS, strict=["bigint", "date"])
-_KEYS = [str(at) for at in range(len(column_types(CREDICARD_TRANSACTION)))]
+_KEYS = ", ".join(f"`{at}`: string" for at in range(len(column_types(CREDICARD_TRANSACTION))))
 
 
 def _file_fault(text: Column, parsed: Column) -> Column:
@@ -40,15 +40,12 @@ def parse_json_statements(files: DataFrame, reject_bad_dates: bool) -> DataFrame
     An unreadable date rejects its row, or else becomes null.
     """
     text = utf8_text(F.col("content"))
-    parsed = compute_once(files, parsed=parse_whole(quote_numbers(text), "array<map<string,string>>"))
+    parsed = compute_once(files, parsed=parse_whole(quote_numbers(text), f"array<struct<{_KEYS}>>"))
     checked = compute_once(parsed, fault=_file_fault(text, F.col("parsed")))
     elements = F.when(F.isnull("fault"), F.get("parsed", 0))
     rows = explode_numbered(checked, elements, "row_no", "element", outer=True)
 
-    values = F.transform(
-        constant(_KEYS, "array<string>"),
-        lambda key: strip(empty_to_null(F.try_element_at("element", key))),
-    )
+    values = F.transform(F.array("element.*"), lambda value: strip(empty_to_null(value)))
     columns = _REAL_DATE if reject_bad_dates else _ANY_DATE
     typed = columns.add_to(rows.drop("content", "parsed"), values)
     is_transaction = F.isnotnull("afiliado") & ~F.col("tarjeta").eqNullSafe("Total")

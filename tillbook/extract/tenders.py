@@ -28,8 +28,8 @@ KNOWN_TENDERS = (
     "SALDO",
 )
 
-# "UBII (#2)  Bs 515,00". The name ends on a visible character, so padding is scanned only once.
-_DAY_TENDER = r"^(.(?:.*?\S)??)\s*+\(#(\d+)\)" + AMOUNT
+# "UBII (#2)  Bs 515,00". The name is blank or ends on a visible character, so padding is scanned once.
+_DAY_TENDER = rf"^({BLANK}++|.*?\S\s*+)\(#(\d+)\){AMOUNT}"
 _STORED_TENDER = r"\{'medio': '([^']*)', 'monto': (-?[0-9]+(?:\.[0-9]+)?|None)\}"
 
 

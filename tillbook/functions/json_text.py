@@ -49,4 +49,4 @@ def tag_strings(text: Column) -> Column:
 
     Once read as text, ``"true"`` and ``true``, or ``"[]"`` and ``[]``, differ only by this tag.
     """
-    return F.regexp_replace(text, f'"({_STRING_BODY}")', f'"{STRING_TAG}$1')
+    return F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{STRING_TAG}$1')

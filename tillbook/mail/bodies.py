@@ -10,11 +10,8 @@ from tillbook.operators.rows import compute_once
 
 def _first_text(mime_type: str) -> Column:
     """The first part of this type whose data decodes. The root counts only if it is alone."""
-    alone = F.array_size("nodes") == 1
-    typed = F.filter(
-        "nodes",
-        lambda node, at: (node["mime_type"] == mime_type) & (node["data"] != "") & (alone | (at > 0)),
-    )
+    counted = F.filter("nodes", lambda node: (node["part_no"] > 0) | (F.array_size("nodes") == 1))
+    typed = F.filter(counted, lambda node: (node["mime_type"] == mime_type) & (node["data"] != ""))
     decoded = F.transform(typed, lambda node: urlsafe_base64_bytes(node["data"]))
     return utf8_text(F.get(F.array_compact(decoded), 0))
 

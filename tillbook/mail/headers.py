@@ -23,7 +23,7 @@ BANK_SENDERS: BankSenders = {
 _MAIL_DATE = (
     r"\A\s*(?:[A-Za-z]+,?\s*)?(\d\d?\s+[A-Za-z]{3}\s+\d{4})"
     r"\s+(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
-    r"\s*(?:[+-](?:[01]\d|2[0-3])\d\d|[A-Za-z]+)?\s*(?:\(.*\))?\s*\z"
+    r"\s*+(?:[+-](?:[01]\d|2[0-3])\d\d|[A-Za-z]+)?\s*+(?:\(.*\))?\s*+\z"
 )
 
 

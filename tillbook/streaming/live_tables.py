@@ -31,7 +31,7 @@ def stream_transfers(
     mailbox: Mailbox, warehouse: Warehouse, run_date: date, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per bank transfer, however often and however late it is alerted."""
-    alerts = transfer_alerts(mailbox.pending(), run_date, mailbox.bank_senders, "etiqueta")
+    alerts = transfer_alerts(mailbox.pending(), run_date, mailbox.bank_senders, keep=["etiqueta"])
     keyed = alerts.withColumn("transfer_key", transfer_key())
     transfers = smallest_per_key(keyed, TRANSFERS.key, alerts.columns, F.count("*").alias("alerts"))
     return start(transfers, warehouse, "transfers", partial(warehouse.append, TRANSFERS), every)
