@@ -5,21 +5,38 @@ An edge points from a ``node`` to a smaller ``parent``. The steps never add edge
 of steps grows with the logarithm of a component's size, not with its diameter.
 """
 
+import sys
 from collections.abc import Iterator
 from itertools import batched, cycle
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.operators.lookup import ROWS_PER_SHARD, salted_lookup
+from tillbook.operators.lookup import salted_lookup
 from tillbook.storage.scratch import Staging, materialize
 
+# The module travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # How many Arrow batches of edges a task contracts at a time.
 _BATCHES_PER_CHUNK = 100
 
 
+def local_stars(edges: np.ndarray) -> dict[str, np.ndarray]:
+    """Pairs of nodes as edges from each ``node`` to the smallest one that it reaches, its ``parent``."""
+    codes, ids = pd.factorize(edges.ravel(), sort=True)
+    ends, roots = codes.reshape(-1, 2), np.arange(len(ids))
+    while (roots[ends[:, 0]] != roots[ends[:, 1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    leaves = np.flatnonzero(roots != np.arange(len(ids)))
+    return {"node": ids[leaves], "parent": ids[roots[leaves]]}
+
+
 def _contracted(edges: DataFrame) -> DataFrame:
     """Turn the edges that meet in one task into stars, as a combiner would.
 
@@ -28,36 +45,27 @@ def _contracted(edges: DataFrame) -> DataFrame:
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            codes, ids = pd.factorize(pd.concat(chunk).to_numpy().ravel(), sort=True)
-            ends, roots = codes.reshape(-1, 2), np.arange(len(ids))
-            while (roots[ends[:, 0]] != roots[ends[:, 1]]).any():
-                np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
-            leaves = np.flatnonzero(roots != np.arange(len(ids)))
-            yield pd.DataFrame({"node": ids[leaves], "parent": ids[roots[leaves]]})
+            yield pd.DataFrame(local_stars(pd.concat(chunk).to_numpy()))
 
     return edges.repartitionByRange("node", "parent").mapInPandas(contract, edges.schema)
 
 
-def _with_smallest_parent(edges: DataFrame, end: str, size: int) -> DataFrame:
+def _with_smallest_parent(edges: DataFrame, end: str) -> DataFrame:
     """Add ``smallest``, the smallest parent of the given end of each edge."""
     parents = edges.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("smallest"))
-    if size > ROWS_PER_SHARD:
-        return salted_lookup(edges, parents, [end])
-    return edges.join(parents, end, "left")
+    return salted_lookup(edges, parents, [end])
 
 
-def _large_star(edges: DataFrame, size: int) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge on from its parent to that parent's smallest parent."""
-    return _with_smallest_parent(edges, "parent", size).selectExpr(
+    return _with_smallest_parent(edges, "parent").selectExpr(
         "node", "coalesce(smallest, parent) AS parent", "smallest IS NOT NULL AS moved"
     )
 
 
-def _small_star(edges: DataFrame, size: int) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its smallest parent, and hang its other parents from that one."""
-    return _with_smallest_parent(edges, "node", size).selectExpr(
+    return _with_smallest_parent(edges, "node").selectExpr(
         "if(parent = smallest, node, parent) AS node",
         "smallest AS parent",
         "parent != smallest AS moved",
@@ -73,14 +81,17 @@ def _store(staging: Staging, edges: DataFrame) -> tuple[DataFrame, int, int]:
     return stored, counts.get["all"], counts.get["moved"]
 
 
-def _stars(staging: Staging, edges: DataFrame) -> DataFrame:
-    """Step until each node points straight at the smallest node of its component."""
+def stars(staging: Staging, edges: DataFrame) -> DataFrame:
+    """Step until each node points straight at the smallest node of its component.
+
+    The given edges may point either way. The smallest nodes themselves get no row.
+    """
     contracted = _contracted(staging.write(edges.select("node", "parent")))
     edges, size, _ = _store(staging, contracted.withColumn("moved", F.lit(False)))
     steps = cycle([_large_star, _small_star])
     idle_steps = 0
     while size and idle_steps < 2:
-        edges, size, moved = _store(staging, next(steps)(edges, size))
+        edges, size, moved = _store(staging, next(steps)(edges))
         idle_steps = 0 if moved else idle_steps + 1
     return edges
 
@@ -97,7 +108,7 @@ def linked_groups(links: DataFrame, holds: Column | bool = True) -> DataFrame:
     # A star around each link's smallest node connects as much as all its pairs would.
     edges = salted_lookup(shared, hubs, ["link"]).where("node != parent")
     with Staging(links.sparkSession) as staging:
-        placed = links.select("node").distinct().join(_stars(staging, edges), "node", "left")
+        placed = links.select("node").distinct().join(stars(staging, edges), "node", "left")
         members = materialize(placed.selectExpr("node", "coalesce(parent, node) AS group_id"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return salted_lookup(members, sizes, ["group_id"]).select("node", "group_id", "group_size")

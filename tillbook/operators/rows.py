@@ -1,5 +1,7 @@
 """Row-by-row building blocks; none of them shuffles."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def record(**fields: Column | str) -> Column:
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body or its lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that a filter or join will test.
 

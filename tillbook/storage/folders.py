@@ -1,5 +1,6 @@
 """Folders on whichever file system the cluster uses."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -40,10 +41,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, and fail if it is already there."""
+    def create(self, name: str, content: bytes = b"") -> None:
+        """Create a small file, and fail if it is already there."""
         file_system, path = (self / name)._open()
-        file_system.create(path, False).close()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
 
     def new_child(self, name: str) -> "NewFolder":
         """A subfolder that does not exist yet, so that all it comes to hold is the caller's own."""

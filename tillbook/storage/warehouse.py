@@ -102,7 +102,7 @@ class Warehouse:
         batch = Batch(self.root, replace)
         yield batch
         if batch.written:
-            (self.root / _COMMITS).touch(batch.id)
+            (self.root / _COMMITS).create(batch.id)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         with self.batch() as batch:
