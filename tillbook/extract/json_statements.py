@@ -7,7 +7,13 @@ from tillbook.extract.rejects import file_reject, misfit_reject
 from tillbook.functions.amounts import comma_amount, whole_number
 from tillbook.functions.dates import DAY_FIRST_SLASHES, parse_date
 from tillbook.functions.encodings import utf8_text
-from tillbook.functions.json_text import is_whole, parse_whole, quote_numbers
+from tillbook.functions.json_text import (
+    STANDARD_JSON,
+    objects_as_written,
+    parse_whole,
+    quote_numbers,
+    tag_strings,
+)
 from tillbook.functions.text import empty_to_null, strip
 from tillbook.operators.positional import TypedColumns
 from tillbook.operators.rows import compute_once, explode_numbered
@@ -21,15 +27,15 @@ _CONVERTERS = {
 }
 _ANY_DATE = TypedColumns(CREDICARD_TRANSACTION, _CONVERTERS, strict=["bigint"])
 _REAL_DATE = TypedColumns(CREDICARD_TRANSACTION, _CONVERTERS, strict=["bigint", "date"])
-_KEYS = ", ".join(f"`{at}`: string" for at in range(len(column_types(CREDICARD_TRANSACTION))))
+_ROW = ", ".join(f"`{at}` string" for at in range(len(column_types(CREDICARD_TRANSACTION))))
 
 
-def _file_fault(text: Column, parsed: Column) -> Column:
+def _file_fault(strict_text: Column, elements: Column) -> Column:
     """Cut JSON is dropped quietly; whole JSON of another shape means the export has changed."""
-    is_statement = is_whole(parsed) & F.forall(F.get(parsed, 0), lambda row: F.isnotnull(row))
+    is_statement = F.forall(elements, lambda element: element.startswith("{"))
     return (
         F.when(is_statement, None)
-        .when(is_whole(parse_whole(text, "string")), file_reject("not an array of objects", True))
+        .when(F.isnotnull(parse_whole(strict_text, "string")), file_reject("not an array of objects", True))
         .otherwise(file_reject("invalid JSON", False))
     )
 
@@ -37,18 +43,20 @@ def _file_fault(text: Column, parsed: Column) -> Column:
 def parse_json_statements(files: DataFrame, reject_bad_dates: bool) -> DataFrame:
     """One item per transaction, numbered by ``row_no``; rows of totals are skipped.
 
-    An unreadable date rejects its row, or else becomes null.
+    An unreadable date rejects its row, or else becomes null. A rejected row keeps its own text.
     """
     text = utf8_text(F.col("content"))
-    parsed = compute_once(files, parsed=parse_whole(quote_numbers(text), f"array<struct<{_KEYS}>>"))
-    checked = compute_once(parsed, fault=_file_fault(text, F.col("parsed")))
-    elements = F.when(F.isnull("fault"), F.get("parsed", 0))
-    rows = explode_numbered(checked, elements, "row_no", "element", outer=True)
+    strict_text = quote_numbers(tag_strings(text))
+    parsed = compute_once(files, parsed=F.get(parse_whole(strict_text, "array<string>"), 0))
+    checked = compute_once(parsed, fault=_file_fault(strict_text, F.col("parsed")))
+    written = F.when(F.isnull("fault"), objects_as_written(text, F.col("parsed")))
+    rows = explode_numbered(checked, written, "row_no", "written", outer=True)
+    rows = compute_once(rows, element=F.from_json(quote_numbers(F.col("written")), _ROW, STANDARD_JSON))
 
     values = F.transform(F.array("element.*"), lambda value: strip(empty_to_null(value)))
     columns = _REAL_DATE if reject_bad_dates else _ANY_DATE
     typed = columns.add_to(rows.drop("content", "parsed"), values)
     is_transaction = F.isnotnull("afiliado") & ~F.col("tarjeta").eqNullSafe("Total")
     items = typed.where(is_transaction | F.isnotnull("fault"))
-    reject = F.coalesce("fault", misfit_reject(F.to_json("element")))
-    return items.withColumn("reject", reject).drop("fault", "element", "misfits")
+    reject = F.coalesce("fault", misfit_reject("written"))
+    return items.withColumn("reject", reject).drop("fault", "element", "written", "misfits")

@@ -5,6 +5,8 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.operators.rows import let
+
 # Standard JSON only, however deeply it nests.
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -14,6 +16,10 @@ STANDARD_JSON = {
 
 STRING_TAG = "s"
 
+_NEVER_IN_JSON = "\0"
+# For each type that can be parsed, what stands around a string to make it a value of that type.
+_SEAL_HOLDERS = {"string": ('"', '"'), "array<string>": ('["', '"]'), "map<string,string>": ('{"":"', '"}')}
+
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
@@ -24,18 +30,39 @@ def constant(value: list | dict, data_type: str) -> Column:
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
-    """An array that holds the parsed value first; see ``is_whole``.
+    """An array whose first element is the text's one JSON value of this type; null if it is not that.
 
-    ``from_json`` ignores whatever follows the first value. Reading the text as the first
-    element of a pair makes trailing text show.
+    ``from_json`` ignores whatever follows the first value. So the text is read as the first of a
+    pair, whose second holds the text's own hash. No text can forge that and end the pair early.
     """
-    pair = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.from_json(pair, f"array<{data_type}>", STANDARD_JSON)
 
+    def sealed(whole: Column) -> Column:
+        seal, (before, after) = F.sha2(whole, 256), _SEAL_HOLDERS[data_type]
+        pair = F.concat(F.lit("["), whole, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
+        return let(
+            F.from_json(pair, f"array<{data_type}>", STANDARD_JSON),
+            lambda read: F.when((F.size(read) == 2) & F.get(read, 1).cast("string").contains(seal), read),
+        )
+
+    return let(text, sealed)
+
+
+def objects_as_written(text: Column, objects: Column) -> Column:
+    """The own text of each object of a JSON array, given the objects as ``from_json`` respells them.
+
+    Both spellings are cut after every closing brace, so their pieces pair up.
+    """
+
+    def pieces(spelling: Column) -> Column:
+        return F.regexp_extract_all(spelling, F.lit(rf'\G(?:"{_STRING_BODY}"|[^"}}]++)*+\}}'), 0)
+
+    def marked(written: Column, respelled: Column) -> Column:
+        opening = F.concat(F.lit(_NEVER_IN_JSON), F.regexp_replace(written, r"\A[^{]*+", ""))
+        return F.when(respelled.startswith(_NEVER_IN_JSON), opening).otherwise(written)
 
-def is_whole(parsed: Column) -> Column:
-    """Whether ``parse_whole`` found exactly one JSON value of the wanted type."""
-    return F.array_size(parsed).eqNullSafe(2)
+    respelled = F.concat(F.lit(_NEVER_IN_JSON), F.array_join(objects, _NEVER_IN_JSON))
+    written = F.array_join(F.zip_with(pieces(text), pieces(respelled), marked), "")
+    return F.array_remove(F.split(written, _NEVER_IN_JSON), "")
 
 
 def quote_numbers(text: Column) -> Column:

@@ -1,21 +1,16 @@
 """JSON-lines files: table exports, mailbox exports and lines checked against a schema."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import plain_number
 from tillbook.functions.dates import ISO, parse_date, parse_instant
-from tillbook.functions.json_text import (
-    STRING_TAG,
-    constant,
-    is_whole,
-    parse_whole,
-    quote_numbers,
-    tag_strings,
-)
+from tillbook.functions.json_text import STRING_TAG, constant, parse_whole, quote_numbers, tag_strings
 from tillbook.functions.text import strip
 from tillbook.operators.positional import TypedColumns
-from tillbook.operators.rows import compute_once
+from tillbook.operators.rows import compute_once, let
 from tillbook.schemas import column_types
 from tillbook.sources.inputs import MESSAGES
 
@@ -62,7 +57,8 @@ def _as_text(value: Column) -> Column:
 
 def _as_number(value: Column) -> Column:
     is_number = value.rlike(r"^[-\d]")
-    return F.when(is_number, value.cast("double")).otherwise(plain_number(_json_string(value)))
+    number = F.when(is_number, value.cast("double")).otherwise(plain_number(_json_string(value)))
+    return let(number, lambda read: F.when(F.abs(read) < math.inf, read))
 
 
 _CONVERTERS = {
@@ -85,7 +81,7 @@ def check_json_lines(lines: DataFrame, ddl: str) -> DataFrame:
         lines.where(strip("line") != ""),
         parsed=parse_whole(quote_numbers(tag_strings(F.col("line"))), "map<string,string>"),
     )
-    entries = F.when(is_whole(F.col("parsed")), F.get("parsed", 0))
+    entries = F.get("parsed", 0)
     last_first = parsed.withColumns(
         {"keys": F.reverse(F.map_keys(entries)), "texts": F.reverse(F.map_values(entries))}
     )
