@@ -38,6 +38,14 @@ def test_fields_after_the_filler_are_found_in_printer_text(padded):
     assert [(row["total_venta"], len(row["tenders"])) for row in reports] == [(1175.0, 3)] * every
 
 
+def test_a_day_close_may_list_any_number_of_tenders(spark):
+    lines = "".join(f"T{n % 50_000} (#{n}) Bs 1,00\n" for n in range(60_000))
+    files = frame(spark, "content binary", [{"content": (lines + DAY_CLOSE).encode()}])
+    (tenders,) = values(parse_day_closes(files), "tenders")
+    expected = {f"T{n % 50_000}": n for n in range(60_000)}
+    assert [(tender["medio"], tender["n_payments"]) for tender in tenders[:-2]] == list(expected.items())
+
+
 def test_an_alert_after_the_filler_is_found(spark):
     messages = [
         message(

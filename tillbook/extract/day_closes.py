@@ -67,8 +67,9 @@ LAST_DOCUMENTS = {
     "ultimo_rmf": "ULTIMO RMF",
 }
 
-# A line's label, of at most four words like those above, and its amount.
-_LABELLED_AMOUNT = rf"^{BLANK}*+(\S++(?: \S++){{0,3}}?)\s++Bs\s*+([-\d.,]+)"
+# A line's label, of no more words than the longest of those above, and its amount.
+_MOST_GAPS = max(line["label"].count(" ") for section in SECTIONS for line in section.lines)
+_LABELLED_AMOUNT = rf"^{BLANK}*+(\S++(?: \S++){{0,{_MOST_GAPS}}}?)\s++Bs\s*+([-\d.,]+)"
 
 
 @cache

@@ -54,7 +54,8 @@ def _whole(cell: Column) -> Column:
 
 
 def _day(cell: Column, style: DateStyle) -> Column:
-    own_day = F.substring(cell["text"], 1, 10).cast("date")
+    """A date cell that holds only a time has no day."""
+    own_day = F.substring(cell["text"], 1, 10).try_cast("date")
     return F.when(cell["kind"] == "date", own_day).otherwise(parse_date(_text(cell), style))
 
 

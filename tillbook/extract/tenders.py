@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.extract.printer import AMOUNT, printed_amount
 from tillbook.functions.amounts import amount_text, plain_number, whole_number
 from tillbook.functions.text import BLANK, find, find_all, strip
-from tillbook.operators.rows import record
+from tillbook.operators.rows import let, record
 
 # The tender names that the chain's printers are programmed with.
 KNOWN_TENDERS = (
@@ -57,10 +57,16 @@ def day_tender_lines(report: Column | str) -> Column:
 
 def last_line_per_tender(lines: Column) -> Column:
     """Each name once, at the place of its first line and with the values of its last."""
-    return F.transform(
-        F.array_distinct(lines["medio"]),
-        lambda name: F.element_at(F.filter(lines, lambda line: line["medio"] == name), -1),
-    )
+
+    def one_per_name(rows: Column) -> Column:
+        def differing_from(step: int) -> Column:
+            return F.filter(rows, lambda own, at: ~own["name"].eqNullSafe(F.get(rows, at + step)["name"]))
+
+        firsts, lasts = differing_from(-1), differing_from(1)
+        return F.zip_with(firsts, lasts, lambda first, last: record(at=first["at"], line=last["line"]))
+
+    numbered = F.transform(lines, lambda line, at: record(name=line["medio"], at=at, line=line))
+    return F.sort_array(let(F.sort_array(numbered), one_per_name))["line"]
 
 
 def _joined(*pieces: Column | str) -> Column:

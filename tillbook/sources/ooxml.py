@@ -107,7 +107,7 @@ class _Workbook:
             moment = self.epoch + timedelta(seconds=math.floor(days * 86_400 + 0.5))
         except OverflowError:
             return "number", _number_text(serial)
-        return "date", moment.isoformat(" ")
+        return "date", moment.time().isoformat() if 0 <= serial < 1 else moment.isoformat(" ")
 
     def cell(self, element: ElementTree.Element) -> Cell | None:
         kind = element.get("t", "n")
