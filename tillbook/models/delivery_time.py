@@ -47,7 +47,7 @@ def _delivered_orders(history: DataFrame) -> DataFrame:
 
 
 def predict_minutes(history: DataFrame, cutoff: date) -> Evaluation:
-    """Fit a ridge regression on orders before ``cutoff`` and predict those from then on.
+    """Fit a robust regression on orders before ``cutoff`` and predict those from then on.
 
     The baseline always predicts the median of the training orders.
     """
@@ -56,13 +56,11 @@ def predict_minutes(history: DataFrame, cutoff: date) -> Evaluation:
     is_training = F.col("day") < F.lit(cutoff)
     train, test = orders.where(is_training), orders.where(~is_training)
 
-    quantiles = train.agg(F.percentile_approx("minutes", [0.5, 0.99])).first()[0]
-    median, predicted = DEFAULT_MINUTES, F.lit(DEFAULT_MINUTES)
-    if quantiles:
-        # An order closed days late would pull least squares far off, so labels are clipped.
-        median, ceiling = quantiles
-        regression = LinearRegression(regParam=0.01, tol=1e-4)
-        model = regression.fit(train.withColumn("label", F.least("minutes", F.lit(ceiling))))
+    n_orders, median = train.agg(F.count("*"), F.percentile_approx("minutes", 0.5)).first()
+    median, predicted = median or DEFAULT_MINUTES, F.lit(median or DEFAULT_MINUTES)
+    if n_orders > 1:
+        # An order closed days late would pull least squares far off; under Huber's loss it does not.
+        model = LinearRegression(labelCol="minutes", loss="huber", regParam=0.001, tol=1e-4).fit(train)
         test, predicted = model.transform(test), F.greatest("prediction", F.lit(_MIN_MINUTES))
 
     predictions = test.select(*ORDER_KEY, "minutes", predicted.alias("predicted"))
