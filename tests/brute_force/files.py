@@ -11,9 +11,13 @@ from functools import cache
 from xml.dom import minidom
 
 from tests.brute_force.values import bolivars, capture, columns_of, day, number, whole
-from tillbook import schemas
-from tillbook.extract.tenders import KNOWN_TENDERS
+from tests.promised_columns import layout
 
+# The tender names that receipts are read with.
+TENDERS = (
+    *("MEGA - MAN", "MEGA", "UBII", "EFEC - DOLAR", "EFEC - BS", "ZELLE", "CXC", "BANESCO - PM"),
+    *("BANESCO - DEB", "BANPLUS - CRED", "BANPLUS - DEB", "MERCAN - PM", "SALDO"),
+)
 BS = r"\s+Bs\s*([-\d.,]+)"
 DMY, HM = r"(\d\d-\d\d-\d{4})", r"(\d\d:\d\d)"
 TITLES = {
@@ -25,6 +29,15 @@ TITLES = {
     "nd": "NOTAS DE DEBITO",
     "nc": "NOTAS DE CREDITO",
 }
+TAX_LINES = {
+    "exento": "EXENTO",
+    **{
+        f"{kind}_{letter}{rate}".lower(): f"{kind} {letter} ({rate},00%)"
+        for letter, rate in [("G", 16), ("R", 8), ("A", 31)]
+        for kind in ("BI", "IVA")
+    },
+    "percibido": "PERCIBIDO",
+}
 MARKERS = {"facturas": "FACTURA", "nc": "NOTA DE CREDITO"}
 
 
@@ -38,9 +51,9 @@ def receipts(content, feed):
     return dict(enumerate((p.strip() for p in pieces if MARKERS[feed] + ":" in p), start=1))
 
 
-def receipt_tenders(receipt):
+def receipt_tenders(receipt, known=TENDERS):
     lines = (re.match(f"(.+?){BS}", line.strip()) for line in receipt.split("\n"))
-    return [{"medio": m[1], "monto": bolivars(m[2])} for m in lines if m and m[1] in KNOWN_TENDERS]
+    return [{"medio": m[1], "monto": bolivars(m[2])} for m in lines if m and m[1] in known]
 
 
 def without_exponents(value):
@@ -66,7 +79,7 @@ def fiscal_document(text, feed):
         without_exponents(receipt_tenders(text)),
         *(bolivars(capture(text, label + BS)) for label in ["CAMBIO", r"IGTF\d+,\d+%", "TOTAL"]),
     ]
-    row = dict(zip(dict(columns_of(schemas.FISCAL_DOCUMENT)), values, strict=True))
+    row = dict(zip(dict(columns_of(layout("load_invoices"))), values, strict=True))
     return row if row["num_documento"] and row["fecha_documento"] else None
 
 
@@ -102,7 +115,7 @@ def z_figures(text):
         section = part["section"]
         word, prefix = words.get(section, TITLES[section]), {"nd": "ND.", "nc": "NC."}.get(section, "")
         slug = word.lower().replace(" ", "_")
-        wanted = [(k, f"{section}_{k}", prefix + label) for k, label in schemas.TAX_LINES.items()]
+        wanted = [(k, f"{section}_{k}", prefix + label) for k, label in TAX_LINES.items()]
         for kind, label in [("subtotal", "SUBTTL"), ("iva", "IVA"), ("total", "TOTAL")]:
             wanted.append((kind, f"{kind}_{slug}", f"{label} {word}"))
         if section in words:
@@ -178,7 +191,8 @@ def workbook_cells(content):
         elif kind == "b":
             cells[place] = "boolean", str(value == "1")
         elif value and styles[int(cell.getAttribute("s") or 0)] in ("14", "164"):
-            cells[place] = "date", str(epoch + timedelta(seconds=int(float(value) * 86400 + 0.5)))
+            moment = epoch + timedelta(seconds=int(float(value) * 86400 + 0.5))
+            cells[place] = "date", str(moment.time() if 0 <= float(value) < 1 else moment)
         elif value:
             cells[place] = "number", format(Decimal(repr(float(value))).normalize() + 0, "f")
     return cells
@@ -229,7 +243,7 @@ def json_statement(content, strict):
         "bigint": whole,
         "double": lambda text: bolivars(text.replace(" Bs", "").strip()),
     }
-    columns, items = columns_of(schemas.CREDICARD_TRANSACTION), {}
+    columns, items = columns_of(layout("load_credicard_transactions")), {}
     for row_no, element in enumerate(elements, start=1):
         given = {name: element.get(str(at)) or None for at, (name, _) in enumerate(columns)}
         row = {name: given[name] and readers[kind](given[name].strip()) for name, kind in columns}
@@ -251,7 +265,7 @@ def csv_statement(content):
         "date": lambda text: day(text, "%d/%m/%Y"),
         "double": lambda text: number(text.replace(",", "")),
     }
-    columns = columns_of(schemas.PLATCO_TRANSACTION)
+    columns = columns_of(layout("sync_platco_transactions"))
 
     def read(fields):
         row = dict.fromkeys(dict(columns))
@@ -267,13 +281,14 @@ def _items(content, feed, from_mail):
     if feed == "z":
         return day_close(content)
     if feed == "ubii" and from_mail:
-        return sheet(content, schemas.UBII_TRANSACTION, date_form="%d-%m-%Y")
+        return sheet(content, layout("sync_ubii_transactions"), date_form="%d-%m-%Y")
     if feed == "ubii":
-        return sheet(content, schemas.UBII_SETTLEMENT)
+        return sheet(content, layout("load_ubii_settlements"))
     if feed == "pedidosya":
-        return sheet(content, schemas.DELIVERY_ORDER, 2, blanks_are_null=True, skip_blank=not from_mail)
+        columns = layout("load_delivery_orders")
+        return sheet(content, columns, 2, blanks_are_null=True, skip_blank=not from_mail)
     if feed == "megasoft":
-        return sheet(content, schemas.GATEWAY_TRANSACTION, "Fecha Transacción")
+        return sheet(content, layout("load_megasoft_transactions"), "Fecha Transacción")
     if feed == "credicard":
         return json_statement(content, ["lote"] if from_mail else ["lote", "fecha"])
     return csv_statement(content)

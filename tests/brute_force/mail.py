@@ -423,3 +423,41 @@ class MailAnswers:
                     different=True,
                 )
                 yield pick(part, "msg_id", "part_no", "path") | {"state": state}
+
+    @property
+    def ingest_mail_load_failure(self):
+        banked = {msg_id for msg_id, message in self.mail.items() if message["banco"]}
+        early = {row["msg_id"] for row in self.ingest_mail_restart if row["marked"]} - banked
+        for whole in self.ingest_mail:
+            marked = sum(self.mail[msg_id]["etiqueta"] == whole["etiqueta"] for msg_id in early)
+            first = {"zelle_cargados": 0, "correos_procesados": marked, "status": "PARCIAL"}
+            yield whole | first | {"run_no": 1, "load_failed": True}
+            again = [r for r in self.landings if r["etiqueta"] == whole["etiqueta"] and r["msg_id"] not in early]
+            yield whole | {
+                "run_no": 2,
+                "archivos_subidos": 0,
+                "archivos_ya_existian": sum(row["outcome"] != "error" for row in again),
+                "correos_procesados": whole["correos_procesados"] - marked,
+                "load_failed": False,
+            }
+
+    @property
+    def ingest_into_lake_tree(self):
+        def above(path):
+            return {path[: slash.start()] for slash in re.finditer("/", path)}
+
+        old, names = {file["path"] for file in self.scan_lake_tree}, self.ledger_names
+        named = [row for row in self.uploads if not {"", ".", ".."} & set(row["path"].split("/"))]
+        folders = set().union(*map(above, old | {row["path"] for row in named}))
+        landed = [row for row in named if row["path"] not in folders and not above(row["path"]) & old]
+        for file in map(described, [*(file for file in self.lake if file["path"] in old), *landed]):
+            is_new = file["feed"] and (file["feed"], file["basename"]) not in names
+            read = files.read_file(file["content"], file["feed"]) if is_new else {"rows": [], "failed": False}
+            outcome = first_true(ignored=not file["feed"], skipped=not is_new, failed=read["failed"], read=True)
+            yield pick(file, "path", "feed") | {
+                "size": len(file["content"]),
+                "sha256": digest(file["content"]),
+                "from_mail": file["path"] not in old,
+                "outcome": outcome,
+                "n_rows": len(read["rows"]),
+            }

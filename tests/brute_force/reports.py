@@ -5,9 +5,10 @@ from datetime import timedelta
 from functools import cached_property
 
 from tests.brute_force import files
-from tests.brute_force.lake import is_named, parsed
+from tests.brute_force.lake import NAME_RULES, is_named, parsed
 from tests.brute_force.upkeep import INVOICE
 from tests.brute_force.values import (
+    bolivars,
     cents,
     day,
     distinct,
@@ -132,15 +133,18 @@ class ReportAnswers:
                 yield pick(row, "serial_impresora", "z_number", "fecha_reporte") | since
 
     @property
-    def match_card_payments(self):
+    def charges(self):
         charges = [
             row | {"time": moment(row["fecha_transaccion"], "%Y-%m-%d %H:%M:%S", "%d/%m/%Y %H:%M:%S")}
             for row in self.load_megasoft_transactions
             if row["codigo_respuesta"] == "00" and 1 not in (row["reversar"], row["anulada"])
         ]
         facts = ["etiqueta", "terminal", "seq_num", "time", "monto"]
-        whole = [row for row in distinct(charges, *facts) if None not in pick(row, *facts).values()]
-        alike = grouped([row | {"cents": cents(row["monto"])} for row in whole], "etiqueta", "cents")
+        return [row for row in distinct(charges, *facts) if None not in pick(row, *facts).values()]
+
+    @property
+    def match_card_payments(self):
+        alike = grouped([row | {"cents": cents(row["monto"])} for row in self.charges], "etiqueta", "cents")
         for line in self.tender_lines("MEGA", "MEGA - MAN"):
             sold = moment(f"{line['fecha_documento']} {line['hora_documento']}", "%Y-%m-%d %H:%M")
             rivals = alike[line["etiqueta"], cents(line["monto"])] if sold else []
@@ -278,3 +282,67 @@ class ReportAnswers:
                 "state": state,
                 "completed_at": max(earliest) if state == "complete" else None,
             }
+
+    @property
+    def dish_sales(self):
+        def line(source, channel, sold, match):
+            week = sold and sold - timedelta(days=sold.weekday())
+            key = {"etiqueta": source["etiqueta"], "week": week, "channel": channel}
+            return key | {"dish": match[2].strip().upper(), "units": int(match[1])}
+
+        receipts, lines = grouped(self.split_receipts, "filename", "receipt_no"), []
+        for invoice in self.first_copies:
+            for text in receipts[invoice["filename"], invoice["receipt_no"]][0]["receipt"].split("\n"):
+                if match := re.fullmatch(r"(\d{1,9})x\s+(.+)\s\([A-Z]\)\s+Bs\s*([-\d.,]+)", text.strip()):
+                    amount = {"amount": bolivars(match[3])}
+                    lines.append(line(invoice, "till", invoice["fecha_documento"], match) | amount)
+        for order in (order for order in self.current_orders if order["estado_pedido"] != "Cancelado"):
+            placed = day((order["fecha_pedido"] or "")[:10], "%Y-%m-%d")
+            for text in (order["articulos"] or "").split(","):
+                if match := re.fullmatch(r"(\d{1,9})\s+(.+)", text.strip()):
+                    lines.append(line(order, "delivery", placed, match))
+        for rows in grouped(lines, "etiqueta", "week", "channel", "dish").values():
+            amount = total(rows, "amount") if rows[0]["channel"] == "till" else None
+            yield rows[0] | {"lines": len(rows), "units": sum(row["units"] for row in rows), "amount": amount}
+
+    @property
+    def reconcile_card_takings(self):
+        def line(row, processor, on):
+            return row | {"etiqueta": row["etiqueta"].upper(), "fecha": on, "processor": processor}
+
+        owners = {"MEGA": "megasoft", "MEGA - MAN": "megasoft", "UBII": "ubii"}
+        owners |= {"MERCAN - PM": "platco", "BANESCO - DEB": "platco"}
+        tenders, till = grouped(self.z_tenders, "filename"), []
+        for report in self.first_reports:
+            for tender in tenders[(report["filename"],)]:
+                owner = "credicard" if tender["medio"].startswith("BANPLUS") else owners.get(tender["medio"])
+                till += [line(report | tender, owner, report["fecha_reporte"])] if owner else []
+        stated = [line(row, "megasoft", row["time"].date()) for row in self.charges]
+        for processor, rows, dated_by in [
+            ("ubii", self.load_ubii_settlements, "fecha_cierre"),
+            ("credicard", self.load_credicard_transactions, "fecha"),
+            ("platco", list(self.sync_platco_transactions), "fecha_transaccion"),
+        ]:
+            stated += [line(row, processor, row[dated_by]) for row in without_resends(rows, "etiqueta")]
+        names = ["etiqueta", "fecha", "processor"]
+        for key, ours, theirs in side_by_side(names, grouped(till, *names), grouped(stated, *names)):
+            taken, settled = total(ours, "amount"), total(theirs, "monto")
+            status = first_true(no_till=not ours, no_statement=not theirs, match=taken == settled, mismatch=1)
+            yield key | {"till_amount": taken, "statement_amount": settled, "status": status}
+
+    @property
+    def amount_ranges(self):
+        sources = {name: self.table(name) for name in ("fiscal_history", "gateway_history", "delivery_history")}
+        for source, rows in (sources | {feed: self.loaded(feed) for feed in NAME_RULES}).items():
+            for name in {name for row in rows for name, value in row.items() if isinstance(value, float)}:
+                amounts = [row[name] for row in rows if row[name] is not None]
+                oversized = [row["filename"] for row in rows if abs(row[name] or 0) >= 1e18]
+                yield {
+                    "source": source,
+                    "field": name,
+                    "amounts": len(amounts),
+                    "lowest": min(amounts),
+                    "highest": max(amounts),
+                    "oversized": len(oversized),
+                    "first_file": min(oversized, default=None),
+                }

@@ -1,10 +1,12 @@
 """Bulk loads, recovery and merges."""
 
 import json
+import math
 import re
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import cached_property
 
+from tests.brute_force import files
 from tests.brute_force.values import (
     STUB,
     capture,
@@ -15,10 +17,11 @@ from tests.brute_force.values import (
     number,
     ordering,
     pick,
+    total,
 )
-from tillbook.tables import FISCAL_ROW
+from tests.promised_columns import layout
 
-FISCAL_TYPES = dict(columns_of(FISCAL_ROW))
+FISCAL_TYPES = dict(columns_of(layout("conform_and_append", before="batch_id")))
 INVOICE = ["serial_impresora", "num_documento"]
 ORDER_COLUMNS = """id_local nro_pedido fecha_pedido estado_pedido tiene_reclamos es_pagadero pagado
                    total_pedido comision monto_pago etiqueta filename""".split()
@@ -44,7 +47,7 @@ def _fitted(value, kind):
     if isinstance(value, bool):
         return json.dumps(value) if kind == "string" else None
     if isinstance(value, _Written):
-        return {"string": str(value), "double": float(value)}.get(kind)
+        return {"string": str(value), "double": None if math.isinf(float(value)) else float(value)}.get(kind)
     if not isinstance(value, str):
         return None
     if kind == "date":
@@ -152,15 +155,58 @@ class UpkeepAnswers:
             yield pick(row, *shown) | {"action": action}
 
     @cached_property
-    def upsert_delivery_orders(self):
+    def current_orders(self):
         stored_at = {file["path"]: file["updated_at"] for file in self.lake}
         history = self.table("delivery_history")
         versions = [r | {"at": r["processed_at"], "lake": False, "row_no": None} for r in history]
         versions += [r | {"at": stored_at[r["filename"]], "lake": True} for r in self.load_delivery_orders]
         current = []
         for key, rows in grouped(versions, "id_local", "nro_pedido").items():
-            winner = max(rows, key=ordering("at", "lake", "filename", "row_no", *ORDER_COLUMNS))
+            winner = max(rows, key=ordering("at", "lake", "filename", "row_no", *ORDER_COLUMNS, "articulos"))
             action = first_true(inserted=all(r["lake"] for r in rows), updated=winner["lake"], kept=True)
             if all(key):
-                current.append(pick(winner, *ORDER_COLUMNS) | {"action": action, "versions": len(rows)})
+                current.append(winner | {"action": action, "versions": len(rows)})
         return current
+
+    @property
+    def upsert_delivery_orders(self):
+        return [pick(order, *ORDER_COLUMNS, "action", "versions") for order in self.current_orders]
+
+    @property
+    def compact_fiscal_table(self):
+        dated = [row | {"month": row["fecha_documento"].replace(day=1)} for row in self.table("fiscal_history")]
+        for rows in grouped(dated, "month", "tipo_documento", "etiqueta").values():
+            yield pick(rows[0], "month", "tipo_documento", "etiqueta") | {
+                "n_rows": len(rows),
+                "source_files": len(grouped(rows, "filename")),
+                "total": total(rows, "total"),
+                "last_processed_at": max(row["processed_at"] for row in rows).replace(tzinfo=UTC),
+            }
+
+    @property
+    def replay_lake_journals(self):
+        def tendered(rows):
+            text = "".join(row["medios_pago"] or "" for row in rows)
+            amounts = re.findall(r"\{'medio': '[^']*', 'monto': (-?[0-9]+(?:\.[0-9]+)?)\}", text)
+            return total([{"monto": float(amount)} for amount in amounts], "monto")
+
+        def read_again(row):
+            (receipt,) = receipts[row["filename"], row["receipt_no"]]
+            tenders = files.receipt_tenders(receipt["receipt"], (*files.TENDERS, "VALE REGALO"))
+            return row | {"medios_pago": files.without_exponents(tenders)}
+
+        receipts = grouped(self.split_receipts, "filename", "receipt_no")
+        paths = {file["path"] for file in self.routed if file["feed"] in files.MARKERS}
+        history, loaded = self.table("fiscal_history"), self.load_invoices + self.load_credit_notes
+        before = grouped(history + loaded, "filename")
+        untouched = [row for row in history if row["filename"] not in paths]
+        after = grouped([*untouched, *map(read_again, loaded)], "filename")
+        for key, rows in before.items():
+            yield {
+                "filename": key[0],
+                "replayed": key[0] in paths,
+                "rows_before": len(rows),
+                "rows_after": len(after[key]),
+                "tendered_before": tendered(rows),
+                "tendered_after": tendered(after[key]),
+            }

@@ -16,6 +16,7 @@ from tillbook.functions import amounts, dates
 from tillbook.functions.encodings import urlsafe_base64_bytes, utf8_text
 from tillbook.functions.html_text import html_text
 from tillbook.functions.text import WHITE_SPACE, field, strip
+from tillbook.reports.fiscal_audits import amount_ranges
 from tillbook.sources.csv_files import csv_records, record_fields
 
 few_large_examples = settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -121,3 +122,13 @@ def test_html_keeps_only_text_nodes(spark):
         "<i>" * 100_000 + "deep": "deep",
     }
     check(spark, html_text, cases)
+
+
+def test_a_sum_that_cannot_hold_an_amount_is_null_and_the_amount_is_reported(spark):
+    groups = {"fine": [5.0, None], "empty": [None], "huge": [1e18, 5.0], "piled": [9e17, 9e17]}
+    given = [{"filename": name, "total": total} for name, totals in groups.items() for total in totals]
+    rows = frame(spark, "filename string, total double", given)
+    sums = rows.groupBy("filename").agg(amounts.sum_cents("total").alias("total"))
+    assert dict(sums.collect()) == {"fine": 5, "empty": 0, "huge": None, "piled": None}
+    assert sums.agg(amounts.sum_of_sums("total")).first()[0] is None
+    assert amount_ranges({"sales": rows}).collect() == [("sales", "total", 5, 5.0, 1e18, 1, "huge")]

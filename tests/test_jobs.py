@@ -6,6 +6,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from tests.compare import assert_rows, rows_of
 from tests.samples import alert, frame, lake_object, mail_with_files, mailbox, receipt
 from tillbook import cli, feeds, tables
 from tillbook.plans import merges, recovery, staged_loads
-from tillbook.plans.drills import interrupt
-from tillbook.plans.ingest_mail import ingest_mail, land_attachments, load_transfer_alerts
+from tillbook.plans.drills import WarehouseWithOutage, interrupt
+from tillbook.plans.ingest_mail import ingest_mail, land_attachments, load_transfer_alerts, whole_lake
+from tillbook.plans.maintenance import replay_journals
 from tillbook.plans.process_lake import process_lake
 from tillbook.plans.runs import Run
 from tillbook.plans.sync_mail import Take, sync_mail
@@ -194,3 +196,133 @@ def test_the_command_line_loads_a_folder_tree(spark, tmp_path, capsys):
         cli.main([*command, "--tipo", "unknown"])
     assert cli.main(command) == cli.EXIT_PARTIAL
     assert json.loads(capsys.readouterr().out)["errores"][0]["source"] == "NORTE/2026/03/29/odd.json"
+
+
+def run_command(capsys, folder, *arguments):
+    status = cli.main([*arguments, "--data", str(folder), "--warehouse", str(folder / "out")])
+    return status, json.loads(capsys.readouterr().out)
+
+
+def test_the_command_line_lists_every_failed_file(spark, tmp_path, capsys):
+    lake_of(spark, {f"A/{n:03d}.json": "{}" for n in range(150)}).write.parquet(f"{tmp_path}/lake_objects.parquet")
+    _, report = run_command(capsys, tmp_path, "process")
+    assert [error["source"] for error in report["errores"]] == [f"A/{n:03d}.json" for n in range(150)]
+
+
+def test_a_second_recovery_command_adds_nothing(spark, tmp_path, capsys):
+    archive = lake_of(spark, {"old.txt": "FACTURA: 7\nFECHA: 01-02-2020\nSERIAL: ODD1\n"})
+    archive.write.parquet(f"{tmp_path}/archive_objects.parquet")
+    reports = [run_command(capsys, tmp_path, "recover")[1] for _ in range(2)]
+    assert reports == [{"status": "OK", "inserted": 1}, {"status": "OK", "inserted": 0, "present": 1}]
+
+
+def test_mail_ingested_into_a_tree_is_loaded_from_it(spark, tmp_path, capsys):
+    day = tmp_path / "tree" / "Odd" / "2026" / "03" / "29"
+    day.mkdir(parents=True)
+    (day / "FAC1.txt").write_text(INVOICE)
+    sent = [("FAC1.txt", "other bytes"), ("FAC2.txt", receipt("2") * 2), ("../FAC3.txt", INVOICE)]
+    mail = mailbox(spark, mail_with_files("m", sent))
+    for name in ("mail_messages", "mail_attachments", "mail_labels", "branches"):
+        getattr(mail, name.removeprefix("mail_")).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    for uploaded, loaded in [(1, 3), (0, 0)]:
+        _, ingested = run_command(capsys, tmp_path, "ingest", "--tree", str(tmp_path / "tree"))
+        _, processed = run_command(capsys, tmp_path, "process", "--tree", str(tmp_path / "tree"))
+        assert ingested["counters"][0]["archivos_subidos"] == uploaded
+        assert [error["error"] for error in ingested["errores"]] == ["not a valid file name"]
+        assert sum(row["cargados"] for row in processed["counters"]) == loaded
+    stored = {file: file.read_text() for file in (tmp_path / "tree").rglob("*") if file.is_file()}
+    assert stored == {day / "FAC1.txt": INVOICE, day / "FAC2.txt": receipt("2") * 2}
+
+
+def test_loads_by_content_day_by_day_equal_one_full_load(spark, warehouse):
+    days = ["2026/03/01", "2026/03/02", "2026/03/03"]
+    lake = lake_of(spark, {f"A/{day}/FAC.txt": receipt(number) for day, number in zip(days, "556", strict=True)})
+    reports = [process_lake(lake, warehouse, fecha=day, by_content=True) for day in days]
+    assert [counter(report, "cargados") for report in reports] == [1, 0, 1]
+
+
+def with_unreadable_column(spark, folder, table, column, old_rows, new_rows):
+    """A table of two files. The first one's column is corrupted on purpose, so reading it fails."""
+    folder.mkdir()
+    for name, rows in {"old": old_rows, "new": new_rows}.items():
+        pq.write_table(frame(spark, table, rows).toArrow(), folder / name, use_dictionary=False)
+    group = pq.read_metadata(folder / "old").row_group(0)
+    chunk = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema.startswith(column))
+    with open(folder / "old", "r+b") as file:
+        file.seek(chunk.data_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+    rows = spark.read.parquet(str(folder))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rows.collect()
+    return rows
+
+
+@pytest.mark.parametrize("by_content", [False, True])
+def test_content_is_read_only_from_the_parquet_file_that_holds_a_new_path(spark, warehouse, tmp_path, by_content):
+    old, new = [lake_object("A/FAC1.txt", INVOICE)], [lake_object("A/FAC2.txt", INVOICE)]
+    process_lake(frame(spark, "lake_objects", old), warehouse, by_content=by_content)
+    warehouse.append(tables.LANDED_FILES, lake_of(spark, {"B/FAC3.txt": INVOICE}))
+    lake = with_unreadable_column(spark, tmp_path / "lake", "lake_objects", "content", old, new)
+    report = process_lake(whole_lake(lake, warehouse), warehouse, by_content=by_content)
+    assert (report.status, counter(report, "skipped"), counter(report, "cargados")) == ("OK", 1, 2)
+
+
+def test_mail_jobs_read_only_the_files_that_hold_open_mail(spark, warehouse, tmp_path):
+    old, new = (mail_with_files(name, [("FAC.txt", INVOICE), (f"{name}.txt", "")]) for name in "ab")
+    sync_mail(mailbox(spark, old), warehouse)
+    corrupted = partial(with_unreadable_column, spark)
+    mail = replace(
+        mailbox(spark),
+        messages=corrupted(tmp_path / "messages", "mail_messages", "payload.parts", old[:1], new[:1]),
+        attachments=corrupted(tmp_path / "attachments", "mail_attachments", "data", old[1], new[1]),
+    )
+    assert land_attachments(mail, lake_of(spark, {}), warehouse, Run()).count() == 2
+    assert list(Path(warehouse.root.path).glob("landed_files/*/etiqueta=Odd/msg_date=2026-03-29/*.parquet"))
+    assert counter(sync_mail(mail, warehouse), "cargados") == 1
+
+
+def test_a_failed_alert_load_is_reported_and_made_good_by_the_next_run(spark, warehouse):
+    mail = mailbox(spark, mail_with_files("m1", [("a.txt", "a")]), alert("m2"))
+    job = partial(ingest_mail, mail, lake_of(spark, {}))
+    watched = tables.LANDED_FILES, tables.ZELLE_PAYMENTS, tables.MAIL_MARKS
+    report = job(WarehouseWithOutage(warehouse, tables.ZELLE_PAYMENTS))
+    assert report.status == "PARCIAL" and "out of service" in dict(report.errors.collect())["zelle_payments"]
+    assert sizes(warehouse, *watched) == (1, 0, 1)
+    assert (job(warehouse).status, sizes(warehouse, *watched)) == ("OK", (1, 1, 2))
+
+
+def test_a_replay_replaces_only_the_journals_rows_and_can_be_repeated(spark, warehouse):
+    lake = lake_of(spark, {"A/FAC.txt": receipt("1", "VALE Bs 5,00"), "A/NC.txt": "no receipt any more"})
+    process_lake(lake_of(spark, {"B/FAC9.txt": INVOICE}), warehouse)
+    (untouched,) = warehouse.snapshot(tables.INVOICES).live
+    process_lake(lake_of(spark, {"A/FAC.txt": INVOICE * 2, "A/FAC2.txt": INVOICE, "A/NC.txt": NOTE}), warehouse)
+    job = partial(replay_journals, lake, tenders=["VALE"])
+    assert interrupt(job, warehouse, {tables.INVOICES}.issubset)
+    assert sizes(warehouse, tables.INVOICES, tables.CREDIT_NOTES) == (4, 1)
+    assert [job(warehouse), job(warehouse)] == [1, 1]
+    assert sizes(warehouse, tables.INVOICES, tables.CREDIT_NOTES) == (3, 0)
+    assert warehouse.read(tables.INVOICES).where("medios_pago LIKE '%VALE%'").count() == 1
+    assert untouched in warehouse.snapshot(tables.INVOICES).live
+
+
+def test_text_that_closes_a_bracket_of_its_own_is_no_json_object(spark, warehouse):
+    lines = ['{"total": 1},{"total": 2}]', '{"total": 1},null] junk', '{"total": 1},{"": ""}]', '{"total": 1e999}']
+    rows = [{"batch_id": n, "line_no": 1, "line": line} for n, line in enumerate(lines)]
+    assert staged_loads.conform_and_append(frame(spark, "staged_lines", rows), warehouse) == 0
+    assert staged_loads.checked_append(frame(spark, "staged_lines", rows), warehouse) == (0, 4)
+    outcomes = rows_of(staged_loads.line_outcomes(warehouse).orderBy("batch_id"))
+    assert [row["outcome"] for row in outcomes] == ["malformed"] * 3 + ["bad_value"]
+
+
+@pytest.mark.parametrize("by_mail", [False, True])
+def test_statements_must_be_one_array_and_rejects_keep_their_own_text(spark, warehouse, by_mail):
+    misfit = '{ "0":"a", "2":"x",\n "note": {"keep": ["me}", 1e2, {}]}, "8":1.50, "\\u00f1": "\\"" }'
+    statements = {"two.json": '[{"0":"a"}],[{"0":"b"}]]', "rows.json": f' [{{"0": "b"}} ,\n{misfit}, {{}}] '}
+    if by_mail:
+        sync_mail(mailbox(spark, mail_with_files("m", list(statements.items()))), warehouse)
+    else:
+        process_lake(lake_of(spark, statements), warehouse)
+    assert [row["afiliado"] for row in rows_of(warehouse.read(tables.CREDICARD_TRANSACTIONS))] == ["b"]
+    rejects = warehouse.read(tables.REJECTS).select("filename", "item_no", "raw")
+    assert sorted(map(tuple, rejects.collect())) == [("rows.json", 2, misfit), ("two.json", 0, None)]

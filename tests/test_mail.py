@@ -1,13 +1,16 @@
 """Mail reading where the sample tables do not reach. The messages are made up."""
 
 import json
+import re
+from itertools import product
 
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import file_part, frame, message
-from tillbook.mail.mailbox import Mailbox
-from tillbook.mail.mime import mime_parts
+from tests.samples import NOON, file_part, frame, message, text_part
+from tillbook.mail.alerts import transfer_alerts
+from tillbook.mail.mailbox import messages_by_label
+from tillbook.mail.mime import mime_parts, with_nodes
 
 
 @pytest.mark.parametrize("depth", [700, 20_000])
@@ -28,10 +31,33 @@ def test_a_part_with_misshapen_fields_is_still_a_part(spark):
     assert [row["mime_type"] for row in in_order] == ["multipart/mixed", "odd", "inner"]
 
 
-def test_joined_labels_agree_with_inlined_ones(spark, data_dir):
-    mailbox = Mailbox.read(spark, data_dir)
-    inlined, joined = (
-        messages.select("id", "etiqueta", "done", "pending").distinct()
-        for messages in (mailbox.labelled(), mailbox.labelled(max_inline_labels=3))
-    )
-    assert_rows(joined, rows_of(inlined))
+def test_a_message_is_listed_once_under_each_known_label(spark):
+    twice = [message("m1", file_part("a.txt", "a"), labels=["x", "y", "x", "unknown", None])] * 2
+    messages = frame(spark, "mail_messages", [*twice, message("m2", labels=None)])
+    labels = frame(spark, "mail_labels", [{"id": "x", "name": "Sur"}, {"id": "y", "name": "cañada"}])
+    listed = messages_by_label(messages, labels).select("msg_id", "label", "n_headers", "n_children")
+    assert sorted(map(tuple, listed.collect())) == [("m1", "CAÑADA", 2, 1), ("m1", "SUR", 2, 1)]
+
+
+@pytest.mark.parametrize("bodies", [False, True])
+def test_only_wanted_text_parts_bring_their_data_back(spark, bodies):
+    messages = frame(spark, "mail_messages", [message("m", text_part("a"), text_part("b", "image/png"))])
+    _, text, image = with_nodes(messages, bodies).first()["nodes"]
+    assert (bool(text.data), text.has_data, image.data, image.has_data) == (bodies, True, None, True)
+
+
+@pytest.mark.parametrize(
+    ("sender", "phrase"),
+    [
+        ("alerts@bank-a.example", "sent you money"),
+        ("avisos@bank-b.example", "le envió $5"),
+        ("banca@bank-c.example", "le envió $5"),
+    ],
+)
+def test_the_first_match_names_the_payer_even_if_it_is_blank(spark, sender, phrase):
+    leads = ["".join(lead) for size in range(4) for lead in product(" \nx", repeat=size)]
+    bodies = [f"{lead}{phrase}{gap}Al {phrase} Amount $5" for lead in leads for gap in " \n"]
+    mail = [message(str(n), text_part(body), From=sender) for n, body in enumerate(bodies)]
+    payers = (re.search(rf"(.+?)\s+{re.escape(phrase)}", body)[1].strip().upper() for body in bodies)
+    alerts = transfer_alerts(frame(spark, "mail_messages", mail), NOON.date()).select("msg_id", "emisor")
+    assert_rows(alerts, [{"msg_id": str(n), "emisor": payer} for n, payer in enumerate(payers) if payer])

@@ -1,14 +1,18 @@
 """Properties of the physical plans that matter only at scale, where no other test would see them."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tillbook import feeds, lake
-from tillbook.mail.attachments import attachment_parts, fetch
+from tillbook.mail.attachments import fetch
+from tillbook.mail.mailbox import Mailbox
+from tillbook.mail.routing import claims, with_reach
 from tillbook.queries import audits, business, lake_files, mail_reading
 from tillbook.sources.inputs import read_input
 from tillbook.storage.scratch import materialize
+from tillbook.tables import INVOICES
 
 
 @pytest.fixture
@@ -23,9 +27,10 @@ def plan_of(capsys, configure):
     return explained
 
 
-def shuffled_columns(plan):
+def exchanges_of(plan, *columns):
+    """How many shuffles carry one of the columns."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
-    return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
+    return sum(not set(re.findall(r"(\w+)#", carried)).isdisjoint(columns) for carried in inputs)
 
 
 @pytest.mark.parametrize("feed", feeds.ALL_LAKE_FEEDS, ids=lambda feed: feed.name)
@@ -44,11 +49,25 @@ def test_a_scope_reaches_the_parquet_scan(spark, data_dir, plan_of):
     assert "StringStartsWith(path,NORTE/2026/03/02/)" in plan_of(scoped)
 
 
-def test_a_small_selection_of_attachments_is_picked_before_any_is_decoded(spark, data_dir, plan_of):
-    parts = attachment_parts(read_input(spark, data_dir, "mail_messages"))
-    assert not shuffled_columns(plan_of(parts)) & {"payload", "nodes"}
-    plan = plan_of(fetch(materialize(parts), read_input(spark, data_dir, "mail_attachments")))
-    assert plan.index("Join type: LeftSemi") < plan.index("unbase64")
+def test_attachments_are_routed_with_one_shuffle_of_their_bytes(spark, data_dir, plan_of):
+    mailbox = Mailbox.read(spark, data_dir)
+    claimed = claims(mailbox.pending(), feeds.MAIL_FEEDS)
+    assert exchanges_of(plan_of(claimed), "payload", "nodes") == 0
+    plan = plan_of(with_reach(fetch(claimed, mailbox.attachments, materialize)))
+    assert exchanges_of(plan, "data", "content") == len(re.findall(r"\) Sort\n", plan)) == 1
+
+
+def test_a_status_needs_no_decoding(spark, data_dir, plan_of):
+    plan = plan_of(mail_reading.route_attachments(spark, data_dir))
+    assert "unbase64" not in plan and exchanges_of(plan, "data") == 0
+
+
+def test_a_month_of_invoices_reads_only_that_month_s_folders(spark, data_dir, warehouse, plan_of):
+    history = read_input(spark, data_dir, "fiscal_history")
+    warehouse.append(INVOICES, history)
+    december = warehouse.read(INVOICES, month=date(2025, 12, 24))
+    assert re.search(r"PartitionFilters: .*\(month#\d+ = 2025-12-01\)", plan_of(december))
+    assert december.count() == history.where("fecha_documento LIKE '2025-12-%'").count() > 0
 
 
 @pytest.mark.usefixtures("many_partitions")

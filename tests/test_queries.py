@@ -7,6 +7,7 @@ import pytest
 
 from tests.brute_force import Answers
 from tests.compare import assert_rows, sql_rows
+from tests.promised_columns import COLUMNS, promised
 from tillbook import queries
 from tillbook.queries.catalog import QUERIES
 
@@ -21,7 +22,7 @@ _FREE = ("processed_at", "reason", "error", "id", "line")
 def results(request, spark, data_dir):
     """The selected queries' results by name. Small jobs mostly wait, so a few run at a time."""
     selected = [item for item in request.session.items if "results" in item.fixturenames]
-    names = [item.callspec.params["name"] for item in selected]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
     pool.shutdown(cancel_futures=True)
@@ -41,6 +42,20 @@ def test_query_equals_brute_force(name, results, answers):
     assert_rows(result, expected, free)
 
 
+@pytest.mark.parametrize("name", [name for name in (*SQL_FILES, *BRUTE_FORCED) if name in COLUMNS])
+def test_query_has_its_promised_columns(name, results):
+    assert results[name].result().dtypes == promised(name)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.endswith("_restart")])
+def test_a_restart_query_really_was_stopped(name, results):
+    """A stopped job leaves a batch that was written but never committed."""
+    stored = Path(results[name].result().inputFiles()[0].removeprefix("file://"))
+    root = next(folder for folder in stored.parents if (folder / "_commits").is_dir())
+    written = {batch.name.split("-")[1] for batch in root.glob("*/batch=*")}
+    assert written - {commit.name for commit in (root / "_commits").iterdir()}
+
+
 def test_only_estimates_lack_an_exact_answer():
     inexact = QUERIES.keys() - SQL_FILES.keys() - set(BRUTE_FORCED)
     assert {name.split("_")[0] for name in inexact} <= {"approx", "learn", "forecast", "predict", "unusual"}

@@ -7,10 +7,11 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.samples import frame, lake_object, message, text_part
 from tillbook.lake import in_scope
+from tillbook.plans.maintenance import compact_table
 from tillbook.sources.json_lines import read_mail_export, write_json_lines
 from tillbook.sources.lake_tree import pack_tree, read_tree, write_tree
 from tillbook.storage.scratch import Staging
-from tillbook.storage.warehouse import Table
+from tillbook.storage.warehouse import Table, Warehouse
 from tillbook.tables import PACKED_LAKE
 
 LOG = Table("log", "id bigint, note string")
@@ -64,6 +65,33 @@ def test_a_keyed_table_shows_the_newest_rows_before_and_after_compaction(spark,
     assert_rows(warehouse.read(KEYED), expected)
 
 
+def test_a_batch_that_spans_a_compaction_survives_it(spark, warehouse):
+    for table in (LOG, KEYED):
+        warehouse.append(table, spark.range(2).selectExpr("id", "'old' AS note"))
+    with warehouse.batch() as under_way:
+        for table in (LOG, KEYED):
+            under_way.write(table, spark.range(1, 3).selectExpr("id", "'new' AS note"))
+            assert warehouse.compact(table) == warehouse.read(table).count() == 2
+    for _ in range(2):
+        assert ids(warehouse.read(LOG)) == [0, 1, 1, 2]
+        assert dict(warehouse.read(KEYED).collect()) == {0: "old", 1: "new", 2: "new"}
+        assert [compact_table(warehouse, table).files_after for table in (LOG, KEYED)] == [1, 1]
+
+
+def test_tidying_bounds_the_live_batches_and_leaves_a_heavy_one_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), max_live_batches=3)
+    warehouse.append(KEYED, spark.range(5000).selectExpr("id", "sha2(string(id), 256) AS note"))
+    (heavy,) = warehouse.snapshot(KEYED).live
+    for turn in range(9):
+        warehouse.append(KEYED, spark.range(turn, turn + 2).selectExpr("id", f"'{turn}' AS note"))
+        warehouse.tidy()
+        live = warehouse.snapshot(KEYED).live
+        assert len(live) <= 3 and live[0] == heavy
+    notes = dict(warehouse.read(KEYED).collect())
+    assert len(notes) == warehouse.read(KEYED).count() == 5000
+    assert "".join(notes[key] for key in range(10)) == "0123456788"
+
+
 def test_staging_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     with Staging(spark) as staging:
         file = Path(staging.write(spark.range(1)).inputFiles()[0].removeprefix("file://"))
@@ -86,8 +114,12 @@ def test_a_tree_gives_back_every_file_whatever_its_name(spark, warehouse, tmp_pa
     assert_rows(lake.select("path", "content"), expected)
     assert_rows(read_tree(spark, root).select("path", "content"), expected)
     assert [row["path"] for row in rows_of(in_scope(lake, "A", "2026/03/30"))] == [kept[2]]
-    with pytest.raises(FileExistsError):
-        write_tree(frame(spark, "lake_objects", objects), root)
+
+    more = [lake_object(path, "later") for path in (kept[1], "A/new", "top.txt/inner", "b/1")]
+    reported = write_tree(frame(spark, "lake_objects", more), root)
+    assert dict(reported.collect()) == {"top.txt/inner": "inside a file", "b/1": "also a folder"}
+    expected.append({"path": "A/new", "content": b"later"})
+    assert_rows(read_tree(spark, root).select("path", "content"), expected)
 
 
 def test_a_mail_export_gives_back_every_value(spark, tmp_path, configure):

@@ -3,34 +3,46 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
-from tillbook import feeds
+from tillbook import feeds, tables
+from tillbook.extract.tenders import KNOWN_TENDERS
 from tillbook.mail.attachments import ALL_ENDINGS
 from tillbook.mail.mailbox import Mailbox
 from tillbook.plans.ingest_mail import ingest_mail, whole_lake
+from tillbook.plans.maintenance import compact_table, replay_journals
 from tillbook.plans.process_lake import process_lake
-from tillbook.plans.recovery import recover_invoices
+from tillbook.plans.recovery import merge_recovered_invoices
 from tillbook.plans.runs import RunReport
 from tillbook.plans.sync_mail import Take, sync_mail
 from tillbook.queries.catalog import QUERIES
 from tillbook.session import build_session
 from tillbook.sources.inputs import read_input, read_input_or_nothing
-from tillbook.sources.lake_tree import pack_tree
+from tillbook.sources.lakes import TreeLake
+from tillbook.storage.folders import Folder
 from tillbook.storage.warehouse import Table, Warehouse
-from tillbook.tables import PACKED_LAKE
 
 EXIT_PARTIAL = 3
 
-# The printed report names this many errors; the warehouse's logs hold them all.
-_ERRORS_SHOWN = 100
+_TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, Table)}
 
 
-def _listed(rows: DataFrame) -> list[dict]:
-    return [row.asDict() for row in rows.collect()]
+def _json_pieces(summary: dict) -> Iterator[str]:
+    """A summary as JSON. A frame in it becomes a list of any length, fetched a partition at a time."""
+    for place, (name, value) in enumerate(summary.items()):
+        yield f'{", " if place else "{"}"{name}": '
+        if isinstance(value, DataFrame):
+            yield "["
+            for number, row in enumerate(value.toLocalIterator()):
+                yield ", " * bool(number) + json.dumps(row.asDict(), ensure_ascii=False)
+            yield "]"
+        else:
+            yield json.dumps(value, ensure_ascii=False)
+    yield "}\n"
 
 
 def _summary(report: RunReport) -> dict:
@@ -38,19 +50,23 @@ def _summary(report: RunReport) -> dict:
         "run_id": report.run_id,
         "status": report.status,
         "duracion_s": report.duration_s,
-        "counters": _listed(report.counters.drop("run_id", "status", "duracion_s", "processed_at")),
-        "errores": _listed(report.errors.orderBy("source").limit(_ERRORS_SHOWN)),
+        "counters": report.counters.drop("run_id", "status", "duracion_s", "processed_at"),
+        "errores": report.errors.orderBy("source"),
     }
 
 
-def _process(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+def _lake_to_load(options: argparse.Namespace, warehouse: Warehouse) -> DataFrame | TreeLake:
     spark = warehouse.spark
+    if not options.tree:
+        return whole_lake(read_input_or_nothing(spark, options.data, "lake_objects"), warehouse)
+    if not Folder(spark, options.tree).exists():
+        raise FileNotFoundError(options.tree)
+    return TreeLake(spark, options.tree)
+
+
+def _process(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+    spark, lake = warehouse.spark, _lake_to_load(options, warehouse)
     chosen = feeds.ALL_LAKE_FEEDS if options.all_formats else feeds.LAKE_FEEDS
-    if options.tree:
-        pack_tree(options.tree, warehouse)
-        lake = warehouse.read(PACKED_LAKE)
-    else:
-        lake = whole_lake(read_input_or_nothing(spark, options.data, "lake_objects"), warehouse)
     report = process_lake(
         lake,
         warehouse,
@@ -70,7 +86,10 @@ def _ingest(options: argparse.Namespace, warehouse: Warehouse) -> dict:
         mailbox = replace(mailbox, bank_senders=options.bank_senders)
     if options.all_formats:
         mailbox = replace(mailbox, landed_endings=ALL_ENDINGS)
-    lake = read_input_or_nothing(warehouse.spark, options.data, "lake_objects")
+    if options.tree:
+        lake = TreeLake(warehouse.spark, options.tree)
+    else:
+        lake = read_input_or_nothing(warehouse.spark, options.data, "lake_objects")
     return _summary(ingest_mail(mailbox, lake, warehouse, options.etiquetas))
 
 
@@ -81,8 +100,19 @@ def _sync(options: argparse.Namespace, warehouse: Warehouse) -> dict:
 
 
 def _recover(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+    """PARCIAL if some headers have no serial, and so wait for a person to look at them."""
     archive = read_input(warehouse.spark, options.data, "archive_objects")
-    return {"status": "OK", **asdict(recover_invoices(archive, warehouse))}
+    actions = dict(merge_recovered_invoices(archive, warehouse).groupBy("action").count().collect())
+    return {"status": "PARCIAL" if "no_serial" in actions else "OK", "inserted": 0, **actions}
+
+
+def _replay(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+    tenders = (*KNOWN_TENDERS, *options.tenders)
+    return {"status": "OK", "rows": replay_journals(_lake_to_load(options, warehouse), warehouse, tenders)}
+
+
+def _compact(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+    return {"status": "OK", **asdict(compact_table(warehouse, _TABLES[options.table]))}
 
 
 def _query(options: argparse.Namespace, warehouse: Warehouse) -> dict:
@@ -95,9 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(name: str, run, description: str) -> argparse.ArgumentParser:
+    def job(name: str, run, description: str, reads_input: bool = True) -> argparse.ArgumentParser:
         own = jobs.add_parser(name, help=description, description=description)
-        own.add_argument("--data", required=True, help="folder of input tables")
+        if reads_input:
+            own.add_argument("--data", required=True, help="folder of input tables")
         own.add_argument("--warehouse", required=True, help="folder of output tables")
         own.set_defaults(run=run)
         return own
@@ -107,7 +138,6 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--etiqueta", help="only this branch folder")
     process.add_argument("--tipo", help="only this feed, by name or code")
     process.add_argument("--by-content", action="store_true", help="tell new files by their bytes")
-    process.add_argument("--tree", help="take the lake from this folder tree of raw files")
 
     ingest = job("ingest", _ingest, "store pending attachments in the lake and load transfer alerts")
     ingest.add_argument("--etiquetas", nargs="+", help="these branches, not the listed ones")
@@ -122,11 +152,17 @@ def _parser() -> argparse.ArgumentParser:
         help="which feeds load from a message that holds files for several",
     )
 
-    job("recover", _recover, "backfill invoice headers from the text archive")
+    job("recover", _recover, "backfill missing invoice headers from the text archive")
+    replay = job("replay", _replay, "parse the lake's journals again and replace their rows")
+    replay.add_argument("--tenders", nargs="*", default=[], help="further tender names to recognise")
+    compact = job("compact", _compact, "rewrite a table into few files", reads_input=False)
+    compact.add_argument("table", choices=_TABLES, metavar="table", help="one of: %(choices)s")
     query = job("query", _query, "run a ready-made query and store its result as a table")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     for own in (process, ingest, sync):
         own.add_argument("--all-formats", action="store_true", help="take every known file format")
+    for own in (process, ingest, replay):
+        own.add_argument("--tree", help="the lake is this folder tree of raw files")
     return parser
 
 
@@ -139,5 +175,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         summary = options.run(options, Warehouse(build_session(), options.warehouse))
     except feeds.UnknownFeeds as refusal:
         parser.error(str(refusal))
-    print(json.dumps(summary, ensure_ascii=False))
+    sys.stdout.writelines(_json_pieces(summary))
     return 0 if summary["status"] == "OK" else EXIT_PARTIAL

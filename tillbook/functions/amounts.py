@@ -45,9 +45,23 @@ def cents(amount: Column | str) -> Column:
     return (F.col(amount) if isinstance(amount, str) else amount).try_cast(MONEY)
 
 
+def is_oversized(amount: Column | str) -> Column:
+    """Whether an amount is too large for ``MONEY``, which only a misread one can be."""
+    return F.isnotnull(amount) & F.isnull(cents(amount))
+
+
 def sum_cents(amount: Column | str) -> Column:
-    """The exact sum of amounts in cents, skipping nulls; 0 over nothing."""
-    return F.coalesce(F.sum(cents(amount)), F.lit(0)).cast(MONEY)
+    """The exact sum of amounts in cents, skipping nulls; 0 over nothing.
+
+    If an amount or the sum is oversized, it is null rather than wrong.
+    """
+    exact = F.coalesce(F.sum(cents(amount)), F.lit(0)).try_cast(MONEY)
+    return F.when(~is_oversized(F.max(F.abs(amount))), exact)
+
+
+def sum_of_sums(subtotal: Column | str) -> Column:
+    """Add up results of ``sum_cents``; null if one of them is."""
+    return F.when(F.count(subtotal) == F.count("*"), sum_cents(subtotal))
 
 
 def sum_counts(count: Column | str) -> Column:

@@ -48,7 +48,7 @@ def in_scope(lake: DataFrame, etiqueta: str | None = None, fecha: str | None = N
         if "etiqueta" in lake.columns:
             lake = lake.where(F.col("etiqueta") == branch_of(F.lit(etiqueta)))
     if fecha:
-        lake = lake.where(day_folders(path) == fecha)
+        lake = lake.where(path.contains(f"/{fecha}/") & (day_folders(path) == fecha))
         if "folder_date" in lake.columns:
             lake = lake.where(F.col("folder_date").eqNullSafe(folder_date(F.lit(f"/{fecha}/"))))
     return lake
@@ -99,25 +99,28 @@ def with_skipped(files: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def decide_by_name(
-    lake: DataFrame, ledger: DataFrame, feeds: Sequence[Feed] = LAKE_FEEDS
+    lake: DataFrame, ledger: DataFrame, feeds: Sequence[Feed] = LAKE_FEEDS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``path, feed, basename, skipped`` for each file with a feed. No content is read."""
-    files = classify(lake, feeds).where(F.isnotnull("feed")).select("path", "feed", "basename")
+    files = classify(lake, feeds).where(F.isnotnull("feed")).select("path", "feed", "basename", *keep)
     return with_skipped(files, loaded_names(ledger)).select(*files.columns, "skipped")
 
 
+def with_hashes(files: DataFrame) -> DataFrame:
+    return files.withColumn("sha256", F.sha2("content", 256))
+
+
 def decide_by_content(
-    lake: DataFrame, ledger: DataFrame, feeds: Sequence[Feed] = LAKE_FEEDS
+    hashes: DataFrame, ledger: DataFrame, feeds: Sequence[Feed] = LAKE_FEEDS
 ) -> DataFrame:
-    """``path, feed, sha256, decision, hidden_by_name`` for each file with a feed.
+    """``path, feed, sha256, decision, hidden_by_name`` for each ``path, sha256`` with a feed.
 
     A file is ``loaded`` if the ledger has its very path. Files equal in feed, branch, name and
     content are twins: a ``duplicate`` has a twin that is loaded or has a smaller path. The rest
     are ``new``, and ``hidden_by_name`` if ``decide_by_name`` would skip them all the same.
     """
     twin_key = ["feed", "etiqueta", "basename", "sha256"]
-    routed = classify(lake, feeds).where(F.isnotnull("feed"))
-    hashed = routed.withColumn("sha256", F.sha2("content", 256)).select("path", *twin_key)
+    hashed = classify(hashes, feeds).where(F.isnotnull("feed")).select("path", *twin_key)
     loaded = ledger.selectExpr("feed", "filename AS path", "true AS loaded").distinct()
     files = materialize(hashed.join(loaded, ["feed", "path"], "left"))
 

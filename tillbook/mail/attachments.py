@@ -1,12 +1,16 @@
 """Attachments: which ones a message names, their bytes, and where they belong in the lake."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.encodings import urlsafe_base64_bytes
+from tillbook.functions.encodings import is_urlsafe_base64, urlsafe_base64_bytes
 from tillbook.functions.paths import has_ending, lake_path
 from tillbook.mail.mime import with_nodes
-from tillbook.operators.lookup import prefiltered
+from tillbook.operators.groups import stack
+from tillbook.operators.pruning import STORED_IN, located, pruned_join
+from tillbook.operators.rows import record
 
 # The endings of the business files that are kept in the lake.
 LANDED_ENDINGS = ("txt", "xlsx", "xls", "json")
@@ -18,12 +22,14 @@ _PAYLOAD_KEY = ["msg_id", "attachment_id"]
 def _attachment_list() -> Column:
     """``(part_no, filename, attachment_id)`` for the ``nodes`` below the root that have an id."""
     attached = F.filter("nodes", lambda node: (node["part_no"] > 0) & (node["attachment_id"] != ""))
-    return F.transform(attached, lambda node: node.dropFields("parent_no", "depth", "mime_type", "data"))
+    fields = "part_no", "filename", "attachment_id"
+    return F.transform(attached, lambda node: record(**{name: node[name] for name in fields}))
 
 
-def with_attachment_list(messages: DataFrame) -> DataFrame:
+def with_attachment_list(messages: DataFrame, bodies: Column | bool = False) -> DataFrame:
     """Add ``msg_id``, the message's ``nodes`` and its ``attachments``."""
-    return with_nodes(messages).withColumns({"msg_id": F.col("id"), "attachments": _attachment_list()})
+    listed = {"msg_id": F.col("id"), "attachments": _attachment_list()}
+    return with_nodes(messages, bodies).withColumns(listed)
 
 
 def attachment_parts(messages: DataFrame) -> DataFrame:
@@ -38,27 +44,48 @@ def lake_bound(messages: DataFrame, *keep: str, endings: tuple[str, ...] = LANDE
     return business.withColumn("path", lake_path("etiqueta", "msg_date", "filename"))
 
 
-def _payloads(attachments: DataFrame) -> DataFrame:
-    """Decoded before copies are dropped, so that those who need only hashes shuffle only hashes."""
-    decoded = attachments.select(
-        *_PAYLOAD_KEY,
-        F.isnotnull("data").alias("has_data"),
-        urlsafe_base64_bytes(F.col("data")).alias("content"),
-    )
+def _status(decodes: Column) -> Column:
+    return F.when(F.isnull("data"), "missing").when(decodes, "ok").otherwise("invalid")
+
+
+def _decoded(payloads: DataFrame) -> DataFrame:
+    """Replace ``data`` by ``status`` (ok, missing or invalid) and, if ok, ``content, size, sha256``."""
     facts = {
-        "status": F.when(F.isnotnull("content"), "ok").when(F.col("has_data"), "invalid"),
+        "status": _status(F.isnotnull("content")),
         "size": F.octet_length("content").cast("bigint"),
         "sha256": F.sha2("content", 256),
     }
-    return decoded.withColumns(facts).drop("has_data").dropDuplicates(_PAYLOAD_KEY)
+    return payloads.withColumn("content", urlsafe_base64_bytes(F.col("data"))).withColumns(facts).drop("data")
+
+
+def _with_facts(parts: DataFrame, facts: DataFrame) -> DataFrame:
+    return parts.join(facts.distinct(), _PAYLOAD_KEY, "left").fillna({"status": "missing"})
+
+
+def with_status(parts: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Add each part's ``status``, for which nothing needs to be decoded."""
+    status = _status(is_urlsafe_base64(F.col("data")))
+    return _with_facts(parts, attachments.select(*_PAYLOAD_KEY, status.alias("status")))
+
 
+def with_digests(parts: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Add each part's ``status``, ``size`` and ``sha256``. No content is shuffled."""
+    return _with_facts(parts, _decoded(attachments.select(*_PAYLOAD_KEY, "data")).drop("content"))
 
-def with_payloads(parts: DataFrame, attachments: DataFrame) -> DataFrame:
-    """Add ``status`` (ok, missing or invalid) and, if ok, ``content``, ``size`` and ``sha256``."""
-    return parts.join(_payloads(attachments), _PAYLOAD_KEY, "left").fillna({"status": "missing"})
 
+def fetch(parts: DataFrame, attachments: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """As ``with_digests`` for distinct parts, and add their ``content``.
 
-def fetch(staged_parts: DataFrame, attachments: DataFrame) -> DataFrame:
-    """``with_payloads`` for a stored selection of parts, leaving other payloads undecoded."""
-    wanted = prefiltered(attachments, staged_parts, _PAYLOAD_KEY, staged_parts.count())
-    return with_payloads(staged_parts, wanted)
+    The parts are first looked up on keys alone, so only the files that hold them are read in full.
+    Their bytes then cross one shuffle, by message, which later windows over a message reuse.
+    """
+    attachments = located(attachments).select(*_PAYLOAD_KEY, "data", STORED_IN)
+    places = attachments.groupBy(*_PAYLOAD_KEY).agg(F.min(STORED_IN).alias(STORED_IN))
+    placed = store(parts.join(places, _PAYLOAD_KEY, "left"))
+    absent = placed.where(F.isnull(STORED_IN)).drop(STORED_IN)
+    payloads = stack(pruned_join(attachments, placed, _PAYLOAD_KEY), absent)
+    # A payload that is stored twice has met its part twice.
+    part = F.struct(*parts.columns)
+    previous = F.lag(part).over(Window.partitionBy("msg_id").orderBy(part))
+    single = payloads.withColumn("is_copy", part.eqNullSafe(previous)).where("NOT is_copy")
+    return _decoded(single.drop("is_copy"))

@@ -17,7 +17,7 @@ def _first_text(mime_type: str) -> Column:
 
 
 def with_body(messages: DataFrame, wanted: Column | bool = True) -> DataFrame:
-    """Add ``body`` and its ``source`` to messages that have their ``nodes``.
+    """Add ``body`` and its ``source`` to messages that have their ``nodes``, with bodies.
 
     Plain text is taken unless it is blank, then HTML as text, then none. Messages that are not
     ``wanted`` get none without being decoded.

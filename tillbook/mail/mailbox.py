@@ -1,22 +1,19 @@
 """A mailbox's tables, and the branch and done mark that its labels give each message."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.json_text import constant
 from tillbook.mail.attachments import LANDED_ENDINGS
 from tillbook.mail.headers import BANK_SENDERS, BankSenders
 from tillbook.sources.inputs import INPUT_SCHEMAS, read_input
+from tillbook.storage.scratch import materialize
 
 DONE_LABEL = "PROCESADO"
 
-# Up to this many meaningful labels are written into the plan; more are joined.
-MAX_INLINE_LABELS = 10_000
-
 
 @dataclass(frozen=True)
 class Mailbox:
@@ -40,17 +37,24 @@ class Mailbox:
         spark = self.messages.sparkSession
         return replace(self, branches=spark.createDataFrame(listed, INPUT_SCHEMAS["branches"]))
 
-    def labelled(self, max_inline_labels: int = MAX_INLINE_LABELS) -> DataFrame:
-        """The messages with ``etiqueta``, their first listed branch, ``done`` and ``pending``."""
-        roles = self._label_roles()
-        few = roles.take(max_inline_labels + 1)
-        labelled = self._inlined(few) if len(few) <= max_inline_labels else self._joined(roles)
+    def labelled(self, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+        """The messages with ``etiqueta``, their first listed branch, ``done`` and ``pending``.
+
+        Labels are resolved once for each distinct list of them. That table is stored, so Spark
+        knows its size, and need not shuffle the messages for it while it is small.
+        """
+        carried = self.messages.select("label_ids", F.explode("label_ids").alias("label_id"))
+        roles = carried.join(self._label_roles(), "label_id")
+        resolved = roles.groupBy("label_ids").agg(
+            F.min_by("etiqueta", "list_pos").alias("etiqueta"), F.bool_or("done").alias("done")
+        )
+        labelled = self.messages.join(store(resolved), "label_ids", "left")
         done = F.coalesce("done", F.lit(False))
         return labelled.withColumns({"done": done, "pending": F.isnotnull("etiqueta") & ~done})
 
-    def pending(self) -> DataFrame:
+    def pending(self, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
         """The messages that belong to a listed branch and do not carry the done label."""
-        return self.labelled().where("pending")
+        return self.labelled(store).where("pending")
 
     def _label_roles(self) -> DataFrame:
         """The labels that name a branch or mark mail done: ``label_id, list_pos, etiqueta, done``."""
@@ -59,26 +63,6 @@ class Mailbox:
         roles = labels.join(branches, "name", "left").withColumn("done", F.col("name") == DONE_LABEL)
         return roles.where("done OR etiqueta IS NOT NULL")
 
-    def _inlined(self, roles: list[Row]) -> DataFrame:
-        """Decide within each row, so that done mail is dropped at the scan."""
-        ranked = sorted((r for r in roles if r.etiqueta is not None), key=lambda r: r.list_pos)
-        ids = constant([role.label_id for role in ranked], "array<string>")
-        names = constant([role.etiqueta for role in ranked], "array<string>")
-        done_ids = constant([role.label_id for role in roles if role.done], "array<string>")
-        ranks = F.transform("label_ids", lambda label: F.array_position(ids, label))
-        first = F.array_min(F.array_remove(ranks, 0))
-        return self.messages.withColumns(
-            {"etiqueta": F.get(names, first - 1), "done": F.arrays_overlap("label_ids", done_ids)}
-        )
-
-    def _joined(self, roles: DataFrame) -> DataFrame:
-        carried = self.messages.select("id", F.explode("label_ids").alias("label_id")).distinct()
-        per_message = carried.join(roles, "label_id").groupBy("id")
-        found = per_message.agg(
-            F.min_by("etiqueta", "list_pos").alias("etiqueta"), F.bool_or("done").alias("done")
-        )
-        return self.messages.dropDuplicates(["id"]).join(found, "id", "left")
-
 
 def messages_by_label(messages: DataFrame, labels: DataFrame) -> DataFrame:
     """A summary of each message, once under each known label that it carries."""

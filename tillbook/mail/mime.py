@@ -11,7 +11,7 @@ from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -19,7 +19,8 @@ from tillbook.operators.rows import compute_once, record
 
 _NUMBERS = dict.fromkeys(["part_no", "parent_no", "depth"], pa.int32())
 _TEXTS = dict.fromkeys(["mime_type", "filename", "attachment_id", "data"], pa.string())
-_NODES = pa.list_(pa.struct(_NUMBERS | _TEXTS))
+_NODES = pa.list_(pa.struct(_NUMBERS | _TEXTS | {"has_data": pa.bool_()}))
+_BODY_TYPES = (b"text/plain", b"text/html")
 
 # The walk travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,13 +40,14 @@ def _decode(text: str) -> object:
         sys.setrecursionlimit(limit)
 
 
-def _node_texts(part: dict) -> list[bytes | None]:
+def _node_facts(part: dict, with_body: bool) -> tuple:
     body = part["body"] if isinstance(part.get("body"), dict) else {}
     values = part.get("mimeType"), part.get("filename"), body.get("attachmentId"), body.get("data")
-    return [value.encode(errors="replace") if isinstance(value, str) else None for value in values]
+    *names, data = (value.encode(errors="replace") if isinstance(value, str) else None for value in values)
+    return *names, data if with_body and names[0] in _BODY_TYPES else None, bool(data)
 
 
-def _walk(children: list[str | None]) -> list[tuple]:
+def _walk(children: list[str | None], with_body: bool) -> list[tuple]:
     """The nodes below a root, depth-first. Whatever is not a JSON object is ignored."""
     nodes, waiting = [], []
     for text in reversed(children):
@@ -54,18 +56,22 @@ def _walk(children: list[str | None]) -> list[tuple]:
     while waiting:
         part, parent_no, depth = waiting.pop()
         if isinstance(part, dict):
-            nodes.append((len(nodes) + 1, parent_no, depth, *_node_texts(part)))
+            nodes.append((len(nodes) + 1, parent_no, depth, *_node_facts(part, with_body)))
             if isinstance(part.get("parts"), list):
                 waiting += [(child, len(nodes), depth + 1) for child in reversed(part["parts"])]
     return nodes
 
 
-def _nodes_below_root(trees: pa.Array) -> pa.Array:
-    return pa.array([_walk(children or []) for children in trees.to_pylist()], _NODES)
+def _nodes_below_root(trees: pa.Array, with_bodies: pa.Array) -> pa.Array:
+    messages = zip(trees.to_pylist(), with_bodies.to_pylist(), strict=True)
+    return pa.array([_walk(children or [], with_body) for children, with_body in messages], _NODES)
 
 
-def with_nodes(messages: DataFrame) -> DataFrame:
-    """Add ``nodes``: the tree's parts, numbered depth-first from the root, which is 0."""
+def with_nodes(messages: DataFrame, bodies: Column | bool = False) -> DataFrame:
+    """Add ``nodes``: the tree's parts, numbered depth-first from the root, which is 0.
+
+    Below the root, only the text parts of messages whose ``bodies`` are wanted bring their ``data``.
+    """
     root = record(
         part_no=F.lit(0),
         parent_no=F.lit(None),
@@ -74,12 +80,13 @@ def with_nodes(messages: DataFrame) -> DataFrame:
         filename="payload.filename",
         attachment_id="payload.body.attachmentId",
         data="payload.body.data",
+        has_data=F.expr("coalesce(payload.body.data != '', false)"),
     )
-    below = F.arrow_udf(_nodes_below_root, from_arrow_type(_NODES))("payload.parts")
+    below = F.arrow_udf(_nodes_below_root, from_arrow_type(_NODES))("payload.parts", F.lit(bodies))
     return compute_once(messages, nodes=F.concat(F.array(root), below))
 
 
 def mime_parts(messages: DataFrame) -> DataFrame:
     """One row per part of each distinct message, with its parent and depth."""
     parts = with_nodes(messages).selectExpr("id AS msg_id", "inline(nodes)")
-    return parts.selectExpr("* EXCEPT (data)", "coalesce(data != '', false) AS has_data").distinct()
+    return parts.drop("data").distinct()

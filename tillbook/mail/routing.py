@@ -56,6 +56,6 @@ def as_source_files(routes: DataFrame, *more: str) -> DataFrame:
 
 def pending_rows(mailbox: Mailbox, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
     """By feed, the rows that syncing it alone would give. Nothing is loaded or marked."""
-    routes = with_reach(fetch(materialize(claims(mailbox.pending(), feeds)), mailbox.attachments))
+    routes = with_reach(fetch(claims(mailbox.pending(), feeds), mailbox.attachments, materialize))
     files = materialize(as_source_files(routes.where("fetched")), ["feed"])
     return {feed.name: accepted(feed.parse(files.where(F.col("feed") == feed.name))) for feed in feeds}

@@ -1,4 +1,4 @@
-"""Joins that spread hot keys over many tasks, and that keep unwanted rows out of a shuffle."""
+"""A join that spreads hot keys over many tasks."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -13,21 +13,6 @@ ROWS_PER_SHARD = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_SHARDS = 10_000
 
-# At eight bytes each, this many key hashes are still cheap to broadcast.
-MAX_PREFILTER_KEYS = 5_000_000
-
-
-def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
-    """Drop, at the scan, heavy rows that a coming join with ``wanted`` would not match.
-
-    Only hashes are compared, so that join must still follow. If ``wanted`` has too many rows to
-    broadcast, nothing is dropped here and the join shuffles all.
-    """
-    if n_wanted > MAX_PREFILTER_KEYS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
-
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD

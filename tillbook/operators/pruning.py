@@ -1,0 +1,60 @@
+"""Fetching a few heavy rows from a large table, without reading or shuffling the rest.
+
+Which rows are wanted is decided on light columns, which carry along the Parquet file that each row
+is ``stored_in``. The heavy columns are then read from those files alone.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.groups import stack
+from tillbook.storage.scratch import materialize
+
+STORED_IN = "stored_in"
+
+# Bounds each broadcast. More wanted rows take more turns of the same plan.
+ROWS_PER_TURN = 1_000_000
+
+
+def located(rows: DataFrame) -> DataFrame:
+    """Add ``stored_in``, unless it is there. Rows that are not read from files all get the same."""
+    if STORED_IN in rows.columns:
+        return rows
+    try:
+        return rows.withColumn(STORED_IN, rows.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return rows.withColumn(STORED_IN, F.lit(""))
+
+
+def _turns(wanted_per_file: Mapping[str, int], limit: int) -> Iterator[tuple[list[str], int]]:
+    """Groups of files with how many rows are wanted of them: within the limit, or else one file."""
+    files, n_rows = [], 0
+    for file, own in sorted(wanted_per_file.items()):
+        if files and n_rows + own > limit:
+            yield files, n_rows
+            files, n_rows = [], 0
+        files.append(file)
+        n_rows += own
+    yield files, n_rows
+
+
+def pruned_join(
+    heavy: DataFrame, wanted: DataFrame, keys: Sequence[str], rows_per_turn: int = ROWS_PER_TURN
+) -> DataFrame:
+    """Join ``located`` rows to a staged selection of light ones, on the keys and ``stored_in``.
+
+    Other files are not opened, and no heavy row is shuffled. The selection is counted and then
+    broadcast in turns; all turns but the last are stored, so that one broadcast is held at a time.
+    """
+    wanted = wanted.where(F.isnotnull(STORED_IN))
+    joined = []
+    for files, n_rows in _turns(dict(wanted.groupBy(STORED_IN).count().collect()), rows_per_turn):
+        in_files = F.col(STORED_IN).isin(files)
+        n_shares = max(1, -(-n_rows // rows_per_turn))
+        for share in range(n_shares):
+            own = wanted.where(in_files & (F.pmod(F.xxhash64(*wanted.columns), F.lit(n_shares)) == share))
+            joined.append(heavy.where(in_files).join(F.broadcast(own), [STORED_IN, *keys]).drop(STORED_IN))
+    return stack(*map(materialize, joined[:-1]), joined[-1])

@@ -1,11 +1,18 @@
-"""Restart drills: stop a real job at a chosen write, to rehearse recovery from a crash."""
+"""Drills: stop a real job at a chosen write, or take a table away from it, to rehearse recovery."""
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.storage.folders import Folder
 from tillbook.storage.warehouse import Batch, Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class _Stopped(BaseException):
     """Not an ``Exception``, so that, like a crash, it passes the jobs' own error handling."""
@@ -25,13 +32,35 @@ class _StoppingWarehouse(Warehouse):
                 raise _Stopped
 
     @contextmanager
-    def batch(self, replace: bool = False) -> Iterator[Batch]:
+    def batch(self) -> Iterator[Batch]:
         self._check()
-        with super().batch(replace) as batch:
+        with super().batch() as batch:
             yield batch
             self._check(batch.written)
 
 
+class _FailingBatch(Batch):
+    def __init__(self, root: Folder, broken: Table):
+        super().__init__(root)
+        self._broken = broken
+
+    def write(self, table: Table, rows: DataFrame) -> int:
+        if table == self._broken:
+            rows = rows.withColumn(table.columns[0], F.raise_error(f"{table.name} is out of service"))
+        return super().write(table, rows)
+
+
+class WarehouseWithOutage(Warehouse):
+    """The same tables, but every task that writes a row of the ``broken`` one fails."""
+
+    def __init__(self, warehouse: Warehouse, broken: Table):
+        super().__init__(warehouse.spark, warehouse.root.path)
+        self._broken = broken
+
+    def _new_batch(self) -> Batch:
+        return _FailingBatch(self.root, self._broken)
+
+
 def interrupt(
     job: Callable[[Warehouse], object],
     warehouse: Warehouse,
@@ -54,6 +83,7 @@ def restart_drill(
     should_stop: Callable[[set[Table]], bool],
 ) -> None:
     """Interrupt a job, run it to its end from stored state alone, and then run it once more."""
-    interrupt(job, warehouse, should_stop)
+    if not interrupt(job, warehouse, should_stop):
+        logger.warning("The job wrote too little to be stopped, so no restart was rehearsed.")
     job(warehouse)
     job(warehouse)

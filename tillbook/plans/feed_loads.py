@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.extract.rejects import accepted, rejected
 from tillbook.feeds import Feed
 from tillbook.operators.groups import stack
-from tillbook.plans.runs import Run, counter_rows
+from tillbook.plans.runs import Run, counter_rows, describe
 from tillbook.storage.warehouse import Warehouse
 from tillbook.tables import FILE_LOG, REJECTS, SOURCE_FILE
 
@@ -31,7 +31,7 @@ class FeedLoad:
     error: str | None = None
 
 
-def _file_outcomes(files: DataFrame, items: DataFrame) -> DataFrame:
+def file_outcomes(files: DataFrame, items: DataFrame) -> DataFrame:
     """One row per file, also for those that gave no item."""
     verdicts = items.selectExpr(
         *SOURCE_FILE,
@@ -60,7 +60,7 @@ def load_feed(
     parsed = feed.parse(files)
     needed = {*SOURCE_FILE, *feed.table.columns, "reject"}
     items = parsed.drop(*(name for name in parsed.columns if name not in needed)).persist()
-    log = _file_outcomes(files, items)
+    log = file_outcomes(files, items)
     totals = Observation()
     log = (log if unread is None else stack(log, unread)).observe(
         totals,
@@ -101,7 +101,7 @@ def load_feeds(
             return load_feed(files.where(is_own), feed, warehouse, run, own_unread)
         except Exception as failure:
             logger.exception("%s could not be loaded", feed.table.name)
-            return FeedLoad(error=f"{type(failure).__name__}: {failure}")
+            return FeedLoad(error=describe(failure))
 
     with ThreadPoolExecutor(max(len(feeds), 1)) as pool:
         # Each thread needs its own copy of the caller's job properties.

@@ -52,9 +52,10 @@ def with_actions(warehouse: Warehouse, table: Table, merged: DataFrame, *keep: s
 
 def rewrite_fiscal_table(history: DataFrame, warehouse: Warehouse) -> None:
     """Store one row per document, and beside it the rows that have no serial to tell them by."""
-    with warehouse.batch(replace=True) as batch:
-        batch.write(FISCAL_DOCUMENTS, best_documents(history))
-        batch.write(DOCUMENTS_WITHOUT_SERIAL, history.where(F.isnull("serial_impresora")))
+    documents, unidentified = map(warehouse.snapshot, (FISCAL_DOCUMENTS, DOCUMENTS_WITHOUT_SERIAL))
+    with warehouse.batch() as batch:
+        batch.rewrite(documents, documents.live, best_documents(history))
+        batch.rewrite(unidentified, unidentified.live, history.where(F.isnull("serial_impresora")))
 
 
 def upsert_lake_invoices(lake: DataFrame, warehouse: Warehouse, run: Run | None = None) -> DataFrame:

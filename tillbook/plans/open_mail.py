@@ -1,23 +1,23 @@
 """Sparing a run the mail that earlier runs have finished."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tillbook.mail.mailbox import Mailbox
-from tillbook.operators.lookup import prefiltered
+from tillbook.operators.pruning import STORED_IN, located, pruned_join
 from tillbook.storage.scratch import Staging
-from tillbook.storage.warehouse import Warehouse
-from tillbook.tables import MAIL_MARKS
 
 
-def worth_parsing(mailbox: Mailbox, warehouse: Warehouse, marks: DataFrame, staging: Staging) -> DataFrame:
-    """The pending messages, less most of those whose ``msg_id`` is in ``marks``.
+def open_messages(mailbox: Mailbox, marks: DataFrame | None, staging: Staging) -> DataFrame:
+    """The pending messages whose ``msg_id`` is not among the ``marks``, if there are any.
 
     Done marks do not change the export, so every run meets old mail again. It is ruled out on ids
-    alone, before any parsing. This only saves work: callers still apply the marks exactly.
+    alone, and only the files of the export that hold open mail are read in full.
     """
-    pending = mailbox.pending()
-    if not warehouse.has(MAIL_MARKS):
-        return pending
-    marked = marks.selectExpr("msg_id AS id")
-    open_ids = staging.write(pending.select("id").distinct().join(marked, "id", "left_anti"))
-    return prefiltered(pending, open_ids, ["id"], open_ids.count())
+    if marks is None:
+        return mailbox.pending(staging.write)
+    messages = located(mailbox.messages)
+    pending = replace(mailbox, messages=messages).pending(staging.write).select("id", "etiqueta", STORED_IN)
+    unmarked = pending.join(marks.selectExpr("msg_id AS id"), "id", "left_anti").dropDuplicates(["id"])
+    return pruned_join(messages, staging.write(unmarked), ["id"])

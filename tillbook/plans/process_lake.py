@@ -8,37 +8,58 @@ from pyspark.sql import functions as F
 from tillbook.feeds import LAKE_FEEDS, Feed, feeds_sharing_tables, select_feeds
 from tillbook.functions.json_text import constant
 from tillbook.functions.paths import branch_of
-from tillbook.lake import as_source_files, decide_by_content, decide_by_name, feed_of, in_scope
+from tillbook.lake import (
+    as_source_files,
+    classify,
+    decide_by_content,
+    decide_by_name,
+    feed_of,
+    in_scope,
+    with_hashes,
+)
 from tillbook.operators.groups import stack
-from tillbook.operators.lookup import prefiltered
+from tillbook.operators.lookup import salted_lookup
+from tillbook.operators.pruning import STORED_IN
 from tillbook.plans.feed_loads import FeedLoad, count_by_feed, load_errors, load_feeds
 from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run
+from tillbook.sources.lakes import Lake, as_lake
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
-from tillbook.tables import FILE_LOG, LAKE_RUNS
+from tillbook.tables import FILE_HASHES, FILE_LOG, LAKE_RUNS
 
 
-def _decide(
-    lake: DataFrame,
-    warehouse: Warehouse,
-    ledger: DataFrame | None,
-    feeds: Sequence[Feed],
-    by_content: bool,
-) -> DataFrame:
-    """``path, feed, skipped``. A file counts as loaded once it has given rows to the feed's table."""
+def _loaded_files(warehouse: Warehouse, ledger: DataFrame | None, feeds: Sequence[Feed]) -> DataFrame:
+    """``feed, filename``. A file counts as loaded once it has given rows to the feed's table."""
     loaded = warehouse.read(FILE_LOG).where("n_rows > 0").select("feed", "filename")
     if ledger is not None:
         loaded = stack(ledger.select("feed", "filename"), loaded)
     sharing = constant(feeds_sharing_tables(feeds), "map<string, array<string>>")
-    loaded = loaded.withColumn("feed", F.explode(F.try_element_at(sharing, "feed")))
-    if by_content:
-        decided = decide_by_content(lake, loaded, feeds)
-        return decided.selectExpr("path", "feed", "decision != 'new' AS skipped")
-    return decide_by_name(lake, loaded, feeds).drop("basename")
+    return loaded.withColumn("feed", F.explode(F.try_element_at(sharing, "feed")))
+
+
+def _decide_by_content(
+    lake: Lake, scoped: DataFrame, loaded: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed]
+) -> DataFrame:
+    """Compare the files in scope with each other, and with their loaded namesakes in or out of it.
+
+    Hashes are kept in the warehouse, so only files that no run has compared yet are read.
+    """
+    name = ["feed", "etiqueta", "basename"]
+    names = classify(scoped, feeds).select(*name, F.lit(True).alias("is_namesake")).distinct()
+    paths = stack(scoped.select("path"), loaded.selectExpr("filename AS path"))
+    with Staging(warehouse.spark) as staging:
+        unhashed = lake.listing.join(warehouse.read(FILE_HASHES), "path", "left_anti")
+        candidates = classify(staging.write(unhashed.join(paths, "path", "left_semi")), feeds)
+        needed = salted_lookup(candidates, names, name).where("is_namesake").select("path", STORED_IN)
+        warehouse.append(FILE_HASHES, with_hashes(lake.with_content(staging.write(needed))))
+    decided = decide_by_content(warehouse.read(FILE_HASHES).join(paths, "path", "left_semi"), loaded, feeds)
+    return scoped.select("path", STORED_IN).join(
+        decided.selectExpr("path", "feed", "decision != 'new' AS skipped"), "path"
+    )
 
 
 def load_new_files(
-    lake: DataFrame,
+    lake: Lake,
     decisions: DataFrame,
     feeds: Sequence[Feed],
     warehouse: Warehouse,
@@ -47,8 +68,8 @@ def load_new_files(
 ) -> tuple[dict[str, FeedLoad], dict[str, int]]:
     """Load the files that ``decisions`` does not skip. Returns, by feed, its load and its skips.
 
-    The lake's contents are scanned once, however many feeds there are, and not at all if nothing
-    is new. The new files are staged by feed, so that each feed reads only its own.
+    Only the new files are fetched, once, however many feeds there are. They are staged by feed,
+    so that each feed reads only its own.
     """
     seen = Observation()
     counted = decisions.observe(
@@ -60,16 +81,15 @@ def load_new_files(
         new, old = seen.get["new"], seen.get["old"]
         busy = [feed for feed in feeds if new[feed.name] or (log_skipped and old[feed.name])]
         if busy:
-            chosen = decided.where("NOT skipped")
-            contents = prefiltered(lake.select("path", "content"), chosen, ["path"], sum(new.values()))
-            files = staging.write(as_source_files(contents.join(chosen, "path"), "content"), ["feed"])
+            chosen = decided.where("NOT skipped").select("path", "feed", "etiqueta", STORED_IN)
+            files = staging.write(as_source_files(lake.with_content(chosen), "content"), ["feed"])
             skipped = as_source_files(decided.where("skipped"), F.expr("'skipped' AS outcome"))
             loads |= load_feeds(files, busy, warehouse, run, skipped if log_skipped else None)
     return loads, old
 
 
 def process_lake(
-    lake: DataFrame,
+    lake: DataFrame | Lake,
     warehouse: Warehouse,
     ledger: DataFrame | None = None,
     *,
@@ -89,11 +109,16 @@ def process_lake(
     """
     wanted = select_feeds(feeds, [tipo] if tipo else [])
     run = run or Run()
-    lake = in_scope(lake, etiqueta, fecha)
+    lake = as_lake(lake)
+    scoped = in_scope(lake.listing, etiqueta, fecha)
     if tipo:
-        lake = lake.where(feed_of("path", feeds).isin([feed.name for feed in wanted]))
+        scoped = scoped.where(feed_of("path", feeds).isin([feed.name for feed in wanted]))
 
-    decisions = _decide(lake, warehouse, ledger, feeds, by_content)
+    loaded = _loaded_files(warehouse, ledger, feeds)
+    if by_content:
+        decisions = _decide_by_content(lake, scoped, loaded, warehouse, feeds)
+    else:
+        decisions = decide_by_name(scoped, loaded, feeds, keep=[STORED_IN])
     loads, skipped = load_new_files(lake, decisions, feeds, warehouse, run)
     counters = [
         {

@@ -49,6 +49,10 @@ class RunReport:
     errors: DataFrame
 
 
+def describe(failure: Exception) -> str:
+    return f"{type(failure).__name__}: {failure}"
+
+
 def counter_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """A few counters, already known, as a frame."""
     return spark.createDataFrame(pa.Table.from_pylist(rows))
@@ -61,6 +65,6 @@ def finish_run(
     status = "OK" if ok else "PARCIAL"
     duration_s = (datetime.now(UTC) - run.started_at).total_seconds()
     result = {"status": F.lit(status), "duracion_s": F.lit(duration_s)}
-    warehouse.append(table, run.stamp(counters).withColumns(result).hint("rebalance"))
+    warehouse.append(table, run.stamp(counters).withColumns(result).coalesce(1))
     logger.info("%s: run %s ended %s after %.1f s", table.name, run.run_id, status, duration_s)
     return RunReport(run.run_id, status, duration_s, run.own(warehouse.read(table)), errors)

@@ -12,7 +12,7 @@ from tillbook.mail.mailbox import Mailbox
 from tillbook.mail.routing import as_source_files, claims, with_reach
 from tillbook.operators.groups import smallest_per_key, stack
 from tillbook.plans.feed_loads import FeedLoad, count_by_feed, load_errors, load_feeds
-from tillbook.plans.open_mail import worth_parsing
+from tillbook.plans.open_mail import open_messages
 from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
@@ -46,8 +46,8 @@ def _open_claims(
     """
     marks = stack(warehouse.read(MAIL_MARKS).select(_MARK), _loaded_attachments(warehouse).select(_MARK))
     whole = marks if take is Take.FIRST_FEED else marks.where(F.isnull("feed"))
-    messages = worth_parsing(mailbox, warehouse, whole, staging)
-    claimed = claims(messages, feeds).join(whole, "msg_id", "left_anti")
+    any_marks = warehouse.has(MAIL_MARKS) or warehouse.has(FILE_LOG)
+    claimed = claims(open_messages(mailbox, whole if any_marks else None, staging), feeds)
     if take is Take.LATER_FEEDS:
         closed = marks.distinct().withColumn("closed", F.lit(True))
         return claimed.join(closed, _MARK, "left").withColumn("closed", F.isnotnull("closed"))
@@ -75,8 +75,8 @@ def load_attachments(
     """Write the rows of pending attachments, but no marks yet."""
     loads = dict.fromkeys((feed.name for feed in feeds), FeedLoad())
     with Staging(warehouse.spark) as staging:
-        claimed = staging.write(_open_claims(mailbox, warehouse, feeds, take, staging))
-        routes = with_reach(fetch(claimed, mailbox.attachments)).where(_is_taken(take))
+        claimed = _open_claims(mailbox, warehouse, feeds, take, staging)
+        routes = with_reach(fetch(claimed, mailbox.attachments, staging.write)).where(_is_taken(take))
         seen = Observation()
         sources = as_source_files(routes, "fetched", "status")
         files = staging.write(sources.observe(seen, count_by_feed("files", feeds)), ["feed"])

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import feeds
+from tillbook.extract.receipts import INVOICE, identify_receipts
+from tillbook.extract.rejects import accepted
+from tillbook.lake import files_of
 from tillbook.mail.routing import pending_rows
 from tillbook.operators.groups import stack
 from tillbook.queries.common import new_warehouse, read_lake, read_mailbox
 from tillbook.reports import customers, payments, sales
 from tillbook.sources.inputs import read_input
 from tillbook.tables import CUSTOMER_NAMES
-from tillbook.versions import lake_order_versions, latest_orders, stored_order_versions
+from tillbook.versions import ORDER_KEY, ORDER_RANK, lake_order_versions, latest_orders, stored_order_versions
 
 
 def vat_sales_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +42,22 @@ def card_fee_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.card_fees(pending_rows(read_mailbox(spark, data_dir), processors))
 
 
-def delivery_payout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's weekly orders, cancellations, claims, commission and payouts still owed."""
+def _current_orders(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     stored = stored_order_versions(read_input(spark, data_dir, "delivery_history"))
     versions = stack(stored, lake_order_versions(read_lake(spark, data_dir)))
-    return sales.delivery_payouts(latest_orders(versions, whole_rows=False))
+    return latest_orders(versions.select(*ORDER_KEY, *ORDER_RANK, *details))
+
+
+def delivery_payout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's weekly orders, cancellations, claims, commission and payouts still owed."""
+    return sales.delivery_payouts(_current_orders(spark, data_dir))
+
+
+def dish_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each branch sells per week, at the till and by delivery."""
+    journals = files_of(read_lake(spark, data_dir), feeds.INVOICES)
+    receipts = accepted(identify_receipts(journals, INVOICE))
+    return sales.weekly_dishes(receipts, _current_orders(spark, data_dir, "articulos"))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """What the ready-made queries share."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.mail.mailbox import Mailbox
 from tillbook.plans.runs import Run
-from tillbook.sources.inputs import read_for_parsing
+from tillbook.sources.inputs import read_input
 from tillbook.storage.scratch import new_folder
 from tillbook.storage.warehouse import Warehouse
 
@@ -24,12 +23,12 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "lake_objects")
+    return read_input(spark, data_dir, "lake_objects")
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "mail_messages")
+    return read_input(spark, data_dir, "mail_messages")
 
 
 def read_mailbox(spark: SparkSession, data_dir: str) -> Mailbox:
-    return replace(Mailbox.read(spark, data_dir), messages=read_messages(spark, data_dir))
+    return Mailbox.read(spark, data_dir)

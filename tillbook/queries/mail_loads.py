@@ -9,9 +9,10 @@ from tillbook import feeds
 from tillbook.feeds import LAKE_FEEDS, MAIL_FEEDS, Feed
 from tillbook.mail.attachments import ALL_ENDINGS
 from tillbook.mail.mailbox import Mailbox
+from tillbook.operators.groups import stack
 from tillbook.plans import ingest_mail as ingest
 from tillbook.plans import sync_mail as sync
-from tillbook.plans.drills import restart_drill
+from tillbook.plans.drills import WarehouseWithOutage, restart_drill
 from tillbook.plans.process_lake import process_lake
 from tillbook.queries.common import new_run, new_warehouse, read_mailbox
 from tillbook.reports import intake
@@ -37,7 +38,7 @@ def ingest_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land attachments, load alerts and mark the mail done; return the counters per branch."""
     mailbox, lake = read_mailbox(spark, data_dir), read_input(spark, data_dir, "lake_objects")
     report = ingest.ingest_mail(mailbox, lake, new_warehouse(spark), run=new_run())
-    return report.counters.drop("duracion_s", "run_id", "processed_at")
+    return report.counters.drop("load_error", "duracion_s", "run_id", "processed_at")
 
 
 def ingest_mail_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,18 @@ def ingest_mail_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.ingested_messages(warehouse)
 
 
+def ingest_mail_load_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest while the payments table cannot be written, then once more; return both runs' counters."""
+    mailbox, lake = read_mailbox(spark, data_dir), read_input(spark, data_dir, "lake_objects")
+    warehouse, runs = new_warehouse(spark), []
+    for run_no, target in enumerate([WarehouseWithOutage(warehouse, ZELLE_PAYMENTS), warehouse], start=1):
+        counters = ingest.ingest_mail(mailbox, lake, target, run=new_run()).counters
+        counts = "* EXCEPT (load_error, status, duracion_s, run_id, processed_at)"
+        failed = "load_error IS NOT NULL AS load_failed"
+        runs.append(counters.selectExpr(f"{run_no} AS run_no", counts, failed, "status"))
+    return stack(*runs)
+
+
 def _through_the_lake(mailbox: Mailbox, data_dir: str, lake_feeds: Sequence[Feed]) -> DataFrame:
     spark = mailbox.messages.sparkSession
     lake, warehouse = read_input(spark, data_dir, "lake_objects"), new_warehouse(spark)

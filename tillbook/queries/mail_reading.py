@@ -6,7 +6,7 @@ from tillbook.feeds import MAIL_FEEDS
 from tillbook.functions.paths import has_ending
 from tillbook.mail import mime
 from tillbook.mail.alerts import transfer_alerts
-from tillbook.mail.attachments import attachment_parts, fetch, with_payloads
+from tillbook.mail.attachments import attachment_parts, fetch, with_digests, with_status
 from tillbook.mail.bodies import with_body
 from tillbook.mail.headers import with_headers
 from tillbook.mail.mailbox import Mailbox
@@ -37,7 +37,7 @@ def mime_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mail_body_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's readable body, from its plain text or else its HTML."""
-    messages = with_body(mime.with_nodes(read_messages(spark, data_dir)))
+    messages = with_body(mime.with_nodes(read_messages(spark, data_dir), bodies=True))
     return messages.selectExpr("id AS msg_id", "source", "body").dropDuplicates(["msg_id"])
 
 
@@ -54,19 +54,19 @@ def mail_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 def attachment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and hash of every attachment, or that its bytes are missing or damaged."""
     parts = attachment_parts(read_messages(spark, data_dir))
-    payloads = with_payloads(parts, read_input(spark, data_dir, "mail_attachments"))
+    payloads = with_digests(parts, read_input(spark, data_dir, "mail_attachments"))
     return payloads.select("msg_id", "part_no", "filename", "status", "size", "sha256")
 
 
 def route_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feeds want each pending attachment, and whether a full sync fetches and reaches it."""
     mailbox = read_mailbox(spark, data_dir)
-    routes = with_reach(with_payloads(claims(mailbox.pending(), MAIL_FEEDS), mailbox.attachments))
+    routes = with_reach(with_status(claims(mailbox.pending(), MAIL_FEEDS), mailbox.attachments))
     return routes.select("msg_id", "part_no", "feed", "etiqueta", "filename", "fetched", "reached")
 
 
 def csv_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and fields of every CSV attachment."""
     parts = attachment_parts(read_messages(spark, data_dir)).where(has_ending("filename", "csv"))
-    files = fetch(materialize(parts), read_input(spark, data_dir, "mail_attachments"))
+    files = fetch(parts, read_input(spark, data_dir, "mail_attachments"), materialize)
     return explode_csv(files.where("status = 'ok'").select("msg_id", "part_no", "content"))

@@ -1,13 +1,17 @@
-"""Audits of the fiscal table: missing numbers, and refunds without a matching sale."""
+"""Audits of the fiscal table: missing numbers, refunds without a matching sale, and control totals."""
+
+from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.extract.receipts import CREDIT_NOTE
-from tillbook.functions.amounts import cents, counter_number, sum_cents
-from tillbook.operators.groups import smallest_per_key
+from tillbook.functions.amounts import cents, counter_number, is_oversized, sum_cents
+from tillbook.functions.dates import month_of
+from tillbook.operators.groups import smallest_per_key, stack
 from tillbook.operators.lookup import salted_lookup
-from tillbook.operators.rows import compute_once
+from tillbook.operators.rows import compute_once, record
 from tillbook.operators.sequences import Sequences
 from tillbook.storage.scratch import materialize
 from tillbook.versions import best_documents, best_invoices
@@ -82,3 +86,33 @@ def credit_note_matches(history: DataFrame) -> DataFrame:
                 WHEN credited > invoice_total THEN 'over_credited'
                 ELSE 'ok' END AS status""",
     )
+
+
+def stored_months(documents: DataFrame) -> DataFrame:
+    """Control totals of a fiscal table per month, type and branch, which no rewrite may change."""
+    return documents.groupBy(month_of("fecha_documento").alias("month"), "tipo_documento", "etiqueta").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("filename").alias("source_files"),
+        sum_cents("total").alias("total"),
+        F.max("processed_at").alias("last_processed_at"),
+    )
+
+
+def amount_ranges(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source and filled amount column: its range, how many values are oversized, and a file with one.
+
+    A report's sum is null where it meets an oversized amount; this says where to look.
+    """
+
+    def in_long_form(source: str, rows: DataFrame) -> DataFrame:
+        amounts = [record(field=F.lit(name), amount=name) for name, kind in rows.dtypes if kind == "double"]
+        return rows.select(F.lit(source).alias("source"), "filename", F.inline(F.array(*amounts)))
+
+    amounts = stack(*starmap(in_long_form, sources.items())).where(F.isnotnull("amount"))
+    return amounts.groupBy("source", "field").agg(
+        F.count("*").alias("amounts"),
+        F.min("amount").alias("lowest"),
+        F.max("amount").alias("highest"),
+        F.count_if(is_oversized("amount")).alias("oversized"),
+        F.min(F.when(is_oversized("amount"), F.col("filename"))).alias("first_file"),
+    )

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from tillbook.extract.receipts import identify_receipts
 from tillbook.extract.rejects import accepted
-from tillbook.feeds import MAIL_FEEDS, Feed
-from tillbook.lake import day_close_reports, journals
-from tillbook.mail.attachments import lake_bound, with_attachment_list, with_payloads
+from tillbook.extract.tenders import stored_tenders
+from tillbook.feeds import LAKE_FEEDS, MAIL_FEEDS, Feed
+from tillbook.functions.amounts import sum_cents
+from tillbook.lake import day_close_reports, feed_of, journals
+from tillbook.mail.attachments import lake_bound, with_attachment_list, with_digests
 from tillbook.mail.headers import with_headers
 from tillbook.mail.mailbox import Mailbox
 from tillbook.operators.groups import stack
 from tillbook.operators.lookup import salted_lookup
 from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import Warehouse
-from tillbook.tables import FILE_LOG, LANDED_FILES, MAIL_MARKS, SOURCE_FILE, ZELLE_PAYMENTS
+from tillbook.tables import FILE_LOG, LANDED_FILES, LANDING_LOG, MAIL_MARKS, SOURCE_FILE, ZELLE_PAYMENTS
 
 # A file mailed more days than this after its last document is late.
 GRACE_DAYS = 1
@@ -49,7 +51,7 @@ def lake_completeness(mailbox: Mailbox, lake: DataFrame, run_date: date) -> Data
     done = mailbox.labelled().where("done AND etiqueta IS NOT NULL")
     messages = with_attachment_list(with_headers(done, run_date))
     parts = lake_bound(messages, endings=mailbox.landed_endings).distinct()
-    sent = with_payloads(parts, mailbox.attachments).select("msg_id", "part_no", "path", "sha256")
+    sent = with_digests(parts, mailbox.attachments).select("msg_id", "part_no", "path", "sha256")
     stored = lake.select("path", F.sha2("content", 256).alias("stored_sha256"))
     return salted_lookup(materialize(sent), stored, ["path"]).selectExpr(
         "msg_id",
@@ -102,3 +104,44 @@ def ingested_messages(warehouse: Warehouse) -> DataFrame:
         F.count("id").alias("alerts"),
         (F.count("run_id") > 0).alias("marked"),
     )
+
+
+def files_before_and_after(before: DataFrame, after: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Per source file of two states of the fiscal rows: its rows and what was tendered in each."""
+
+    def tendered(rows: DataFrame, state: str) -> DataFrame:
+        payments = rows.select("filename", F.posexplode_outer(stored_tenders("medios_pago")["monto"]))
+        is_first = F.coalesce("pos", F.lit(0)) == 0
+        return payments.select("filename", is_first.alias(f"row_{state}"), F.col("col").alias(state))
+
+    marked = replayed.select("filename", F.lit(True).alias("replayed"))
+    files = stack(tendered(before, "before"), tendered(after, "after"), marked).groupBy("filename")
+    return files.agg(
+        (F.count("replayed") > 0).alias("replayed"),
+        *(F.count_if(f"row_{state}").alias(f"rows_{state}") for state in ("before", "after")),
+        *(sum_cents(state).alias(f"tendered_{state}") for state in ("before", "after")),
+    ).where("rows_before + rows_after > 0")
+
+
+def lake_inventory(objects: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed] = LAKE_FEEDS) -> DataFrame:
+    """Each lake file's size and hash, whether mail brought it, and what loading made of it."""
+    files = objects.select(
+        "path",
+        F.octet_length("content").cast("bigint").alias("size"),
+        F.sha2("content", 256).alias("sha256"),
+        feed_of("path", feeds).alias("feed"),
+    )
+    mailed = warehouse.read(LANDING_LOG).where("outcome = 'uploaded'").select("path", "msg_id")
+    loaded = rows_per_file(warehouse, feeds).where(F.isnull("part_no"))
+    loaded = loaded.selectExpr("filename AS path", "outcome", "n_rows")
+    return (
+        files.join(mailed, "path", "left")
+        .join(loaded, "path", "left")
+        .selectExpr(
+            *files.columns[:3],
+            "msg_id IS NOT NULL AS from_mail",
+            "feed",
+            "coalesce(outcome, if(feed IS NULL, 'ignored', 'skipped')) AS outcome",
+            "coalesce(n_rows, 0) AS n_rows",
+        )
+    )

@@ -1,14 +1,17 @@
 """Summaries of sales, taxes, tenders and deliveries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.extract.dishes import order_dishes, receipt_dishes
+from tillbook.extract.printer import SERIAL
 from tillbook.extract.receipts import CREDIT_NOTE, INVOICE
 from tillbook.extract.tenders import stored_tenders
-from tillbook.functions.amounts import ratio, sum_cents, sum_counts
+from tillbook.functions.amounts import ratio, sum_cents, sum_counts, sum_of_sums
 from tillbook.functions.dates import ISO, month_of, parse_date, parse_gateway_time
+from tillbook.functions.text import field
 from tillbook.operators.groups import stack, with_totals
-from tillbook.versions import best_documents, best_invoices, sold_invoices
+from tillbook.versions import best_documents, best_invoices, first_copies, sold_invoices
 
 _TAX_AMOUNTS = ("subtotal", "base_imponible_16", "iva_16", "igtf", "total")
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -31,7 +34,7 @@ def vat_book(history: DataFrame) -> DataFrame:
         "month",
         "etiqueta",
         *(sum_counts(name).alias(name) for name in ("invoices", "credit_notes")),
-        *(sum_cents(name).alias(name) for name in _TAX_AMOUNTS),
+        *(sum_of_sums(name).alias(name) for name in _TAX_AMOUNTS),
     )
 
 
@@ -84,15 +87,42 @@ def dollar_sales(history: DataFrame, attempts: DataFrame) -> DataFrame:
     return restated.select(*sales.columns, "rate_date", "rate", ratio("total_bs", "rate").alias("total_usd"))
 
 
+def _order_week() -> Column:
+    return F.trunc(parse_date(F.substring("fecha_pedido", 1, 10), ISO), "week").alias("week")
+
+
 def delivery_payouts(orders: DataFrame) -> DataFrame:
     """Per store and week, from current orders: cancellations, claims, commission and payouts."""
-    week = F.trunc(parse_date(F.substring("fecha_pedido", 1, 10), ISO), "week")
     cancelled = F.expr("estado_pedido <=> 'Cancelado'")
     amounts = {"gross": "total_pedido", "commission": "comision", "paid_out": "monto_pago"}
-    return orders.groupBy("id_local", week.alias("week")).agg(
+    return orders.groupBy("id_local", _order_week()).agg(
         F.count("*").alias("orders"),
         F.count_if(cancelled).alias("cancelled"),
         F.count_if(F.expr("tiene_reclamos = 'Sí'")).alias("claims"),
         F.count_if(F.expr("es_pagadero = 'Sí' AND pagado IS DISTINCT FROM 'Sí'")).alias("unpaid"),
         *(sum_cents(F.when(~cancelled, F.col(source))).alias(n) for n, source in amounts.items()),
     )
+
+
+def weekly_dishes(receipts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per branch, week, channel and dish: its lines, units and, at the till, their amount.
+
+    ``receipts`` are invoices that still have their text; only the first copy of each counts.
+    ``orders`` are current delivery orders; cancelled ones do not count.
+    """
+    itemised = receipts.withColumns(
+        {"serial_impresora": field("receipt", SERIAL), "dishes": receipt_dishes("receipt")}
+    )
+    invoices = first_copies(itemised, ["etiqueta", "fecha_documento", "dishes"])
+    delivered = orders.where("estado_pedido IS DISTINCT FROM 'Cancelado'")
+    invoice_week = F.trunc("fecha_documento", "week").alias("week")
+    sold = {
+        "till": invoices.select("etiqueta", invoice_week, F.inline("dishes")),
+        "delivery": delivered.select("etiqueta", _order_week(), F.inline(order_dishes("articulos"))),
+    }
+    lines = stack(*(rows.withColumn("channel", F.lit(channel)) for channel, rows in sold.items()))
+    return lines.groupBy("etiqueta", "week", "channel", "dish").agg(
+        F.count("*").alias("lines"),
+        F.sum("units").alias("units"),
+        F.when(F.col("channel") == "till", sum_cents("amount")).alias("amount"),
+    )

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of packed documents is seconds of parsing, so even a small row group gets its own task.
+    "spark.sql.files.openCostInBytes": "256k",
     # A row may hold a whole file, so the usual batch of 4096 rows could outgrow a task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The live tables remember every document, so their state must not live on the heap.

@@ -28,9 +28,6 @@ INPUT_SCHEMAS = {
     "delivery_history": DELIVERY_ROW,
 }
 
-# Spark makes no file split smaller than this.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -43,16 +40,3 @@ def read_input_or_nothing(spark: SparkSession, data_dir: str, name: str) -> Data
     if not Folder(spark, data_dir).exists():
         raise FileNotFoundError(data_dir)
     return spark.createDataFrame([], INPUT_SCHEMAS[name]).limit(0)
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to parse, so that every core gets some.
-
-    A few compressed megabytes would be one task. Only such a small table is shuffled.
-    """
-    rows = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    size = Folder(spark, f"{data_dir}/{name}.parquet").size()
-    return rows.repartition(cores) if size < cores / 2 * _SMALLEST_SPLIT else rows

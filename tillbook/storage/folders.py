@@ -39,7 +39,17 @@ class Folder:
         file_system, path = self._open()
         if not file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        # Joined on the JVM's side, since every call across costs more than listing an entry does.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        joined = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{joined[1:-1]}".split(f",{self.uri()}/")[1:])
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        file_system, path = (self / name)._open()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def create(self, name: str, content: bytes = b"") -> None:
         """Create a small file, and fail if it is already there."""

@@ -2,40 +2,57 @@
 
 A batch writes ``<root>/<table>/batch=<number>-<id>/`` for each table it touches, and then the empty
 file ``<root>/_commits/<id>``. Readers take committed batches only, so an interrupted job leaves
-nothing half visible, on any file system. Stored files are never changed. Nothing is locked, so two
-jobs must not load the same input at the same time.
+nothing half visible, on any file system. Stored files are never changed. A batch that rewrites
+others names them, so one that was still under way at the time stays visible.
+
+Nothing is locked: two jobs must not load the same input, or rewrite the same table, at once.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.json_text import constant
 from tillbook.schemas import column_types
 from tillbook.storage.folders import Folder
 
+MAX_LIVE_BATCHES = 16
+
 _COMMITS = "_commits"
-_REPLACES = "-full"
+_REWRITE = "-rewrite"
+_REWRITE_NOTE = "_rewrite.json"
+_BATCH = re.compile(rf"batch=(?P<name>(?P<number>\d+)-(?P<id>\w+)(?:{_REWRITE})?)")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A fixed schema. With a ``key``, a row supersedes that key's row in earlier batches."""
+    """A fixed schema. With a ``key``, a row supersedes that key's row in earlier batches.
+
+    ``dated_by`` is SQL for a row's date. The table then lies in one folder per month.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return list(column_types(self.ddl))
 
+    @property
+    def folders(self) -> tuple[str, ...]:
+        return (*self.partition_by, "month") if self.dated_by else self.partition_by
+
     def check(self, rows: DataFrame) -> None:
         """Refuse rows that have a column which the table lacks, or holds with another type."""
         types = column_types(self.ddl)
@@ -46,43 +63,83 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Fit rows to the table: unknown columns are dropped and absent ones become null."""
         given = set(rows.columns)
-        return rows.selectExpr(
+        fitted = rows.selectExpr(
             *(
                 f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
                 for name, kind in column_types(self.ddl).items()
             )
         )
+        return fitted.selectExpr("*", f"trunc({self.dated_by}, 'month') AS month") if self.dated_by else fitted
+
 
+def _batches(folder: Folder) -> list[re.Match]:
+    """A table's batches, committed or not, oldest first."""
+    return [match for name in folder.names() if (match := _BATCH.fullmatch(name))]
 
-def _batches(root: Folder, table: Table) -> list[tuple[int, str, Folder]]:
-    """The number, id and folder of each of a table's batches, committed or not, oldest first."""
-    folder = root / table.name
-    matches = (re.fullmatch(r"batch=(\d+)-(.+)", name) for name in folder.names())
-    return [(int(match[1]), match[2], folder / match[0]) for match in matches if match]
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table at one moment: all its ``committed`` batches, and the ``live`` ones, oldest first."""
+
+    table: Table
+    folder: Folder
+    committed: Sequence[str]
+    live: Sequence[str]
+
+    def stored(self, batches: Sequence[str]) -> DataFrame:
+        """All rows of some batches, with their ``batch``."""
+        spark, table = self.folder.spark, self.table
+        if not batches:
+            return table.conform(spark.range(0).select()).selectExpr("*", "'' AS batch").limit(0)
+        reader = spark.read.schema(f"{table.ddl}, batch string" + ", month date" * bool(table.dated_by))
+        paths = [(self.folder / f"batch={name}").path for name in batches]
+        return reader.option("basePath", self.folder.path).parquet(*paths)
+
+    def current(self, batches: Sequence[str]) -> DataFrame:
+        """As ``stored``, without the rows that later ones of these batches supersede."""
+        rows = self.stored(batches)
+        if not self.table.key or len(batches) < 2:
+            return rows
+        # A batch holds a key once, so a key's window is no longer than the list of batches.
+        place = F.array_position(constant(list(batches), "array<string>"), F.col("batch"))
+        newest_first = Window.partitionBy(*self.table.key).orderBy(place.desc())
+        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
 
 
 class Batch:
     """Writes to one or more tables that become visible together."""
 
-    def __init__(self, root: Folder, replace: bool):
+    def __init__(self, root: Folder):
         self._root = root
-        self.id = uuid.uuid4().hex + (_REPLACES if replace else "")
+        self.id = uuid.uuid4().hex
         self.written: dict[Table, int] = {}
 
     def write(self, table: Table, rows: DataFrame) -> int:
         """Add this batch's rows for a table and count them. No rows leave no files."""
-        number = max((n for n, _, _ in _batches(self._root, table)), default=0) + 1
-        folder = (self._root / table.name).new_child(f"batch={number:010d}-{self.id}")
+        return self._store(table, rows, None, rebalance=bool(table.partition_by))
+
+    def rewrite(self, old: Snapshot, replaced: Sequence[str], rows: DataFrame, rebalance: bool = False) -> int:
+        """As ``write``, but the rows take the place of some of a snapshot's live batches."""
+        kept = [name for name in old.live if name not in replaced]
+        note = {"kept": kept, "replaced": [name for name in old.committed if name not in kept]}
+        return self._store(old.table, rows, note, rebalance or bool(old.table.partition_by))
+
+    def _store(self, table: Table, rows: DataFrame, note: dict | None, rebalance: bool) -> int:
+        parent = self._root / table.name
+        number = max((int(batch["number"]) for batch in _batches(parent)), default=0) + 1
+        folder = parent.new_child(f"batch={number:010d}-{self.id}{_REWRITE if note else ''}")
         rows = table.conform(rows)
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
+        if rebalance:
+            rows = rows.hint("rebalance", *table.folders)
         counter = Observation()
         rows = rows.observe(counter, F.expr("count(*) AS rows"))
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.write.partitionBy(*table.partition_by).parquet(folder.path)
+            rows = rows.sortWithinPartitions(*table.folders, *table.sort_by)
+        rows.write.partitionBy(*table.folders).parquet(folder.path)
         count = counter.get["rows"]
-        if count or self.id.endswith(_REPLACES):
+        if note:
+            folder.create(_REWRITE_NOTE, json.dumps(note).encode())
+        if count or note:
             self.written[table] = count
         else:
             folder.remove()
@@ -92,53 +149,76 @@ class Batch:
 class Warehouse:
     """The tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_live_batches: int = MAX_LIVE_BATCHES):
         self.spark = spark
         self.root = Folder(spark, root)
+        self.max_live_batches = max_live_batches
+        self._grown: set[Table] = set()
+
+    def _new_batch(self) -> Batch:
+        return Batch(self.root)
 
     @contextmanager
-    def batch(self, replace: bool = False) -> Iterator[Batch]:
-        """Commit the block's writes if it succeeds; with ``replace``, in place of older rows."""
-        batch = Batch(self.root, replace)
+    def batch(self) -> Iterator[Batch]:
+        """Commit the block's writes if it succeeds."""
+        batch = self._new_batch()
         yield batch
         if batch.written:
             (self.root / _COMMITS).create(batch.id)
+            self._grown.update(batch.written)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         with self.batch() as batch:
             return batch.write(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        with self.batch(replace=True) as batch:
-            return batch.write(table, rows)
+        old = self.snapshot(table)
+        with self.batch() as batch:
+            return batch.rewrite(old, old.live, rows)
 
     def compact(self, table: Table) -> int:
-        """Rewrite a table of many small batches as one, so that it is quick to read again."""
-        return self.replace(table, self.read(table))
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later batches do not change the returned frame."""
-        paths = self._live_paths(table)
-        if not paths:
-            return table.conform(self.spark.range(0).select()).limit(0)
-        reader = self.spark.read.schema(f"{table.ddl}, batch string")
-        rows = reader.option("basePath", (self.root / table.name).path).parquet(*paths)
-        if table.key and len(paths) > 1:
-            # A batch holds a key once, so a key's window is no longer than the list of batches.
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("batch"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        """Rewrite a table of many small batches as one, with few files, while loads go on."""
+        old = self.snapshot(table)
+        return self._fold(old, old.live)
+
+    def tidy(self) -> None:
+        """Bring the tables that have grown since the last call back within ``max_live_batches``.
+
+        An old batch that outweighs all later ones is left alone, so a row is rewritten only about
+        each time that the table doubles.
+        """
+        while self._grown:
+            old = self.snapshot(self._grown.pop())
+            if len(old.live) > self.max_live_batches:
+                sizes = [(old.folder / f"batch={name}").size() for name in old.live]
+                most_kept = self.max_live_batches // 2
+                light = (at for at in range(most_kept) if sizes[at] <= sum(sizes[at + 1 :]))
+                self._fold(old, old.live[next(light, most_kept) :])
+
+    def _fold(self, old: Snapshot, batches: Sequence[str]) -> int:
+        with self.batch() as batch:
+            return batch.rewrite(old, batches, old.current(batches), rebalance=True)
+
+    def read(self, table: Table, month: date | None = None) -> DataFrame:
+        """The table as it is now, or the month of it that a day is in. Later batches do not change it."""
+        now = self.snapshot(table)
+        rows = now.current(now.live)
+        if month:
+            rows = rows.where(F.col("month") == month.replace(day=1))
         return rows.selectExpr(*table.columns)
 
     def has(self, table: Table) -> bool:
         """Whether anything was ever committed to the table."""
-        return bool(self._live_paths(table))
-
-    def _live_paths(self, table: Table) -> list[str]:
-        """The committed batches, back to the last one that replaced the table."""
-        paths = []
-        for _, batch_id, folder in reversed(_batches(self.root, table)):
-            if (self.root / _COMMITS / batch_id).exists():
-                paths.append(folder.path)
-                if batch_id.endswith(_REPLACES):
-                    break
-        return paths
+        return bool(self.snapshot(table).live)
+
+    def snapshot(self, table: Table) -> Snapshot:
+        """Takes two listings and at most one small read, however many batches there are."""
+        folder, commits = self.root / table.name, set((self.root / _COMMITS).names())
+        committed = [batch["name"] for batch in _batches(folder) if batch["id"] in commits]
+        rewrites = [name for name in committed if name.endswith(_REWRITE)]
+        if not rewrites:
+            return Snapshot(table, folder, committed, committed)
+        note = json.loads((folder / f"batch={rewrites[-1]}").read(_REWRITE_NOTE))
+        accounted_for = {*note["kept"], *note["replaced"], *rewrites}
+        later = [name for name in committed if name not in accounted_for]
+        return Snapshot(table, folder, committed, [*note["kept"], rewrites[-1], *later])

@@ -3,6 +3,7 @@
 Their state grows with the documents seen; ``build_session`` keeps it in RocksDB for that reason.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,28 +14,45 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.feeds import DAY_CLOSES, INVOICES
 from tillbook.functions.amounts import cents, sum_cents
 from tillbook.lake import day_close_reports, rows_of
-from tillbook.mail.alerts import transfer_alerts
+from tillbook.mail.alerts import ALERT_COLUMNS, transfer_alerts
 from tillbook.mail.mailbox import Mailbox
 from tillbook.operators.groups import smallest_per_key, stack
 from tillbook.reports.payments import transfer_key
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
 from tillbook.streaming.arrivals import start
-from tillbook.tables import HOURLY_CHANGES, PRINTER_DAYS, SALES_POSTINGS, TRANSFERS
+from tillbook.tables import HOURLY_CHANGES, PRINTER_DAYS, SALES_POSTINGS, TRANSFERS, TRANSFERS_BY_LABELS
 from tillbook.versions import INVOICE_KEY, first_copies
 
+_ALERT = ["msg_id", *ALERT_COLUMNS]
 _HOUR = ["etiqueta", "fecha", "hour"]
 _POSTING = [*INVOICE_KEY, *_HOUR, "total"]
 
 
+def _update_transfers(mailbox: Mailbox, warehouse: Warehouse, changed: DataFrame) -> None:
+    """Store the changed tallies, and sum up again the transfers that they belong to."""
+    with Staging(warehouse.spark) as staging:
+        changed = staging.write(changed)
+        if not warehouse.append(TRANSFERS_BY_LABELS, changed):
+            return
+        tallies = warehouse.read(TRANSFERS_BY_LABELS).join(changed, "transfer_key", "left_semi")
+        pending = replace(mailbox, messages=staging.write(tallies.drop("etiqueta"))).pending(staging.write)
+        alerts = F.sum("alerts").alias("alerts")
+        warehouse.append(TRANSFERS, smallest_per_key(pending, TRANSFERS.key, [*_ALERT, "etiqueta"], alerts))
+
+
 def stream_transfers(
     mailbox: Mailbox, warehouse: Warehouse, run_date: date, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per bank transfer, however often and however late it is alerted."""
-    alerts = transfer_alerts(mailbox.pending(), run_date, mailbox.bank_senders, keep=["etiqueta"])
+    """Keep one row per bank transfer, however often and however late it is alerted.
+
+    The state tallies a transfer's alerts by their list of labels. Each batch then resolves those
+    lists as any batch job does, so the mailbox may have any number of labels.
+    """
+    alerts = transfer_alerts(mailbox.messages, run_date, mailbox.bank_senders, keep=["label_ids"])
     keyed = alerts.withColumn("transfer_key", transfer_key())
-    transfers = smallest_per_key(keyed, TRANSFERS.key, alerts.columns, F.count("*").alias("alerts"))
-    return start(transfers, warehouse, "transfers", partial(warehouse.append, TRANSFERS), every)
+    tallies = smallest_per_key(keyed, TRANSFERS_BY_LABELS.key, _ALERT, F.count("*").alias("alerts"))
+    return start(tallies, warehouse, "transfers", partial(_update_transfers, mailbox, warehouse), every)
 
 
 def stream_printer_days(
@@ -74,7 +92,8 @@ def _post_invoices(warehouse: Warehouse, touched: DataFrame) -> None:
     with Staging(warehouse.spark) as staging:
         current = staging.write(watched.select(*_POSTING, F.lit(1).alias("sign")))
         # The state knows every date that a copy has had, so other days' postings stay unread.
-        postings = warehouse.read(SALES_POSTINGS).where(F.col("fecha").between(*dates.get.values()))
+        touched_days = F.col("fecha").between(dates.get["from"], dates.get["to"])
+        postings = warehouse.read(SALES_POSTINGS).where(touched_days)
         reversals = postings.join(current, INVOICE_KEY, "left_semi").withColumn("sign", -F.col("sign"))
         net = stack(current, reversals).groupBy(*_POSTING).agg(F.sum("sign").alias("sign"))
         changes = staging.write(net.where("sign != 0"))

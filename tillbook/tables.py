@@ -18,36 +18,45 @@ _SOURCE_FILE = "feed string, etiqueta string, filename string, gmail_msg_id stri
 # The columns that tell one source file from all others.
 SOURCE_FILE = list(schemas.column_types(_SOURCE_FILE))
 
+# The day of a text that starts with ``yyyy-MM-dd`` or ``dd/MM/yyyy``.
+_DAY_OF = "coalesce(try_cast(left({0}, 10) AS date), try_to_date(left({0}, 10), 'dd/MM/yyyy'))"
 
-def _feed_table(name: str, columns: str, position: str) -> Table:
-    return Table(name, f"{columns}, {schemas.PROVENANCE}, part_no int, {position} int")
 
+def _feed_table(name: str, columns: str, position: str, dated_by: str) -> Table:
+    return Table(name, f"{columns}, {schemas.PROVENANCE}, part_no int, {position} int", dated_by=dated_by)
 
-# Append-only tables, one per kind of document.
-Z_REPORTS = Table("z_reports", f"{schemas.DAY_CLOSE}, part_no int")
-INVOICES = _feed_table("invoices", schemas.FISCAL_DOCUMENT, "receipt_no")
-CREDIT_NOTES = _feed_table("credit_notes", schemas.FISCAL_DOCUMENT, "receipt_no")
-UBII_SETTLEMENTS = _feed_table("ubii_settlements", schemas.UBII_SETTLEMENT, "row_no")
-UBII_TRANSACTIONS = _feed_table("ubii_transactions", schemas.UBII_TRANSACTION, "row_no")
-DELIVERY_ORDERS = _feed_table("delivery_orders", schemas.DELIVERY_ORDER, "row_no")
-MEGASOFT_TRANSACTIONS = _feed_table("megasoft_transactions", schemas.GATEWAY_TRANSACTION, "row_no")
+
+# One table per kind of document, divided by the document's month.
+Z_REPORTS = Table("z_reports", f"{schemas.DAY_CLOSE}, part_no int", dated_by="fecha_reporte")
+INVOICES = _feed_table("invoices", schemas.FISCAL_DOCUMENT, "receipt_no", "fecha_documento")
+CREDIT_NOTES = _feed_table("credit_notes", schemas.FISCAL_DOCUMENT, "receipt_no", "fecha_documento")
+UBII_SETTLEMENTS = _feed_table("ubii_settlements", schemas.UBII_SETTLEMENT, "row_no", "fecha_cierre")
+UBII_TRANSACTIONS = _feed_table("ubii_transactions", schemas.UBII_TRANSACTION, "row_no", "fecha")
+DELIVERY_ORDERS = _feed_table(
+    "delivery_orders", schemas.DELIVERY_ORDER, "row_no", _DAY_OF.format("fecha_pedido")
+)
+MEGASOFT_TRANSACTIONS = _feed_table(
+    "megasoft_transactions", schemas.GATEWAY_TRANSACTION, "row_no", _DAY_OF.format("fecha_transaccion")
+)
 CREDICARD_TRANSACTIONS = _feed_table(
-    "credicard_transactions", schemas.CREDICARD_TRANSACTION, "row_no"
+    "credicard_transactions", schemas.CREDICARD_TRANSACTION, "row_no", "fecha"
+)
+PLATCO_TRANSACTIONS = _feed_table(
+    "platco_transactions", schemas.PLATCO_TRANSACTION, "record_no", "fecha_transaccion"
 )
-PLATCO_TRANSACTIONS = _feed_table("platco_transactions", schemas.PLATCO_TRANSACTION, "record_no")
 ZELLE_PAYMENTS = Table(
     "zelle_payments",
     f"""id string, {schemas.TRANSFER_ALERT}, etiqueta string, gmail_msg_id string,
         processed_at timestamp""",
+    dated_by="fecha",
 )
 
-# Raw files landed from mail. A run adds few per day, so each branch has a folder in which they lie
-# in path order, which is date order, and Parquet's statistics find a day.
+# Raw files landed from mail, by branch and by the day of their message.
 LANDED_FILES = Table(
     "landed_files",
-    "path string, content binary, updated_at timestamp, msg_id string, part_no int, etiqueta string",
-    partition_by=("etiqueta",),
-    sort_by=("path",),
+    """path string, content binary, updated_at timestamp, msg_id string, part_no int, etiqueta string,
+       msg_date date""",
+    partition_by=("etiqueta", "msg_date"),
 )
 # A folder tree of raw files, packed into a table.
 PACKED_LAKE = Table(
@@ -60,6 +69,8 @@ PACKED_LAKE = Table(
 FILE_LOG = Table(
     "file_log", f"{_SOURCE_FILE}, outcome string, n_rows bigint, error string, {_RUN}"
 )
+# The hash of each lake file that a load by content has had to compare, so that none is read twice.
+FILE_HASHES = Table("file_hashes", "path string, sha256 string")
 REJECTS = Table(
     "rejects",
     f"{_SOURCE_FILE}, item_no int, level string, reason string, raw string, {_RUN}",
@@ -88,7 +99,8 @@ SYNC_RUNS = Table(
 INGEST_RUNS = Table(
     "ingest_runs",
     f"""etiqueta string, archivos_subidos bigint, archivos_ya_existian bigint, errores bigint,
-        zelle_parseados bigint, zelle_cargados bigint, correos_procesados bigint, {_RUN_RESULT}""",
+        zelle_parseados bigint, zelle_cargados bigint, correos_procesados bigint, load_error string,
+        {_RUN_RESULT}""",
 )
 
 # Loads of JSON lines.
@@ -119,6 +131,9 @@ TRANSFERS = Table(
     f"transfer_key string, msg_id string, {schemas.TRANSFER_ALERT}, etiqueta string, alerts bigint",
     key=("transfer_key",),
 )
+TRANSFERS_BY_LABELS = Table(
+    "transfers_by_labels", f"{TRANSFERS.ddl}, label_ids array<string>", key=("transfer_key", "label_ids")
+)
 PRINTER_DAYS = Table(
     "printer_days",
     """serial_impresora string, fecha date, z_files bigint, journal_files bigint, state string,

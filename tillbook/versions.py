@@ -92,11 +92,8 @@ def lake_order_versions(lake: DataFrame) -> DataFrame:
     return orders.withColumnRenamed("updated_at", "version_at").withColumn("from_lake", F.lit(True))
 
 
-def latest_orders(versions: DataFrame, whole_rows: bool = True) -> DataFrame:
-    """Each order's current version, with all its columns or only those that rank it."""
-    others = [
-        name
-        for name in CURRENT_ORDERS.columns
-        if whole_rows and name in versions.columns and name not in ORDER_KEY + ORDER_RANK
-    ]
+def latest_orders(versions: DataFrame) -> DataFrame:
+    """Each order's current version. Its other columns break the ties that ``ORDER_RANK`` leaves."""
+    given = set(versions.columns) - {*ORDER_KEY, *ORDER_RANK}
+    others = [name for name in CURRENT_ORDERS.columns if name in given]
     return greatest_per_key(versions, ORDER_KEY, ORDER_RANK + others, F.count("*").alias("versions"))
