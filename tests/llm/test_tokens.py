@@ -126,5 +126,6 @@ def test_queries_equal_the_library(spark, corpus_dir, sample_documents):
         digests.append((doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
         counts.append((doc_id, len(text.encode()), len(ids), len(ids) > 2048))
     round_trips, counted = queries.token_round_trips(spark, corpus_dir), queries.token_counts(spark, corpus_dir)
+    assert round_trips._jdf.queryExecution().executedPlan().toString().count("there_and_back(") == 1
     assert tally(round_trips, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == Counter(digests)
     assert tally(counted, "doc_id", "n_bytes", "n_tokens", "over_limit") == Counter(counts)

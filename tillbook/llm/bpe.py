@@ -16,7 +16,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import even_slices, flat_lists, lists_of, run_sums, text_blocks
+from tillbook.llm.arrays import byte_strings, even_slices, flat_lists, lists_of, offsets_of, run_sums, text_blocks
 from tillbook.llm.cells import Rows, map_texts
 from tillbook.llm.corpus import LeanStaging, whole_text
 from tillbook.llm.lexicon import Lexicon, compile_lexicon
@@ -68,6 +68,12 @@ def _encode_block(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon) ->
     return lists_of(ids, run_sums(per_word, per_text))
 
 
+def _encode_blocks(batches: Iterator[pa.Array], vocabulary: Vocabulary, lexicon: str) -> Iterator[pa.Array]:
+    mapped = Lexicon(SparkFiles.get(lexicon))
+    for texts in batches:
+        yield from (_encode_block(texts[block], vocabulary, mapped) for block in text_blocks(texts))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None) -> DataFrame:
     """Add ``ids``, the tokens of each whole text. The documents are not shuffled.
 
@@ -75,12 +81,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None)
     made from the documents. A null text is empty and has no ids. Bytes that are not UTF-8 read as
     U+FFFD. Special strings within a text become their tokens. Rows are encoded one by one.
     """
-    name = lexicon or publish_lexicon(docs, vocabulary)
+    lexicon = lexicon or publish_lexicon(docs, vocabulary)
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        mapped = Lexicon(SparkFiles.get(name))
-        return pa.concat_arrays([_encode_block(texts[block], vocabulary, mapped) for block in text_blocks(texts)])
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _encode_blocks(batches, vocabulary, lexicon)
 
     return docs.withColumn("ids", encoded(whole_text()))
 
@@ -96,6 +101,13 @@ def _decode_block(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
 
+def _decode_blocks(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Lists of ids with their texts, a bounded number of ids at a time."""
+    for ids in batches:
+        for block in even_slices(pc.list_value_length(ids).to_numpy(), _IDS_PER_BLOCK):
+            yield ids[block], _decode_block(ids[block], vocabulary)
+
+
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of ``ids`` with special tokens kept.
 
@@ -104,8 +116,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        blocks = even_slices(pc.list_value_length(ids).to_numpy(), _IDS_PER_BLOCK)
-        return pa.concat_arrays([_decode_block(ids[block], vocabulary) for block in blocks])
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (texts for _, texts in _decode_blocks(batches, vocabulary))
 
     return rows.withColumn("decoded", decoded(F.coalesce("ids", F.array())))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, adding ``packed_ids`` and ``decoded``.
+
+    The ids are packed as token files hold them: unsigned 32-bit integers, low byte first.
+    """
+    lexicon = lexicon or publish_lexicon(docs, vocabulary)
+    added = ["packed_ids", "decoded"]
+
+    @F.arrow_udf("packed_ids binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, texts in _decode_blocks(_encode_blocks(batches, vocabulary, lexicon), vocabulary):
+            flat, lengths = flat_lists(ids)
+            packed = byte_strings(flat.astype("<u4"), 4 * offsets_of(lengths)).cast(pa.binary())
+            yield pa.StructArray.from_arrays([packed, texts], added)
+
+    both = there_and_back(whole_text())
+    return docs.withColumns({name: both[name] for name in added})

@@ -1,14 +1,9 @@
 """Each corpus operator applied to a whole table of a data folder, with the settings for production."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe
-from tillbook.llm.arrays import flat_lists, offsets_of
 from tillbook.llm.corpus import read_table, whole_text
 from tillbook.llm.jaccard_join import Similarity, jaccard_components
 from tillbook.llm.katz import score_texts, train_katz
@@ -67,19 +62,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-
-    @F.arrow_udf("string")
-    def sha256_of_ids(ids: pa.Array) -> pa.Array:
-        flat, lengths = flat_lists(ids)
-        lists = (flat[start:end].astype("<u4") for start, end in pairwise(offsets_of(lengths)))
-        return pa.array([hashlib.sha256(own).hexdigest() for own in lists], pa.string())
-
-    vocabulary = Vocabulary(tokenizer_file(TOKENIZER))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, Vocabulary(tokenizer_file(TOKENIZER))).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sha256_of_ids("ids").alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
