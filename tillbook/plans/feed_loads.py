@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.extract.rejects import accepted, rejected
+from tillbook.extract.rejects import rejected
 from tillbook.feeds import Feed
 from tillbook.operators.groups import stack
 from tillbook.plans.runs import Run, counter_rows, describe
@@ -53,34 +53,26 @@ def file_outcomes(files: DataFrame, items: DataFrame) -> DataFrame:
 def load_feed(
     files: DataFrame, feed: Feed, warehouse: Warehouse, run: Run, unread: DataFrame | None = None
 ) -> FeedLoad:
-    """Parse the files once, and commit their rows, their rejects and their log together.
+    """Parse and write the files once, and commit their rows, their rejects and their log together.
 
     ``unread`` holds ready log entries for further files, which the caller has passed over.
     """
-    parsed = feed.parse(files)
-    needed = {*SOURCE_FILE, *feed.table.columns, "reject"}
-    items = parsed.drop(*(name for name in parsed.columns if name not in needed)).persist()
-    log = file_outcomes(files, items)
     totals = Observation()
-    log = (log if unread is None else stack(log, unread)).observe(
-        totals,
-        F.expr("count_if(outcome = 'read') AS files_read"),
-        F.expr("count(error) AS files_failed"),
-        F.expr("coalesce(sum(n_rows), 0) AS rows_parsed"),
-        F.expr("coalesce(sum(n_rejects), 0) AS rejects"),
-    )
-    rows_loaded = 0
-    try:
-        with warehouse.batch() as batch:
-            batch.write(FILE_LOG, run.stamp(log))
-            counts = totals.get
-            if counts["rows_parsed"]:
-                rows_loaded = batch.write(feed.table, run.stamp(accepted(items)))
-            if counts["rejects"]:
-                batch.write(REJECTS, run.stamp(rejected(items, feed.position)).hint("rebalance"))
-    finally:
-        items.unpersist()
-    load = FeedLoad(**counts, rows_loaded=rows_loaded)
+    with warehouse.batch() as batch:
+        rows_loaded, items = batch.write_split(feed.table, run.stamp(feed.parse(files)), "reject")
+        items = items.withColumn("feed", F.lit(feed.name))
+        log = file_outcomes(files, items)
+        log = (log if unread is None else stack(log, unread)).observe(
+            totals,
+            F.expr("count_if(outcome = 'read') AS files_read"),
+            F.expr("count(error) AS files_failed"),
+            F.expr("coalesce(sum(n_rows), 0) AS rows_parsed"),
+            F.expr("coalesce(sum(n_rejects), 0) AS rejects"),
+        )
+        batch.write(FILE_LOG, run.stamp(log))
+        if totals.get["rejects"]:
+            batch.write(REJECTS, run.stamp(rejected(items, feed.position)))
+    load = FeedLoad(**totals.get, rows_loaded=rows_loaded)
     logger.info("%s: %s", feed.table.name, load)
     return load
 

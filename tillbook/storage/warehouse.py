@@ -35,7 +35,8 @@ _BATCH = re.compile(rf"batch=(?P<name>(?P<number>\d+)-(?P<id>\w+)(?:{_REWRITE})?
 class Table:
     """A fixed schema. With a ``key``, a row supersedes that key's row in earlier batches.
 
-    ``dated_by`` is SQL for a row's date. The table then lies in one folder per month.
+    ``dated_by`` is SQL for a row's date. Such a table of documents lies in one folder per month,
+    and can have rows ``set_aside`` in folders beside those.
     """
 
     name: str
@@ -51,7 +52,12 @@ class Table:
 
     @property
     def folders(self) -> tuple[str, ...]:
-        return (*self.partition_by, "month") if self.dated_by else self.partition_by
+        return (*self.partition_by, "set_aside", "month") if self.dated_by else self.partition_by
+
+    @property
+    def holds(self) -> str:
+        """SQL for whether a stored row is part of the table."""
+        return "NOT set_aside" if self.dated_by else "true"
 
     def check(self, rows: DataFrame) -> None:
         """Refuse rows that have a column which the table lacks, or holds with another type."""
@@ -60,16 +66,21 @@ class Table:
         if misfits:
             raise ValueError(f"Columns {misfits} do not fit table {self.name}.")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Fit rows to the table: unknown columns are dropped and absent ones become null."""
+    def conform(self, rows: DataFrame, objection: str | None = None) -> DataFrame:
+        """Fit rows to the table and its folders: unknown columns are dropped and absent ones become null.
+
+        Rows in which the column ``objection`` is filled are marked ``set_aside``, and keep it.
+        """
         given = set(rows.columns)
         fitted = rows.selectExpr(
             *(
                 f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}"
                 for name, kind in column_types(self.ddl).items()
-            )
+            ),
+            *([objection] if objection else []),
         )
-        return fitted.selectExpr("*", f"trunc({self.dated_by}, 'month') AS month") if self.dated_by else fitted
+        folders = f"{objection or 'NULL'} IS NOT NULL AS set_aside", f"trunc({self.dated_by}, 'month') AS month"
+        return fitted.selectExpr("*", *folders) if self.dated_by else fitted
 
 
 def _batches(folder: Folder) -> list[re.Match]:
@@ -91,9 +102,9 @@ class Snapshot:
         spark, table = self.folder.spark, self.table
         if not batches:
             return table.conform(spark.range(0).select()).selectExpr("*", "'' AS batch").limit(0)
-        reader = spark.read.schema(f"{table.ddl}, batch string" + ", month date" * bool(table.dated_by))
+        schema = f"{table.ddl}, batch string" + (", set_aside boolean, month date" if table.dated_by else "")
         paths = [(self.folder / f"batch={name}").path for name in batches]
-        return reader.option("basePath", self.folder.path).parquet(*paths)
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).where(table.holds)
 
     def current(self, batches: Sequence[str]) -> DataFrame:
         """As ``stored``, without the rows that later ones of these batches supersede."""
@@ -116,34 +127,45 @@ class Batch:
 
     def write(self, table: Table, rows: DataFrame) -> int:
         """Add this batch's rows for a table and count them. No rows leave no files."""
-        return self._store(table, rows, None, rebalance=bool(table.partition_by))
+        return self._store(table, table.conform(rows))[0]
+
+    def write_split(self, table: Table, rows: DataFrame, objection: str) -> tuple[int, DataFrame]:
+        """As ``write``, but rows with an ``objection`` go to a folder that is no part of the table.
+
+        Also returns all the rows as stored, so that what follows need not compute them again.
+        """
+        if not table.dated_by:
+            raise ValueError(f"Table {table.name} is not dated, so it cannot set rows aside.")
+        rows = table.conform(rows, objection)
+        count, folder = self._store(table, rows)
+        return count, rows.sparkSession.read.schema(rows.schema).parquet(folder.path) if folder else rows.limit(0)
 
     def rewrite(self, old: Snapshot, replaced: Sequence[str], rows: DataFrame, rebalance: bool = False) -> int:
         """As ``write``, but the rows take the place of some of a snapshot's live batches."""
         kept = [name for name in old.live if name not in replaced]
         note = {"kept": kept, "replaced": [name for name in old.committed if name not in kept]}
-        return self._store(old.table, rows, note, rebalance or bool(old.table.partition_by))
+        return self._store(old.table, old.table.conform(rows), note, rebalance)[0]
 
-    def _store(self, table: Table, rows: DataFrame, note: dict | None, rebalance: bool) -> int:
+    def _store(
+        self, table: Table, rows: DataFrame, note: dict | None = None, rebalance: bool = False
+    ) -> tuple[int, Folder | None]:
         parent = self._root / table.name
         number = max((int(batch["number"]) for batch in _batches(parent)), default=0) + 1
         folder = parent.new_child(f"batch={number:010d}-{self.id}{_REWRITE if note else ''}")
-        rows = table.conform(rows)
-        if rebalance:
+        if rebalance or table.partition_by:
             rows = rows.hint("rebalance", *table.folders)
         counter = Observation()
-        rows = rows.observe(counter, F.expr("count(*) AS rows"))
+        rows = rows.observe(counter, F.expr("count(*) AS all"), F.expr(f"count_if({table.holds}) AS kept"))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.folders, *table.sort_by)
         rows.write.partitionBy(*table.folders).parquet(folder.path)
-        count = counter.get["rows"]
         if note:
             folder.create(_REWRITE_NOTE, json.dumps(note).encode())
-        if count or note:
-            self.written[table] = count
-        else:
+        elif not counter.get["all"]:
             folder.remove()
-        return count
+            return 0, None
+        self.written[table] = counter.get["kept"]
+        return self.written[table], folder
 
 
 class Warehouse:
