@@ -22,8 +22,8 @@ from tillbook.llm.cells import Rows, as_table
 from tillbook.llm.corpus import LeanStaging, every_part, parts_needed, store_result
 from tillbook.operators.rows import compute_once
 
-# Below this squared length, any two scores differ by less than a 64-bit integer can hold.
-MAX_SQUARED_LENGTH = 2.0**60
+# Scores stop here, either way, so that the difference of any two fits a 64-bit integer.
+MAX_SCORE = 2**62 - 1
 _EXACT_IN_DOUBLES = 2.0**52
 _NO_SCORE = np.iinfo(np.int64).min
 _SCORES_PER_STRIP = 1 << 20
@@ -32,12 +32,12 @@ _SCORES_PER_STRIP = 1 << 20
 def quantized(embeddings: DataFrame, scale: int = 256, column: str = "embedding") -> DataFrame:
     """``vec_id`` and an integer ``vector`` of ``floor(scale * x)``.
 
-    Rows take no part if the id, the vector or a component is null, if a component is not finite,
-    or if the vector is so long that its scores could overflow (``MAX_SQUARED_LENGTH``).
+    Rows take no part if the id, the vector or a component is null, or if a component is not finite
+    or too large for a 64-bit integer.
     """
     scaled = F.transform(column, lambda component: component.cast("double") * scale)
     rows = compute_once(embeddings.select(F.col("vec_id").cast("long"), column), scaled=scaled)
-    usable = rows.where(F.isnotnull("vec_id") & (_squared_length("scaled") < MAX_SQUARED_LENGTH))
+    usable = rows.where(F.isnotnull("vec_id") & F.forall("scaled", lambda x: F.abs(x) < 2.0**63))
     return usable.select("vec_id", F.transform("scaled", lambda x: F.floor(x)).alias("vector"))
 
 
@@ -52,13 +52,22 @@ def _matrix(rows: pa.Table, kind: type) -> np.ndarray:
     return matrix
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A matrix product. Integers wrap around silently, so an estimate in doubles tells where they have."""
+    if left.dtype == np.float64:
+        return (left @ right).astype(np.int64)
+    estimate = left.astype(np.float64) @ right.astype(np.float64)
+    limits = np.where(estimate > 0, MAX_SCORE, -MAX_SCORE)
+    return np.where(abs(estimate) < 1.5 * MAX_SCORE, (left @ right).clip(-MAX_SCORE, MAX_SCORE), limits)
+
+
 def _strips(queries: pa.Table, vectors: pa.Table, kind: type) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """A few queries at a time with their scores; a query's own row gets ``_NO_SCORE``."""
     left, right = _matrix(queries, kind), _matrix(vectors, kind)
     width, height = min(left.shape[1], right.shape[1]), max(1, _SCORES_PER_STRIP // len(right))
     for first in range(0, len(left), height):
         strip = queries.slice(first, height)
-        scores = (left[first : first + height, :width] @ right[:, :width].T).astype(np.int64)
+        scores = _products(left[first : first + height, :width], right[:, :width].T)
         scores[strip["query_id"].to_numpy()[:, None] == vectors["vec_id"].to_numpy()] = _NO_SCORE
         yield strip, scores
 
@@ -111,7 +120,7 @@ class _Grid:
         sides = [side.agg(F.count("*"), longest).first() for side in (queries, vectors)]
         # By the Cauchy-Schwarz inequality, with room for rounding.
         bound = math.ceil(1.001 * math.sqrt(math.prod(squared for _, squared in sides)))
-        return cls(*(parts_needed(n_rows, block_rows) for n_rows, _ in sides), bound)
+        return cls(*(parts_needed(n_rows, block_rows) for n_rows, _ in sides), min(bound, MAX_SCORE))
 
     def scan(self, queries: DataFrame, vectors: DataFrame, work: Callable[..., Rows], schema: str) -> DataFrame:
         """Score every block of queries against every block of vectors, and pass the scores to ``work``."""
@@ -139,9 +148,9 @@ def top_k(
 
     Both tables have ``vec_id`` and an integer ``vector``, as ``quantized`` gives them. A query
     meets every row but those with its own id, and gets all of them if they are fewer than ``k``.
-    Ties go to the smaller id. A shorter vector is read as ending in zeros. A repeated query is
-    answered once, while a repeated vector takes as many ranks as it has rows. ``block_rows`` and
-    ``bin_bits`` size the tasks and histograms, and change no result.
+    Ties go to the smaller id, and scores stop at ``MAX_SCORE``. A shorter vector is read as ending
+    in zeros. A repeated query is answered once, while a repeated vector takes as many ranks as it
+    has rows. ``block_rows`` and ``bin_bits`` size the tasks and histograms, and change no result.
     """
     number = F.monotonically_increasing_id()
     with LeanStaging(vectors.sparkSession) as staging:
