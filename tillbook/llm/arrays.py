@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 # Tasks work on about this much text at a time, or on one text if it is longer.
 BLOCK_BYTES = 8 << 20
 
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last one ends."""
@@ -45,11 +47,12 @@ def changes(values: np.ndarray) -> np.ndarray:
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of non-negative integers.
 
-    Where a key and its index fit one word together, sorting those words is three times as fast.
+    Short keys get numpy's radix sort. Otherwise, where a key and its index fit one word together,
+    sorting those words is three times as fast as sorting the indexes.
     """
-    index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
-        return np.argsort(keys, kind="stable")
+    key_bits, index_bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
+    if key_bits <= 16 or key_bits + index_bits > 63:
+        return np.argsort(keys.astype(np.uint16) if key_bits <= 16 else keys, kind="stable")
     return np.sort(keys.astype(np.int64) << index_bits | np.arange(len(keys))) & ((1 << index_bits) - 1)
 
 
@@ -63,14 +66,21 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[first], places
 
 
-def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One index per distinct row, in the rows' sort order, and the place of each row among them."""
-    keys, places = distinct(columns[0])
-    for column in columns[1:]:
-        keys, places = distinct(places * (column.max(initial=0) + 1) + column)
-    examples = np.empty(len(keys), np.int64)
-    examples[places] = np.arange(len(places))
-    return examples, places
+def merge_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Merge equal rows of non-negative integers before a shuffle; also give each row's new place.
+
+    One sort, by the first column and a hash, makes equal rows neighbours. A clash of hashes can
+    leave some of them apart, but rows that differ are never merged.
+    """
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes = (hashes + column.view(np.uint64)) * _GOLDEN_RATIO
+    order = stable_order(np.minimum(columns[0], 2**20 - 1) << 22 | (hashes >> 42).view(np.int64))
+    columns = [column[order] for column in columns]
+    first = np.logical_or.reduce([changes(column) for column in columns])
+    places = np.empty(len(order), np.int64)
+    places[order] = np.cumsum(first) - 1
+    return [column[first] for column in columns], places
 
 
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -103,6 +113,16 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def windows(data: np.ndarray, kind: str) -> np.ndarray:
+    """The value of the given type that starts at each byte, without a copy."""
+    return np.ndarray(len(data) - np.dtype(kind).itemsize + 1, kind, data, strides=(1,))
+
+
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is ASCII white space."""
+    return (data == 32) | (data - np.uint8(9) <= 4)
+
+
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]

@@ -30,13 +30,21 @@ Rows = Mapping[str, Sequence]
 _LONG_PLANE = 512
 
 
+def _planes(column: np.ndarray) -> np.ndarray:
+    """The values' lowest bytes, their second bytes and so on, as far as any is not zero."""
+    bits = np.ascontiguousarray(column).view(f"<u{column.itemsize}")
+    used = -(-int(bits.max(initial=0)).bit_length() // 8)
+    return bits.view(np.uint8).reshape(-1, column.itemsize).T[:used]
+
+
 def pack(columns: Columns) -> bytes:
     """Compress numeric columns of any lengths, byte plane by byte plane."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(column.nbytes for column in columns))
-    parts = [json.dumps([(column.dtype.str, len(column)) for column in columns]).encode(), b"\n"]
-    for column in columns:
-        planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T
-        if len(column) < _LONG_PLANE:
+    split = [_planes(column) for column in columns]
+    layout = [(column.dtype.str, len(column), len(planes)) for column, planes in zip(columns, split, strict=True)]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(planes.size for planes in split))
+    parts = [json.dumps(layout).encode(), b"\n"]
+    for planes in split:
+        if planes.shape[1] < _LONG_PLANE:
             parts.append(stream.compress(planes.tobytes()))
             continue
         for plane in planes:
@@ -44,17 +52,17 @@ def pack(columns: Columns) -> bytes:
     return b"".join([*parts, stream.flush()])
 
 
-def _layout(data: bytes) -> list[tuple[str, int]]:
+def _layout(data: bytes) -> list[tuple[str, int, int]]:
     return json.loads(data[: data.index(b"\n")])
 
 
 def unpack(data: bytes) -> list[np.ndarray]:
     planes = np.frombuffer(zstandard.decompress(data[data.index(b"\n") + 1 :]), np.uint8)
     columns = []
-    for kind, length in _layout(data):
-        width = np.dtype(kind).itemsize
-        own, planes = planes[: width * length], planes[width * length :]
-        columns.append(own.reshape(width, length).T.flatten().view(kind))
+    for kind, length, n_planes in _layout(data):
+        columns.append(np.zeros(length, kind))
+        for plane in columns[-1].view(np.uint8).reshape(length, columns[-1].itemsize).T[:n_planes]:
+            plane[:], planes = planes[:length], planes[length:]
     return columns
 
 

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import distinct, distinct_rows, find_sorted, lists_of, mix, pick, ranges, run_sums
+from tillbook.llm.arrays import distinct, find_sorted, lists_of, merge_rows, mix, pick, ranges, run_sums
 from tillbook.llm.cells import (
     CELLS,
     Columns,
@@ -218,10 +218,8 @@ def _count_grams(sentences: DataFrame, model: Statistics) -> DataFrame:
 
     def count(_: int, block: Columns) -> Rows:
         block = _Sentences(*block)
-        grams = block.grams(model.order)
-        examples, places = distinct_rows(*grams)
-        grams = [words[examples] for words in grams]
-        return deal(model.shard_of(grams), [np.bincount(places), block.counts[block.codes[examples]], *grams])
+        (*grams, word_counts), places = merge_rows(*block.grams(model.order), block.counts[block.codes])
+        return deal(model.shard_of(grams), [np.bincount(places), word_counts, *grams])
 
     def add_up(shard: int, arrived: Columns) -> Rows:
         counts, word_counts, *grams = arrived
@@ -251,10 +249,10 @@ def _context_sums(model: Statistics, shard: Columns, length: int) -> tuple[Colum
     for level in reversed(levels[1:]):
         places, words = np.divmod(level.keys[places], model.id_limit)
         context.insert(0, words)
-    examples, places = distinct_rows(*context)
-    real = context[-1][examples] != _VOID
+    context, places = merge_rows(*context)
+    real = context[-1] != _VOID
     sums = [np.bincount(places, amounts)[real] for amounts in (model.freed(length, counts), lower)]
-    return [words[examples[real]] for words in context], sums
+    return [words[real] for words in context], sums
 
 
 def _log_backoffs(
@@ -355,13 +353,8 @@ def _log_probabilities(model: Statistics, counts: Columns, backoffs: Columns, po
 def _scores(sentences: DataFrame, trained: KatzModel, per_token: bool) -> DataFrame:
     model = trained.statistics
 
-    def questions(block: _Sentences) -> tuple[Columns, np.ndarray]:
-        grams = block.grams(model.order)
-        examples, places = distinct_rows(*grams)
-        return [words[examples] for words in grams], places
-
     def ask(number: int, block: Columns) -> Rows:
-        grams, _ = questions(_Sentences(*block))
+        grams, _ = merge_rows(*_Sentences(*block).grams(model.order))
         return deal(model.shard_of(grams), grams, number)
 
     def answer(shard: Columns, grams: Columns) -> Columns:
@@ -372,7 +365,7 @@ def _scores(sentences: DataFrame, trained: KatzModel, per_token: bool) -> DataFr
 
     def evaluate(_: int, block: Columns, answers: Columns) -> Rows:
         block = _Sentences(*block)
-        grams, places = questions(block)
+        grams, places = merge_rows(*block.grams(model.order))
         answers = [column[places] for column in in_asked_order(model.shard_of(grams), answers)]
         counts = [block.counts[block.codes], *answers[: model.order - 1]]
         backoffs = [block.backoffs[block.codes], *answers[model.order - 1 :]]

@@ -32,6 +32,7 @@ from tillbook.llm.arrays import (
     owners,
     ranges,
     stable_order,
+    windows,
 )
 from tillbook.llm.cells import CELLS, Columns, Rows, map_texts, pack, reduce_cells
 from tillbook.llm.corpus import (
@@ -45,7 +46,7 @@ from tillbook.llm.corpus import (
     whole_text,
     with_whole_row,
 )
-from tillbook.llm.suffix_sort import SuffixSorter, windows
+from tillbook.llm.suffix_sort import SuffixSorter
 from tillbook.operators.rows import let, record
 
 MIN_BYTES = 200

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tillbook.llm.arrays import changes, stable_order
+from tillbook.llm.arrays import changes, stable_order, windows
 
 # A difference cover: every remainder modulo the period is the difference of two of these.
 PERIOD = 64
@@ -25,11 +25,6 @@ _STEP = (_IN_COVER[:, None, :] & _IN_COVER[None, :, :]).argmax(axis=2)
 _SLOT = np.cumsum(_IN_COVER[0]) - 1
 
 
-def windows(data: np.ndarray, kind: str) -> np.ndarray:
-    """The value of the given type that starts at each byte, without a copy."""
-    return np.ndarray(len(data) - np.dtype(kind).itemsize + 1, kind, data, strides=(1,))
-
-
 def _sample_of(positions: np.ndarray) -> np.ndarray:
     return positions // PERIOD * len(COVER) + _SLOT[positions & (PERIOD - 1)]
 

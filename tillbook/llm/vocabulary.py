@@ -21,6 +21,7 @@ from tillbook.llm.arrays import (
     byte_strings,
     changes,
     flat_bytes,
+    is_blank,
     lists_of,
     offsets_of,
     owners,
@@ -55,7 +56,7 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     space itself: beyond ASCII, the last byte but one of each is 0x80, 0x81, 0x9A or 0xC2.
     """
     data, offsets = flat_bytes(texts)
-    blank = (data == 32) | (data - np.uint8(9) <= 4)
+    blank = is_blank(data)
     ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     doubtful = (data[ends - 1] >= 0x80) & np.isin(data[ends - 2], [0x80, 0x81, 0x9A, 0xC2])
     is_cut = np.zeros(len(data) + 1, bool)
@@ -150,7 +151,7 @@ class Vocabulary:
         return ids[stable_order(owner)].astype(np.int32), np.bincount(owner, minlength=len(lengths))
 
     def _merge_in_step(self, symbols: np.ndarray, owner: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """In each round, every pre-token merges its leftmost pair of the lowest rank, or is finished."""
+        """In each step, every pre-token merges its leftmost pair of the lowest rank, or is finished."""
         finished, no_merge = [(symbols[:0], owner[:0])], len(self._pairs)
         while len(symbols):
             starts = np.flatnonzero(changes(owner))

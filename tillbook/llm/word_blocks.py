@@ -4,17 +4,19 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import run_sums
+from tillbook.llm.arrays import flat_bytes, is_blank, mix, ranges, windows
 from tillbook.llm.cells import CELLS, Rows, map_texts, one_cell
 from tillbook.llm.corpus import document_key, whole_text
 from tillbook.storage.scratch import Staging
 
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class WordBlock(NamedTuple):
     """Documents of ``lengths`` words each; ``codes`` gives every word's place in ``vocabulary``."""
@@ -26,19 +28,31 @@ class WordBlock(NamedTuple):
     vocabulary: np.ndarray
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes, from its length and all its pieces of eight bytes."""
+    eights = windows(np.concatenate([data, np.zeros(8, np.uint8)]), "<u8")
+
+    def piece(first: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix((eights[first] & _FIRST_BYTES.take(left, mode="clip")) + mix(left.view(np.uint64)))
+
+    hashes, long = piece(starts, lengths), np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
+    np.add.at(hashes, word, piece(starts[word] + skipped, lengths[word] - skipped))
+    return hashes
+
+
 def _hash_words(docs: pa.RecordBatch) -> Iterator[Rows]:
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(docs["text"]))
-    filled = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    words = pieces.flatten().filter(filled).dictionary_encode()
-    spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
-    block = WordBlock(
-        docs["id_key"].to_numpy(),
-        docs["text_key"].to_numpy(),
-        run_sums(filled, pc.list_value_length(pieces).to_numpy()),
-        words.indices.to_numpy(),
-        np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)),
-    )
-    yield one_cell(0, block, n_docs=len(docs), n_words=len(words), n_distinct=len(spellings))
+    data, offsets = flat_bytes(pc.ascii_lower(docs["text"]))
+    is_edge = np.diff(is_blank(data), prepend=True, append=True)
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    is_word = ~is_blank(data[edges[:-1]])
+    starts = edges[:-1][is_word]
+    codes, vocabulary = pd.factorize(_hashes(data, starts, np.diff(edges)[is_word]))
+    lengths = np.diff(np.searchsorted(starts, offsets))
+    block = WordBlock(docs["id_key"].to_numpy(), docs["text_key"].to_numpy(), lengths, codes, vocabulary)
+    yield one_cell(0, block, n_docs=len(docs), n_words=len(codes), n_distinct=len(vocabulary))
 
 
 def store_word_blocks(staging: Staging, docs: DataFrame) -> DataFrame:
