@@ -52,7 +52,6 @@ from tillbook.operators.rows import let, record
 MIN_BYTES = 200
 SHARD_BYTES = 4 << 20
 
-_PIECES = "id_key long, text_key long, start long, text binary"
 _SPANS = "id_key long, text_key long, start long, end long"
 
 # The anchor's share of the window in each deal, in percent. All later deals use the whole window.
@@ -130,8 +129,8 @@ class _Deal:
     def cut(self, rows: pa.RecordBatch) -> Iterator[tuple[_Pieces, pa.Array, np.ndarray]]:
         """The rows' pieces, with their texts and shards.
 
-        Two copies of a piece show that it repeats. Further ones in a batch are sent without their
-        text, and to any shard, so that a mass of copies weighs little and is spread evenly.
+        Two copies of a piece show that it repeats. Further ones in a batch go without their text,
+        so that a mass of copies weighs little.
         """
         data, offsets = flat_bytes(rows["text"])
         if len(data) < self.window:
@@ -147,10 +146,8 @@ class _Deal:
                 texts.append(text if copies <= 2 else b"")
             texts = pa.array(texts, pa.binary())
             position = start[row] + first - offsets[row]
-            anywhere = mix((id_key[row] + text_key[row] + position).view(np.uint64))
-            shard = np.where(_sizes(texts) > 0, anchor, anywhere) % self.n_shards
             pieces = _Pieces(id_key[row], text_key[row], position, length, (anchor >> 32).astype(np.uint32))
-            yield pieces, texts, shard.astype(np.int64)
+            yield pieces, texts, (anchor % self.n_shards).astype(np.int64)
 
     def weigh(self, rows: pa.RecordBatch) -> Iterator[Rows]:
         for _, texts, shard in self.cut(rows):
@@ -158,10 +155,15 @@ class _Deal:
             yield {"shard": shards, "size": np.bincount(places, _sizes(texts)).astype(np.int64)}
 
     def send(self, rows: pa.RecordBatch, overfull: np.ndarray) -> Iterator[Rows]:
-        """A cell for each shard with its pieces, their sizes as sent, and their bytes."""
-        for pieces, texts, shard in self.cut(rows):
+        """A cell for each shard with its pieces, their sizes as sent, and their bytes.
+
+        Pieces without text need not meet any other, so they are spread over all shards.
+        """
+        for pieces, texts, home in self.cut(rows):
+            anywhere = (pieces.id_key + pieces.text_key + pieces.start) % self.n_shards
+            shard = np.where(_sizes(texts) > 0, home, anywhere)
             order = stable_order(shard)
-            order = order[~_held_back(texts, shard, overfull)[order]]
+            order = order[~np.isin(home[order], overfull)]
             data, offsets = flat_bytes(texts.take(order))
             columns = [*(column[order] for column in pieces), np.diff(offsets)]
             bounds = np.append(np.flatnonzero(changes(shard[order])), len(order))
@@ -173,9 +175,9 @@ class _Deal:
 
     def hold_back(self, rows: pa.RecordBatch, overfull: np.ndarray) -> Iterator[Rows]:
         for pieces, texts, shard in self.cut(rows):
-            held = _held_back(texts, shard, overfull)
+            held = np.isin(shard, overfull)
             columns = {name: getattr(pieces, name)[held] for name in (*DOCUMENT_KEY, "start")}
-            yield {**columns, "text": texts.filter(held)}
+            yield {**columns, "end": (pieces.start + pieces.length)[held], "text": texts.filter(held)}
 
     def find_repeats(self, _: int, arrived: Columns) -> Rows:
         """The spans that a shard's repeated windows cover."""
@@ -211,10 +213,6 @@ def _sizes(texts: pa.Array) -> np.ndarray:
     return np.diff(flat_bytes(texts)[1])
 
 
-def _held_back(texts: pa.Array, shard: np.ndarray, overfull: np.ndarray) -> np.ndarray:
-    return np.isin(shard, overfull) & (_sizes(texts) > 0)
-
-
 def _repeated_windows(text: np.ndarray, suffixes: np.ndarray, window: int) -> np.ndarray:
     """For each byte, whether a suffix starts there whose neighbour in the suffix array has its window."""
     repeated = np.zeros(len(text), bool)
@@ -250,9 +248,11 @@ def _search(
     spans = staging.write(reduce_cells(cells, deal.find_repeats, _SPANS))
     if not heavy:
         return spans, None
-    held = map_texts(pieces, lambda rows: deal.hold_back(rows, overfull.value), _PIECES)
+    held = map_texts(pieces, lambda rows: deal.hold_back(rows, overfull.value), f"{_SPANS}, text binary")
     # Full blocks bring more copies of a piece together, so that each deal leaves fewer of them.
-    return spans, staging.write(held.repartition(parts_needed(sum(heavy.values()), BLOCK_BYTES)))
+    held = staging.write(held.repartition(parts_needed(sum(heavy.values()), BLOCK_BYTES)))
+    has_text = F.octet_length("text") > 0
+    return spans.union(held.where(~has_text).drop("text")), held.where(has_text)
 
 
 def _merged(spans: DataFrame) -> DataFrame:
