@@ -123,7 +123,7 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) <= 4)
 
 
-def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def byte_strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
@@ -148,4 +148,8 @@ def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_blocks(texts: pa.Array) -> Iterator[slice]:
-    return even_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
+    """Slices of about ``BLOCK_BYTES`` at most. What Arrow frees in each is given back to the system."""
+    # With some slack, since a batch that is cut to the size of a block ends only once it is over.
+    for block in even_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES * 9 // 8):
+        yield block
+        pa.default_memory_pool().release_unused()

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import changes, offsets_of, stable_order, text_blocks
-from tillbook.llm.corpus import every_part
+from tillbook.llm.corpus import every_part, hand_over_in_blocks
 
 CELLS = "target long, origin long, data binary"
 
@@ -82,6 +82,7 @@ def deal(targets: np.ndarray, columns: Columns, origin: int = 0) -> Rows:
 
 def _gather(cells: pa.Table) -> list[np.ndarray]:
     """The columns of all cells end to end, by origin; no columns if there are no cells."""
+    pa.default_memory_pool().release_unused()
     unpacked = [unpack(cells["data"][row].as_py()) for row in np.argsort(cells["origin"].to_numpy())]
     return [np.concatenate(parts) for parts in zip(*unpacked, strict=True)]
 
@@ -101,6 +102,7 @@ def as_table(schema: str) -> Callable[[Rows], pa.Table]:
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Rows]], schema: str) -> DataFrame:
     """Apply ``work`` to the rows, a bounded amount of ``text`` at a time."""
+    hand_over_in_blocks(rows.sparkSession)
     typed = as_table(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

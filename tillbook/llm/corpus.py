@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import BLOCK_BYTES
 from tillbook.storage.scratch import Staging
 
 # Together these tell documents apart even if ids are missing or reused. Repeated rows share a key.
@@ -12,6 +13,7 @@ DOCUMENT_KEY = ("id_key", "text_key")
 _NO_ID = -(2**63)
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,6 +56,16 @@ def annotate(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return joined.select(*(f"row.{name}" for name in columns_except(docs, added)), *added)
 
 
+def hand_over_in_blocks(spark: SparkSession) -> None:
+    """Have Spark pass Python one block of text at a time, unless the session sets a limit of its own.
+
+    A batch of the default 64 MB is held several times over, outside the heap. The setting stays,
+    since results are computed later, and changes none of them.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BLOCK_BYTES)
+
+
 class LeanStaging(Staging):
     """Staging that frees the shuffle files behind each table as soon as the table is written.
 

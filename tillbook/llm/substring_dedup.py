@@ -139,12 +139,7 @@ class _Deal:
         content, runs = data.tobytes(), self._runs(data, offsets)
         for skipped in range(0, len(runs[0]), _PIECES_PER_BATCH):
             row, first, length, anchor = (column[skipped : skipped + _PIECES_PER_BATCH] for column in runs)
-            seen, texts = {}, []
-            for begin, end in zip(first.tolist(), (first + length).tolist(), strict=True):
-                text = content[begin:end]
-                copies = seen[text] = seen.get(text, 0) + 1
-                texts.append(text if copies <= 2 else b"")
-            texts = pa.array(texts, pa.binary())
+            texts = _first_two_copies(content, first, first + length)
             position = start[row] + first - offsets[row]
             pieces = _Pieces(id_key[row], text_key[row], position, length, (anchor >> 32).astype(np.uint32))
             yield pieces, texts, (anchor % self.n_shards).astype(np.int64)
@@ -209,6 +204,16 @@ class _Deal:
         return (np.bincount(places)[places] > 1) | recurs
 
 
+def _first_two_copies(content: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The content between the bounds; empty where it has occurred twice already."""
+    seen, texts = {}, []
+    for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+        text = content[start:end]
+        copies = seen[text] = seen.get(text, 0) + 1
+        texts.append(text if copies <= 2 else b"")
+    return byte_strings(b"".join(texts), offsets_of(list(map(len, texts))))
+
+
 def _sizes(texts: pa.Array) -> np.ndarray:
     return np.diff(flat_bytes(texts)[1])
 
