@@ -14,7 +14,7 @@ links with nothing. Every input row gives one result row, whether its id is null
 other columns are ignored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -23,10 +23,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import flat_lists, offsets_of, owners, ranges, run_sums
+from tillbook.llm.arrays import changes, flat_lists, offsets_of, owners, ranges, run_sums
 from tillbook.llm.cells import Rows, as_table
 from tillbook.llm.corpus import DOCUMENT_KEY, LeanStaging, document_key, id_from_key, store_result
 from tillbook.llm.shingle_prefixes import store_prefixes
@@ -39,6 +39,8 @@ _MEMBER_WEIGHT = 256
 # How many copies of one tile a task hands out.
 _COPIES_PER_TASK = 64
 
+_PREFIX = "slice(shared, 1, int(n_prefix))"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,23 +74,32 @@ class JaccardJoin(NamedTuple):
 
 
 class _Tile:
-    """The groups of a tile as arrays: per group, per prefix shingle, and per member."""
-
-    def __init__(self, groups: pa.Table):
-        column = {name: groups[name].combine_chunks() for name in groups.column_names}
-        self.sizes = column["n_shingles"].to_numpy()
-        self.prefix, prefix_lengths = flat_lists(column["prefix"])
-        self.reach = flat_lists(column["reach"])[0]
-        self.prefix_offsets, self.prefix_group = offsets_of(prefix_lengths), owners(prefix_lengths)
-
-        members = column["members"].flatten()
-        self.n_members = pc.list_value_length(column["members"]).to_numpy()
-        self.member_offsets = offsets_of(self.n_members)
-        self.member_sizes = np.repeat(self.sizes, self.n_members)
-        self.set_ids = members.field("set_id").to_numpy(zero_copy_only=False)
-        self.shared, self.n_shared = flat_lists(members.field("shared"))
+    """A tile as arrays: per member, per group, and per prefix shingle of a group."""
+
+    def __init__(self, members: pa.Table, ratio: Fraction):
+        members = members.sort_by("leader")
+        self.set_ids, self.member_sizes = members["set_id"].to_numpy(), members["n_shingles"].to_numpy()
+        self.shared, self.n_shared = flat_lists(members["shared"].combine_chunks())
         self.shared_offsets = offsets_of(self.n_shared)
 
+        first = np.flatnonzero(changes(members["leader"].to_numpy()))
+        self.member_offsets = np.append(first, members.num_rows)
+        self.n_members, self.sizes = np.diff(self.member_offsets), self.member_sizes[first]
+
+        n_prefix = members["n_prefix"].to_numpy()[first]
+        self.prefix = self.shared[ranges(self.shared_offsets[first], n_prefix)]
+        self.prefix_offsets, self.prefix_group = offsets_of(n_prefix), owners(n_prefix)
+        remaining = self.n_shared[first][self.prefix_group] - ranges(0, n_prefix)
+        self.reach = _reach(remaining, self.sizes[self.prefix_group], ratio) // ratio.numerator
+
+
+def _reach(remaining: Column | np.ndarray, size: Column | np.ndarray, ratio: Fraction) -> Column | np.ndarray:
+    """The size of the largest set that can link with this one by its ``remaining`` shingles alone.
+
+    To keep it whole, it is given times the threshold's numerator.
+    """
+    return remaining * (ratio.numerator + ratio.denominator) - size * ratio.numerator
+
 
 def _group_pairs(left: _Tile, right: _Tile) -> Iterator[tuple[int, np.ndarray]]:
     """Each left group with the right groups that pass the prefix, position and size filters."""
@@ -104,11 +115,11 @@ def _group_pairs(left: _Tile, right: _Tile) -> Iterator[tuple[int, np.ndarray]]:
             yield group, np.flatnonzero(np.bincount(others[fits]))
 
 
-def _verified(groups: pa.Table, ratio: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _verified(members: pa.Table, ratio: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join two tiles: their set ids, the linked pairs of places among those, and their similarities."""
-    left = _Tile(groups.filter(pc.field("tile") == pc.field("tile_a")))
-    alone = len(left.sizes) == groups.num_rows
-    right = left if alone else _Tile(groups.filter(pc.field("tile") == pc.field("tile_b")))
+    left = _Tile(members.filter(pc.equal(members["tile"], members["tile_a"])), ratio)
+    alone = len(left.set_ids) == members.num_rows
+    right = left if alone else _Tile(members.filter(pc.equal(members["tile"], members["tile_b"])), ratio)
     codes, shingles = pd.factorize(np.concatenate([left.shared, right.shared]))
     left_codes, right_codes = np.split(codes, [len(left.shared)])
 
@@ -129,89 +140,96 @@ def _verified(groups: pa.Table, ratio: Fraction) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([left.set_ids, right.set_ids]), np.concatenate(pairs), np.concatenate(similarities)
 
 
-def _distinct_sets(staging: Staging, docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every document with its ``set_id``, and each set that may link with another."""
-    prefixed = store_prefixes(
-        staging, docs, similarity.width, similarity.ratio, similarity.shingles_per_shard
-    )
-    sets = prefixed.where(F.isnotnull("neighbourhood")).drop(*DOCUMENT_KEY).dropDuplicates(["set_id"])
-    unsettled = sets.withColumn("settled", F.lit(""))
-    return prefixed.select(*DOCUMENT_KEY, "n_shingles", "set_id"), staging.write(unsettled)
-
-
-def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Collapse sets with equal prefix and size into rows of ``members``, each in a ``tile``.
+@dataclass(frozen=True)
+class _Sets:
+    """The distinct sets that may link with another.
 
-    For each prefix shingle, ``reach`` is the size of the largest set that can be similar enough
-    if that shingle is the first which the two share.
+    They are grouped and tiled as ``light`` rows. Their ``shingles`` stay where they were written,
+    perhaps once per block, until a pair of tiles needs them.
     """
-    home = ["neighbourhood", "settled"]
-    weight = F.sum(F.size("shared") + _MEMBER_WEIGHT)
-    needed = sets.groupBy(*home).agg(F.ceil(weight / similarity.shingles_per_tile).alias("n_tiles"))
-    placed = salted_lookup(sets, needed, home).withColumns(
-        {
-            "tile": F.concat_ws("/", *home, F.pmod(F.xxhash64("set_id"), "n_tiles")),
-            "n_shared": F.size("shared").cast("long"),
-            "prefix": F.slice("shared", 1, F.col("n_prefix").cast("int")),
-        }
-    )
-    groups = placed.groupBy("tile", "n_tiles", "settled", "n_shingles", "n_shared", "prefix").agg(
-        F.collect_list(F.struct("set_id", "shared")).alias("members")
-    )
-    above, below = similarity.ratio.as_integer_ratio()
-    reach = f"transform(prefix, (_, at) -> (n_shared - at) * {above + below} div {above} - n_shingles)"
-    return groups.withColumns({"reach": F.expr(reach), "n_members": F.size("members")})
 
+    light: DataFrame
+    shingles: DataFrame
+    similarity: Similarity
+    staging: Staging
+
+    def groups(self, light: DataFrame) -> DataFrame:
+        """Collapse sets with equal prefix and size into rows of ``members``, each in a ``tile``."""
+        home = ["neighbourhood", "settled"]
+        n_tiles = F.ceil(F.sum("weight") / self.similarity.shingles_per_tile)
+        placed = salted_lookup(light, light.groupBy(*home).agg(n_tiles.alias("n_tiles")), home)
+        tile = F.concat_ws("/", *home, F.pmod(F.xxhash64("set_id"), "n_tiles")).alias("tile")
+        groups = placed.groupBy(tile, "n_tiles", "settled", "n_shingles", "n_shared", "prefix_id")
+        return self.staging.write(groups.agg(F.collect_list("set_id").alias("members")))
+
+    def _postings(self, groups: DataFrame) -> DataFrame:
+        """One row per prefix shingle and tile, with the loosest bounds of the tile's groups."""
+        prefixes = self.shingles.selectExpr("set_id", f"{_PREFIX} AS prefix")
+        leaders = groups.withColumn("set_id", F.col("members")[0]).join(prefixes, "set_id")
+        shingles = leaders.select("*", F.posexplode("prefix").alias("skipped", "shingle"))
+        ratio, size = self.similarity.ratio, F.col("n_shingles")
+        return shingles.groupBy("shingle", "tile", "settled").agg(
+            F.min(size * ratio.numerator).alias("size"),
+            F.max(_reach(F.col("n_shared") - F.col("skipped"), size, ratio)).alias("reach"),
+        )
 
-def _postings(groups: DataFrame) -> DataFrame:
-    """One row per prefix shingle and tile, with the loosest bounds of the tile's groups."""
-    shingles = groups.select("tile", "settled", "n_shingles", F.inline(F.arrays_zip("prefix", "reach")))
-    return shingles.groupBy(F.col("prefix").alias("shingle"), "tile", "settled").agg(
-        F.min("n_shingles").alias("size"), F.max("reach").alias("reach")
+    def candidate_pairs(self, groups: DataFrame) -> DataFrame:
+        """The pairs of tiles in which some groups may pass the filters, unless settled as one component."""
+        postings = self._postings(groups)
+        may_link = F.expr(
+            """a.shingle = b.shingle AND a.tile < b.tile AND a.size <= b.reach AND b.size <= a.reach
+               AND (a.settled = '' OR a.settled != b.settled)"""
+        )
+        return postings.alias("a").join(postings.alias("b"), may_link).select("a.tile", "b.tile").distinct()
+
+    def hub_pairs(self, groups: DataFrame) -> DataFrame:
+        """Each tile with the first tile that has one of its prefix shingles: linear in a family's size."""
+        postings = self._postings(groups).select("shingle", "tile")
+        hubs = postings.groupBy("shingle").agg(F.min("tile").alias("hub"))
+        return salted_lookup(postings, hubs, ["shingle"]).where("hub < tile").select("hub", "tile").distinct()
+
+    def join(
+        self, groups: DataFrame, pairs: DataFrame, work: Callable[[pa.Table], Rows], schema: str
+    ) -> DataFrame:
+        """Apply ``work`` to the members of each pair of tiles, and of each tile that has several."""
+        tiles = groups.groupBy("tile").agg(F.sum(F.size("members")).alias("n_members"))
+        pairs = tiles.where("n_members > 1").selectExpr("tile AS tile_a", "tile AS tile_b").union(pairs)
+        sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b"))))
+        contents = groups.selectExpr("tile", "members[0] AS leader", "explode(members) AS set_id")
+        members = salted_lookup(self.staging.write(sides), contents, ["tile"], _COPIES_PER_TASK)
+        filled = members.join(self.shingles.repartition("set_id").distinct(), "set_id")
+        typed = as_table(schema)
+        return filled.groupBy("tile_a", "tile_b").applyInArrow(lambda both: typed(work(both)), schema)
+
+    def spanning_edges(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        """For each pair of tiles, fewer edges than members, which connect all that its links connect."""
+        ratio = self.similarity.ratio
+
+        def span(both: pa.Table) -> Rows:
+            set_ids, linked, _ = _verified(both, ratio)
+            return {end: set_ids[places] for end, places in local_stars(linked).items()}
+
+        return self.join(groups, pairs, span, "node string, parent string")
+
+
+def _distinct_sets(staging: Staging, docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, _Sets]:
+    """Every document with its ``set_id``, and the sets."""
+    prefixed = store_prefixes(
+        staging, docs, similarity.width, similarity.ratio, similarity.shingles_per_shard
     )
-
-
-def _own_pairs(groups: DataFrame) -> DataFrame:
-    tiles = groups.groupBy("tile").agg(F.sum("n_members").alias("n_members"))
-    return tiles.where("n_members > 1").selectExpr("tile AS tile_a", "tile AS tile_b")
-
-
-def _candidate_pairs(groups: DataFrame) -> DataFrame:
-    """The pairs of tiles in which some groups may pass the filters, unless settled as one component."""
-    postings = _postings(groups)
-    may_link = F.expr(
-        """a.shingle = b.shingle AND a.tile < b.tile AND a.size <= b.reach AND b.size <= a.reach
-           AND (a.settled = '' OR a.settled != b.settled)"""
+    listed = prefixed.where(F.isnotnull("neighbourhood"))
+    light = listed.selectExpr(
+        "set_id",
+        "n_shingles",
+        "neighbourhood",
+        f"xxhash64({_PREFIX}) AS prefix_id",
+        "bigint(size(shared)) AS n_shared",
+        f"n_shared + {_MEMBER_WEIGHT} AS weight",
+        "'' AS settled",
     )
-    pairs = postings.alias("a").join(postings.alias("b"), may_link)
-    return _own_pairs(groups).union(pairs.select("a.tile", "b.tile").distinct())
-
-
-def _hub_pairs(groups: DataFrame) -> DataFrame:
-    """Each tile with the first tile that has one of its prefix shingles: linear in a family's size."""
-    postings = _postings(groups).select("shingle", "tile")
-    hubs = postings.groupBy("shingle").agg(F.min("tile").alias("hub"))
-    pairs = salted_lookup(postings, hubs, ["shingle"]).where("hub < tile")
-    return _own_pairs(groups).union(pairs.select("hub", "tile").distinct())
-
-
-def _join_tiles(staging: Staging, groups: DataFrame, pairs: DataFrame, work, schema: str) -> DataFrame:
-    """Apply ``work`` to the groups of each pair of tiles."""
-    sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b"))))
-    contents = groups.select("tile", "n_shingles", "prefix", "reach", "members")
-    filled = salted_lookup(staging.write(sides), contents, ["tile"], _COPIES_PER_TASK)
-    typed = as_table(schema)
-    return filled.groupBy("tile_a", "tile_b").applyInArrow(lambda both: typed(work(both)), schema)
-
-
-def _spanning_edges(staging: Staging, groups: DataFrame, pairs: DataFrame, ratio: Fraction) -> DataFrame:
-    """For each pair of tiles, no more edges than members, which connect all that its links connect."""
-
-    def span(both: pa.Table) -> Rows:
-        set_ids, linked, _ = _verified(both, ratio)
-        return {end: set_ids[places] for end, places in local_stars(linked).items()}
-
-    return _join_tiles(staging, groups, pairs, span, "node string, parent string")
+    shingles = listed.select("set_id", "n_shingles", "n_prefix", "shared")
+    sets = _Sets(staging.write(light.distinct()), shingles, similarity, staging)
+    return prefixed.select(*DOCUMENT_KEY, "n_shingles", "set_id"), sets
 
 
 def _with_root(sets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -219,24 +237,24 @@ def _with_root(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("parent", "set_id")).drop("parent")
 
 
-def _roots(staging: Staging, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _roots(sets: _Sets) -> DataFrame:
     """Each ``set_id`` with the ``root`` that names its component.
 
     Families that fill several tiles are first connected around hubs, in linear time. Sets found
     to be in one large component are *settled*: they get tiles of their own, which need not meet.
     """
-    groups = staging.write(_groups(sets, similarity))
+    groups = sets.groups(sets.light)
     crowded = groups.where("n_tiles > 1")
-    known = sets.selectExpr("set_id AS node", "set_id AS parent").limit(0)
+    known = sets.light.selectExpr("set_id AS node", "set_id AS parent").limit(0)
     if not crowded.isEmpty():
-        known = stars(staging, _spanning_edges(staging, crowded, _hub_pairs(crowded), similarity.ratio))
-        rooted = _with_root(sets, known)
-        weights = rooted.groupBy("root").agg(F.sum(F.size("shared") + _MEMBER_WEIGHT).alias("weight"))
-        settled = F.when(F.col("weight") > similarity.shingles_per_tile, F.col("root")).otherwise("")
-        marked = salted_lookup(rooted, weights, ["root"]).withColumn("settled", settled)
-        groups = staging.write(_groups(staging.write(marked.select(sets.columns)), similarity))
-    edges = _spanning_edges(staging, groups, _candidate_pairs(groups), similarity.ratio)
-    return _with_root(sets.select("set_id"), stars(staging, edges.union(known)))
+        known = stars(sets.staging, sets.spanning_edges(crowded, sets.hub_pairs(crowded)))
+        rooted = _with_root(sets.light, known)
+        is_large = F.sum("weight") > sets.similarity.shingles_per_tile
+        marked = salted_lookup(rooted, rooted.groupBy("root").agg(is_large.alias("is_large")), ["root"])
+        settled = F.when(F.col("is_large"), F.col("root")).otherwise("")
+        groups = sets.groups(sets.staging.write(marked.withColumn("settled", settled)))
+    edges = sets.spanning_edges(groups, sets.candidate_pairs(groups))
+    return _with_root(sets.light.select("set_id"), stars(sets.staging, edges.union(known)))
 
 
 def _clustered(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -244,7 +262,7 @@ def _clustered(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with LeanStaging(docs.sparkSession) as staging:
         members, sets = _distinct_sets(staging, docs, similarity)
         members = members.withColumn("own", F.struct(F.isnull(id_from_key()).alias("no_id"), *DOCUMENT_KEY))
-        roots = _roots(staging, sets, similarity)
+        roots = _roots(sets)
         placed = staging.write(salted_lookup(members.where(F.isnotnull("set_id")), roots, ["set_id"]))
         components = placed.groupBy("root").agg(F.min("own").alias("first"), F.count("*").alias("size"))
         linkable = salted_lookup(placed, components, ["root"]).drop("root")
@@ -289,9 +307,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> Jacca
 
     with LeanStaging(docs.sparkSession) as staging:
         members, sets = _distinct_sets(staging, docs, similarity)
-        groups = staging.write(_groups(sets, similarity))
-        schema = "set_a string, set_b string, jaccard double"
-        links = _join_tiles(staging, groups, _candidate_pairs(groups), list_links, schema)
+        groups, schema = sets.groups(sets.light), "set_a string, set_b string, jaccard double"
+        links = sets.join(groups, sets.candidate_pairs(groups), list_links, schema)
         return JaccardJoin(
             store_result(members.select(id_from_key(), "n_shingles", "set_id")), store_result(links)
         )
