@@ -14,6 +14,7 @@ from tillbook.llm.licences import scan_licences
 
 TEXTS = {file.stem: file.read_text() for file in Path(known_licences.__file__).parent.glob("licence_texts/*")}
 MIT, BSD = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 
 # Each text with the licence that it is, the licences that it carries, and their least free terms.
 CASES = {
@@ -61,6 +62,24 @@ def test_every_known_text_is_its_own_licence(scanned):
     assert [scanned[len(CASES) + n].licence for n in range(len(TEXTS))] == list(TEXTS)
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="needs Debian's copies of the licences")
+def test_full_texts_are_known_by_digest(spark):
+    licences = {
+        **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+        **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+        "Artistic": "Artistic-1.0-Perl",
+        "BSD": "BSD-3-Clause",
+    }
+    expected = {}
+    for name, licence in licences.items():
+        text = (SYSTEM_TEXTS / name).read_text(encoding="utf-8")
+        without_appendix = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        expected |= dict.fromkeys([text, without_appendix, textwrap.indent(text.upper(), "# ")], licence)
+        expected[f"{text}\nNot for commercial use."] = None
+    found = scan_licences(documents(spark, list(enumerate(expected))))
+    assert tally(found, "doc_id", "licence") == Counter(enumerate(expected.values()))
+
+
 def test_odd_texts_have_a_digest_and_no_licence(scanned):
     assert all(scanned[doc_id][2:] == (None, [], None) for doc_id, _ in odd_documents())
     assert scanned[900].digest == scanned[902].digest == hashlib.sha256().hexdigest()

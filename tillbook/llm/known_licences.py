@@ -1,7 +1,8 @@
 """The licence wordings that a scan knows by default.
 
 ``licence_texts`` holds the full text of the short licences and the standard header of the long
-ones. One-line notices are made by putting each licence's names into the usual phrases.
+ones, whose full texts are known by digest. One-line notices are made by putting each licence's
+names into the usual phrases.
 """
 
 from collections.abc import Iterator
@@ -14,9 +15,12 @@ TERMS = ("public_domain", "permissive", "copyleft", "non_commercial", "reserved"
 
 
 class Wording(NamedTuple):
+    """One form of a licence: its ``text``, or else the ``digest`` that a scan gives for that text."""
+
     licence: str
     terms: str
-    text: str
+    text: str | None = None
+    digest: str | None = None
 
 
 # Each licence's short identifier, its terms, and the names that notices call it by.
@@ -39,6 +43,42 @@ _NAMES = {
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
 }
+# Canonical digests of full texts, as Debian ships them. A second one leaves out the appendix on
+# how to apply the licence. They must be computed again whenever the canonical form changes.
+_FULL_TEXTS = {
+    ("CC0-1.0", "public_domain"): ("b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",),
+    ("BSD-3-Clause", "permissive"): ("030702f0f7d6897c747f72a20442300edd5736042aec7979f0c57c86c52be1d1",),
+    ("Apache-2.0", "permissive"): (
+        "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+        "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
+    ),
+    ("Artistic-1.0-Perl", "copyleft"): ("e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",),
+    ("MPL-1.1", "copyleft"): ("d3329e1581bb741f17a21009cd7177a82772c515255af77eef9564e549073fe5",),
+    ("MPL-2.0", "copyleft"): ("86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",),
+    ("LGPL-2.0", "copyleft"): (
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ),
+    ("LGPL-2.1", "copyleft"): (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ),
+    ("LGPL-3.0", "copyleft"): ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    ("GPL-1.0", "copyleft"): (
+        "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+        "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
+    ),
+    ("GPL-2.0", "copyleft"): (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ),
+    ("GPL-3.0", "copyleft"): (
+        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+    ),
+    ("GFDL-1.2", "copyleft"): ("addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",),
+    ("GFDL-1.3", "copyleft"): ("1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",),
+}
 _SUBJECTS = ("", "This work is ", "This project is ", "This software is ")
 _PHRASES = ("licensed under", "released under", "distributed under")
 _RESERVED = "All rights reserved."
@@ -61,4 +101,5 @@ def known_wordings() -> list[Wording]:
         for (licence, terms), names in _NAMES.items()
         for text in _wordings(licence, names)
     ]
-    return [*listed, Wording("All-Rights-Reserved", "reserved", _RESERVED)]
+    digested = [Wording(*kind, digest=digest) for kind, digests in _FULL_TEXTS.items() for digest in digests]
+    return [*listed, *digested, Wording("All-Rights-Reserved", "reserved", _RESERVED)]

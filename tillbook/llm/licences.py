@@ -9,10 +9,10 @@ since that is how a notice stands in a longer work.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.json_text import constant
 from tillbook.llm.corpus import DOCUMENT_KEY, document_key, id_from_key, whole_text
 from tillbook.llm.known_licences import TERMS, Wording, known_wordings
 from tillbook.operators.groups import greatest_per_key
@@ -71,14 +71,13 @@ def _digest(lines: Column) -> Column:
 def _known_digests(spark: SparkSession, wordings: Sequence[Wording]) -> DataFrame:
     if len(wordings) > MAX_WORDINGS:
         raise ValueError(f"At most {MAX_WORDINGS} wordings can be broadcast.")
-    table = pa.table(
-        {
-            "strictness": pa.array([TERMS.index(wording.terms) for wording in wordings], pa.int32()),
-            "licence": pa.array([wording.licence for wording in wordings], pa.string()),
-            "text": pa.array([wording.text for wording in wordings], pa.string()),
-        }
-    )
-    known = compute_once(spark.createDataFrame(table), digest=_digest(canonical_lines(whole_text())))
+    listed = [
+        {"strictness": TERMS.index(terms), "licence": licence, "text": text, "given": digest}
+        for licence, terms, text, digest in wordings
+    ]
+    rows = constant(listed, "array<struct<strictness: int, licence: string, text: string, given: string>>")
+    table = spark.range(1, numPartitions=1).select(F.inline(rows))
+    known = compute_once(table, digest=F.coalesce("given", _digest(canonical_lines(whole_text()))))
     filled = known.where(F.col("digest") != _digest(F.lit("")))
     return greatest_per_key(filled, ["digest"], ["strictness", "licence"])
 
