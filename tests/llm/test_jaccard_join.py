@@ -6,7 +6,13 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.made_up import documents, edited, odd_documents, prose, tally
 from tillbook.llm import queries
-from tillbook.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components, jaccard_join
+from tillbook.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_join,
+    jaccard_link_counts,
+)
 
 COLUMNS = ("doc_id", "n_shingles", "component_id")
 
@@ -51,6 +57,17 @@ def test_join_lists_every_link_between_different_sets_once(spark):
     assert tally(links, "set_a", "set_b", "jaccard") == Counter(expected)
 
 
+@pytest.mark.parametrize("rows", [families() + odd_documents(), []], ids=["families", "empty"])
+def test_link_counts_equal_brute_force(spark, rows):
+    sets = [brute_force.shingles(text, 3) for _, text in rows]
+    expected = [
+        (doc_id, len(own), sum(brute_force.are_similar(own, other, 0.8) for other in sets) - 1 if own else 0)
+        for (doc_id, _), own in zip(rows, sets, strict=True)
+    ]
+    found = jaccard_link_counts(documents(spark, rows), Similarity(3, 0.8, shingles_per_tile=3000))
+    assert tally(found, "doc_id", "n_shingles", "n_links") == Counter(expected)
+
+
 def test_one_row_of_each_component_stays(spark):
     text = prose("family", 200)
     stays = [(1, text), (3, prose("alone", 50)), (4, None), (5, ""), (6, "same"), (None, prose("no id", 30))]

@@ -15,7 +15,7 @@ other columns are ignored.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -312,3 +312,29 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> Jacca
         return JaccardJoin(
             store_result(members.select(id_from_key(), "n_shingles", "set_id")), store_result(links)
         )
+
+
+def jaccard_link_counts(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, n_links``, the number of other rows that it links with.
+
+    Copies count as links. A pair of tiles adds up its own links, so none becomes a row, but all
+    are verified: a family of near copies takes time in the square of its size.
+    """
+    ratio = similarity.ratio
+
+    def count_links(both: pa.Table) -> Rows:
+        set_ids, linked, _ = _verified(both, ratio)
+        copies = both["copies"].take(pc.index_in(set_ids, both["set_id"])).to_numpy()
+        counts = np.bincount(linked.ravel(), copies[linked[:, ::-1].ravel()], len(set_ids)).astype(np.int64)
+        return {"set_id": set_ids[counts > 0], "n_links": counts[counts > 0]}
+
+    with LeanStaging(docs.sparkSession) as staging:
+        members, sets = _distinct_sets(staging, docs, similarity)
+        copies = staging.write(members.dropna(subset="set_id").groupBy("set_id").agg(F.count("*").alias("copies")))
+        groups, weighed = sets.groups(sets.light), replace(sets, shingles=sets.shingles.join(copies, "set_id"))
+        with_others = weighed.join(groups, sets.candidate_pairs(groups), count_links, "set_id string, n_links long")
+        links = with_others.union(copies.selectExpr("set_id", "copies - 1"))
+        totals = staging.write(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
+        counted = salted_lookup(members.dropna(subset="set_id"), totals, ["set_id"])
+        alone = members.where(F.isnull("set_id")).withColumn("n_links", F.lit(0))
+        return store_result(counted.unionByName(alone).select(id_from_key(), "n_shingles", "n_links"))
