@@ -11,6 +11,7 @@ from tests.samples import NOON, file_part, frame, message, text_part
 from tillbook.mail.alerts import transfer_alerts
 from tillbook.mail.mailbox import messages_by_label
 from tillbook.mail.mime import mime_parts, with_nodes
+from tillbook.mail.routing import with_reach
 
 
 @pytest.mark.parametrize("depth", [700, 20_000])
@@ -61,3 +62,15 @@ def test_the_first_match_names_the_payer_even_if_it_is_blank(spark, sender, phra
     payers = (re.search(rf"(.+?)\s+{re.escape(phrase)}", body)[1].strip().upper() for body in bodies)
     alerts = transfer_alerts(frame(spark, "mail_messages", mail), NOON.date()).select("msg_id", "emisor")
     assert_rows(alerts, [{"msg_id": str(n), "emisor": payer} for n, payer in enumerate(payers) if payer])
+
+
+def test_the_first_file_that_a_feed_cannot_fetch_is_the_one_at_fault(spark):
+    parts = [(0, "ok"), (0, "missing"), (0, "invalid"), (1, "ok"), (2, "invalid")]
+    claimed = spark.createDataFrame(
+        [("m", "A", f"{9 - n}.txt", f"id{n}", status, feed_no, n) for n, (feed_no, status) in enumerate(parts)],
+        ["msg_id", "etiqueta", "filename", "attachment_id", "status", "feed_no", "part_no"],
+    )
+    routes = with_reach(claimed).orderBy("part_no").collect()
+    assert [row.part_no for row in routes if row.at_fault] == [1, 4]
+    assert [row.part_no for row in routes if row.fetched] == [3]
+    assert [row.part_no for row in routes if row.reached] == [0, 1, 2, 3]

@@ -34,17 +34,21 @@ def claims(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def with_reach(claimed: DataFrame) -> DataFrame:
-    """Add ``fetched`` and ``reached`` to claims that have their payload ``status``.
+    """Add ``fetched``, ``at_fault`` and ``reached`` to claims that have their payload ``status``.
 
-    A feed fetches all its files of a message or none. A run with one shared done mark reaches a
-    feed only if no earlier feed has fetched files from the message.
+    A feed fetches all its files of a message or none, and the first that it cannot fetch is the one
+    at fault. A run with one shared done mark reaches a feed only if no earlier feed has fetched
+    files from the message.
     """
     # A window holds the parts of one message, which all came from one input row.
     message = Window.partitionBy("msg_id")
     feed_no = F.col("feed_no")
-    broken_feeds = F.collect_set(F.when(F.col("status") != "ok", feed_no)).over(message)
+    claim = F.struct("feed_no", "part_no", "filename", "etiqueta", "status", "attachment_id")
+    faults = F.collect_list(F.when(F.col("status") != "ok", claim)).over(message)
+    first_fault = F.array_min(F.filter("faults", lambda fault: fault["feed_no"] == feed_no))
+    verdicts = {"fetched": F.isnull(first_fault), "at_fault": claim.eqNullSafe(first_fault)}
+    checked = claimed.withColumn("faults", faults).withColumns(verdicts).drop("faults")
     first_fetched = F.min(F.when(F.col("fetched"), feed_no)).over(message)
-    checked = claimed.withColumn("fetched", ~F.array_contains(broken_feeds, feed_no))
     return checked.withColumn("reached", feed_no <= F.coalesce(first_fetched, feed_no))
 
 

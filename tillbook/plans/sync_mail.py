@@ -10,7 +10,7 @@ from tillbook.feeds import MAIL_FEEDS, Feed, select_feeds
 from tillbook.mail.attachments import fetch
 from tillbook.mail.mailbox import Mailbox
 from tillbook.mail.routing import as_source_files, claims, with_reach
-from tillbook.operators.groups import smallest_per_key, stack
+from tillbook.operators.groups import stack
 from tillbook.plans.feed_loads import FeedLoad, count_by_feed, load_errors, load_feeds
 from tillbook.plans.open_mail import open_messages
 from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run
@@ -64,9 +64,7 @@ def _is_taken(take: Take) -> Column:
 
 def _unfetched(files: DataFrame) -> DataFrame:
     """A log entry for each message and feed that cannot be fetched, naming the first file at fault."""
-    faulty = files.where("status != 'ok'")
-    firsts = smallest_per_key(faulty, ["feed", "gmail_msg_id"], ["part_no", "filename", "etiqueta", "status"])
-    return firsts.selectExpr(*SOURCE_FILE, "'unfetched' AS outcome", "status || ' data' AS error")
+    return files.where("at_fault").selectExpr(*SOURCE_FILE, "'unfetched' AS outcome", "status || ' data' AS error")
 
 
 def load_attachments(
@@ -78,11 +76,11 @@ def load_attachments(
         claimed = _open_claims(mailbox, warehouse, feeds, take, staging)
         routes = with_reach(fetch(claimed, mailbox.attachments, staging.write)).where(_is_taken(take))
         seen = Observation()
-        sources = as_source_files(routes, "fetched", "status")
+        sources = as_source_files(routes, "fetched", "at_fault", "status")
         files = staging.write(sources.observe(seen, count_by_feed("files", feeds)), ["feed"])
         counts = seen.get["files"]
         busy = [feed for feed in feeds if counts[feed.name]]
-        fetched = files.where("fetched").drop("fetched", "status")
+        fetched = files.where("fetched").drop("fetched", "at_fault", "status")
         return loads | load_feeds(fetched, busy, warehouse, run, _unfetched(files))
 
 
