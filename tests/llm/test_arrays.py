@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.llm import brute_force
-from tillbook.llm.arrays import even_slices, merge_rows, stable_order
+from tillbook.llm.arrays import even_slices, merge_rows, stable_order, string_changes
 from tillbook.llm.cells import pack, unpack
 from tillbook.llm.word_blocks import WordBlock, _hash_words
 
@@ -55,3 +55,11 @@ def test_words_share_a_code_exactly_if_they_are_equal(pieces):
     seen = {}
     assert block.lengths.tolist() == [len(own) for own in words]
     assert block.codes.tolist() == [seen.setdefault(word, len(seen)) for own in words for word in own]
+
+
+@unhurried
+@given(st.sampled_from([2, 25, 64, 200]), st.lists(st.integers(0, 3)))
+def test_strings_that_differ_in_any_byte_start_a_run(width, kinds):
+    strings = [(b"", b"a", b"\0a", b"a".rjust(width, b"\0"))[kind].ljust(width, b"\0") for kind in kinds]
+    expected = [own != before for before, own in zip([None, *strings], strings, strict=False)]
+    assert string_changes(np.array(strings, f"S{width}")).tolist() == expected

@@ -1,5 +1,6 @@
 """Array helpers for code that runs inside tasks."""
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -44,6 +45,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def string_changes(strings: np.ndarray) -> np.ndarray:
+    """``changes`` for long byte strings of one length, compared several bytes at a time."""
+    step = math.gcd(strings.itemsize, 8)
+    words = strings.view(f"u{step}").reshape(-1, strings.itemsize // step)
+    starts = np.ones(len(strings), bool)
+    starts[1:] = (words[1:] != words[:-1]).any(axis=1)
+    return starts
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of non-negative integers.
 

@@ -32,6 +32,7 @@ from tillbook.llm.arrays import (
     owners,
     ranges,
     stable_order,
+    string_changes,
     windows,
 )
 from tillbook.llm.cells import CELLS, Columns, Rows, map_texts, pack, reduce_cells
@@ -175,11 +176,15 @@ class _Deal:
             yield {**columns, "end": (pieces.start + pieces.length)[held], "text": texts.filter(held)}
 
     def find_repeats(self, _: int, arrived: Columns) -> Rows:
-        """The spans that a shard's repeated windows cover."""
+        """The spans that a shard's repeated windows cover. Two copies of a piece are sorted at most."""
         *columns, sizes, data = arrived
         pieces, texts = _Pieces(*columns), byte_strings(data, offsets_of(sizes))
         rivals = np.flatnonzero(self._has_rival(pieces, texts) & (sizes > 0))
         text, offsets = flat_bytes(texts.take(rivals))
+        text, offsets = flat_bytes(_first_two_copies(text.tobytes(), offsets[:-1], offsets[1:]))
+        sizes[rivals] = np.diff(offsets)
+        rivals = rivals[sizes[rivals] > 0]
+        offsets = offsets_of(sizes[rivals])
         repeated = _repeated_windows(text, ranges(offsets[:-1], sizes[rivals] - self.window + 1), self.window)
 
         first, end = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
@@ -199,7 +204,7 @@ class _Deal:
         places, window = distinct(pieces.anchor)[1], self.window
         recurs = [
             text.find(text[len(text) - window : window], len(text) - window + 1) >= 0
-            for text in texts.to_pylist()
+            for text in texts.to_numpy(zero_copy_only=False)
         ]
         return (np.bincount(places)[places] > 1) | recurs
 
@@ -224,7 +229,7 @@ def _repeated_windows(text: np.ndarray, suffixes: np.ndarray, window: int) -> np
     last = suffixes[:0]
     for bucket in SuffixSorter(text).buckets(suffixes):
         ordered, last = np.concatenate([last, bucket]), bucket[-1:]
-        twins = np.flatnonzero(~changes(windows(text, f"S{window}")[ordered]))
+        twins = np.flatnonzero(~string_changes(windows(text, f"S{window}")[ordered]))
         repeated[ordered[twins]] = repeated[ordered[twins - 1]] = True
     return repeated
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tillbook.llm.arrays import changes, stable_order, windows
+from tillbook.llm.arrays import changes, stable_order, string_changes, windows
 
 # A difference cover: every remainder modulo the period is the difference of two of these.
 PERIOD = 64
@@ -49,10 +49,10 @@ class SuffixSorter:
         order = np.argsort(heads)
         suffixes, starts = suffixes[order], changes(heads[order])
         periods, run = self._periods[suffixes], np.cumsum(starts)
-        differs = changes(periods)
+        differs = string_changes(periods)
         mixed = np.flatnonzero(np.bincount(run[differs])[run] > 1)
         order = mixed[np.argsort(periods[mixed], kind="stable")]
-        suffixes[mixed], differs[mixed] = suffixes[order], changes(periods[order])
+        suffixes[mixed], differs[mixed] = suffixes[order], string_changes(periods[order])
         return suffixes, differs
 
     def _rank_sample(self) -> np.ndarray:
