@@ -47,6 +47,14 @@ def test_words_encode_independently_as_the_library_does(tokenizers, text):
     assert vocabulary.encode_words(words.dictionary_decode()).flatten().to_pylist() == library_ids(library, text)
 
 
+def test_plain_words_of_every_letter_encode_as_the_library_does(tokenizers):
+    vocabulary, library = tokenizers
+    forms = ("{0}", " {0}", " a{0}{0}.", " {0}Σ?", "é{0}s,", " {0}\u0301!", "  {0};:")
+    words = [form.format(chr(letter)) for letter in range(0x600) for form in forms]
+    encoded = vocabulary.encode_words(pa.array(words, pa.binary()))
+    assert encoded.to_pylist() == [library_ids(library, word) for word in words]
+
+
 @settings(deadline=None)
 @given(
     entries=st.dictionaries(st.text("ab\0ÿ", max_size=5), st.lists(st.integers(0, 3), max_size=4)),

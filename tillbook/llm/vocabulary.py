@@ -40,6 +40,9 @@ _OTHER = [byte for byte in range(256) if byte not in _PRINTABLE]
 BYTE_OF_LETTER = {byte: byte for byte in _PRINTABLE} | dict(enumerate(_OTHER, start=256))
 _FIRST_FREE_LETTER = max(BYTE_OF_LETTER) + 1
 
+# Latin, Greek and Cyrillic letters. No supported normalizer lets one of them change its neighbour.
+_ALPHABETS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
 # Longer pre-tokens are merged with a heap, since merging in step takes time quadratic in their length.
 _LONG_PRE_TOKEN = 64
 
@@ -109,7 +112,10 @@ class Vocabulary:
         # An added token is a pre-token of one letter, from beyond the byte alphabet.
         added = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self.added_letters = {text: chr(letter) for letter, text in enumerate(added, _FIRST_FREE_LETTER)}
-        self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
+        any_added = "|".join(map(re.escape, added)) or "(?!)"
+        self._added, self._spellings = re.compile(f"({any_added})"), self._plain_spellings()
+        letters = "".join(map(chr, self._spellings)).strip()
+        self._plain_word = re.compile(f"(?!.*?(?:{any_added}))( ?[{letters}]+)([.,;:!?]?)")
         self._inner_ids, self._last_ids = np.zeros((2, _FIRST_FREE_LETTER + len(added)), np.int64)
         for letter in BYTE_OF_LETTER:
             self._inner_ids[letter] = ids[chr(letter)]
@@ -125,12 +131,28 @@ class Vocabulary:
             text = self._normalizer.normalize_str(text)
         return [pre_token for pre_token, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
+    def _plain_spellings(self) -> dict[int, str]:
+        """How the tokenizer spells a leading blank, and each letter that it never splits from others."""
+        spellings = {ord(" "): self._split(" a")[0][:-1]}
+        for letter in _ALPHABETS:
+            alone = self._split(letter)[0]
+            if self._split(f"a{letter}{letter}a") == [f"a{alone}{alone}a"]:
+                spellings[ord(letter)] = alone
+        return spellings
+
     def pre_tokens(self, words: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The pre-tokens of all words end to end, in the byte alphabet, and how many each word has."""
+        """The pre-tokens of all words end to end, in the byte alphabet, and how many each word has.
+
+        Most words are plain letters and at most one mark. Those are spelled from a table.
+        """
         found, ends = [], [0]
-        for word in words.to_pylist():
-            for part in self._added.split(word.decode(errors="replace")):
-                found += self.added_letters.get(part) or self._split(part)
+        for word in words.to_numpy(zero_copy_only=False):
+            text = word.decode(errors="replace")
+            if plain := self._plain_word.fullmatch(text):
+                found += plain[1].translate(self._spellings), *plain[2]
+            else:
+                for part in self._added.split(text):
+                    found += self.added_letters.get(part) or self._split(part)
             ends.append(len(found))
         return found, np.diff(ends)
 
