@@ -139,6 +139,17 @@ def byte_strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def cut_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The runs of ``flat_bytes`` that are ``in_word``, end to end, and how many of them each text has."""
+    opens = in_word.copy()
+    opens[1:] &= ~in_word[:-1]
+    firsts = offsets[offsets < len(data)]
+    opens[firsts] = in_word[firsts]
+    letters = data[in_word]
+    words = byte_strings(letters, np.append(np.flatnonzero(opens[in_word]), len(letters)))
+    return words, np.diff(np.searchsorted(np.flatnonzero(opens), offsets))
+
+
 def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all lists end to end, and the lists' lengths."""
     return lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
