@@ -1,12 +1,16 @@
 """The operators' definitions in plain Python."""
 
+import hashlib
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 from itertools import combinations, groupby
 
+import numpy as np
+
 from tillbook.llm.katz import RELIABLE_COUNT, RESERVE
 
 
@@ -70,6 +74,64 @@ def base_measures(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def feature_buckets(text, width, buckets):
+    found = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+    features = [found[at : at + n] for n in range(1, width + 1) for at in range(len(found) - n + 1)]
+    return len(found), [zlib.crc32(b" ".join(feature)) % buckets for feature in features]
+
+
+def importance_ranks(rows, targets, percent, min_words, width, buckets, seed):
+    """``doc_id, n_features, weight, score, rank`` for each row."""
+    features = [feature_buckets(text, width, buckets) for _, text in rows]
+    s = Counter(bucket for _, own in features for bucket in own)
+    t = Counter(bucket for text in targets for bucket in feature_buckets(text, width, buckets)[1])
+    all_s, all_t = s.total() + buckets, t.total() + buckets
+    gains = {b: math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t))) for b in s}
+    scored = []
+    for (doc_id, _), (_, own) in zip(rows, features, strict=True):
+        weight = sum(map(gains.get, own)) // max(len(own), 1)
+        h = int(hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        scored.append((doc_id, len(own), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))))
+    eligible = [at for at, (n_words, _) in enumerate(features) if n_words >= min_words]
+    eligible.sort(key=lambda at: (-scored[at][3], -math.inf if rows[at][0] is None else rows[at][0]))
+    ranks = {at: rank for rank, at in enumerate(eligible[: percent * len(eligible) // 100], start=1)}
+    return [(*row, ranks.get(at)) for at, row in enumerate(scored)]
+
+
+def periodic_runs(found, min_words=24, min_repeats=3):
+    """``start, period, length`` of each run in a list of words. Every period is tried."""
+    codes, runs = np.unique(np.array(found, object), return_inverse=True)[1], {}
+    for period in range(1, len(found) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False))
+        stretches = edges.reshape(-1, 2) + [0, period]
+        for start, end in stretches[np.diff(stretches)[:, 0] >= max(min_words, min_repeats * period)].tolist():
+            runs.setdefault((start, end), period)
+    return sorted((start, period, end - start) for (start, end), period in runs.items())
+
+
+def collapsed(found, runs):
+    dropped = {at for start, period, length in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(found) if at not in dropped)
+
+
+def best_fit_loads(sizes, capacity):
+    loads = []
+    for size in sorted(sizes, reverse=True):
+        fullest = max((load for load in loads if load + size <= capacity), default=0)
+        if fullest:
+            loads.remove(fullest)
+        loads.append(fullest + size)
+    return sorted(loads)
+
+
+def fewest_bins(sizes, capacity):
+    states = {()}
+    for size in sorted(sizes, reverse=True):
+        grown = ((*loads[:at], load + size, *loads[at + 1 :]) for loads in states for at, load in enumerate((*loads, 0)))
+        states = {tuple(sorted(loads)) for loads in grown if max(loads) <= capacity}
+    return min(map(len, states))
+
+
 class Katz:
     """Katz's model over tuples of words. The empty string is the end token, and None the unknown word."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 CLASHING_NAMES = (
     *("row", "id_key", "text_key", "target", "words", "word", "shard", "spans", "start", "turn", "size"),
     *("n_words", "kept", "n_tokens", "rate", "ids", "digest", "licence", "host", "domain", "odd.name"),
+    *("score", "rank", "weight", "row_no", "slice", "runs", "collapsed", "period", "offset", "piece"),
 )
 
 

@@ -9,7 +9,9 @@ from tillbook.llm.jaccard_join import Similarity, jaccard_components
 from tillbook.llm.katz import score_texts, train_katz
 from tillbook.llm.licences import scan_licences
 from tillbook.llm.mixing import Mixture, mixing_rates
+from tillbook.llm.packing import Packing, cut_pieces, place_pieces
 from tillbook.llm.quality import judge_quality
+from tillbook.llm.resampling import Resampling, importance_ranks
 from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.top_k import quantized, top_k
@@ -18,6 +20,7 @@ from tillbook.llm.vocabulary import Vocabulary, tokenizer_file
 from tillbook.operators.lookup import salted_lookup
 
 TOKENIZER = "word_bpe_49k.json"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
 
 URL_RULES = (
@@ -128,3 +131,17 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document is or carries, and the least free of their terms."""
     return scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth accordingly."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    ranked = importance_ranks(docs, target, Resampling(share=0.1, min_words=20, width=1, seed=2024))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies once all are packed into sequences, with a checksum of its ids."""
+    packing, vocabulary = Packing(CONTEXT_TOKENS, end_id=0), Vocabulary(tokenizer_file(PACKING_TOKENIZER))
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), vocabulary, packing)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"), packing)
