@@ -87,6 +87,16 @@ def test_only_repetitive_zones_get_tiles_and_those_are_bounded():
     assert (tiles.end - tiles.first_word).max() < 1100
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 1), max_size=30), min_size=1), st.sampled_from([1, 2, 4, 8]))
+def test_a_text_s_tiles_do_not_depend_on_its_neighbours(texts, least_period):
+    def tiled(block):
+        codes, n_words = np.array([code for text in block for code in text], int), np.array(list(map(len, block)))
+        return Tiling(codes, n_words, 4).tiles(Repetition(8, 2).octave(least_period), 5).text.tolist()
+
+    assert tiled(texts) == [number for number, text in enumerate(texts) for _ in tiled([text])]
+
+
 def test_collapsing_changes_only_the_texts_that_have_runs(spark):
     docs = documents(spark, [(1, "so\n" + "and on " * 20 + "it goes"), (2, "left\n alone "), (None, None)])
     cleaned = collapse_runs(docs)

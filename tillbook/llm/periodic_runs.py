@@ -3,30 +3,34 @@
 A *run* is a stretch of words whose smallest period is ``q``, so that words ``q`` apart are equal,
 and which no neighbouring word extends. Each text is exploded into overlapping tiles, once for each
 octave of periods. Tiles are dealt over the cluster and solved independently (``run_tiles``). Their
-fragments are shuffled by document and period, and stitched into whole runs.
+fragments are shuffled by document and period, and stitched into whole runs. A text that gets no
+tile has no run, and is neither stored nor shuffled.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, takewhile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import cut_words, flat_bytes, is_blank, lists_of, offsets_of, ranges
+from tillbook.llm.arrays import cut_words, flat_bytes, is_blank, lists_of, offsets_of, ranges, text_blocks
 from tillbook.llm.cells import Rows, as_table, map_texts
 from tillbook.llm.corpus import (
     DOCUMENT_KEY,
-    annotate,
+    columns_except,
     document_key,
     store_result,
     whole_text,
     with_whole_row,
     words_of,
 )
-from tillbook.llm.run_tiles import Octave, Tiling, fragments
+from tillbook.llm.run_tiles import Octave, Tiles, Tiling, fragments
+from tillbook.operators.groups import stack
 from tillbook.operators.rows import let
 
 _TILES = """id_key long, text_key long, least_period long, first_word long, first_boundary long,
@@ -59,14 +63,32 @@ class Repetition:
 LOOPS = Repetition()
 
 
+def _tiled(texts: pa.Array, repetition: Repetition) -> tuple[np.ndarray, np.ndarray, dict[Octave, Tiles]]:
+    """A block's word codes, the number of words in each text, and each octave's tiles."""
+    data, offsets = flat_bytes(texts)
+    words, n_words = cut_words(data, offsets, ~is_blank(data))
+    codes = words.dictionary_encode().indices.to_numpy()
+    tiling = Tiling(codes, n_words, min(octave.stride for octave in repetition.octaves(sys.maxsize)))
+    tiles = {octave: tiling.tiles(octave, repetition.tile_words) for octave in repetition.octaves(n_words.max())}
+    return codes, n_words, tiles
+
+
+def _has_tiles(repetition: Repetition) -> Column:
+    @F.arrow_udf("boolean")
+    def has_tiles(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        for block in text_blocks(texts):
+            for tiles in _tiled(texts[block], repetition)[2].values():
+                found[block][tiles.text] = True
+        return pa.array(found)
+
+    return has_tiles(whole_text())
+
+
 def _cut_tiles(repetition: Repetition, docs: pa.RecordBatch) -> Iterator[Rows]:
     """A tile holds codes that are equal exactly where its words are, so it needs no other tile."""
-    data, offsets = flat_bytes(docs["text"])
-    words, n_words = cut_words(data, offsets, ~is_blank(data))
-    codes, octaves = words.dictionary_encode().indices.to_numpy(), repetition.octaves(n_words.max())
-    tiling = Tiling(codes, n_words, min((octave.stride for octave in octaves), default=1))
-    for octave in octaves:
-        tiles = tiling.tiles(octave, repetition.tile_words)
+    codes, n_words, tiles_of = _tiled(docs["text"], repetition)
+    for octave, tiles in tiles_of.items():
         sizes = tiles.end - tiles.first_word
         yield {
             **{name: docs[name].take(tiles.text) for name in DOCUMENT_KEY},
@@ -117,7 +139,7 @@ def _stitched(pieces: DataFrame, repetition: Repetition) -> DataFrame:
 
 
 def _per_document(runs: DataFrame) -> DataFrame:
-    """Each document's ``runs``, and as ``collapsed`` the spans of words that none of them drops.
+    """Each document's ``runs``, and the ``spans`` of words that none of them drops.
 
     The lists are no longer than the text, since a text has fewer runs than words.
     """
@@ -130,7 +152,7 @@ def _per_document(runs: DataFrame) -> DataFrame:
         .groupBy(*DOCUMENT_KEY)
         .agg(
             F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"),
-            F.array_append(F.sort_array(F.collect_list("span")), last_span).alias("collapsed"),
+            F.array_append(F.sort_array(F.collect_list("span")), last_span).alias("spans"),
         )
     )
 
@@ -154,12 +176,17 @@ def find_runs(docs: DataFrame, repetition: Repetition = LOOPS) -> DataFrame:
     one task and solved by many. Ids may be null, repeated rows each get the same result, and an
     empty table stays empty.
     """
-    texts = docs.select(*document_key(), whole_text().alias("text"))
-    tiles = map_texts(texts, partial(_cut_tiles, repetition), _TILES)
-    found = annotate(docs, store_result(_per_document(_stitched(_solved(tiles, repetition), repetition))))
+    rows, has_tiles = with_whole_row(docs), _has_tiles(repetition)
+    tiled = store_result(rows.where(has_tiles).select(*document_key(), "row")).withColumn("text", F.col("row.text"))
+    tiles = map_texts(tiled.select(*DOCUMENT_KEY, whole_text().alias("text")), partial(_cut_tiles, repetition), _TILES)
+    runs = store_result(_per_document(_stitched(_solved(tiles, repetition), repetition)))
+
+    # The runs grow with the corpus, so they are never broadcast.
+    found = stack(tiled.join(runs.hint("merge"), list(DOCUMENT_KEY), "left"), rows.where(~has_tiles))
     words = words_of(whole_text())
-    kept = F.when(F.isnull("runs"), words).otherwise(let(words, partial(_within, F.col("collapsed"))))
-    return found.withColumns({"runs": F.coalesce("runs", F.array()), "collapsed": F.array_join(kept, " ")})
+    kept = F.when(F.isnull("spans"), words).otherwise(let(words, partial(_within, F.col("spans"))))
+    added = {"runs": F.coalesce("runs", F.array()), "collapsed": F.array_join(kept, " ")}
+    return found.withColumns(added).select(*(f"row.{name}" for name in columns_except(docs, list(added))), *added)
 
 
 def collapse_runs(docs: DataFrame, repetition: Repetition = LOOPS) -> DataFrame:

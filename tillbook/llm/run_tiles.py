@@ -10,11 +10,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-from tillbook.llm.arrays import mix, offsets_of, owners, ranges
+from tillbook.llm.arrays import changes, offsets_of, owners, ranges, stable_order
 
-# Zones without repetition are told by word n-grams of this width.
-_GRAM = 4
+# Zones without repetition are told by word n-grams of up to this width.
+_GRAM_WIDTH = 4
 _NEVER = np.iinfo(np.int64).max
 _NO_WORD = -1
 
@@ -44,29 +45,29 @@ class Tiling:
     """Lays tiles over a block of texts, given as word codes end to end.
 
     Along a run, every n-gram comes again within one period. Zones in which that fails get no tiles,
-    which spares ordinary prose. A clash of hashes can only add a tile, so no run is lost.
+    which spares ordinary prose. N-grams are compared exactly, so a text's tiles do not depend on
+    the other texts of its block.
     """
 
     def __init__(self, codes: np.ndarray, n_words: np.ndarray, least_stride: int):
-        self._offsets, self._gram = offsets_of(n_words), min(_GRAM, least_stride)
-        hashes, place_bits = np.zeros(len(codes), np.uint64), len(codes).bit_length()
-        for step in range(min(self._gram, len(codes))):
-            hashes[: len(codes) - step] += codes[step:].astype(np.uint64)
-            hashes = mix(hashes + 1)
-        keys = np.sort(hashes << place_bits | np.arange(len(codes), dtype=np.uint64))
-        places = (keys & ((1 << place_bits) - 1)).astype(np.int64)
-        recurs = np.flatnonzero(keys[1:] >> place_bits == keys[:-1] >> place_bits)
-        here, again = places[recurs], places[recurs + 1]
-        in_text = again < np.repeat(self._offsets[1:], n_words)[here]
+        self._n_words, self._offsets = n_words, offsets_of(n_words)
+        grams, self._width = codes.astype(np.int64), 1
+        while 2 * self._width <= min(_GRAM_WIDTH, least_stride):
+            halves = pd.factorize(grams)[0] if self._width > 1 else grams
+            grams, self._width = halves * len(halves) + np.roll(halves, -self._width), 2 * self._width
+        order = stable_order(grams)
+        recurs = ~changes(grams[order])[1:]
+        here, again = order[:-1][recurs], order[1:][recurs]
+        in_text = again + self._width <= np.repeat(self._offsets[1:], n_words)[here]
         self._gaps = np.full(len(codes), _NEVER)
         self._gaps[here[in_text]] = (again - here)[in_text]
 
     def tiles(self, octave: Octave, tile_words: int) -> Tiles:
         edges = np.flatnonzero(np.diff(self._gaps < octave.limit, prepend=False, append=False))
-        starts, ends = edges[::2], edges[1::2] + self._gram - 1
-        long_enough = ends - starts >= octave.stride
-        starts, ends = starts[long_enough], ends[long_enough]
+        starts, ends = edges[::2], edges[1::2] + self._width - 1
         text = np.searchsorted(self._offsets, starts, "right") - 1
+        has_room = (ends - starts >= octave.stride) & (self._n_words[text] >= octave.stride + octave.least)
+        starts, ends, text = starts[has_room], ends[has_room], text[has_room]
 
         core = max(tile_words // octave.stride, 1) * octave.stride
         n_tiles = (ends - starts - octave.stride) // core + 1
