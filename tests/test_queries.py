@@ -52,8 +52,8 @@ def test_a_restart_query_really_was_stopped(name, results):
     """A stopped job leaves a batch that was written but never committed."""
     stored = Path(results[name].result().inputFiles()[0].removeprefix("file://"))
     root = next(folder for folder in stored.parents if (folder / "_commits").is_dir())
-    written = {batch.name.split("-")[1] for batch in root.glob("*/batch=*")}
-    assert written - {commit.name for commit in (root / "_commits").iterdir()}
+    commits = "".join(commit.read_text() for commit in root.glob("_commits/*.json"))
+    assert any(batch.name.removeprefix("batch=") not in commits for batch in root.glob("*/batch=*"))
 
 
 def test_only_estimates_lack_an_exact_answer():

@@ -1,16 +1,21 @@
 """The warehouse, the staging area and the raw folder tree."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows, rows_of
+from tests.probes import spoil
 from tests.samples import frame, lake_object, message, text_part
 from tillbook.lake import in_scope
 from tillbook.plans.maintenance import compact_table
 from tillbook.sources.json_lines import read_mail_export, write_json_lines
 from tillbook.sources.lake_tree import pack_tree, read_tree, write_tree
-from tillbook.storage.scratch import Staging
+from tillbook.storage.commits import Change, CommitLog, Conflict
+from tillbook.storage.folders import Folder
+from tillbook.storage.scratch import Staging, materialize, scratch_scope
 from tillbook.storage.warehouse import Table, Warehouse
 from tillbook.tables import PACKED_LAKE
 
@@ -92,6 +97,73 @@ def test_tidying_bounds_the_live_batches_and_leaves_a_heavy_one_alone(spark, tmp
     assert "".join(notes[key] for key in range(10)) == "0123456788"
 
 
+@pytest.mark.parametrize("old_rows", [0, 3])
+def test_the_later_of_two_overlapping_rewrites_is_refused_whole(spark, warehouse, old_rows):
+    warehouse.append(LOG, spark.range(old_rows))
+    stale = warehouse.snapshot(LOG)
+    Warehouse(spark, warehouse.root.path).replace(LOG, spark.range(7, 8))
+    with pytest.raises(Conflict), warehouse.batch() as batch:
+        batch.rewrite(stale, stale.live, stale.current(stale.live))
+        batch.write(OTHER, spark.range(1))
+        batch.cursors["job"] = 5
+    assert (ids(warehouse.read(LOG)), warehouse.has(OTHER), warehouse.cursor("job")) == ([7], False, 0)
+    assert not list(Path(warehouse.root.path).glob(f"*/batch={batch.id}*"))
+
+
+def test_racing_writers_each_get_a_commit_of_their_own(spark, tmp_path):
+    def commit(writer):
+        log = CommitLog(Folder(spark, str(tmp_path)))
+        for turn in range(10):
+            log.add({"log": Change(f"{writer}.{turn}")}, {})
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(commit, range(4)))
+    assert sorted(CommitLog(Folder(spark, str(tmp_path))).latest().live["log"].values()) == list(range(1, 41))
+
+
+def test_the_last_commit_is_found_in_a_few_probes_however_many_there_are(spark, tmp_path, monkeypatch):
+    for number in range(1, 5001):
+        (tmp_path / f"{number:012d}.json").write_text(f'{{"number": {number}, "live": {{}}, "cursors": {{}}}}')
+    probes, exists, log = [], Folder.exists, CommitLog(Folder(spark, str(tmp_path)))
+    monkeypatch.setattr(Folder, "exists", lambda folder: probes.append(folder) or exists(folder))
+    assert log.latest().number == 5000 and len(probes) <= 26
+    probes.clear()
+    assert log.latest().number == 5000 and len(probes) == 1
+
+
+def test_what_a_table_gained_is_exact_across_folds_and_opens_no_older_batch(spark, warehouse):
+    commits = []
+    for number in range(3):
+        warehouse.append(LOG, spark.range(number, number + 1))
+        commits.append(warehouse.commit_no())
+    for _ in range(2):
+        warehouse.compact(LOG)
+        assert [ids(warehouse.read(LOG, since=commit)) for commit in commits] == [[1, 2], [2], []]
+    spoil(warehouse.root / LOG.name)
+    warehouse.append(LOG, spark.range(3, 4))
+    assert ids(warehouse.read(LOG, since=commits[-1])) == [3]
+
+
+@pytest.mark.parametrize(("hours", "folders"), [(0, 2), (1, 5)])
+def test_only_a_run_s_own_superseded_batches_expire_and_only_in_time(spark, warehouse, hours, folders):
+    warehouse.append(LOG, spark.range(1))
+    from_an_earlier_run = warehouse.read(LOG)
+    expiring = Warehouse(spark, warehouse.root.path, max_live_batches=1, expire_after=timedelta(hours=hours))
+    for number in (1, 2):
+        expiring.append(LOG, spark.range(number, number + 1))
+        expiring.tidy()
+    assert len(list(Path(warehouse.root.path, LOG.name).iterdir())) == folders
+    assert (ids(from_an_earlier_run), ids(warehouse.read(LOG))) == ([0], [0, 1, 2])
+
+
+def test_a_scope_frees_what_was_stored_within_it_and_nothing_else(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        file = Path(materialize(outside).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and ids(materialize(outside)) == [0]
+
+
 def test_staging_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     with Staging(spark) as staging:
         file = Path(staging.write(spark.range(1)).inputFiles()[0].removeprefix("file://"))

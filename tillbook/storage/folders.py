@@ -1,5 +1,7 @@
 """Folders on whichever file system the cluster uses."""
 
+import os
+import uuid
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -34,17 +36,6 @@ class Folder:
         file_system, path = self._open()
         return file_system.getContentSummary(path).getLength()
 
-    def names(self) -> list[str]:
-        """The folder's own entries in order; none if it does not exist."""
-        file_system, path = self._open()
-        if not file_system.exists(path):
-            return []
-        # Joined on the JVM's side, since every call across costs more than listing an entry does.
-        jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
-        joined = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{joined[1:-1]}".split(f",{self.uri()}/")[1:])
-
     def read(self, name: str) -> bytes:
         """The content of a small file."""
         file_system, path = (self / name)._open()
@@ -57,6 +48,20 @@ class Folder:
         with closing(file_system.create(path, False)) as stream:
             stream.write(content)
 
+    def publish(self, name: str, content: bytes) -> None:
+        """Make a small file appear whole. Of two callers with one name, one gets ``FileExistsError``."""
+        aside = self.new_child(f".{uuid.uuid4().hex}")
+        (file_system, source), (_, target) = (aside / name)._open(), (self / name)._open()
+        try:
+            aside.create(name, content)
+            if self.uri().startswith("file:"):
+                # A local rename would overwrite.
+                os.link(*((folder / name).uri().removeprefix("file:") for folder in (aside, self)))
+            elif file_system.exists(target) or not file_system.rename(source, target):
+                raise (FileExistsError if file_system.exists(target) else OSError)((self / name).path)
+        finally:
+            aside.remove()
+
     def new_child(self, name: str) -> "NewFolder":
         """A subfolder that does not exist yet, so that all it comes to hold is the caller's own."""
         child = self / name

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.storage.folders import Folder, NewFolder
 
+_scope: ContextVar[NewFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,7 +26,22 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> NewFolder:
     """A name that nothing uses yet, under ``spark.checkpoint.dir``."""
-    return Folder(spark, _checkpoint_root(spark)).new_child(f"{purpose}-{uuid.uuid4().hex}")
+    return (_scope.get() or Folder(spark, _checkpoint_root(spark))).new_child(f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of the block, all that was left in the checkpoint folder for its lazy results.
+
+    Write or collect those results within the block.
+    """
+    folder = new_folder(spark, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 class Staging:
@@ -49,5 +68,5 @@ class Staging:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Stage rows on which a lazy result depends. Like a checkpoint, they are left in place."""
+    """Stage rows on which a lazy result depends. Like a checkpoint, they stay, unless in a ``scratch_scope``."""
     return Staging(rows.sparkSession).write(rows, partition_by)

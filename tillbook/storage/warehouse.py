@@ -1,34 +1,29 @@
 """Parquet tables that grow by whole batches.
 
-A batch writes ``<root>/<table>/batch=<number>-<id>/`` for each table it touches, and then the empty
-file ``<root>/_commits/<id>``. Readers take committed batches only, so an interrupted job leaves
-nothing half visible, on any file system. Stored files are never changed. A batch that rewrites
-others names them, so one that was still under way at the time stays visible.
-
-Nothing is locked: two jobs must not load the same input, or rewrite the same table, at once.
+A batch writes ``<root>/<table>/batch=<name>/`` for each table it touches, and then one commit makes
+them live (``commits``). Readers take live batches only, so an interrupted job leaves nothing half
+visible. Stored files are never changed. Appends never conflict; of two rewrites of one table that
+overlap in time, the later is refused. Two jobs must still not load the same input at once.
 """
 
-import json
-import re
+import time
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.json_text import constant
 from tillbook.schemas import column_types
-from tillbook.storage.folders import Folder
+from tillbook.storage.commits import REWRITE, Change, CommitLog, Conflict
+from tillbook.storage.folders import Folder, NewFolder
 
 MAX_LIVE_BATCHES = 16
 
-_COMMITS = "_commits"
-_REWRITE = "-rewrite"
-_REWRITE_NOTE = "_rewrite.json"
-_BATCH = re.compile(rf"batch=(?P<name>(?P<number>\d+)-(?P<id>\w+)(?:{_REWRITE})?)")
+_SORTED_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
@@ -36,7 +31,8 @@ class Table:
     """A fixed schema. With a ``key``, a row supersedes that key's row in earlier batches.
 
     ``dated_by`` is SQL for a row's date. Such a table of documents lies in one folder per month,
-    and can have rows ``set_aside`` in folders beside those.
+    and can have rows ``set_aside`` in folders beside those. A filter on ``sort_by`` reads only the
+    Parquet pages that may match.
     """
 
     name: str
@@ -66,7 +62,7 @@ class Table:
         if misfits:
             raise ValueError(f"Columns {misfits} do not fit table {self.name}.")
 
-    def conform(self, rows: DataFrame, objection: str | None = None) -> DataFrame:
+    def conform(self, rows: DataFrame, objection: str | None = None, carried: Sequence[str] = ()) -> DataFrame:
         """Fit rows to the table and its folders: unknown columns are dropped and absent ones become null.
 
         Rows in which the column ``objection`` is filled are marked ``set_aside``, and keep it.
@@ -78,33 +74,41 @@ class Table:
                 for name, kind in column_types(self.ddl).items()
             ),
             *([objection] if objection else []),
+            *carried,
         )
         folders = f"{objection or 'NULL'} IS NOT NULL AS set_aside", f"trunc({self.dated_by}, 'month') AS month"
         return fitted.selectExpr("*", *folders) if self.dated_by else fitted
 
 
-def _batches(folder: Folder) -> list[re.Match]:
-    """A table's batches, committed or not, oldest first."""
-    return [match for name in folder.names() if (match := _BATCH.fullmatch(name))]
-
-
 @dataclass(frozen=True)
 class Snapshot:
-    """A table at one moment: all its ``committed`` batches, and the ``live`` ones, oldest first."""
+    """A table as of one commit. ``added_in`` gives each live batch the commit of its newest rows."""
 
     table: Table
     folder: Folder
-    committed: Sequence[str]
-    live: Sequence[str]
+    commit_no: int
+    added_in: Mapping[str, int]
+
+    @property
+    def live(self) -> list[str]:
+        return self.batches_since(0)
+
+    def batches_since(self, commit_no: int) -> list[str]:
+        """The live batches with rows from later commits, oldest first."""
+        return sorted((name for name, added in self.added_in.items() if added > commit_no), key=self.added_in.get)
 
     def stored(self, batches: Sequence[str]) -> DataFrame:
-        """All rows of some batches, with their ``batch``."""
+        """All rows of some batches, with their ``batch`` and the ``commit_no`` that added them."""
         spark, table = self.folder.spark, self.table
         if not batches:
-            return table.conform(spark.range(0).select()).selectExpr("*", "'' AS batch").limit(0)
-        schema = f"{table.ddl}, batch string" + (", set_aside boolean, month date" if table.dated_by else "")
+            return table.conform(spark.range(0).select()).selectExpr("*", "0L AS commit_no", "'' AS batch").limit(0)
+        folders = ", set_aside boolean, month date" if table.dated_by else ""
+        reader = spark.read.schema(f"{table.ddl}, commit_no bigint, batch string{folders}")
         paths = [(self.folder / f"batch={name}").path for name in batches]
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).where(table.holds)
+        stored = reader.option("basePath", self.folder.path).parquet(*paths).where(table.holds)
+        # Only rewritten rows have their commit stored with them.
+        added_in = constant(dict(self.added_in), "map<string, bigint>")[F.col("batch")]
+        return stored.withColumn("commit_no", F.coalesce("commit_no", added_in))
 
     def current(self, batches: Sequence[str]) -> DataFrame:
         """As ``stored``, without the rows that later ones of these batches supersede."""
@@ -112,22 +116,28 @@ class Snapshot:
         if not self.table.key or len(batches) < 2:
             return rows
         # A batch holds a key once, so a key's window is no longer than the list of batches.
-        place = F.array_position(constant(list(batches), "array<string>"), F.col("batch"))
-        newest_first = Window.partitionBy(*self.table.key).orderBy(place.desc())
+        newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc("commit_no"))
         return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
 
+    def since(self, commit_no: int) -> DataFrame:
+        """The rows that the table gained after a commit. No batch of only older rows is opened."""
+        rows = self.current(self.batches_since(commit_no))
+        return rows.where(F.col("commit_no") > commit_no) if commit_no else rows
+
 
 class Batch:
-    """Writes to one or more tables that become visible together."""
+    """Writes to one or more tables, and moves of cursors, that become visible together."""
 
     def __init__(self, root: Folder):
         self._root = root
         self.id = uuid.uuid4().hex
-        self.written: dict[Table, int] = {}
+        self.written: dict[Table, NewFolder] = {}
+        self.changes: dict[str, Change] = {}
+        self.cursors: dict[str, int] = {}
 
     def write(self, table: Table, rows: DataFrame) -> int:
         """Add this batch's rows for a table and count them. No rows leave no files."""
-        return self._store(table, table.conform(rows))[0]
+        return self._store(table, table.conform(rows))
 
     def write_split(self, table: Table, rows: DataFrame, objection: str) -> tuple[int, DataFrame]:
         """As ``write``, but rows with an ``objection`` go to a folder that is no part of the table.
@@ -137,57 +147,86 @@ class Batch:
         if not table.dated_by:
             raise ValueError(f"Table {table.name} is not dated, so it cannot set rows aside.")
         rows = table.conform(rows, objection)
-        count, folder = self._store(table, rows)
-        return count, rows.sparkSession.read.schema(rows.schema).parquet(folder.path) if folder else rows.limit(0)
+        return self._store(table, rows), self._read_back(table, rows)
+
+    def write_and_read(self, table: Table, rows: DataFrame) -> DataFrame:
+        """As ``write``, but returns the rows as stored."""
+        self.write(table, rows)
+        return self._read_back(table, table.conform(rows))
 
     def rewrite(self, old: Snapshot, replaced: Sequence[str], rows: DataFrame, rebalance: bool = False) -> int:
-        """As ``write``, but the rows take the place of some of a snapshot's live batches."""
-        kept = [name for name in old.live if name not in replaced]
-        note = {"kept": kept, "replaced": [name for name in old.committed if name not in kept]}
-        return self._store(old.table, old.table.conform(rows), note, rebalance)[0]
-
-    def _store(
-        self, table: Table, rows: DataFrame, note: dict | None = None, rebalance: bool = False
-    ) -> tuple[int, Folder | None]:
-        parent = self._root / table.name
-        number = max((int(batch["number"]) for batch in _batches(parent)), default=0) + 1
-        folder = parent.new_child(f"batch={number:010d}-{self.id}{_REWRITE if note else ''}")
-        if rebalance or table.partition_by:
+        """As ``write``, but in place of some of a snapshot's batches. Rows with a ``commit_no`` keep it."""
+        dated = rows if "commit_no" in rows.columns else rows.withColumn("commit_no", F.lit(None).cast("long"))
+        table, rows = old.table, old.table.conform(dated, carried=["commit_no"])
+        if rebalance and table.sort_by:
+            rows = rows.repartitionByRange(*table.folders, *table.sort_by)
+        elif rebalance:
+            rows = rows.hint("rebalance", *table.folders)
+        return self._store(table, rows, Change(self.id + REWRITE, old.live, replaced))
+
+    def _read_back(self, table: Table, rows: DataFrame) -> DataFrame:
+        folder = self.written.get(table)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path) if folder else rows.limit(0)
+
+    def _store(self, table: Table, rows: DataFrame, rewrite: Change | None = None) -> int:
+        change = rewrite or Change(self.id)
+        folder = (self._root / table.name).new_child(f"batch={change.batch}")
+        if table.partition_by:
             rows = rows.hint("rebalance", *table.folders)
-        counter = Observation()
-        rows = rows.observe(counter, F.expr("count(*) AS all"), F.expr(f"count_if({table.holds}) AS kept"))
+        newest = "if(count(commit_no) = count(*), max(commit_no), NULL)" if rewrite else "max(NULL)"
+        metrics, seen = ["count(*) AS all", f"count_if({table.holds}) AS kept", f"{newest} AS newest"], Observation()
+        rows = rows.observe(seen, *map(F.expr, metrics))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.folders, *table.sort_by)
-        rows.write.partitionBy(*table.folders).parquet(folder.path)
-        if note:
-            folder.create(_REWRITE_NOTE, json.dumps(note).encode())
-        elif not counter.get["all"]:
+        rows.write.options(**_SORTED_PAGES if table.sort_by else {}).partitionBy(*table.folders).parquet(folder.path)
+        if rewrite or seen.get["all"]:
+            self.written[table], self.changes[table.name] = folder, change._replace(added_in=seen.get["newest"])
+        else:
             folder.remove()
-            return 0, None
-        self.written[table] = counter.get["kept"]
-        return self.written[table], folder
+        return seen.get["kept"]
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str, max_live_batches: int = MAX_LIVE_BATCHES):
+    With ``expire_after``, tidying removes the batches that this object wrote once they have been
+    superseded for so long. Make it longer than any reader takes. Other batches are never removed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        max_live_batches: int = MAX_LIVE_BATCHES,
+        expire_after: timedelta | None = None,
+    ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.max_live_batches = max_live_batches
+        self.expire_after = expire_after
+        self._commits = CommitLog(self.root / "_commits")
         self._grown: set[Table] = set()
+        self._own: dict[tuple[str, str], NewFolder] = {}
+        self._superseded_at: dict[tuple[str, str], float] = {}
 
     def _new_batch(self) -> Batch:
         return Batch(self.root)
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
-        """Commit the block's writes if it succeeds."""
+        """Commit the block's writes if it succeeds. A ``Conflict`` leaves none of them."""
         batch = self._new_batch()
         yield batch
-        if batch.written:
-            (self.root / _COMMITS).create(batch.id)
-            self._grown.update(batch.written)
+        try:
+            if batch.changes or batch.cursors:
+                self._commits.add(batch.changes, batch.cursors)
+        except Conflict:
+            for folder in batch.written.values():
+                folder.remove()
+            raise
+        self._grown.update(batch.written)
+        if self.expire_after is not None:
+            self._own |= {(table.name, batch.changes[table.name].batch): own for table, own in batch.written.items()}
 
     def append(self, table: Table, rows: DataFrame) -> int:
         with self.batch() as batch:
@@ -207,7 +246,7 @@ class Warehouse:
         """Bring the tables that have grown since the last call back within ``max_live_batches``.
 
         An old batch that outweighs all later ones is left alone, so a row is rewritten only about
-        each time that the table doubles.
+        each time that the table doubles. A fold gives way to any other rewrite.
         """
         while self._grown:
             old = self.snapshot(self._grown.pop())
@@ -215,16 +254,27 @@ class Warehouse:
                 sizes = [(old.folder / f"batch={name}").size() for name in old.live]
                 most_kept = self.max_live_batches // 2
                 light = (at for at in range(most_kept) if sizes[at] <= sum(sizes[at + 1 :]))
-                self._fold(old, old.live[next(light, most_kept) :])
+                with suppress(Conflict):
+                    self._fold(old, old.live[next(light, most_kept) :])
+        self._expire()
 
     def _fold(self, old: Snapshot, batches: Sequence[str]) -> int:
         with self.batch() as batch:
             return batch.rewrite(old, batches, old.current(batches), rebalance=True)
 
-    def read(self, table: Table, month: date | None = None) -> DataFrame:
-        """The table as it is now, or the month of it that a day is in. Later batches do not change it."""
-        now = self.snapshot(table)
-        rows = now.current(now.live)
+    def _expire(self) -> None:
+        own, live, now = list(self._own), self._commits.latest().live, time.monotonic()
+        for table, name in ((table, name) for table, name in own if name not in live[table]):
+            if now - self._superseded_at.setdefault((table, name), now) >= self.expire_after.total_seconds():
+                del self._superseded_at[table, name]
+                self._own.pop((table, name)).remove()
+
+    def read(self, table: Table, month: date | None = None, since: int = 0) -> DataFrame:
+        """The table as it is now, which later batches do not change.
+
+        It can be narrowed to the ``month`` that a day is in, and to what it gained ``since`` a commit.
+        """
+        rows = self.snapshot(table).since(since)
         if month:
             rows = rows.where(F.col("month") == month.replace(day=1))
         return rows.selectExpr(*table.columns)
@@ -233,14 +283,13 @@ class Warehouse:
         """Whether anything was ever committed to the table."""
         return bool(self.snapshot(table).live)
 
+    def commit_no(self) -> int:
+        return self._commits.latest().number
+
+    def cursor(self, name: str) -> int:
+        """How far a job has come, as its last batch recorded; 0 at first."""
+        return self._commits.latest().cursors.get(name, 0)
+
     def snapshot(self, table: Table) -> Snapshot:
-        """Takes two listings and at most one small read, however many batches there are."""
-        folder, commits = self.root / table.name, set((self.root / _COMMITS).names())
-        committed = [batch["name"] for batch in _batches(folder) if batch["id"] in commits]
-        rewrites = [name for name in committed if name.endswith(_REWRITE)]
-        if not rewrites:
-            return Snapshot(table, folder, committed, committed)
-        note = json.loads((folder / f"batch={rewrites[-1]}").read(_REWRITE_NOTE))
-        accounted_for = {*note["kept"], *note["replaced"], *rewrites}
-        later = [name for name in committed if name not in accounted_for]
-        return Snapshot(table, folder, committed, [*note["kept"], rewrites[-1], *later])
+        commit = self._commits.latest()
+        return Snapshot(table, self.root / table.name, commit.number, commit.live.get(table.name, {}))
