@@ -190,6 +190,8 @@ class LakeAnswers:
         counters = run_by_name(self.routed, self.ledger_names)
         return [row | {"registros": row["cargados"]} for row in counters]
 
+    process_divided_lake = process_lake
+
     @property
     def process_lake_by_content(self):
         loaded = grouped(self.table("load_ledger"), "feed", "filename")
@@ -223,6 +225,12 @@ class LakeAnswers:
             n_rows = len(parsed(file)["rows"]) if outcome == "read" else 0
             yield pick(file, "path", "feed") | {"outcome": outcome, "n_rows": n_rows}
 
+    @property
+    def stream_lake_tree(self):
+        handled = {file["path"]: file for file in self.stream_process_lake}
+        ignored = {"feed": None, "outcome": "ignored", "n_rows": 0}
+        return [pick(file, "path", "size") | handled.get(file["path"], ignored) for file in self.scan_lake_tree]
+
     @property
     def process_lake_restart(self):
         return [

@@ -7,6 +7,7 @@ from datetime import date
 from email.utils import parsedate_to_datetime
 from functools import cached_property
 from html.parser import HTMLParser
+from statistics import median_low
 
 from tests.brute_force import files
 from tests.brute_force.lake import NAME_RULES, described, is_named
@@ -411,6 +412,61 @@ class MailAnswers:
         landings = self._landings([*BUSINESS_FILES, "*.CSV"])
         return self._through_the_lake(landings, {"ubii": "ubii_lotes", "platco": "platco"})
 
+    def _seeing(self, **tables):
+        """The answers for the same folder with some tables exchanged."""
+        other = type(self)(None)
+        other.table = lambda name: tables[name] if name in tables else self.table(name)
+        return other
+
+    def _without_marked(self, marks, **tables):
+        marked = {mark["msg_id"] for mark in marks}
+        return self._seeing(mail_messages=[m for m in self.table("mail_messages") if m["id"] not in marked], **tables)
+
+    @property
+    def run_all_routes(self):
+        taken = [route for route in self.routes if route["reached"] and route["fetched"] and _synced(route)["rows"]]
+        for (feed, filename, msg_id), own in grouped(taken, "feed", "filename", "msg_id").items():
+            source = {"route": "sync", "feed": feed, "filename": filename, "gmail_msg_id": msg_id}
+            yield source | pick(own[0], "etiqueta") | {"n_rows": sum(len(_synced(route)["rows"]) for route in own)}
+        rest = self._without_marked(self.sync_mail_restart, load_ledger=[*self.table("load_ledger"), *taken])
+        for alert in rest.load_transfer_alerts:
+            source = {"route": "ingest", "feed": "alerts", "filename": "", "n_rows": 1}
+            yield source | pick(alert, "gmail_msg_id", "etiqueta")
+        for file in rest.mail_to_warehouse:
+            yield {"route": "process", "gmail_msg_id": ""} | pick(file, "feed", "filename", "etiqueta", "n_rows")
+
+    @property
+    def sync_growing_mailbox(self):
+        messages, attachments = self.table("mail_messages"), self.table("mail_attachments")
+        cut_off = median_low(message["received_at"] for message in self.mail.values() if message["pending"])
+        early = [row for row in messages if row["received_at"] <= cut_off]
+        early_ids, marks = {row["id"] for row in early}, []
+        own = [row for row in attachments if row["msg_id"] in early_ids]
+        exports = [(early, own), (messages, own), (messages, attachments), (messages, attachments)]
+        for run_no, (exported, stored) in enumerate(exports, start=1):
+            run = self._seeing(mail_messages=exported, mail_attachments=stored)._without_marked(marks)
+            marks += run.sync_mail_restart
+            yield from ({"run_no": run_no} | row for row in run.sync_mail)
+
+    @property
+    def pending_attachment_payloads(self):
+        shown = ["msg_id", "part_no", "etiqueta", "filename", "status", "size", "sha256"]
+        return [pick(part, *shown) for part in self.attachments if part["pending"]]
+
+    @property
+    def mail_backlog(self):
+        unsynced = self._without_marked(self.sync_mail_restart)
+        left = unsynced._without_marked(row for row in unsynced.ingest_mail_restart if row["marked"])
+        for parts in grouped([part for part in left.attachments if part["pending"]], "msg_id").values():
+            statuses = {part["status"] for part in parts}
+            cause = first_true(
+                missing="missing" in statuses,
+                invalid="invalid" in statuses,
+                has_paths=any(is_named(part["filename"], BUSINESS_FILES) for part in parts),
+                unwanted=True,
+            )
+            yield pick(parts[0], "msg_id", "etiqueta", "received_at") | {"attachments": len(parts), "cause": cause}
+
     @property
     def mail_lake_completeness(self):
         stored = {file["path"]: file["content"] for file in self.lake}

@@ -21,6 +21,7 @@ from tillbook.plans.maintenance import replay_journals
 from tillbook.plans.process_lake import process_lake
 from tillbook.plans.runs import Run
 from tillbook.plans.sync_mail import Take, sync_mail
+from tillbook.queries.upkeep import replay_lake_journals
 from tillbook.reports import intake
 from tillbook.sources.inputs import read_input
 from tillbook.versions import best_invoices, lake_order_versions, stored_order_versions
@@ -41,7 +42,7 @@ def sizes(warehouse, *of):
 
 
 def commits(warehouse):
-    return (warehouse.root / "_commits").names()
+    return warehouse.commit_no()
 
 
 def test_unknown_feeds_are_refused_before_any_work(spark, warehouse):
@@ -306,6 +307,33 @@ def test_a_replay_replaces_only_the_journals_rows_and_can_be_repeated(spark, war
     assert untouched in warehouse.snapshot(tables.INVOICES).live
 
 
+def test_a_replay_replaces_the_journals_rejects_and_log_entries_too(spark, warehouse):
+    first = {"A/FAC1.txt": receipt("x") + INVOICE, "A/FAC2.txt": receipt("x"), "A/FAC3.txt": INVOICE}
+    process_lake(lake_of(spark, first), warehouse)
+    replay_journals(lake_of(spark, {"A/FAC1.txt": INVOICE, "A/FAC3.txt": INVOICE + receipt("y")}), warehouse)
+    rejects = warehouse.read(tables.REJECTS).select("filename", "item_no").collect()
+    assert sorted(map(tuple, rejects)) == [("A/FAC2.txt", 1), ("A/FAC3.txt", 2)]
+    assert sorted(row["filename"] for row in rows_of(warehouse.read(tables.FILE_LOG))) == list(first)
+
+
+def test_history_rows_under_a_journal_s_path_count_before_its_replay(spark, tmp_path):
+    lake_of(spark, {"A/FAC.txt": receipt("1", "VALE REGALO Bs 5,00")}).write.parquet(f"{tmp_path}/lake_objects.parquet")
+    old = {"filename": "A/FAC.txt", "medios_pago": "[{'medio': 'UBII', 'monto': 2.0}]"}
+    frame(spark, "fiscal_history", [old] * 3).write.parquet(f"{tmp_path}/fiscal_history.parquet")
+    assert list(map(tuple, replay_lake_journals(spark, str(tmp_path)).collect())) == [("A/FAC.txt", True, 4, 1, 6, 5)]
+
+
+def test_all_routes_share_their_marks_and_names_and_each_report(spark, tmp_path, capsys):
+    mail = mailbox(spark, mail_with_files("m1", [("FAC1.txt", INVOICE)]), mail_with_files("m2", [("a.txt", "")]))
+    for name in ("mail_messages", "mail_attachments", "mail_labels", "branches"):
+        getattr(mail, name.removeprefix("mail_")).write.parquet(f"{tmp_path}/{name}.parquet")
+    lake_of(spark, {"A/FAC1.txt": INVOICE}).write.parquet(f"{tmp_path}/lake_objects.parquet")
+    status, report = run_command(capsys, tmp_path, "all")
+    counted = {"sync": "cargados", "ingest": "archivos_subidos", "process": "skipped"}
+    assert [sum(row[name] for row in report[route]["counters"]) for route, name in counted.items()] == [1, 1, 1]
+    assert (status, report["status"]) == (0, "OK")
+
+
 def test_text_that_closes_a_bracket_of_its_own_is_no_json_object(spark, warehouse):
     lines = ['{"total": 1},{"total": 2}]', '{"total": 1},null] junk', '{"total": 1},{"": ""}]', '{"total": 1e999}']
     rows = [{"batch_id": n, "line_no": 1, "line": line} for n, line in enumerate(lines)]

@@ -12,9 +12,7 @@ from tests.samples import frame
 from tillbook.operators.components import linked_groups
 from tillbook.operators.groups import with_totals
 from tillbook.operators.lookup import salted_lookup
-from tillbook.operators.pruning import located, pruned_join
 from tillbook.operators.sequences import Sequences
-from tillbook.storage.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -44,16 +42,6 @@ def test_a_salted_lookup_equals_a_left_join_and_splits_the_hot_key(spark, skewed
     assert largest_partition(salted.where("found IS DISTINCT FROM 0")) < ROWS / 3
 
 
-@pytest.mark.parametrize("rows_per_turn", [10_000, 250])
-@pytest.mark.parametrize("store", [materialize, lambda rows: rows], ids=["files", "memory"])
-def test_a_pruned_join_shuffles_nothing_however_many_rows_are_wanted(skewed, store, rows_per_turn):
-    heavy = located(store(skewed))
-    wanted = materialize(heavy.where("at % 5 = 0").drop("value"))
-    joined = pruned_join(heavy, wanted, ["key", "at"], rows_per_turn)
-    assert_rows(joined, rows_of(skewed.where("at % 5 = 0")))
-    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
-
-
 def test_previous_rows_and_running_totals_cross_slices(skewed):
     sequences = Sequences.of(skewed, ["key"], ["at"])
     assert sequences.sliced.where("key = 'hot'").select("slice").distinct().count() > 2

@@ -27,9 +27,9 @@ def plan_of(capsys, configure):
     return explained
 
 
-def exchanges_of(plan, *columns):
-    """How many shuffles carry one of the columns."""
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+def exchanges_of(plan, *columns, step="Exchange"):
+    """How many shuffles, or other steps, carry one of the columns."""
+    inputs = re.findall(rf"\) {step}\nInput \[\d+\]: \[(.*)\]", plan)
     return sum(not set(re.findall(r"(\w+)#", carried)).isdisjoint(columns) for carried in inputs)
 
 
@@ -54,7 +54,7 @@ def test_attachments_are_routed_with_one_shuffle_of_their_bytes(spark, data_dir,
     claimed = claims(mailbox.pending(), feeds.MAIL_FEEDS)
     assert exchanges_of(plan_of(claimed), "payload", "nodes") == 0
     plan = plan_of(with_reach(fetch(claimed, mailbox.attachments, materialize)))
-    assert exchanges_of(plan, "data", "content") == len(re.findall(r"\) Sort\n", plan)) == 1
+    assert exchanges_of(plan, "data", "content") == exchanges_of(plan, "data", "content", step="Sort") == 1
 
 
 def test_a_status_needs_no_decoding(spark, data_dir, plan_of):

@@ -6,6 +6,8 @@ import logging
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
+from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +15,9 @@ from tillbook import feeds, tables
 from tillbook.extract.tenders import KNOWN_TENDERS
 from tillbook.mail.attachments import ALL_ENDINGS
 from tillbook.mail.mailbox import Mailbox
+from tillbook.plans.all_routes import run_all_routes
 from tillbook.plans.ingest_mail import ingest_mail, whole_lake
-from tillbook.plans.maintenance import compact_table, replay_journals
+from tillbook.plans.maintenance import compact_table, divide_lake, replay_journals
 from tillbook.plans.process_lake import process_lake
 from tillbook.plans.recovery import merge_recovered_invoices
 from tillbook.plans.runs import RunReport
@@ -22,9 +25,11 @@ from tillbook.plans.sync_mail import Take, sync_mail
 from tillbook.queries.catalog import QUERIES
 from tillbook.session import build_session
 from tillbook.sources.inputs import read_input, read_input_or_nothing
-from tillbook.sources.lakes import TreeLake
+from tillbook.sources.lakes import Lake, TreeLake
 from tillbook.storage.folders import Folder
+from tillbook.storage.scratch import scratch_scope
 from tillbook.storage.warehouse import Table, Warehouse
+from tillbook.streaming.loads import stream_tree
 
 EXIT_PARTIAL = 3
 
@@ -40,9 +45,11 @@ def _json_pieces(summary: dict) -> Iterator[str]:
             for number, row in enumerate(value.toLocalIterator()):
                 yield ", " * bool(number) + json.dumps(row.asDict(), ensure_ascii=False)
             yield "]"
+        elif isinstance(value, dict):
+            yield from _json_pieces(value)
         else:
             yield json.dumps(value, ensure_ascii=False)
-    yield "}\n"
+    yield "}"
 
 
 def _summary(report: RunReport) -> dict:
@@ -55,7 +62,7 @@ def _summary(report: RunReport) -> dict:
     }
 
 
-def _lake_to_load(options: argparse.Namespace, warehouse: Warehouse) -> DataFrame | TreeLake:
+def _lake_to_load(options: argparse.Namespace, warehouse: Warehouse) -> Lake:
     spark = warehouse.spark
     if not options.tree:
         return whole_lake(read_input_or_nothing(spark, options.data, "lake_objects"), warehouse)
@@ -67,6 +74,9 @@ def _lake_to_load(options: argparse.Namespace, warehouse: Warehouse) -> DataFram
 def _process(options: argparse.Namespace, warehouse: Warehouse) -> dict:
     spark, lake = warehouse.spark, _lake_to_load(options, warehouse)
     chosen = feeds.ALL_LAKE_FEEDS if options.all_formats else feeds.LAKE_FEEDS
+    if options.divided:
+        divide_lake(lake, warehouse)
+        lake = warehouse.read(tables.DIVIDED_LAKE)
     report = process_lake(
         lake,
         warehouse,
@@ -80,25 +90,46 @@ def _process(options: argparse.Namespace, warehouse: Warehouse) -> dict:
     return _summary(report)
 
 
-def _ingest(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+def _watch(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+    if options.expire_hours is not None:
+        warehouse = Warehouse(warehouse.spark, options.warehouse, expire_after=timedelta(hours=options.expire_hours))
+    ledger, start = read_input_or_nothing(warehouse.spark, options.data, "load_ledger"), warehouse.commit_no()
+    chosen = feeds.ALL_LAKE_FEEDS if options.all_formats else feeds.LAKE_FEEDS
+    stream_tree(options.tree, warehouse, ledger, feeds=chosen, every=options.every).awaitTermination()
+    outcomes = dict(warehouse.read(tables.FILE_LOG, since=start).groupBy("outcome").count().collect())
+    return {"status": "PARCIAL" if "failed" in outcomes else "OK", **outcomes}
+
+
+def _mailbox(options: argparse.Namespace, warehouse: Warehouse) -> Mailbox:
     mailbox = Mailbox.read(warehouse.spark, options.data)
-    if options.bank_senders:
-        mailbox = replace(mailbox, bank_senders=options.bank_senders)
+    return replace(mailbox, bank_senders=options.bank_senders) if options.bank_senders else mailbox
+
+
+def _lake_to_fill(options: argparse.Namespace, warehouse: Warehouse) -> DataFrame | Lake:
+    if options.tree:
+        return TreeLake(warehouse.spark, options.tree)
+    return read_input_or_nothing(warehouse.spark, options.data, "lake_objects")
+
+
+def _ingest(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+    mailbox = _mailbox(options, warehouse)
     if options.all_formats:
         mailbox = replace(mailbox, landed_endings=ALL_ENDINGS)
-    if options.tree:
-        lake = TreeLake(warehouse.spark, options.tree)
-    else:
-        lake = read_input_or_nothing(warehouse.spark, options.data, "lake_objects")
-    return _summary(ingest_mail(mailbox, lake, warehouse, options.etiquetas))
+    return _summary(ingest_mail(mailbox, _lake_to_fill(options, warehouse), warehouse, options.etiquetas))
 
 
 def _sync(options: argparse.Namespace, warehouse: Warehouse) -> dict:
-    mailbox = Mailbox.read(warehouse.spark, options.data)
-    chosen = feeds.ALL_MAIL_FEEDS if options.all_formats else feeds.MAIL_FEEDS
+    mailbox, chosen = _mailbox(options, warehouse), feeds.ALL_MAIL_FEEDS if options.all_formats else feeds.MAIL_FEEDS
     return _summary(sync_mail(mailbox, warehouse, options.modulos, take=Take(options.take), feeds=chosen))
 
 
+def _all_routes(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+    ledger = read_input_or_nothing(warehouse.spark, options.data, "load_ledger")
+    reports = run_all_routes(_mailbox(options, warehouse), _lake_to_fill(options, warehouse), warehouse, ledger)
+    status = "OK" if all(report.status == "OK" for report in reports.values()) else "PARCIAL"
+    return {"status": status, **{route: _summary(report) for route, report in reports.items()}}
+
+
 def _recover(options: argparse.Namespace, warehouse: Warehouse) -> dict:
     """PARCIAL if some headers have no serial, and so wait for a person to look at them."""
     archive = read_input(warehouse.spark, options.data, "archive_objects")
@@ -138,10 +169,15 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--etiqueta", help="only this branch folder")
     process.add_argument("--tipo", help="only this feed, by name or code")
     process.add_argument("--by-content", action="store_true", help="tell new files by their bytes")
+    process.add_argument("--divided", action="store_true", help="keep a copy of the lake by feed and day; load that")
+
+    watch = job("watch", _watch, "load each file that is dropped into a folder tree, once")
+    watch.add_argument("--tree", required=True, help="the folder tree of raw files")
+    watch.add_argument("--every", help='keep looking at this interval, such as "5 minutes"')
+    watch.add_argument("--expire-hours", type=float, help="remove this run's own batches so long after they are folded")
 
     ingest = job("ingest", _ingest, "store pending attachments in the lake and load transfer alerts")
     ingest.add_argument("--etiquetas", nargs="+", help="these branches, not the listed ones")
-    ingest.add_argument("--bank-senders", type=json.loads, help='as {"CHASE": ["address"], ...}')
 
     sync = job("sync", _sync, "load pending attachments straight into typed tables")
     sync.add_argument("--modulos", nargs="*", default=[], help="only these feeds")
@@ -152,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
         help="which feeds load from a message that holds files for several",
     )
 
+    routes = job("all", _all_routes, "sync, ingest and process, sharing done marks and loaded names")
     job("recover", _recover, "backfill missing invoice headers from the text archive")
     replay = job("replay", _replay, "parse the lake's journals again and replace their rows")
     replay.add_argument("--tenders", nargs="*", default=[], help="further tender names to recognise")
@@ -159,9 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("table", choices=_TABLES, metavar="table", help="one of: %(choices)s")
     query = job("query", _query, "run a ready-made query and store its result as a table")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    for own in (process, ingest, sync):
+    for own in (ingest, sync, routes):
+        own.add_argument("--bank-senders", type=json.loads, help='as {"CHASE": ["address"], ...}')
+    for own in (process, watch, ingest, sync):
         own.add_argument("--all-formats", action="store_true", help="take every known file format")
-    for own in (process, ingest, replay):
+    for own in (process, ingest, routes, replay):
         own.add_argument("--tree", help="the lake is this folder tree of raw files")
     return parser
 
@@ -171,9 +210,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    try:
-        summary = options.run(options, Warehouse(build_session(), options.warehouse))
-    except feeds.UnknownFeeds as refusal:
-        parser.error(str(refusal))
-    sys.stdout.writelines(_json_pieces(summary))
+    spark = build_session()
+    with scratch_scope(spark):
+        try:
+            summary = options.run(options, Warehouse(spark, options.warehouse))
+        except feeds.UnknownFeeds as refusal:
+            parser.error(str(refusal))
+        sys.stdout.writelines(chain(_json_pieces(summary), "\n"))
     return 0 if summary["status"] == "OK" else EXIT_PARTIAL

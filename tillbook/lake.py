@@ -54,6 +54,17 @@ def in_scope(lake: DataFrame, etiqueta: str | None = None, fecha: str | None = N
     return lake
 
 
+def folder_days() -> Column:
+    """An observable metric, ``days``: the distinct values of ``folder_date``, which the calendar bounds."""
+    return F.collect_set(F.unix_date("folder_date")).alias("days")
+
+
+def on_days(files: DataFrame, days: Sequence[int]) -> DataFrame:
+    """The files of some ``folder_days``, and those of no day. A stored ``folder_date`` spares reading the others."""
+    day = F.col("folder_date") if "folder_date" in files.columns else folder_date("path")
+    return files.where(day.isNull() | day.isin([F.date_from_unix_date(F.lit(number)) for number in days]))
+
+
 def as_source_files(classified: DataFrame, *more: Column | str) -> DataFrame:
     """Lake files with the provenance that their rows will carry."""
     provenance = ["path AS filename", "'' AS gmail_msg_id", "CAST(NULL AS int) AS part_no"]

@@ -1,22 +1,26 @@
 """Attachments: which ones a message names, their bytes, and where they belong in the lake."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.encodings import is_urlsafe_base64, urlsafe_base64_bytes
 from tillbook.functions.paths import has_ending, lake_path
 from tillbook.mail.mime import with_nodes
 from tillbook.operators.groups import stack
-from tillbook.operators.pruning import STORED_IN, located, pruned_join
 from tillbook.operators.rows import record
+from tillbook.sources.parquet_files import STORED_IN, ParquetFiles
 
 # The endings of the business files that are kept in the lake.
 LANDED_ENDINGS = ("txt", "xlsx", "xls", "json")
 ALL_ENDINGS = (*LANDED_ENDINGS, "csv")
 
 _PAYLOAD_KEY = ["msg_id", "attachment_id"]
+_BUCKETS = 16
+_BUCKET = f"pmod(hash(msg_id), {_BUCKETS})"
 
 
 def _attachment_list() -> Column:
@@ -73,19 +77,45 @@ def with_digests(parts: DataFrame, attachments: DataFrame) -> DataFrame:
     return _with_facts(parts, _decoded(attachments.select(*_PAYLOAD_KEY, "data")).drop("content"))
 
 
-def fetch(parts: DataFrame, attachments: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def index_entries(located: DataFrame) -> DataFrame:
+    """Each located attachment's key and place, with the ``bucket`` of its message."""
+    return located.selectExpr(*_PAYLOAD_KEY, STORED_IN, f"{_BUCKET} AS bucket")
+
+
+def _stored_with_ranges(parts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Column]:
+    """The stored parts, and a filter on index entries: each bucket's range of wanted messages."""
+    seen = Observation()
+    ends = [
+        f"array({', '.join(f'{end}(if({_BUCKET} = {bucket}, msg_id, NULL))' for bucket in range(_BUCKETS))}) AS {end}"
+        for end in ("min", "max")
+    ]
+    stored = store(parts.observe(seen, *map(F.expr, ends)))
+    ranges = (
+        (F.col("bucket") == bucket) & F.col("msg_id").between(first, last)
+        for bucket, (first, last) in enumerate(zip(seen.get["min"], seen.get["max"], strict=True))
+        if first is not None
+    )
+    return stored, reduce(or_, ranges, F.lit(False))
+
+
+def fetch(
+    parts: DataFrame, attachments: DataFrame, store: Callable[[DataFrame], DataFrame], index: DataFrame | None = None
+) -> DataFrame:
     """As ``with_digests`` for distinct parts, and add their ``content``.
 
-    The parts are first looked up on keys alone, so only the files that hold them are read in full.
-    Their bytes then cross one shuffle, by message, which later windows over a message reuse.
+    Attachments in Parquet files are looked up in stored ``index_entries``, or else in a scan of their
+    keys, and only the row groups that hold a part are read. Any other frame is scanned once. The
+    bytes then cross one shuffle, by message, which later windows over a message reuse.
     """
-    attachments = located(attachments).select(*_PAYLOAD_KEY, "data", STORED_IN)
-    places = attachments.groupBy(*_PAYLOAD_KEY).agg(F.min(STORED_IN).alias(STORED_IN))
-    placed = store(parts.join(places, _PAYLOAD_KEY, "left"))
-    absent = placed.where(F.isnull(STORED_IN)).drop(STORED_IN)
-    payloads = stack(pruned_join(attachments, placed, _PAYLOAD_KEY), absent)
-    # A payload that is stored twice has met its part twice.
+    export, (parts, is_wanted) = ParquetFiles.behind(attachments), _stored_with_ranges(parts, store)
+    if export:
+        entries = index_entries(export.located()) if index is None else index
+        copies = entries.where(is_wanted).join(parts, _PAYLOAD_KEY).groupBy(*parts.columns)
+        found = export.fetch(copies.agg(F.min(STORED_IN).alias(STORED_IN)), _PAYLOAD_KEY, "data")
+    else:
+        found = attachments.select(*_PAYLOAD_KEY, "data").join(parts, _PAYLOAD_KEY)
+    # Every part also comes once without data, which stands if none was found.
     part = F.struct(*parts.columns)
-    previous = F.lag(part).over(Window.partitionBy("msg_id").orderBy(part))
-    single = payloads.withColumn("is_copy", part.eqNullSafe(previous)).where("NOT is_copy")
+    previous = F.lag(part).over(Window.partitionBy("msg_id").orderBy(part, F.isnull("data")))
+    single = stack(found, parts).withColumn("is_copy", part.eqNullSafe(previous)).where("NOT is_copy")
     return _decoded(single.drop("is_copy"))

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.mail.attachments import LANDED_ENDINGS
@@ -44,7 +44,7 @@ class Mailbox:
         knows its size, and need not shuffle the messages for it while it is small.
         """
         carried = self.messages.select("label_ids", F.explode("label_ids").alias("label_id"))
-        roles = carried.join(self._label_roles(), "label_id")
+        roles = carried.join(self.label_roles(), "label_id")
         resolved = roles.groupBy("label_ids").agg(
             F.min_by("etiqueta", "list_pos").alias("etiqueta"), F.bool_or("done").alias("done")
         )
@@ -56,7 +56,12 @@ class Mailbox:
         """The messages that belong to a listed branch and do not carry the done label."""
         return self.labelled(store).where("pending")
 
-    def _label_roles(self) -> DataFrame:
+    def surely_done(self) -> Column:
+        """Whether a message carries the first done label. That needs no join, and is nearly all of ``done``."""
+        first = self.labels.where(F.upper("name") == DONE_LABEL).select("id").orderBy("id").limit(1)
+        return F.array_contains("label_ids", first.scalar()).eqNullSafe(True)
+
+    def label_roles(self) -> DataFrame:
         """The labels that name a branch or mark mail done: ``label_id, list_pos, etiqueta, done``."""
         labels = self.labels.selectExpr("id AS label_id", "upper(name) AS name")
         branches = self.branches.selectExpr("*", "upper(etiqueta) AS name")

@@ -23,14 +23,24 @@ def _files_for(feed: Feed) -> Column:
     return F.when(F.array_size(files) > 0, files).otherwise(named(feed.fallback_names))
 
 
-def claims(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per attachment of labelled messages and feed whose name rule it meets."""
+def claiming_feeds(feeds: Sequence[Feed]) -> Column:
+    """The names of the feeds that want one of a message's ``attachments``."""
+    return F.array_compact(F.array(*(F.when(F.array_size(_files_for(feed)) > 0, feed.name) for feed in feeds)))
+
+
+def claims_on(listed: DataFrame, feeds: Sequence[Feed], *keep: str) -> DataFrame:
+    """One row per entry in the messages' ``attachments`` and feed whose name rule it meets."""
     per_feed = [
         record(feed=F.lit(feed.name), feed_no=F.lit(number), files=_files_for(feed))
         for number, feed in enumerate(feeds)
     ]
-    offered = with_attachment_list(messages).select("msg_id", "etiqueta", F.inline(F.array(*per_feed)))
-    return offered.select("msg_id", "etiqueta", "feed", "feed_no", F.inline("files")).distinct()
+    offered = listed.select("msg_id", "etiqueta", *keep, F.inline(F.array(*per_feed)))
+    return offered.select("msg_id", "etiqueta", *keep, "feed", "feed_no", F.inline("files"))
+
+
+def claims(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """``claims_on`` labelled messages as the export has them, copies included."""
+    return claims_on(with_attachment_list(messages), feeds).distinct()
 
 
 def with_reach(claimed: DataFrame) -> DataFrame:

@@ -1,23 +1,24 @@
 """From routed files to their feeds' tables. Lake and mail jobs, batch and stream, all end here."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.extract.rejects import rejected
 from tillbook.feeds import Feed
 from tillbook.operators.groups import stack
-from tillbook.plans.runs import Run, counter_rows, describe
+from tillbook.plans.runs import Run, counter_rows, describe, side_by_side
 from tillbook.storage.warehouse import Warehouse
 from tillbook.tables import FILE_LOG, REJECTS, SOURCE_FILE
 
 logger = logging.getLogger(__name__)
 
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class FeedLoad:
@@ -38,31 +39,32 @@ def file_outcomes(files: DataFrame, items: DataFrame) -> DataFrame:
         "reject IS NULL AS is_accepted",
         "CASE WHEN reject.is_error THEN reject.reason END AS error",
     )
+    noted = [name for name in ("size", "received_hour") if name in files.columns]
     return (
-        stack(verdicts, files.selectExpr(*SOURCE_FILE))
+        stack(verdicts, files.selectExpr(*SOURCE_FILE, *noted))
         .groupBy(*SOURCE_FILE)
         .agg(
             F.expr("if(count(error) > 0, 'failed', 'read') AS outcome"),
             F.expr("count_if(is_accepted) AS n_rows"),
             F.expr("count_if(NOT is_accepted) AS n_rejects"),
-            F.expr("max(error) AS error"),
+            *(F.expr(f"max({name}) AS {name}") for name in ("error", *noted)),
         )
     )
 
 
 def load_feed(
-    files: DataFrame, feed: Feed, warehouse: Warehouse, run: Run, unread: DataFrame | None = None
+    files: DataFrame, feed: Feed, warehouse: Warehouse, run: Run, with_content: Fetch | None = None
 ) -> FeedLoad:
     """Parse and write the files once, and commit their rows, their rejects and their log together.
 
-    ``unread`` holds ready log entries for further files, which the caller has passed over.
+    Files that lack their ``content`` get it from ``with_content``.
     """
     totals = Observation()
+    contents = (with_content(files) if with_content else files).selectExpr(*SOURCE_FILE, "content")
     with warehouse.batch() as batch:
-        rows_loaded, items = batch.write_split(feed.table, run.stamp(feed.parse(files)), "reject")
+        rows_loaded, items = batch.write_split(feed.table, run.stamp(feed.parse(contents)), "reject")
         items = items.withColumn("feed", F.lit(feed.name))
-        log = file_outcomes(files, items)
-        log = (log if unread is None else stack(log, unread)).observe(
+        log = file_outcomes(files, items).observe(
             totals,
             F.expr("count_if(outcome = 'read') AS files_read"),
             F.expr("count(error) AS files_failed"),
@@ -82,26 +84,19 @@ def load_feeds(
     feeds: Sequence[Feed],
     warehouse: Warehouse,
     run: Run,
-    unread: DataFrame | None = None,
+    with_content: Fetch | None = None,
 ) -> dict[str, FeedLoad]:
     """Load files that are staged by feed. The feeds run side by side, and fail on their own."""
 
     def load(feed: Feed) -> FeedLoad:
-        is_own = F.col("feed") == feed.name
-        own_unread = None if unread is None else unread.where(is_own)
         try:
-            return load_feed(files.where(is_own), feed, warehouse, run, own_unread)
+            return load_feed(files.where(F.col("feed") == feed.name), feed, warehouse, run, with_content)
         except Exception as failure:
             logger.exception("%s could not be loaded", feed.table.name)
             return FeedLoad(error=describe(failure))
 
-    with ThreadPoolExecutor(max(len(feeds), 1)) as pool:
-        # Each thread needs its own copy of the caller's job properties.
-        started = {
-            feed.name: pool.submit(inheritable_thread_target(warehouse.spark)(load), feed)
-            for feed in feeds
-        }
-    return {name: future.result() for name, future in started.items()}
+    loads = side_by_side(warehouse.spark, [partial(load, feed) for feed in feeds])
+    return {feed.name: own for feed, own in zip(feeds, loads, strict=True)}
 
 
 def count_by_feed(name: str, feeds: Sequence[Feed], condition: str = "true") -> Column:
@@ -110,10 +105,10 @@ def count_by_feed(name: str, feeds: Sequence[Feed], condition: str = "true") ->
     return F.expr(f"map({counts}) AS {name}")
 
 
-def load_errors(loads: Mapping[str, FeedLoad], warehouse: Warehouse, run: Run) -> DataFrame:
-    """``source, error`` for each file that failed in the run, and each table that did."""
+def load_errors(loads: Mapping[str, FeedLoad], warehouse: Warehouse, run: Run, since: int) -> DataFrame:
+    """``source, error`` for each file and each table that failed in a run, which began ``since`` a commit."""
     source = F.concat_ws(": ", F.nullif("gmail_msg_id", F.lit("")), "filename")
-    failed = run.own(warehouse.read(FILE_LOG)).where(F.isnotnull("error"))
+    failed = run.own(warehouse.read(FILE_LOG, since=since)).where(F.isnotnull("error"))
     files = failed.select(source.alias("source"), "error")
     tables = [{"source": name, "error": load.error} for name, load in loads.items() if load.error]
     return stack(files, counter_rows(warehouse.spark, tables)) if tables else files

@@ -1,4 +1,4 @@
-"""Rewriting stored tables: into fewer files, or from their source files under new rules."""
+"""Laying stored data out anew: into fewer files, by feed and day, or from source files under new rules."""
 
 import logging
 from collections.abc import Sequence
@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import feeds
-from tillbook.extract.rejects import accepted
+from tillbook.extract.rejects import accepted, rejected
 from tillbook.extract.tenders import KNOWN_TENDERS
 from tillbook.lake import as_source_files, classify
 from tillbook.operators.groups import stack
-from tillbook.operators.pruning import STORED_IN
 from tillbook.plans.feed_loads import file_outcomes
 from tillbook.plans.runs import Run
 from tillbook.sources.lakes import Lake, as_lake
+from tillbook.sources.parquet_files import STORED_IN
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Batch, Snapshot, Table, Warehouse
-from tillbook.tables import FILE_LOG
+from tillbook.tables import DIVIDED_LAKE, FILE_LOG, REJECTS
 
 logger = logging.getLogger(__name__)
 
@@ -44,12 +44,25 @@ def compact_table(warehouse: Warehouse, table: Table) -> Compaction:
     return report
 
 
+def divide_lake(lake: DataFrame | Lake, warehouse: Warehouse) -> int:
+    """Copy the lake's files that ``DIVIDED_LAKE`` lacks into it, by feed and day, and count them.
+
+    A load from that table opens only the folders that hold a new file, and stages no content.
+    """
+    lake = as_lake(lake)
+    listed = lake.listing.select("path", "updated_at", STORED_IN)
+    with Staging(warehouse.spark) as staging:
+        new = lake.with_content(staging.write(listed.join(warehouse.read(DIVIDED_LAKE), "path", "left_anti")))
+        files = classify(new, feeds.ALL_LAKE_FEEDS).withColumn("size", F.octet_length("content"))
+        return warehouse.append(DIVIDED_LAKE, files)
+
+
 def _replace_files(batch: Batch, old: Snapshot, filenames: DataFrame, rows: DataFrame) -> None:
     """Put rows in place of all that come from some files. Batches that hold none are not touched."""
     stored_files = old.stored(old.live).select("batch", "filename").distinct()
     holding = stored_files.join(filenames, "filename", "left_semi")
     touched = [row["batch"] for row in holding.select("batch").distinct().collect()]
-    batch.rewrite(old, touched, stack(old.stored(touched).join(filenames, "filename", "left_anti"), rows))
+    batch.rewrite(old, touched, stack(old.current(touched).join(filenames, "filename", "left_anti"), rows))
 
 
 def replay_journals(
@@ -60,8 +73,9 @@ def replay_journals(
 ) -> int:
     """Parse all the lake's journals again, loaded or not, and count the rows that they now give.
 
-    These replace every stored invoice and credit note whose ``filename`` is one of the journals'
-    paths, all in one commit. Other rows stay as they are, so a replay can safely be repeated.
+    Every stored invoice, credit note, reject and log entry whose ``filename`` is one of the journals'
+    paths is replaced, all in one commit. Other rows stay as they are, so a replay can safely be
+    repeated, as it must be if it ends in a ``Conflict`` with another rewrite.
     """
     lake, run = as_lake(lake), run or Run()
     by_feed = [(feed, F.col("feed") == feed.name) for feed in _JOURNAL_FEEDS]
@@ -69,11 +83,14 @@ def replay_journals(
     journals = classify(lake.listing).where(is_journal).select("path", "feed", "etiqueta", STORED_IN)
     with Staging(warehouse.spark) as staging, warehouse.batch() as batch:
         journals = staging.write(journals)
-        files = staging.write(as_source_files(lake.with_content(journals), "content"), ["feed"])
-        parsed = (feed.parse(files.where(is_own), tenders=tenders) for feed, is_own in by_feed)
+        fetched = as_source_files(lake.with_content(journals), "content", F.octet_length("content").alias("size"))
+        files = staging.write(fetched, ["feed"])
+        parsed = (feed.parse(files.drop("size").where(is_own), tenders=tenders) for feed, is_own in by_feed)
         items = staging.write(stack(*parsed).drop("tenders"), ["feed"])
         rows = run.stamp(accepted(items))
-        for feed, is_own in by_feed:
-            _replace_files(batch, warehouse.snapshot(feed.table), files.select("filename"), rows.where(is_own))
-        batch.write(FILE_LOG, run.stamp(file_outcomes(files, items)))
+        replacements = {feed.table: rows.where(is_own) for feed, is_own in by_feed}
+        replacements[REJECTS] = run.stamp(rejected(items, feeds.INVOICES.position))
+        replacements[FILE_LOG] = run.stamp(file_outcomes(files, items))
+        for table, own in replacements.items():
+            _replace_files(batch, warehouse.snapshot(table), files.select("filename"), own)
         return rows.count()

@@ -1,23 +1,121 @@
-"""Sparing a run the mail that earlier runs have finished."""
+"""The mail that is not finished, kept so that a run's cost follows it and not the mailbox's history.
 
+A file of the export is read once, by the first run that meets it. What the jobs need of its unfinished
+messages goes to the table ``open_mail``, and the file to a manifest, in one commit. Each later run
+takes that table, drops what has been marked since, and adds the files that are new. Of those, only
+the messages without a mark are read in full.
+"""
+
+import hashlib
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillbook.feeds import Feed
+from tillbook.mail.attachments import with_attachment_list
+from tillbook.mail.headers import BANK_SENDERS, with_headers
 from tillbook.mail.mailbox import Mailbox
-from tillbook.operators.pruning import STORED_IN, located, pruned_join
+from tillbook.mail.routing import claiming_feeds
+from tillbook.operators.groups import stack
+from tillbook.operators.rows import record
+from tillbook.plans.mail_history import MailHistory, received_hour
+from tillbook.plans.manifests import file_changes
+from tillbook.sources.parquet_files import ParquetFiles
 from tillbook.storage.scratch import Staging
+from tillbook.storage.warehouse import Snapshot, Table, Warehouse
+from tillbook.tables import MAIL_MARKS, MESSAGE_FILES, OPEN_MAIL
+
+_FACTS = ("label_ids", "received_at", "written_on", "banco", "attachments", "nodes")
+
+
+def _summarised(messages: DataFrame, mailbox: Mailbox, *keep: str) -> DataFrame:
+    """The messages that have attachments or come from a bank. Only the latter keep their bodies."""
+    from_bank = F.isnotnull("banco")
+    dated = with_headers(messages.where(~mailbox.surely_done()), date.min, mailbox.bank_senders)
+    listed = with_attachment_list(dated, bodies=from_bank).where(from_bank | (F.size("attachments") > 0))
+    bodies = F.transform("nodes", lambda node: record(**{own: node[own] for own in ("part_no", "mime_type", "data")}))
+    facts = {"written_on": F.when(F.col("date_ok"), F.col("msg_date")), "nodes": F.when(from_bank, bodies)}
+    return listed.withColumns(facts).select("msg_id", *_FACTS, *keep)
+
+
+def _marks_on(messages: DataFrame, marks: Snapshot) -> DataFrame:
+    """A message may be exported again long after it was marked."""
+    return MailHistory(messages.selectExpr("id AS msg_id", "received_at")).of(marks)
+
+
+def _unfinished(mail: DataFrame, marks: DataFrame, mailbox: Mailbox, by_feeds: Sequence[Feed]) -> DataFrame:
+    """One shuffle merges the copies of a message, resolves its labels and applies its marks."""
+    labelled = mail.withColumn("label_id", F.explode("label_ids")).join(mailbox.label_roles(), "label_id", "left")
+    marked = marks.selectExpr("msg_id", "feed", "feed IS NULL AS done", "string(NULL) AS file")
+    earlier_feeds = F.first("marked_by", True) if "marked_by" in mail.columns else F.lit(None)
+    merged = (
+        stack(labelled, marked)
+        .groupBy("msg_id")
+        .agg(
+            *(F.first(name, True).alias(name) for name in _FACTS),
+            F.min_by("etiqueta", "list_pos").alias("etiqueta"),
+            F.array_union(F.collect_set("feed"), F.coalesce(earlier_feeds, F.array())).alias("marked_by"),
+            F.collect_set("file").alias("files"),
+            F.count_if("done").alias("done"),
+        )
+    )
+    if by_feeds:
+        is_open = F.size(F.array_except(claiming_feeds(by_feeds), "marked_by")) > 0
+    else:
+        is_open = F.size("marked_by") == 0
+    return merged.where(F.isnotnull("label_ids") & (F.col("done") == 0) & is_open).drop("done")
+
+
+def _own_tables(mailbox: Mailbox, by_feeds: Sequence[Feed]) -> tuple[Table, Table]:
+    """Jobs that mean different things by unfinished each keep their own open mail and manifest."""
+    if mailbox.bank_senders == BANK_SENDERS and not by_feeds:
+        return OPEN_MAIL, MESSAGE_FILES
+    senders = [(bank, *addresses) for bank, addresses in mailbox.bank_senders.items()]
+    rules = [(feed.name, feed.names, feed.fallback_names) for feed in by_feeds]
+    digest = hashlib.sha256(repr((senders, rules)).encode()).hexdigest()[:12]
+    return tuple(replace(table, name=f"{table.name}_{digest}") for table in (OPEN_MAIL, MESSAGE_FILES))
+
+
+def _carried_forward(
+    export: ParquetFiles, mailbox: Mailbox, warehouse: Warehouse, staging: Staging, by_feeds: Sequence[Feed]
+) -> DataFrame:
+    table, manifest = _own_tables(mailbox, by_feeds)
+    before, marks, applied = warehouse.snapshot(table), warehouse.snapshot(MAIL_MARKS), warehouse.cursor(table.name)
+    mail = before.since(0).select("msg_id", *_FACTS, "marked_by", F.explode("files").alias("file"))
+    new_marks = marks.since(applied)
+    with warehouse.batch() as batch:
+        new_rows, gone = file_changes(export, warehouse.snapshot(manifest), batch)
+        if gone is not None:
+            mail = mail.join(gone, "file", "left_anti")
+        if new_rows is not None:
+            if marks.live:
+                new_marks = stack(new_marks, _marks_on(new_rows, marks))
+                closed = new_marks.where("feed IS NULL" if by_feeds else "true").selectExpr("msg_id AS id")
+                unmarked = new_rows.drop("payload").where(~mailbox.surely_done()).join(closed, "id", "left_anti")
+                new_rows = export.fetch(unmarked, ["id"], "payload")
+            mail = stack(mail, _summarised(new_rows, mailbox, "file"))
+        unfinished = _unfinished(mail, new_marks, mailbox, by_feeds)
+        if not batch.written and not marks.batches_since(applied):
+            return staging.write(unfinished)
+        batch.rewrite(before, before.live, unfinished)
+        batch.cursors[table.name] = marks.commit_no
+    return warehouse.read(table)
 
 
-def open_messages(mailbox: Mailbox, marks: DataFrame | None, staging: Staging) -> DataFrame:
-    """The pending messages whose ``msg_id`` is not among the ``marks``, if there are any.
+def pending_mail(mailbox: Mailbox, warehouse: Warehouse, staging: Staging, by_feeds: Sequence[Feed] = ()) -> DataFrame:
+    """Each unfinished message of the mailbox's branches, stored as in ``OPEN_MAIL``, with its ``received_hour``.
 
-    Done marks do not change the export, so every run meets old mail again. It is ruled out on ids
-    alone, and only the files of the export that hold open mail are read in full.
+    Any done mark finishes a message, or if ``by_feeds`` are given, one from each that has a file in
+    it. Messages that are not a plain read of Parquet files, such as a stream's, are read as they
+    are given, and nothing is kept of them.
     """
-    if marks is None:
-        return mailbox.pending(staging.write)
-    messages = located(mailbox.messages)
-    pending = replace(mailbox, messages=messages).pending(staging.write).select("id", "etiqueta", STORED_IN)
-    unmarked = pending.join(marks.selectExpr("msg_id AS id"), "id", "left_anti").dropDuplicates(["id"])
-    return pruned_join(messages, staging.write(unmarked), ["id"])
+    export = ParquetFiles.behind(mailbox.messages)
+    if export:
+        mail = _carried_forward(export, mailbox, warehouse, staging, by_feeds)
+    else:
+        marks = _marks_on(mailbox.messages, warehouse.snapshot(MAIL_MARKS))
+        mail = staging.write(_unfinished(_summarised(mailbox.messages, mailbox), marks, mailbox, by_feeds))
+    return mail.where(F.isnotnull("etiqueta")).drop("files").withColumn("received_hour", received_hour())

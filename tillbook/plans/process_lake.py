@@ -19,10 +19,10 @@ from tillbook.lake import (
 )
 from tillbook.operators.groups import stack
 from tillbook.operators.lookup import salted_lookup
-from tillbook.operators.pruning import STORED_IN
 from tillbook.plans.feed_loads import FeedLoad, count_by_feed, load_errors, load_feeds
 from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run
 from tillbook.sources.lakes import Lake, as_lake
+from tillbook.sources.parquet_files import STORED_IN
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
 from tillbook.tables import FILE_HASHES, FILE_LOG, LAKE_RUNS
@@ -64,28 +64,34 @@ def load_new_files(
     feeds: Sequence[Feed],
     warehouse: Warehouse,
     run: Run,
-    log_skipped: bool = False,
+    log_unread: bool = False,
 ) -> tuple[dict[str, FeedLoad], dict[str, int]]:
-    """Load the files that ``decisions`` does not skip. Returns, by feed, its load and its skips.
+    """Load the files that ``decisions`` gives a feed and does not skip. Returns, by feed, its load and its skips.
 
-    Only the new files are fetched, once, however many feeds there are. They are staged by feed,
-    so that each feed reads only its own.
+    Only the new files are fetched, once, however many feeds there are. Where the lake lies by feed,
+    each feed reads its own straight from there; otherwise they are first staged by feed.
     """
-    seen = Observation()
+    seen, is_new = Observation(), F.expr("feed IS NOT NULL AND NOT skipped")
     counted = decisions.observe(
-        seen, count_by_feed("new", feeds, "NOT skipped"), count_by_feed("old", feeds, "skipped")
+        seen,
+        count_by_feed("new", feeds, "NOT skipped"),
+        count_by_feed("old", feeds, "skipped"),
+        F.count_if(~is_new).alias("unread"),
     )
     loads = dict.fromkeys((feed.name for feed in feeds), FeedLoad())
     with Staging(warehouse.spark) as staging:
         decided = staging.write(counted).withColumn("etiqueta", branch_of("path"))
-        new, old = seen.get["new"], seen.get["old"]
-        busy = [feed for feed in feeds if new[feed.name] or (log_skipped and old[feed.name])]
-        if busy:
-            chosen = decided.where("NOT skipped").select("path", "feed", "etiqueta", STORED_IN)
-            files = staging.write(as_source_files(lake.with_content(chosen), "content"), ["feed"])
-            skipped = as_source_files(decided.where("skipped"), F.expr("'skipped' AS outcome"))
-            loads |= load_feeds(files, busy, warehouse, run, skipped if log_skipped else None)
-    return loads, old
+        decided = as_source_files(decided, *decided.drop("feed", "etiqueta").columns)
+        if log_unread and seen.get["unread"]:
+            outcome = F.when(F.col("skipped"), "skipped").otherwise("ignored")
+            warehouse.append(FILE_LOG, run.stamp(decided.where(~is_new).withColumn("outcome", outcome)))
+        busy, chosen = [feed for feed in feeds if seen.get["new"][feed.name]], decided.where(is_new)
+        if lake.lies_by_feed:
+            loads |= load_feeds(chosen, busy, warehouse, run, lake.with_content)
+        elif busy:
+            files = lake.with_content(chosen).withColumn("size", F.octet_length("content"))
+            loads |= load_feeds(staging.write(files, ["feed"]), busy, warehouse, run)
+    return loads, seen.get["old"]
 
 
 def process_lake(
@@ -108,8 +114,7 @@ def process_lake(
     same bytes under that name; the latter suits exports that always carry the same name.
     """
     wanted = select_feeds(feeds, [tipo] if tipo else [])
-    run = run or Run()
-    lake = as_lake(lake)
+    lake, run, start = as_lake(lake), run or Run(), warehouse.commit_no()
     scoped = in_scope(lake.listing, etiqueta, fecha)
     if tipo:
         scoped = scoped.where(feed_of("path", feeds).isin([feed.name for feed in wanted]))
@@ -137,6 +142,6 @@ def process_lake(
         warehouse,
         LAKE_RUNS,
         counter_rows(warehouse.spark, counters),
-        load_errors(loads, warehouse, run),
+        load_errors(loads, warehouse, run, start),
         ok=not any(load.files_failed or load.error for load in loads.values()),
     )

@@ -2,11 +2,15 @@
 
 import logging
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import cached_property
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +57,14 @@ def describe(failure: Exception) -> str:
     return f"{type(failure).__name__}: {failure}"
 
 
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
+    """Run independent steps at once, so that their Spark jobs share the cluster, and give their results."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        # Each thread needs its own copy of the caller's job properties.
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def counter_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """A few counters, already known, as a frame."""
     return spark.createDataFrame(pa.Table.from_pylist(rows))
@@ -61,10 +73,12 @@ def counter_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
 def finish_run(
     run: Run, warehouse: Warehouse, table: Table, counters: DataFrame, errors: DataFrame, ok: bool
 ) -> RunReport:
-    """Store the run's counters, with its id, status and duration, and hand back its report."""
+    """Store the run's counters, with its id, status and duration, tidy up, and hand back its report."""
     status = "OK" if ok else "PARCIAL"
     duration_s = (datetime.now(UTC) - run.started_at).total_seconds()
     result = {"status": F.lit(status), "duracion_s": F.lit(duration_s)}
-    warehouse.append(table, run.stamp(counters).withColumns(result).coalesce(1))
+    with warehouse.batch() as batch:
+        stored = batch.write_and_read(table, run.stamp(counters).withColumns(result).coalesce(1))
+    warehouse.tidy()
     logger.info("%s: run %s ended %s after %.1f s", table.name, run.run_id, status, duration_s)
-    return RunReport(run.run_id, status, duration_s, run.own(warehouse.read(table)), errors)
+    return RunReport(run.run_id, status, duration_s, stored, errors)

@@ -1,6 +1,8 @@
 """Mail to tables: load the attachments of pending mail without passing through the lake."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,16 +11,17 @@ from pyspark.sql import functions as F
 from tillbook.feeds import MAIL_FEEDS, Feed, select_feeds
 from tillbook.mail.attachments import fetch
 from tillbook.mail.mailbox import Mailbox
-from tillbook.mail.routing import as_source_files, claims, with_reach
-from tillbook.operators.groups import stack
+from tillbook.mail.routing import as_source_files, claims_on, with_reach
+from tillbook.plans.attachment_index import updated_index
 from tillbook.plans.feed_loads import FeedLoad, count_by_feed, load_errors, load_feeds
-from tillbook.plans.open_mail import open_messages
-from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run
+from tillbook.plans.open_mail import pending_mail
+from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run, side_by_side
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
 from tillbook.tables import FILE_LOG, MAIL_MARKS, SOURCE_FILE, SYNC_RUNS
 
-_MARK = ["msg_id", "feed"]
+# The commit up to which every attachment in the file log has its done mark.
+_MARKED_UP_TO = "sync_mail.marked"
 
 
 class Take(Enum):
@@ -32,28 +35,14 @@ class Take(Enum):
     ALL_FEEDS = "all"
 
 
-def _loaded_attachments(warehouse: Warehouse) -> DataFrame:
-    log = warehouse.read(FILE_LOG).withColumnRenamed("gmail_msg_id", "msg_id")
-    return log.where("part_no IS NOT NULL AND outcome != 'unfetched'")
-
-
 def _open_claims(
     mailbox: Mailbox, warehouse: Warehouse, feeds: Sequence[Feed], take: Take, staging: Staging
 ) -> DataFrame:
-    """The claims on pending mail that still matter; ``closed`` ones only decide who comes first.
-
-    A logged attachment counts as a mark, since a run may have stopped before writing its marks.
-    """
-    marks = stack(warehouse.read(MAIL_MARKS).select(_MARK), _loaded_attachments(warehouse).select(_MARK))
-    whole = marks if take is Take.FIRST_FEED else marks.where(F.isnull("feed"))
-    any_marks = warehouse.has(MAIL_MARKS) or warehouse.has(FILE_LOG)
-    claimed = claims(open_messages(mailbox, whole if any_marks else None, staging), feeds)
-    if take is Take.LATER_FEEDS:
-        closed = marks.distinct().withColumn("closed", F.lit(True))
-        return claimed.join(closed, _MARK, "left").withColumn("closed", F.isnotnull("closed"))
-    if take is Take.ALL_FEEDS:
-        claimed = claimed.join(marks, _MARK, "left_anti")
-    return claimed.withColumn("closed", F.lit(False))
+    """The claims on pending mail that still matter; ``closed`` ones only decide who comes first."""
+    mail = pending_mail(mailbox, warehouse, staging, () if take is Take.FIRST_FEED else feeds)
+    claimed = claims_on(mail, feeds, "received_hour", "marked_by")
+    claimed = claimed.withColumn("closed", F.array_contains("marked_by", F.col("feed"))).drop("marked_by")
+    return claimed if take is Take.LATER_FEEDS else claimed.where("NOT closed")
 
 
 def _is_taken(take: Take) -> Column:
@@ -67,30 +56,52 @@ def _unfetched(files: DataFrame) -> DataFrame:
     return files.where("at_fault").selectExpr(*SOURCE_FILE, "'unfetched' AS outcome", "status || ' data' AS error")
 
 
-def load_attachments(
+def _load_attachments(
     mailbox: Mailbox, warehouse: Warehouse, feeds: Sequence[Feed], take: Take, run: Run
 ) -> dict[str, FeedLoad]:
     """Write the rows of pending attachments, but no marks yet."""
-    loads = dict.fromkeys((feed.name for feed in feeds), FeedLoad())
+    loads, seen = dict.fromkeys((feed.name for feed in feeds), FeedLoad()), Observation()
     with Staging(warehouse.spark) as staging:
-        claimed = _open_claims(mailbox, warehouse, feeds, take, staging)
-        routes = with_reach(fetch(claimed, mailbox.attachments, staging.write)).where(_is_taken(take))
-        seen = Observation()
-        sources = as_source_files(routes, "fetched", "at_fault", "status")
-        files = staging.write(sources.observe(seen, count_by_feed("files", feeds)), ["feed"])
-        counts = seen.get["files"]
-        busy = [feed for feed in feeds if counts[feed.name]]
-        fetched = files.where("fetched").drop("fetched", "at_fault", "status")
-        return loads | load_feeds(fetched, busy, warehouse, run, _unfetched(files))
-
-
-def mark_loaded(warehouse: Warehouse, feeds: Sequence[Feed], run: Run) -> dict[str, int]:
-    """Give a done mark to every message and feed whose rows are stored; count them by feed."""
-    unmarked = _loaded_attachments(warehouse).join(warehouse.read(MAIL_MARKS), _MARK, "left_anti")
-    marks = unmarked.groupBy(*_MARK, "etiqueta").agg(F.count("*").alias("files"))
-    seen = Observation()
-    warehouse.append(MAIL_MARKS, run.stamp(marks).observe(seen, count_by_feed("marks", feeds)))
-    return seen.get["marks"]
+        steps = (
+            lambda: _open_claims(mailbox, warehouse, feeds, take, staging),
+            lambda: updated_index(mailbox.attachments, warehouse),
+        )
+        claimed, index = side_by_side(warehouse.spark, steps)
+        routes = with_reach(fetch(claimed, mailbox.attachments, staging.write, index)).where(_is_taken(take))
+        sources = as_source_files(routes, "size", "received_hour", "fetched", "at_fault", "status")
+        counts = count_by_feed("files", feeds, "fetched"), count_by_feed("faults", feeds, "at_fault")
+        files = staging.write(sources.observe(seen, *counts), ["feed"])
+        fetched, faults = seen.get["files"], seen.get["faults"]
+        if any(faults.values()):
+            warehouse.append(FILE_LOG, run.stamp(_unfetched(files)))
+        loads |= load_feeds(files.where("fetched"), [feed for feed in feeds if fetched[feed.name]], warehouse, run)
+    return {name: replace(load, files_failed=load.files_failed + faults[name]) for name, load in loads.items()}
+
+
+def _mark_loaded(warehouse: Warehouse, feeds: Sequence[Feed], run: Run) -> Counter[str]:
+    """Give a done mark to every message and feed whose rows are stored; count them by feed.
+
+    A cursor is committed with the marks, so only what the log has gained since the last ones is read.
+    """
+    since, log = warehouse.cursor(_MARKED_UP_TO), warehouse.snapshot(FILE_LOG)
+    if not log.batches_since(since):
+        return Counter()
+    loaded = log.since(since).where("part_no IS NOT NULL AND outcome != 'unfetched'")
+    messages = loaded.groupBy(F.col("gmail_msg_id").alias("msg_id"), "feed", "etiqueta", "received_hour")
+    marks, seen = run.stamp(messages.agg(F.count("*").alias("files"))), Observation()
+    with warehouse.batch() as batch:
+        batch.write(MAIL_MARKS, marks.observe(seen, count_by_feed("marks", feeds)))
+        batch.cursors[_MARKED_UP_TO] = log.commit_no
+    return Counter(seen.get["marks"])
+
+
+def sync_once(
+    mailbox: Mailbox, warehouse: Warehouse, feeds: Sequence[Feed], take: Take, run: Run
+) -> tuple[dict[str, FeedLoad], Counter[str]]:
+    """Rows and then marks, each counted by feed. The marks that a stopped run still owes come first."""
+    owed = _mark_loaded(warehouse, feeds, run)
+    loads = _load_attachments(mailbox, warehouse, feeds, take, run)
+    return loads, owed + _mark_loaded(warehouse, feeds, run)
 
 
 def sync_mail(
@@ -109,9 +120,8 @@ def sync_mail(
     load those too, or only those.
     """
     wanted = select_feeds(feeds, modulos)
-    run = run or Run()
-    loads = load_attachments(mailbox, warehouse, wanted, take, run)
-    marked = mark_loaded(warehouse, wanted, run)
+    run, start = run or Run(), warehouse.commit_no()
+    loads, marked = sync_once(mailbox, warehouse, wanted, take, run)
     counters = [
         {
             "feed": name,
@@ -128,6 +138,6 @@ def sync_mail(
         warehouse,
         SYNC_RUNS,
         counter_rows(warehouse.spark, counters),
-        load_errors(loads, warehouse, run),
+        load_errors(loads, warehouse, run, start),
         ok=not any(row["errores"] or row["load_error"] for row in counters),
     )

@@ -10,10 +10,11 @@ from tillbook.operators.groups import stack
 from tillbook.plans import process_lake as job
 from tillbook.plans.drills import restart_drill
 from tillbook.plans.feed_loads import load_feed
+from tillbook.plans.maintenance import divide_lake
 from tillbook.queries.common import new_run, new_warehouse, read_lake
-from tillbook.reports.intake import stored_rows
+from tillbook.reports.intake import folders_to_load, stored_rows
 from tillbook.sources.inputs import read_input
-from tillbook.tables import LAKE_RUNS, REJECTS
+from tillbook.tables import DIVIDED_LAKE, LAKE_RUNS, REJECTS
 
 # Requests of widening scope, as an operator catching up on a backlog would make them.
 CATCH_UP_REQUESTS = (
@@ -85,6 +86,19 @@ def process_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.process_lake(lake, new_warehouse(spark), ledger).counters.select(_COUNTERS)
 
 
+def process_divided_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the lake out by feed and day, and run ``process_lake`` on that, opening only folders with new files."""
+    (lake, ledger), warehouse = _lake_and_ledger(spark, data_dir), new_warehouse(spark)
+    divide_lake(lake, warehouse)
+    return job.process_lake(warehouse.read(DIVIDED_LAKE), warehouse, ledger).counters.select(_COUNTERS)
+
+
+def lake_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day of the lake, how many of its files and bytes the next load has to read."""
+    lake, ledger = _lake_and_ledger(spark, data_dir)
+    return folders_to_load(lake.withColumn("size", F.octet_length("content")), ledger)
+
+
 def process_lake_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``process_lake``, but files are new by their bytes, so fixed-name exports load too."""
     lake, ledger = _lake_and_ledger(spark, data_dir)

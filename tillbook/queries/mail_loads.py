@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import feeds
 from tillbook.feeds import LAKE_FEEDS, MAIL_FEEDS, Feed
-from tillbook.mail.attachments import ALL_ENDINGS
+from tillbook.mail.attachments import ALL_ENDINGS, fetch
 from tillbook.mail.mailbox import Mailbox
 from tillbook.operators.groups import stack
+from tillbook.plans import all_routes
 from tillbook.plans import ingest_mail as ingest
 from tillbook.plans import sync_mail as sync
+from tillbook.plans.attachment_index import updated_index
 from tillbook.plans.drills import WarehouseWithOutage, restart_drill
+from tillbook.plans.open_mail import pending_mail
 from tillbook.plans.process_lake import process_lake
-from tillbook.queries.common import new_run, new_warehouse, read_mailbox
+from tillbook.queries.common import RUN_DATE, new_run, new_warehouse, read_mailbox
 from tillbook.reports import intake
 from tillbook.sources.inputs import read_input
+from tillbook.storage.scratch import Staging
+from tillbook.storage.warehouse import Warehouse
 from tillbook.tables import LANDED_FILES, MAIL_MARKS, REJECTS, ZELLE_PAYMENTS
 
 
@@ -31,7 +36,7 @@ def load_transfer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load pending bank-transfer alerts into the payments table."""
     warehouse = new_warehouse(spark)
     ingest.load_transfer_alerts(read_mailbox(spark, data_dir), warehouse, new_run())
-    return warehouse.read(ZELLE_PAYMENTS)
+    return warehouse.read(ZELLE_PAYMENTS).drop("received_hour")
 
 
 def ingest_mail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +174,33 @@ def quarantine_mail_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(REJECTS).selectExpr(
         "feed", "gmail_msg_id AS msg_id", "part_no", "filename", "item_no", "level", "reason"
     )
+
+
+def run_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync, ingest and load the lake on one warehouse, twice over, and count each source's rows by route."""
+    lake, ledger = (read_input(spark, data_dir, name) for name in ("lake_objects", "load_ledger"))
+    mailbox, warehouse = read_mailbox(spark, data_dir), new_warehouse(spark)
+    for _ in range(2):
+        all_routes.run_all_routes(mailbox, lake, warehouse, ledger, RUN_DATE)
+    return intake.rows_by_route(warehouse)
+
+
+def _pending_payloads(mailbox: Mailbox, warehouse: Warehouse) -> DataFrame:
+    staging = Staging(warehouse.spark)
+    mail = pending_mail(mailbox, warehouse, staging)
+    parts = mail.selectExpr("msg_id", "etiqueta", "received_at", "inline(attachments)")
+    return fetch(parts, mailbox.attachments, staging.write, updated_index(mailbox.attachments, warehouse))
+
+
+def pending_attachment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the export's attachments, and fetch through that index only those of pending mail."""
+    payloads = _pending_payloads(read_mailbox(spark, data_dir), new_warehouse(spark))
+    return payloads.select("msg_id", "part_no", "etiqueta", "filename", "status", "size", "sha256")
+
+
+def mail_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mail that is still pending after a sync and an ingest, and so is tried in every run, with the cause."""
+    mailbox, warehouse = read_mailbox(spark, data_dir), new_warehouse(spark)
+    sync.sync_mail(mailbox, warehouse)
+    ingest.ingest_mail(mailbox, read_input(spark, data_dir, "lake_objects"), warehouse, run=new_run())
+    return intake.backlog_causes(_pending_payloads(mailbox, warehouse), mailbox.landed_endings)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillbook.extract.receipts import identify_receipts
 from tillbook.extract.rejects import accepted
 from tillbook.extract.tenders import stored_tenders
-from tillbook.feeds import LAKE_FEEDS, MAIL_FEEDS, Feed
+from tillbook.feeds import LAKE_FEEDS, MAIL_FEEDS, SETTLEMENTS, Feed
 from tillbook.functions.amounts import sum_cents
-from tillbook.lake import day_close_reports, feed_of, journals
+from tillbook.functions.paths import has_ending
+from tillbook.lake import day_close_reports, decide_by_name, feed_of, journals
 from tillbook.mail.attachments import lake_bound, with_attachment_list, with_digests
 from tillbook.mail.headers import with_headers
 from tillbook.mail.mailbox import Mailbox
@@ -75,15 +76,57 @@ def stored_rows(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def rows_per_file(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
-    """Each logged file with its last ``outcome`` and the ``n_rows`` that its table really holds."""
-    log = warehouse.read(FILE_LOG).select(*SOURCE_FILE, "outcome", "processed_at")
+    """Each logged file with its last ``size`` and ``outcome``, and the ``n_rows`` that its table really holds."""
+    log = warehouse.read(FILE_LOG).select(*SOURCE_FILE, "size", "outcome", "processed_at")
+    last = (F.max_by(name, "processed_at").alias(name) for name in ("size", "outcome"))
     return (
         stack(log, stored_rows(warehouse, feeds))
         .groupBy(*SOURCE_FILE)
-        .agg(F.max_by("outcome", "processed_at").alias("outcome"), F.count("n_rows").alias("n_rows"))
+        .agg(*last, F.count("n_rows").alias("n_rows"))
     )
 
 
+def rows_by_route(warehouse: Warehouse) -> DataFrame:
+    """The ``n_rows`` stored from each file and message, with the ``route`` that they came by."""
+    files = stored_rows(warehouse, (*MAIL_FEEDS, SETTLEMENTS))
+    routed = files.withColumn("route", F.when(F.isnull("part_no"), "process").otherwise("sync"))
+    alerts = warehouse.read(ZELLE_PAYMENTS).selectExpr(
+        "'ingest' AS route", "'alerts' AS feed", "'' AS filename", "gmail_msg_id", "etiqueta"
+    )
+    return stack(alerts, routed).groupBy(*alerts.columns).agg(F.count("*").alias("n_rows"))
+
+
+def folders_to_load(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per feed and day, the lake's ``files`` of ``path`` and ``size``, and those whose names are not loaded."""
+    is_new = ~F.col("skipped")
+    return (
+        decide_by_name(materialize(files.select("path", "size")), ledger, keep=["folder_date", "size"])
+        .groupBy("feed", "folder_date")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size").alias("bytes"),
+            F.count_if(is_new).alias("new_files"),
+            F.sum(F.when(is_new, F.col("size")).otherwise(0)).alias("new_bytes"),
+        )
+    )
+
+
+def backlog_causes(payloads: DataFrame, landed_endings: Sequence[str]) -> DataFrame:
+    """From the attachments of mail that no route has marked, each message with the first ``cause`` that holds.
+
+    An attachment is ``missing`` and may yet come, or is ``invalid``; the lake already ``has_paths``
+    for its business files; or its files are all ``unwanted``.
+    """
+    messages = payloads.groupBy("msg_id", "etiqueta", "received_at")
+    cause = (
+        F.when(F.bool_or(F.col("status") == "missing"), "missing")
+        .when(F.bool_or(F.col("status") == "invalid"), "invalid")
+        .when(F.bool_or(has_ending("filename", *landed_endings)), "has_paths")
+        .otherwise("unwanted")
+    )
+    return messages.agg(F.count("*").alias("attachments"), cause.alias("cause"))
+
+
 def synced_messages(warehouse: Warehouse, feeds: Sequence[Feed] = MAIL_FEEDS) -> DataFrame:
     """Each done mark of a feed, with its ``files`` and the ``n_rows`` in that feed's table."""
     rows = stored_rows(warehouse, feeds).groupBy(F.col("gmail_msg_id").alias("msg_id"), "feed")

@@ -1,48 +1,125 @@
-"""The two forms of a lake. Jobs decide on its ``listing``, and then ask for some files' content."""
+"""The forms of a lake. Jobs decide on its ``listing``, and then ask for some files' content.
 
+Whatever the form, that takes a fixed number of Spark jobs, and no path reaches the driver.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators.pruning import STORED_IN, located, pruned_join
+from tillbook.operators.groups import stack
 from tillbook.sources.lake_tree import list_tree, read_files, spread_by_path
+from tillbook.sources.parquet_files import STORED_IN, ParquetFiles
 from tillbook.storage.scratch import materialize
 
+# A lake table that has any of these columns is taken to lie in folders by them.
+_DIVISIONS = ("feed", "etiqueta", "folder_date")
+
+
+class Lake(ABC):
+    """Files with unique paths. If it ``lies_by_feed``, a feed's files can be read without the others'."""
+
+    lies_by_feed = False
+
+    @property
+    @abstractmethod
+    def listing(self) -> DataFrame:
+        """Each file's ``path`` and ``updated_at``, and ``stored_in``, which means something only to this lake."""
+
+    @abstractmethod
+    def with_content(self, chosen: DataFrame) -> DataFrame:
+        """Replace ``stored_in`` by ``content`` in staged rows of the listing."""
+
 
 @dataclass(frozen=True)
-class TableLake:
-    """A table of ``path`` and ``content``, with unique paths."""
+class TableLake(Lake):
+    """Any frame of ``path`` and ``content``. It is scanned once, and only in the folders that are needed."""
 
     objects: DataFrame
+    divided_by: Sequence[str] = ()
+
+    @property
+    def lies_by_feed(self) -> bool:
+        return "feed" in self.divided_by
 
     @cached_property
+    def _located(self) -> DataFrame:
+        # One key for all folder levels, so that combinations are pruned, and null folders match too.
+        return self.objects.withColumn(STORED_IN, F.xxhash64(F.lit(0), *self.divided_by))
+
+    @property
     def listing(self) -> DataFrame:
-        return located(self.objects).drop("content")
+        return self._located.drop("content")
 
     def with_content(self, chosen: DataFrame) -> DataFrame:
-        """Add ``content`` to staged rows of the listing, from the Parquet files that hold them."""
-        return pruned_join(located(self.objects).select("path", "content", STORED_IN), chosen, ["path"])
+        objects = self._located
+        if self.divided_by:
+            # At most one row per folder. Spark prunes partitions at run time by a broadcast that has a filter.
+            folders = chosen.where(F.col("path") >= "").select(STORED_IN).distinct()
+            objects = objects.join(F.broadcast(folders), STORED_IN, "left_semi")
+        return objects.select("path", "content").join(chosen.drop(STORED_IN), "path")
 
 
 @dataclass(frozen=True)
-class TreeLake:
-    """A folder tree of raw files, as it is when it is first listed."""
+class FileLake(Lake):
+    """An undivided Parquet table. Only the row groups that hold a chosen file are read."""
+
+    files: ParquetFiles
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        return self.files.located().drop("content")
+
+    def with_content(self, chosen: DataFrame) -> DataFrame:
+        return self.files.fetch(chosen, ["path"], "content")
+
+
+@dataclass(frozen=True)
+class TreeLake(Lake):
+    """A folder tree of raw files, as it is when it is first listed. Only chosen files are opened."""
 
     spark: SparkSession
     root: str
 
     @cached_property
     def listing(self) -> DataFrame:
-        return materialize(located(list_tree(self.spark, self.root)))
+        return materialize(list_tree(self.spark, self.root)).withColumn(STORED_IN, F.lit(self.root))
 
     def with_content(self, chosen: DataFrame) -> DataFrame:
-        """Add ``content`` to rows of the listing. No other file is opened."""
         return read_files(spread_by_path(chosen.drop(STORED_IN)), self.root)
 
 
-Lake = TableLake | TreeLake
+@dataclass(frozen=True)
+class JoinedLake(Lake):
+    """Several lakes as one. Each is read in its own way."""
+
+    parts: Sequence[Lake]
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        return stack(
+            *(
+                part.listing.selectExpr("path", "updated_at", f"struct({STORED_IN} AS part{number}) AS {STORED_IN}")
+                for number, part in enumerate(self.parts)
+            )
+        )
+
+    def with_content(self, chosen: DataFrame) -> DataFrame:
+        return stack(
+            *(
+                part.with_content(chosen.withColumn(STORED_IN, F.col(STORED_IN)[f"part{number}"]).dropna(subset=STORED_IN))
+                for number, part in enumerate(self.parts)
+            )
+        )
 
 
 def as_lake(lake: DataFrame | Lake) -> Lake:
-    return TableLake(lake) if isinstance(lake, DataFrame) else lake
+    if isinstance(lake, Lake):
+        return lake
+    divided_by = [name for name in _DIVISIONS if name in lake.columns]
+    files = None if divided_by else ParquetFiles.behind(lake)
+    return FileLake(files) if files else TableLake(lake, divided_by)

@@ -1,7 +1,8 @@
 """The warehouse's tables.
 
 Besides its provenance, every loaded row keeps its place in its source: ``part_no`` for the
-attachment within a message, and the number of its receipt, sheet row or CSV record.
+attachment within a message, and the number of its receipt, sheet row or CSV record. Tables in which
+messages are looked up carry ``received_hour``, the hours from 1970 to the message's arrival.
 """
 
 from tillbook import schemas
@@ -47,7 +48,8 @@ PLATCO_TRANSACTIONS = _feed_table(
 ZELLE_PAYMENTS = Table(
     "zelle_payments",
     f"""id string, {schemas.TRANSFER_ALERT}, etiqueta string, gmail_msg_id string,
-        processed_at timestamp""",
+        processed_at timestamp, received_hour int""",
+    sort_by=("received_hour",),
     dated_by="fecha",
 )
 
@@ -64,10 +66,17 @@ PACKED_LAKE = Table(
     "path string, content binary, updated_at timestamp, etiqueta string, folder_date date",
     partition_by=("etiqueta", "folder_date"),
 )
+# A lake laid out for loading: each feed finds its files of a day in one folder.
+DIVIDED_LAKE = Table(
+    "divided_lake",
+    "path string, content binary, size bigint, updated_at timestamp, feed string, folder_date date",
+    partition_by=("feed", "folder_date"),
+)
 
 # What became of each file and message.
 FILE_LOG = Table(
-    "file_log", f"{_SOURCE_FILE}, outcome string, n_rows bigint, error string, {_RUN}"
+    "file_log",
+    f"{_SOURCE_FILE}, outcome string, n_rows bigint, error string, size bigint, received_hour int, {_RUN}",
 )
 # The hash of each lake file that a load by content has had to compare, so that none is read twice.
 FILE_HASHES = Table("file_hashes", "path string, sha256 string")
@@ -79,11 +88,37 @@ REJECTS = Table(
 LANDING_LOG = Table(
     "landing_log",
     f"""msg_id string, part_no int, etiqueta string, path string, outcome string, size bigint,
-        sha256 string, error string, {_RUN}""",
+        sha256 string, error string, received_hour int, folder_date date, {_RUN}""",
+    sort_by=("received_hour",),
 )
 # A mark without a feed closes the message to every feed.
-MAIL_MARKS = Table("mail_marks", f"msg_id string, feed string, etiqueta string, files bigint, {_RUN}")
+MAIL_MARKS = Table(
+    "mail_marks",
+    f"msg_id string, feed string, etiqueta string, files bigint, received_hour int, {_RUN}",
+    sort_by=("received_hour",),
+)
+
+# What a lake stream must pass over: names in the first ledger, and paths that its state does not hold.
 NAMES_AT_START = Table("names_at_start", "feed string, basename string")
+HANDLED_PATHS = Table("handled_paths", "path string, folder_date date", sort_by=("folder_date",))
+
+# What spares a run the files of the mailbox export that earlier runs have read.
+_MANIFEST = {"ddl": "file string, size bigint, modified bigint, present boolean", "key": ("file", "size", "modified")}
+MESSAGE_FILES = Table("message_files", **_MANIFEST)
+ATTACHMENT_FILES = Table("attachment_files", **_MANIFEST)
+ATTACHMENT_INDEX = Table(
+    "attachment_index",
+    "msg_id string, attachment_id string, stored_in struct<file:string,block:bigint,row:bigint>, bucket int",
+    partition_by=("bucket",),
+    sort_by=("msg_id",),
+)
+OPEN_MAIL = Table(
+    "open_mail",
+    """msg_id string, etiqueta string, label_ids array<string>, received_at timestamp, written_on date,
+       banco string, attachments array<struct<part_no:int,filename:string,attachment_id:string>>,
+       nodes array<struct<part_no:int,mime_type:string,data:string>>, marked_by array<string>,
+       files array<string>""",
+)
 
 # Run reports.
 LAKE_RUNS = Table(
