@@ -1,16 +1,16 @@
 """Exact top-k search by inner product, through distributed histogram selection.
 
-Queries and vectors are cut into blocks, and each task scores one block of each. A pass returns,
-per query, only a histogram of the scores in the range still in question. The histograms are added
-up, and the bin that holds the k-th score becomes the next range. Once that is a single value, a
-last pass keeps the scores above it and breaks the ties at it by id. Scores are recomputed in each
-pass and never stored, and nothing is broadcast or collected.
+Vectors are packed into blocks once. The first pass scores every query against every block, and
+returns only histograms, in which a score's bin is its few leading bits. The histograms are added up
+to find the bin of each query's k-th score. Later passes look at more bits, until that bin is a single
+value, and a last one keeps the scores above it and breaks the ties at it by id. From the second pass
+on, a query goes only to the blocks that reach its bin. Scores are never stored or collected.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,155 +18,179 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import flat_lists, owners, ranges
-from tillbook.llm.cells import Rows, as_table
+from tillbook.llm.cells import Rows, as_table, pack, unpack
 from tillbook.llm.corpus import LeanStaging, every_part, parts_needed, store_result
 from tillbook.operators.rows import compute_once
 
-# Scores stop here, either way, so that the difference of any two fits a 64-bit integer.
-MAX_SCORE = 2**62 - 1
 _EXACT_IN_DOUBLES = 2.0**52
-_NO_SCORE = np.iinfo(np.int64).min
+_LONGS = np.iinfo(np.int64)
+_POWERS_OF_TWO = 2 ** np.arange(63)
 _SCORES_PER_STRIP = 1 << 20
 
 
 def quantized(embeddings: DataFrame, scale: int = 256, column: str = "embedding") -> DataFrame:
-    """``vec_id`` and an integer ``vector`` of ``floor(scale * x)``.
+    """``vec_id`` and a ``vector`` of ``floor(scale * x)``, as doubles, which hold these at any size.
 
-    Rows take no part if the id, the vector or a component is null, or if a component is not finite
-    or too large for a 64-bit integer.
+    Rows take no part if the id, the vector or a component is null, or if a component is not finite.
     """
-    scaled = F.transform(column, lambda component: component.cast("double") * scale)
-    rows = compute_once(embeddings.select(F.col("vec_id").cast("long"), column), scaled=scaled)
-    usable = rows.where(F.isnotnull("vec_id") & F.forall("scaled", lambda x: F.abs(x) < 2.0**63))
-    return usable.select("vec_id", F.transform("scaled", lambda x: F.floor(x)).alias("vector"))
 
+    def floored(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < _EXACT_IN_DOUBLES, F.floor(scaled)).otherwise(scaled)
 
-def _squared_length(vector: str) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x)
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col(column).alias("given"))
+    checked = compute_once(rows, finite=F.forall("given", lambda component: F.abs(component) < math.inf))
+    return checked.where("vec_id IS NOT NULL AND finite").select("vec_id", F.transform("given", floored).alias("vector"))
 
 
-def _matrix(rows: pa.Table, kind: type) -> np.ndarray:
-    values, lengths = flat_lists(rows["vector"].combine_chunks())
-    matrix = np.zeros((len(lengths), lengths.max()), kind)
+def _packed(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row of ``block, data`` for each block and part: some columns and the vectors, in the first one's order."""
+
+    def run(key, own):
+        own = own.sort_by(columns[0])
+        values, lengths = flat_lists(own["vector"].combine_chunks())
+        data = pack([*(own[name].to_numpy() for name in columns), values, lengths])
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "data": [data]})
+
+    return rows.groupBy("block", "part").applyInArrow(run, "block int, data binary")
+
+
+def _matrix(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((len(lengths), lengths.max()), values.dtype)
     matrix[owners(lengths), ranges(0, lengths)] = values
     return matrix
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A matrix product. Integers wrap around silently, so an estimate in doubles tells where they have."""
-    if left.dtype == np.float64:
-        return (left @ right).astype(np.int64)
-    estimate = left.astype(np.float64) @ right.astype(np.float64)
-    limits = np.where(estimate > 0, MAX_SCORE, -MAX_SCORE)
-    return np.where(abs(estimate) < 1.5 * MAX_SCORE, (left @ right).clip(-MAX_SCORE, MAX_SCORE), limits)
-
-
-def _strips(queries: pa.Table, vectors: pa.Table, kind: type) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """A few queries at a time with their scores; a query's own row gets ``_NO_SCORE``."""
-    left, right = _matrix(queries, kind), _matrix(vectors, kind)
-    width, height = min(left.shape[1], right.shape[1]), max(1, _SCORES_PER_STRIP // len(right))
-    for first in range(0, len(left), height):
-        strip = queries.slice(first, height)
-        scores = _products(left[first : first + height, :width], right[:, :width].T)
-        scores[strip["query_id"].to_numpy()[:, None] == vectors["vec_id"].to_numpy()] = _NO_SCORE
-        yield strip, scores
-
-
-def _histogram(range_bits: int, shift: int, queries: pa.Table, scores: np.ndarray, _: np.ndarray) -> Rows:
-    """The filled bins of each query's range. Bins below enough scores cannot hold the k-th one."""
-    low, n_bins = queries["low"].to_numpy()[:, None], 1 << (range_bits - shift)
-    row, column = np.nonzero((scores >= low) & (scores <= low + ((1 << range_bits) - 1)))
-    bins = row * n_bins + ((scores[row, column] - low[row, 0]) >> shift)
-    counts = np.bincount(bins, minlength=len(low) * n_bins).reshape(-1, n_bins)
-    above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-    row, bins = np.nonzero((counts > 0) & (above < queries["wanted"].to_numpy()[:, None]))
-    bin_low = low[row, 0] + (bins << shift)
-    return {"query_no": queries["query_no"].take(row), "low": bin_low, "n": counts[row, bins]}
-
-
-def _best(queries: pa.Table, scores: np.ndarray, vec_ids: np.ndarray) -> Rows:
-    """The scores above each query's k-th, and the first of those equal to it."""
-    kth = queries["low"].to_numpy()[:, None]
-    tied = scores == kth
-    first_tied = tied & (tied.cumsum(axis=1) <= queries["wanted"].to_numpy()[:, None])
-    row, column = np.nonzero((scores > kth) | first_tied)
-    found = {name: queries[name].take(row) for name in ("query_no", "query_id")}
-    return {**found, "vec_id": vec_ids[column], "score": scores[row, column]}
-
-
-def _narrowed(queries: DataFrame, histograms: DataFrame) -> DataFrame:
-    """Move each query's range to the bin of its k-th score, or of its lowest if it has fewer."""
+def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A few rows at a time, their exact inner products, and the sign of those that are beyond 64 bits.
+
+    Doubles are exact as long as the product of two vectors' lengths is. Other pairs take Python's integers.
+    """
+    whole, floats = np.frompyfunc(int, 1, 1), [side.astype(np.float64) for side in (left, right)]
+    height = max(1, _SCORES_PER_STRIP // len(right))
+    with np.errstate(over="ignore", invalid="ignore"):
+        left_lengths, right_lengths = (np.linalg.norm(side, axis=1) for side in floats)
+        for rows in (slice(first, first + height) for first in range(0, len(left), height)):
+            scores = (floats[0][rows] @ floats[1].T).astype(np.int64)
+            beyond = np.zeros(scores.shape, np.int8)
+            for row in np.flatnonzero(~(left_lengths[rows] * right_lengths.max() < _EXACT_IN_DOUBLES)):
+                large = ~(left_lengths[rows][row] * right_lengths < _EXACT_IN_DOUBLES)
+                exact = whole(right[large]) @ whole(left[rows][row])
+                scores[row, large] = held = exact.clip(_LONGS.min, _LONGS.max)
+                beyond[row, large] = np.sign(exact - held)
+            yield rows, scores, beyond
+
+
+class _Strip(NamedTuple):
+    """Some queries against one block. ``counted`` leaves out own rows, and scores below a query's ``low``."""
+
+    query_no: np.ndarray
+    query_id: np.ndarray
+    low: np.ndarray
+    block: int
+    vec_id: np.ndarray
+    scores: np.ndarray
+    beyond: np.ndarray
+    counted: np.ndarray
+
+
+def _strips(block: int, asked: bytes, offered: bytes) -> Iterator[_Strip]:
+    (query_no, query_id, low, *queries), (vec_id, *vectors) = unpack(asked), unpack(offered)
+    left, right = _matrix(*queries), _matrix(*vectors)
+    width = min(left.shape[1], right.shape[1])
+    for rows, scores, beyond in _products(left[:, :width], right[:, :width]):
+        counted = (query_id[rows, None] != vec_id) & (scores >= low[rows, None])
+        yield _Strip(query_no[rows], query_id[rows], low[rows], block, vec_id, scores, beyond, counted)
+
+
+def _bin_of(scores: np.ndarray, bits: int) -> np.ndarray:
+    """The lowest score with the same leading bits."""
+    dropped = np.maximum(np.searchsorted(_POWERS_OF_TWO, np.maximum(scores, ~scores), "right") - bits, 0)
+    return scores >> dropped << dropped
+
+
+def _histogram(k: int, bits: int, strip: _Strip) -> Rows:
+    """The filled bins of each query. Those below ``k`` scores of this block alone cannot matter."""
+    place = max(len(strip.vec_id) - k, 0)
+    lowest = _bin_of(np.partition(np.where(strip.counted, strip.scores, _LONGS.min), place)[:, place], bits)
+    row, column = np.nonzero(strip.counted & (strip.scores >= lowest[:, None]))
+    bins = {"query_no": strip.query_no[row], "low": _bin_of(strip.scores[row, column], bits)}
+    counts = pa.table(bins).group_by(list(bins), use_threads=False).aggregate([([], "count_all")])
+    return {**{name: counts[name] for name in bins}, "n": counts["count_all"], "block": [strip.block] * len(counts)}
+
+
+def _best(k: int, strip: _Strip) -> Rows:
+    """The scores above each query's k-th, and the first of those equal to it, whether beyond 64 bits or not."""
+    kept = strip.counted & (strip.scores > strip.low[:, None])
+    for sign in (-1, 0, 1) if strip.beyond.any() else (0,):
+        tied = strip.counted & (strip.scores == strip.low[:, None]) & (strip.beyond == sign)
+        kept |= tied & (tied.cumsum(axis=1) <= k)
+    row, column = np.nonzero(kept)
+    asking = {"query_no": strip.query_no[row], "query_id": strip.query_id[row]}
+    return {**asking, "vec_id": strip.vec_id[column], "score": strip.scores[kept], "beyond": strip.beyond[kept]}
+
+
+def _scan(asked: DataFrame, blocks: DataFrame, work: Callable[[_Strip], Rows], schema: str) -> DataFrame:
+    """Score packed queries against the blocks that they are addressed to, and pass the scores to ``work``."""
+    typed = as_table(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                yield from pa.concat_tables(typed(work(strip)) for strip in _strips(**pair)).combine_chunks().to_batches()
+
+    # Scoring costs far more than the rows' size suggests, so Spark must not merge these partitions.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, "block") for side in (asked.toDF("block", "asked"), blocks))
+    return left.join(right.toDF("block", "offered").hint("merge"), "block").mapInArrow(run, schema)
+
+
+def _kth_bins(histograms: DataFrame, k: int) -> DataFrame:
+    """Each query's ``low``: the bin of its k-th score, or of its lowest if it has fewer."""
     bins = histograms.groupBy("query_no", "low").agg(F.sum("n").alias("n"))
-    from_top = Window.partitionBy("query_no").orderBy(F.desc("low"))
-    ranked = bins.withColumn("above", F.sum("n").over(from_top) - F.col("n"))
-    reached = ranked.join(queries.select("query_no", "wanted"), "query_no").where("above < wanted")
-    chosen = reached.groupBy("query_no").agg(
-        F.min("low").alias("low"), F.min(F.col("wanted") - F.col("above")).alias("wanted")
-    )
-    return queries.drop("low", "wanted").join(chosen, "query_no")
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """How many blocks each side has, and a ``bound`` on the size of any score."""
-
-    query_blocks: int
-    vector_blocks: int
-    bound: int
-
-    @classmethod
-    def of(cls, queries: DataFrame, vectors: DataFrame, block_rows: int) -> "_Grid":
-        longest = F.coalesce(F.max(_squared_length("vector")), F.lit(0.0))
-        sides = [side.agg(F.count("*"), longest).first() for side in (queries, vectors)]
-        # By the Cauchy-Schwarz inequality, with room for rounding.
-        bound = math.ceil(1.001 * math.sqrt(math.prod(squared for _, squared in sides)))
-        return cls(*(parts_needed(n_rows, block_rows) for n_rows, _ in sides), min(bound, MAX_SCORE))
-
-    def scan(self, queries: DataFrame, vectors: DataFrame, work: Callable[..., Rows], schema: str) -> DataFrame:
-        """Score every block of queries against every block of vectors, and pass the scores to ``work``."""
-        typed, kind = as_table(schema), np.float64 if self.bound < _EXACT_IN_DOUBLES else np.int64
-
-        def run(asking, offered):
-            if not asking.num_rows or not offered.num_rows:
-                return typed({})
-            offered = offered.sort_by("vec_id")
-            ids = offered["vec_id"].to_numpy()
-            return pa.concat_tables(typed(work(*strip, ids)) for strip in _strips(asking, offered, kind))
-
-        left = queries.withColumn("query_block", F.pmod(F.hash("query_no"), F.lit(self.query_blocks)))
-        left = left.withColumn("vector_block", every_part(self.vector_blocks))
-        right = vectors.withColumn("vector_block", F.pmod(F.hash("vector_no"), F.lit(self.vector_blocks)))
-        right = right.withColumn("query_block", every_part(self.query_blocks))
-        tile = "query_block", "vector_block"
-        return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(run, schema)
-
-
-def top_k(
-    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 8192, bin_bits: int = 10
-) -> DataFrame:
+    above = F.sum("n").over(Window.partitionBy("query_no").orderBy(F.desc("low"))) - F.col("n")
+    return bins.withColumn("above", above).where(F.col("above") < k).groupBy("query_no").agg(F.min("low").alias("low"))
+
+
+def top_k(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 16_384, bin_bits: int = 10) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id, rank, vec_id, score``.
 
-    Both tables have ``vec_id`` and an integer ``vector``, as ``quantized`` gives them. A query
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers, as ``quantized`` gives them. A query
     meets every row but those with its own id, and gets all of them if they are fewer than ``k``.
-    Ties go to the smaller id, and scores stop at ``MAX_SCORE``. A shorter vector is read as ending
-    in zeros. A repeated query is answered once, while a repeated vector takes as many ranks as it
-    has rows. ``block_rows`` and ``bin_bits`` size the tasks and histograms, and change no result.
+    Ties go to the smaller id. Scores are exact, and one that belongs in the result but does not fit
+    64 bits raises ``OverflowError``. A shorter vector is read as ending in zeros. A repeated query is
+    answered once, while a repeated vector takes as many ranks as it has rows. An empty table gives
+    no rows. ``block_rows`` and ``bin_bits`` size the tasks and histograms, and change no result.
     """
+    if min(k, block_rows, bin_bits) < 1:
+        raise ValueError("k, block_rows and bin_bits must be positive.")
     number = F.monotonically_increasing_id()
     with LeanStaging(vectors.sparkSession) as staging:
         vectors = staging.write(vectors.select("vec_id", "vector", number.alias("vector_no")))
-        asked = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
-        queries = staging.write(asked.withColumn("query_no", number))
-        grid = _Grid.of(queries, vectors, block_rows)
-
-        whole_range = {"low": F.lit(-grid.bound).cast("long"), "wanted": F.lit(k).cast("long")}
-        queries = queries.withColumns(whole_range)
-        for range_bits in range((2 * grid.bound).bit_length(), 0, -bin_bits):
-            count = partial(_histogram, range_bits, max(0, range_bits - bin_bits))
-            histograms = grid.scan(queries, vectors, count, "query_no long, low long, n long")
-            queries = staging.write(_narrowed(queries, histograms))
-
-        best = grid.scan(queries, vectors, _best, "query_no long, query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))
-        ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return store_result(ranked.where(F.col("rank") <= k))
+        distinct = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
+        queries = staging.write(distinct.withColumn("query_no", number))
+        n_blocks, n_parts = (parts_needed(side.count(), block_rows) for side in (vectors, queries))
+        placed = vectors.withColumns({"block": F.pmod(F.hash("vector_no"), F.lit(n_blocks)), "part": F.lit(0)})
+        blocks = staging.write(_packed(placed, "vec_id"))
+
+        def addressed(rows: DataFrame) -> DataFrame:
+            parted = rows.withColumn("part", F.pmod(F.hash("query_no"), F.lit(n_parts)))
+            return _packed(parted, "query_no", "query_id", "low")
+
+        to_all = staging.write(addressed(queries.withColumns({"block": F.lit(0), "low": F.lit(int(_LONGS.min))})))
+        asked, bits, bits_needed = to_all.select(every_part(n_blocks), "data"), 0, _LONGS.bits
+        while bits < bits_needed:
+            bits += bin_bits
+            count = partial(_histogram, k, bits)
+            histograms = staging.write(_scan(asked, blocks, count, "query_no long, low long, n long, block int"))
+            bins = staging.write(_kth_bins(histograms, k))
+            bits_needed = (bins.agg(F.max(F.greatest("low", F.bitwise_not("low")))).first()[0] or 0).bit_length()
+            reach = histograms.groupBy("query_no", "block").agg(F.max("low").alias("reach"))
+            asked = addressed(reach.join(bins, "query_no").where("reach >= low").join(queries, "query_no"))
+
+        best = _scan(asked, blocks, partial(_best, k), "query_no long, query_id long, vec_id long, score long, beyond byte")
+        in_order = Window.partitionBy("query_no").orderBy(F.desc("score"), F.desc("beyond"), "vec_id")
+        ranked = store_result(best.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k))
+    if misfit := ranked.where("beyond != 0").first():
+        raise OverflowError(f"The score of query {misfit.query_id} and vector {misfit.vec_id} does not fit 64 bits.")
+    return ranked.select("query_id", "rank", "vec_id", "score")
