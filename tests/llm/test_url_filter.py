@@ -1,7 +1,8 @@
 """All addresses here are made up."""
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,6 +87,56 @@ def test_a_rule_overrides_the_template(judged):
     assert outcomes(judged, "spam.org/20") == {("/{id}", "allow")}
 
 
+def plain_tree(rows, node, prior):
+    """``page_id, template, node, purity`` for one host's rows of ``page_id, segments, bad``."""
+    labels = [bad for *_, bad in rows if bad is not None]
+    purity = (sum(labels) + 5 * prior) / (len(labels) + 5)
+    support = Counter(step for _, segments, _ in rows for step in enumerate(segments))
+    general = [[*(own if support[at, own] >= 5 else "/*" for at, own in enumerate(row[1])), ""] for row in rows]
+    branches, sides = defaultdict(list), {}
+    for (*_, bad), segments in zip(rows, general, strict=True):
+        for step in enumerate(segments):
+            branches[step] += [] if bad is None else [bad]
+    for step, own in branches.items():
+        if 0 < len(own) < len(labels) and 0 < sum(labels) < len(labels):
+            share, n_others = sum(labels) / len(labels), len(labels) - len(own)
+            difference = sum(own) / len(own) - (sum(labels) - sum(own)) / n_others
+            if difference**2 >= 9 * share * (1 - share) * (1 / len(own) + 1 / n_others):
+                sides[step] = "+" if difference > 0 else "-"
+    if not sides:
+        for (page_id, *_), segments in zip(rows, general, strict=True):
+            alike = zip(*(other for other in general if len(other) == len(segments)), strict=True)
+            yield page_id, "".join(own[0] if len(set(own)) == 1 else "/{any}" for own in alike), node, round(purity, 9)
+        return
+    (at, _), children = min(sides), defaultdict(list)
+    for row, segments in zip(rows, general, strict=True):
+        children[sides.get((at, *segments[at : at + 1]), "=")].append(row)
+    for side, own in children.items():
+        yield from plain_tree(own, f"{node}{at + 1}{side}", purity)
+
+
+def test_the_tree_equals_a_plain_one_splits_at_any_depth_and_merges_like_siblings(spark):
+    dice, deep = random.Random(0), "/a" * 300
+    bad_shares = {"ads.org/ads": 1, "ads.org/promo": 1, "ads.org/news": 0, "ads.org/blog": 0, "ads.org/forum": 0.8}
+    bad_shares |= {f"deep.org{deep}/spam": 1, f"deep.org{deep}/news": 0}
+    bad_shares |= {f"mix.org/{'/'.join(dice.choices('pqrs', k=dice.randint(1, 4)))}": dice.random() for _ in range(25)}
+    rows = [
+        (1000 * number + n, f"http://{start}/{n}", dice.random() < share if n % 9 else None)
+        for number, (start, share) in enumerate(bad_shares.items())
+        for n in range(45 if number < 7 else dice.randint(1, 40))
+    ]
+    found = filter_urls(pages(spark, rows)).collect()
+    labels, hosts = [bad for *_, bad in rows if bad is not None], defaultdict(list)
+    for page_id, url, bad in rows:
+        hosts[by_rules(url)[0]].append((page_id, re.findall("/[^/]*", re.sub(r"\d+", "{n}", by_rules(url)[1])), bad))
+    expected = [row for own in hosts.values() for row in plain_tree(own, "", sum(labels) / (len(labels) + 5))]
+    assert sorted((row.page_id, row.template, row.node, round(row.purity, 9)) for row in found) == sorted(expected)
+
+    judged = {row.host + row.path: row for row in found}
+    assert outcomes(judged, ("ads.org/ads", "ads.org/promo")) == {("/{any}/{n}", "block")}
+    assert outcomes(judged, "deep.org") == {(f"{deep}/spam/{{n}}", "block"), (f"{deep}/news/{{n}}", "allow")}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not filter_urls(pages(spark, [])).collect()
 

@@ -1,10 +1,11 @@
 """Judging URLs by allow and block rules, and the rest by a tree of path templates per host.
 
-The trees of all hosts grow together, one path segment per step. Numbers and ids within a segment
-become placeholders, and segments too rare to stand for themselves become the wildcard ``*``.
-Sibling branches whose labels do not differ significantly from the rest are merged into ``{any}``,
-and their subtrees with them. Each node's share of bad labels is smoothed towards its parent's, and
-a template is rejected if that share, its purity, is high enough.
+Numbers and ids within a segment become placeholders, and segments too rare to stand for themselves
+become the wildcard ``*``. A node then splits at the first segment, however deep, where the labels of
+some branch differ significantly from the rest: into the worse branches, the better ones and the others.
+Each part is tested again, so branches that do not differ from each other stay merged, as ``{any}``.
+The trees of all hosts grow together, and a node that cannot split leaves the loop. A node's share of
+bad labels is smoothed towards its parent's, and its templates are rejected if that purity is high.
 """
 
 from collections.abc import Sequence
@@ -16,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import LeanStaging, store_result
+from tillbook.operators.groups import stack
 from tillbook.operators.lookup import salted_lookup
 from tillbook.storage.scratch import Staging
 
 ALLOW, BLOCK = "allow", "block"
 
 _TALLIES = ("n_pages", "n_labelled", "n_bad")
-_NODE = ["host", "template"]
+_NODE = ["host", "node"]
+_BRANCH = [*_NODE, "place", "branch"]
 _HEX_ID = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+\d)(?=[\d-]*+[a-f])[0-9a-f-]{8,}+(?![0-9a-z-])"
 
 
@@ -40,15 +43,13 @@ class TemplateTree:
 
     A segment stays literal if ``min_pages`` share it under one node. A branch stays apart if its
     share of bad labels is ``min_z`` standard errors from its siblings'. The parent's purity counts
-    as ``smoothing`` labels, and templates of ``reject_purity`` or more are blocked. All segments
-    after ``depth`` make one wildcard, ``**``.
+    as ``smoothing`` labels, and templates of ``reject_purity`` or more are blocked.
     """
 
     min_pages: int = 5
     min_z: float = 3.0
     smoothing: float = 5.0
     reject_purity: float = 0.7
-    depth: int = 6
 
 
 DEFAULT_TREE = TemplateTree()
@@ -70,97 +71,100 @@ def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
     return fitting
 
 
-def _shape(path: Column, depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The path with placeholders for what varies by its look. Braces and stars of its own are escaped."""
-    head = F.substring_index(path, "/", depth + 1)
-    shape = head
     for sign in "*{}":
-        shape = F.replace(shape, F.lit(sign), F.lit(f"%{ord(sign):X}"))
-    shape = F.regexp_replace(F.regexp_replace(shape, _HEX_ID, "{id}"), r"\d+", "{n}")
-    return F.when(head == path, shape).otherwise(F.concat(shape, F.lit("/**")))
+        path = F.replace(path, F.lit(sign), F.lit(f"%{ord(sign):X}"))
+    return F.regexp_replace(F.regexp_replace(path, _HEX_ID, "{id}"), r"\d+", "{n}")
 
 
 def _tallied(rows: DataFrame, keys: Sequence[str], *more: Column, prefix: str = "") -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(prefix + name) for name in _TALLIES), *more)
 
 
-def _smoothed(prior: Column, tree: TemplateTree) -> Column:
-    return (F.col("n_bad") + tree.smoothing * prior) / (F.col("n_labelled") + tree.smoothing)
+def _in_nodes(staging: Staging, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Give each shape its node's tallies, and replace the parent's ``purity`` by the node's."""
+    nodes = _tallied(shapes, _NODE, F.max("purity").alias("purity"), prefix="node_")
+    smoothed = (F.col("node_n_bad") + tree.smoothing * F.col("purity")) / (F.col("node_n_labelled") + tree.smoothing)
+    return staging.write(salted_lookup(shapes.drop("purity"), nodes.withColumn("purity", smoothed), _NODE))
 
 
-def _stands_apart(tree: TemplateTree) -> Column:
-    """A two-proportion z-test of a branch against the rest of its node."""
-    n, bad = F.col("n_labelled"), F.col("n_bad")
-    n_all, share = F.col("node_n_labelled"), F.try_divide("node_n_bad", "node_n_labelled")
-    variance = n * share * (1 - share) * (1 - F.try_divide(n, n_all))
-    return (variance > 0) & (F.pow(bad - n * share, 2) >= tree.min_z**2 * variance)
-
-
-def _grow(staging: Staging, shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
-    """Extend each shape's ``template`` by one segment, and give it the new node's ``purity``.
-
-    A path that has ended goes on as the empty segment. ``prior`` is what a node was smoothed
-    towards; an only child takes it over, so that no label is counted twice.
-    """
-    segment = F.coalesce(F.concat(F.lit("/"), F.get(F.split("shape", "/"), level)), F.lit(""))
-    shapes = shapes.withColumn("branch", segment)
-    branch = [*_NODE, "branch"]
-
-    support = shapes.groupBy(*branch).agg(F.sum("n_pages").alias("support"))
+def _branches(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """One row per shape and ``place`` from 1, with its ``branch``. Just after its end that is empty."""
+    segments = F.array_append(F.regexp_extract_all("shape", F.lit("/[^/]*"), 0), "")
+    exploded = shapes.select("*", F.posexplode(segments).alias("place", "branch")).drop("shape")
+    exploded = exploded.withColumn("place", F.col("place") + 1)
+    support = exploded.groupBy(*_BRANCH).agg(F.sum("n_pages").alias("support"))
     literal = (F.col("support") >= tree.min_pages) | (F.col("branch") == "")
     generalised = F.when(literal, F.col("branch")).otherwise("/*")
-    general = staging.write(salted_lookup(shapes, support, branch).withColumn("branch", generalised))
-
-    branches = _tallied(general, branch, F.max("purity").alias("purity"), F.max("prior").alias("prior"))
-    compared = salted_lookup(branches, _tallied(general, _NODE, prefix="node_"), _NODE)
-    apart = (F.col("branch") == "") | _stands_apart(tree)
-    placed = staging.write(compared.withColumn("child", F.when(apart, F.col("branch")).otherwise("/{any}")))
-
-    child = [*_NODE, "child"]
-    only_child = F.sum("n_pages") == F.max("node_n_pages")
-    prior = F.when(only_child, F.max("prior")).otherwise(F.max("purity"))
-    name = F.when(F.count("*") == 1, F.max("branch")).otherwise(F.col("child"))
-    children = _tallied(placed, child, name.alias("name"), prior.alias("prior"))
-    children = children.select(*child, "name", "prior", _smoothed(F.col("prior"), tree).alias("purity"))
-    steps = salted_lookup(placed.select(*branch, "child"), children, child)
-    grown = salted_lookup(general.drop("support", "prior", "purity"), steps, branch)
-    return grown.withColumn("template", F.concat("template", "name")).drop("branch", "child", "name")
+    return salted_lookup(exploded, support, _BRANCH).withColumn("branch", generalised).drop("support")
+
+
+def _side(tree: TemplateTree) -> Column:
+    """A two-proportion z-test of a branch against the rest of its node; null if they do not differ."""
+    n, n_all = F.col("n_labelled"), F.col("node_n_labelled")
+    share = F.try_divide("node_n_bad", n_all)
+    excess, variance = F.col("n_bad") - n * share, n * share * (1 - share) * (1 - F.try_divide(n, n_all))
+    return F.when((variance > 0) & (excess * excess >= tree.min_z**2 * variance), F.when(excess > 0, "+").otherwise("-"))
+
+
+def _leaves(staging: Staging, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes in their final nodes. Each step makes one split in every node that has one left."""
+    leaves, is_mixed = [], F.expr("node_n_bad BETWEEN 1 AND node_n_labelled - 1")
+    while True:
+        shapes = _in_nodes(staging, shapes, tree)
+        branches = staging.write(_branches(shapes.where(is_mixed), tree))
+        tested = _tallied(branches, [*_BRANCH, "node_n_labelled", "node_n_bad"])
+        apart = staging.write(tested.select(*_BRANCH, _side(tree).alias("side")).dropna())
+        if apart.isEmpty():
+            return stack(*leaves, shapes)
+        splits = apart.groupBy(*_NODE).agg(F.min("place").alias("place"))
+        sides = salted_lookup(branches, apart, _BRANCH).select("shape_no", "place", "side").dropna()
+        placed = staging.write(salted_lookup(shapes, splits, _NODE).join(sides, ["shape_no", "place"], "left"))
+        leaves.append(placed.where(F.isnull("place")).select(*shapes.columns))
+        child = F.concat("node", "place", F.coalesce("side", F.lit("=")))
+        going_on = placed.where(F.isnotnull("place")).withColumn("node", child)
+        shapes = going_on.select(*_NODE, "shape", "shape_no", *_TALLIES, "purity")
+
+
+def _named(leaves: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Add ``template``: what a node's shapes of one length have in common, segment by segment."""
+    leaves, template = leaves.withColumn("length", F.regexp_count("shape", F.lit("/"))), [*_NODE, "length"]
+    name = F.when(F.min("branch") == F.max("branch"), F.min("branch")).otherwise("/{any}")
+    names = _branches(leaves, tree).groupBy(*template, "place").agg(name.alias("name"))
+    spelled = F.array_join(F.sort_array(F.collect_list(F.struct("place", "name")))["name"], "")
+    return salted_lookup(leaves, names.groupBy(*template).agg(spelled.alias("template")), template)
 
 
 def _templates(urls: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` and ``purity`` of each distinct host and shape."""
+    """The ``template``, ``node`` and ``purity`` of each distinct host and shape."""
     counted = urls.groupBy("host", "shape").agg(
         F.count("*").alias("n_pages"), F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
     )
     with LeanStaging(urls.sparkSession) as staging:
-        shapes = staging.write(counted)
-        overall, depth = shapes.agg(
-            F.try_divide(F.sum("n_bad"), F.sum("n_labelled") + tree.smoothing),
-            F.max(F.regexp_count("shape", F.lit("/"))),
-        ).first()
-        prior = F.lit(overall or 0.0)
-        hosts = _tallied(shapes, ["host"]).select("host", _smoothed(prior, tree).alias("purity"))
-        shapes = salted_lookup(shapes, hosts, ["host"]).withColumns({"prior": prior, "template": F.lit("")})
-        for level in range(1, (depth or 0) + 1):
-            shapes = _grow(staging, staging.write(shapes), level, tree)
-        return store_result(shapes.select("host", "shape", "template", "purity"))
+        shapes = staging.write(counted.withColumn("shape_no", F.monotonically_increasing_id()))
+        (overall,) = shapes.agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled") + tree.smoothing)).first()
+        leaves = _leaves(staging, shapes.withColumns({"node": F.lit(""), "purity": F.lit(overall or 0.0)}), tree)
+        return store_result(_named(staging.write(leaves), tree).select("host", "shape", "template", "node", "purity"))
 
 
 def filter_urls(
     pages: DataFrame, rules: Sequence[UrlRule] = (), tree: TemplateTree = DEFAULT_TREE
 ) -> DataFrame:
-    """One row per page: ``page_id, host, path, rule, verdict, template, purity``.
+    """One row per page: ``page_id, host, path, rule, verdict, template, node, purity``.
 
     ``pages`` has ``page_id``, ``url`` and the label ``bad``, which is null where it is not known;
     other columns are ignored. The verdict is that of the longest rule that fits, or else the
     template's. A URL that is null or has no ``://`` has an empty host and path, and is judged with
     its like. Without labels no template is rejected. Repeated rows each count and each get a row.
+    A path of any length is judged whole, and an empty table gives no rows. ``node`` lists the splits
+    that lead to the page: the segment's number, and ``+`` for worse, ``-`` for better or ``=``.
     """
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"), F.col("bad").cast("boolean"))
-    urls = store_result(urls.withColumn("shape", _shape(F.col("path"), tree.depth)))
+    urls = store_result(urls.withColumn("shape", _shape(F.col("path"))))
     judged = salted_lookup(urls, _templates(urls, tree), ["host", "shape"])
     rule = _fitting_rule(rules)
     learnt = F.when(F.col("purity") >= tree.reject_purity, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce(rule[1], learnt).alias("verdict")
-    return judged.select("page_id", "host", "path", rule[0].alias("rule"), verdict, "template", "purity")
+    return judged.select("page_id", "host", "path", rule[0].alias("rule"), verdict, "template", "node", "purity")
