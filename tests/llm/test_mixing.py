@@ -1,12 +1,15 @@
+import math
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.made_up import documents, odd_documents, prose, tally
 from tillbook.llm import queries
 from tillbook.llm.corpus import read_table
-from tillbook.llm.mixing import Mixture, mix_to_targets, mixing_rates
+from tillbook.llm.mixing import Mixture, fit_mixture, mix_to_targets, mixing_rates
 
 SYLLABLES = {"web": "ba be bi bo", "code": "ka ke ki ko", "books": "ma me mi mo"}
 DOMAIN_OF = dict(enumerate(["web"] * 350 + ["code"] * 100 + ["books"] * 50))
@@ -47,13 +50,63 @@ def test_expected_tokens_meet_the_targets(spark, labels):
     assert sum(0.1 < row.membership["code"] < 0.9 for row in rated if row.doc_id in dict(MIXED)) > 20
 
 
-def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(spark, labels):
+def plain_posteriors(examples, domains, evidence):
+    """Naive Bayes on whole words, as a function from a text to its posterior."""
+    counts = [Counter(word for text, own in examples if own == domain for word in text.split()) for domain in domains]
+    totals = np.array([own.total() for own in counts])
+
+    def posterior(text):
+        shares = (np.array([own[word] for own in counts]) / totals for word in text.split())
+        summed = sum(np.log(0.9 * own + 0.1 * own.mean()) for own in shares if own.any())
+        odds = totals * np.exp((summed - summed.max()) * min(1, evidence / len(text.split())))
+        return odds / odds.sum()
+
+    return posterior
+
+
+def test_evidence_posteriors_and_rates_equal_plain_versions(spark):
+    rows, domains, weights = PURE + MIXED, sorted(SYLLABLES), np.array([0.2, 0.3, 0.5])
+    noisy = {n: "web" if n % 7 == 0 else domain for n, domain in DOMAIN_OF.items()}
+    mixture = Mixture(dict(zip(domains, weights.tolist(), strict=True)), features=2**31 - 1, max_steps=3)
+    labels = spark.createDataFrame(list(noisy.items()), "doc_id long, domain string")
+    rated, report = fit_mixture(documents(spark, rows), labels, mixture)
+
+    folds = {True: [], False: []}
+    for n, text in PURE:
+        folds[zlib.crc32(b"%d" % n) % 5 == 0].append((text, noisy[n]))
+
+    def loss(evidence):
+        posterior = plain_posteriors(folds[False], domains, evidence)
+        return -sum(math.log(posterior(text)[domains.index(domain)]) for text, domain in folds[True])
+
+    assert (report.evidence, report.steps, report.converged) == (min([1, 2, 4, 8, 16], key=loss), 3, False)
+    posterior = plain_posteriors(folds[False] + folds[True], domains, report.evidence)
+    memberships, tokens = np.array([posterior(text) for _, text in rows]), np.array([len(t.split()) for _, t in rows])
+    rates = np.ones(len(rows))
+    for _ in range(3):
+        misses = (rates * tokens) @ memberships - weights * tokens.sum()
+        rates = np.maximum(rates - memberships @ (misses / (tokens @ memberships)), 0)
+    found = sorted(rated.select("doc_id", "membership", "rate").collect())
+    assert np.array([list(map(row.membership.get, domains)) for row in found]) == pytest.approx(memberships)
+    assert [row.rate for row in found] == pytest.approx(rates.tolist())
+    assert list(report.expected.values()) == pytest.approx((rates * tokens) @ memberships)
+
+
+def test_a_scarce_domain_is_repeated_as_often_as_its_target_needs(spark, labels):
+    rated, report = fit_mixture(documents(spark, PURE[:350] + PURE[-18:]), labels, Mixture({"web": 1, "books": 1}))
+    rows = rated.collect()
+    assert expected_shares(rows) == pytest.approx({"web": 0.5, "books": 0.5}, abs=1e-3)
+    assert report.converged and report.largest_miss < 1e-3 and max(row.rate for row in rows) > 9
+
+
+def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(spark, labels, caplog):
     mixture = Mixture({"web": 0, "code": 0, "books": 1}, max_rate=2)
     docs = documents(spark, PURE + [(700, prose("long", 40_000, SYLLABLES["web"]))])
     mixed = mix_to_targets(docs, labels, mixture)
     assert mixed.columns == docs.columns
     books = [(*row, "extra") for row in PURE if DOMAIN_OF[row[0]] == "books"]
     assert tally(mixed, "doc_id", "text", "rate") == Counter(books * 2)
+    assert "misses its targets" in caplog.text
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (800, "nobody labelled this")]])
@@ -62,7 +115,9 @@ def test_without_labelled_words_every_rate_is_the_budget(spark, labels, rows):
     assert tally(rated, "doc_id", "rate", "copies") == Counter((doc_id, 2.0, 2) for doc_id, _ in rows)
 
 
-@pytest.mark.parametrize("settings", [{"targets": {}}, {"targets": {"web": -1}}, {"targets": {"web": 1}, "budget": 9}])
+@pytest.mark.parametrize(
+    "settings", [{"targets": {}}, {"targets": {"web": -1}}, {"targets": {"web": 1}, "budget": 9, "max_rate": 4}]
+)
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Mixture(**settings)

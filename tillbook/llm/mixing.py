@@ -1,19 +1,22 @@
 """Mixing a corpus to target weights when documents belong to domains only by degrees.
 
-A naive Bayes classifier, learnt from labelled documents, gives each document a posterior over the
-domains. A document with n tokens, posterior p and rate r is expected to add ``r * n * p[d]`` tokens
-to domain d. The rates are fitted by projected gradient descent on the squared misses of those
-totals. They stay distributed: a step is one aggregation that returns one number per domain.
-Everything here is a built-in expression.
+A naive Bayes classifier, learnt from labelled documents and tempered on held-out ones, gives each
+document a posterior over the domains. A document with n tokens, posterior p and rate r is expected to
+add ``r * n * p[d]`` tokens to domain d. The rates are fitted by projected gradient descent on the
+squared misses of those totals. They stay distributed: a step is one aggregation that returns one
+number per domain. Everything here is a built-in expression.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.json_text import constant
 from tillbook.llm.corpus import (
     DOCUMENT_KEY,
     LeanStaging,
@@ -26,9 +29,18 @@ from tillbook.llm.corpus import (
 )
 from tillbook.storage.scratch import Staging
 
+logger = logging.getLogger(__name__)
+
 # A feature's share of a domain is moved this far towards its mean share of all. Unlike added
 # counts, that favours no domain for having few labels.
 _SMOOTHING = 0.1
+# Naive Bayes grows overconfident with length, so a document's mean evidence counts as so many words
+# at most. The last is no limit. Held-out losses this close count as equal, and the softer one wins.
+_EVIDENCES = (1, 2, 4, 8, 16, 32, 64, 128, 256, 1024, 2**31)
+_EQUAL_LOSS = 1e-4
+_HELD_OUT_ONE_IN = 5
+# A domain that misses its target by more than this share of the mix is warned of.
+_NOTABLE_MISS = 0.01
 
 
 @dataclass(frozen=True)
@@ -36,81 +48,118 @@ class Mixture:
     """The mix that is wanted, and how it is fitted.
 
     ``targets`` weighs the domains. ``budget`` is the size of the mix as a multiple of the corpus's
-    tokens, and ``max_rate`` how often a document may appear in it. The classifier learns from at
-    most ``max_labelled`` labelled ids and has ``features`` hashed words, which bounds both of the
-    tables that are broadcast. Naive Bayes grows overconfident with length, so a document's mean
-    evidence counts as ``evidence`` words at most.
+    tokens. Rates have no ceiling unless ``max_rate`` gives one. The classifier learns from at most
+    ``max_labelled`` labelled ids and has ``features`` hashed words, which bounds both of the tables
+    that are broadcast. The descent has converged once a step moves the totals by under ``tolerance``
+    of the mix; if ``max_steps`` come first, the report says so.
     """
 
     targets: Mapping[str, float]
     budget: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     max_labelled: int = 20_000
     features: int = 1 << 16
-    evidence: int = 8
-    max_steps: int = 100
+    max_steps: int | None = None
     tolerance: float = 1e-4
     seed: int = 0
 
     def __post_init__(self):
         if min(self.targets.values(), default=-1) < 0 or not 0 <= self.budget <= self.max_rate:
             raise ValueError("Give domains with weights of 0 or more, and a budget up to the highest rate.")
+        if self.tolerance <= 0:
+            raise ValueError("The tolerance must be positive.")
 
 
-def _feature(mixture: Mixture) -> Column:
-    return F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(mixture.features))).alias("feature")
-
+class MixReport(NamedTuple):
+    """Each domain's ``wanted`` and ``expected`` tokens, the fitted ``evidence``, and how the descent ended."""
 
-def _train(
-    staging: Staging, docs: DataFrame, labels: DataFrame, mixture: Mixture
-) -> tuple[dict[str, float], DataFrame]:
-    """The log prior of each domain that has labelled words, and every feature's log ``likelihoods``."""
-    known = labels.select("doc_id", "domain").where(F.col("domain").isin(*mixture.targets)).distinct()
-    sample = known.orderBy(F.xxhash64("doc_id"), "domain").limit(mixture.max_labelled)
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    words = examples.select("domain", F.explode(words_of(whole_text())).alias("word"))
-    counts = staging.write(words.groupBy("domain", _feature(mixture)).count())
-    totals = dict(sorted(counts.groupBy("domain").sum("count").collect()))
+    wanted: dict[str, float]
+    expected: dict[str, float]
+    evidence: int
+    steps: int
+    converged: bool
 
-    def share(domain: str) -> Column:
-        return F.sum(F.when(F.col("domain") == domain, F.col("count")).otherwise(0)) / totals[domain]
+    @property
+    def largest_miss(self) -> float:
+        """The largest residual of a domain, as a share of the whole mix."""
+        misses = (abs(self.expected[domain] - tokens) for domain, tokens in self.wanted.items())
+        return max(misses, default=0.0) / (sum(self.wanted.values()) or 1.0)
 
-    priors = {domain: math.log(n_words / sum(totals.values())) for domain, n_words in totals.items()}
-    overall = sum(share(domain) / len(totals) for domain in totals)
-    likelihoods = [F.log((1 - _SMOOTHING) * share(domain) + _SMOOTHING * overall) for domain in totals]
-    return priors, counts.groupBy("feature").agg(_doubles(likelihoods).alias("likelihoods"))
 
+def _feature(mixture: Mixture) -> Column:
+    return F.when(F.isnotnull("word"), F.pmod(F.hash("word"), F.lit(mixture.features))).alias("feature")
 
-def _classify(docs: DataFrame, priors: Mapping[str, float], model: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per document key: ``n_rows``, ``n_tokens`` and the ``posterior``.
 
-    A document's words are summed in the task that reads it, so one row per document is shuffled.
-    """
-    keyed = docs.select(*document_key(), words_of(whole_text()).alias("words"))
-    words = keyed.select(*DOCUMENT_KEY, F.posexplode_outer("words").alias("place", "word"))
-    features = words.select(*DOCUMENT_KEY, "place", _feature(mixture))
-    looked_up = features.join(F.broadcast(model), "feature", "left")
-    sums = [F.coalesce(F.sum(F.col("likelihoods")[at]), F.lit(0.0)) for at in range(len(priors))]
-    summed = looked_up.groupBy(*DOCUMENT_KEY).agg(
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
-        F.count("place").alias("n_words"),
-        _doubles(sums).alias("sums"),
-    )
-    counted = summed.withColumn("n_tokens", F.expr("n_words div n_rows"))
+class _Classifier(NamedTuple):
+    """The log prior of each domain that has labelled words, and every feature's log ``likelihoods``."""
 
-    weight = F.least("n_tokens", F.lit(mixture.evidence)) / F.greatest("n_words", F.lit(1))
-    logits = F.zip_with("sums", _doubles(list(priors.values())), lambda own, prior: prior + own * weight)
-    odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
-    posterior = F.transform("odds", lambda own: own / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
-    scored = counted.withColumn("logits", logits).withColumn("odds", odds)
-    return scored.select(*DOCUMENT_KEY, "n_rows", "n_tokens", posterior.alias("posterior"))
+    priors: dict[str, float]
+    likelihoods: DataFrame
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> "_Classifier":
+        totals = dict(sorted(counts.groupBy("domain").sum("count").collect()))
+
+        def share(domain: str) -> Column:
+            return F.sum(F.when(F.col("domain") == domain, F.col("count")).otherwise(0)) / totals[domain]
+
+        priors = {domain: math.log(n_words / sum(totals.values())) for domain, n_words in totals.items()}
+        overall = sum(share(domain) / len(totals) for domain in totals)
+        likelihoods = [F.log((1 - _SMOOTHING) * share(domain) + _SMOOTHING * overall) for domain in totals]
+        return cls(priors, counts.groupBy("feature").agg(_doubles(likelihoods).alias("likelihoods")))
+
+    def summed(self, docs: DataFrame, mixture: Mixture, *keep: str) -> DataFrame:
+        """Per document key: ``n_rows``, ``n_tokens`` and each domain's mean log likelihood of a word.
+
+        A document's words are summed in the task that reads it, so one row per document is shuffled.
+        """
+        keyed = docs.select(*document_key(), *keep, words_of(whole_text()).alias("words"))
+        words = keyed.select(*DOCUMENT_KEY, *keep, F.posexplode_outer("words").alias("place", "word"))
+        features = words.select(*DOCUMENT_KEY, *keep, "place", _feature(mixture))
+        looked_up = features.join(F.broadcast(self.likelihoods), "feature", "left")
+        means = (F.try_divide(F.sum(F.col("likelihoods")[at]), F.count("place")) for at in range(len(self.priors)))
+        summed = looked_up.groupBy(*DOCUMENT_KEY, *keep).agg(
+            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_rows"),
+            F.count("place").alias("n_words"),
+            _doubles([F.zeroifnull(mean) for mean in means]).alias("means"),
+        )
+        return summed.withColumn("n_tokens", F.expr("n_words div n_rows"))
+
+    def with_posterior(self, summed: DataFrame, evidence: Column) -> DataFrame:
+        weight, priors = F.least("n_tokens", evidence), _doubles(list(self.priors.values()))
+        logits = F.zip_with("means", priors, lambda own, prior: prior + own * weight)
+        odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
+        posterior = F.transform("odds", lambda own: own / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
+        return summed.withColumn("logits", logits).withColumn("odds", odds).withColumn("posterior", posterior)
+
+
+def _fitted_evidence(trial: _Classifier, held_out: DataFrame, mixture: Mixture) -> int:
+    """The evidence under which held-out labels are likeliest; no limit if there are none."""
+    summed = trial.summed(held_out.where(F.col("domain").isin(*trial.priors)), mixture, "domain")
+    tried = summed.withColumn("evidence", F.explode(F.lit(list(_EVIDENCES))))
+    own = F.get("posterior", F.array_position(constant(list(trial.priors), "array<string>"), F.col("domain")) - 1)
+    scored = trial.with_posterior(tried, F.col("evidence")).groupBy("evidence")
+    losses = dict(scored.agg(F.avg(-F.ln(own + math.ulp(0)))).collect())
+    good = (evidence for evidence, loss in losses.items() if loss <= min(losses.values()) + _EQUAL_LOSS)
+    return min(good, default=_EVIDENCES[-1])
+
+
+def _train(staging: Staging, docs: DataFrame, labels: DataFrame, mixture: Mixture) -> tuple[_Classifier, int]:
+    known = labels.select("doc_id", "domain").where(F.col("domain").isin(*mixture.targets)).distinct()
+    sample = known.orderBy(F.xxhash64("doc_id"), "domain").limit(mixture.max_labelled)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _HELD_OUT_ONE_IN == 0
+    examples = staging.write(docs.select("doc_id", "text", held_out.alias("held_out")).join(F.broadcast(sample), "doc_id"))
+    words = examples.select("domain", "held_out", F.explode(words_of(whole_text())).alias("word"))
+    counts = staging.write(words.groupBy("domain", "held_out", _feature(mixture)).count())
+    trial = _Classifier.of(counts.where("NOT held_out"))
+    return _Classifier.of(counts), _fitted_evidence(trial, examples.where("held_out"), mixture)
 
 
 def _doubles(values: Sequence[Column | float]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<double>")
 
 
-def _rate(steps: Sequence[Sequence[float]], mixture: Mixture) -> Column:
+def _rate(steps: list[list[float]], mixture: Mixture) -> Column:
     """A document's rate after the given steps, each of which is the gradient per domain."""
 
     def descend(rate: Column, step: Column) -> Column:
@@ -118,33 +167,53 @@ def _rate(steps: Sequence[Sequence[float]], mixture: Mixture) -> Column:
         return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(float(mixture.max_rate)))
 
     start = F.lit(float(mixture.budget))
-    return F.aggregate(F.array(*map(_doubles, steps)), start, descend) if steps else start
+    return F.aggregate(constant(steps, "array<array<double>>"), start, descend) if steps else start
 
 
-def _fit(classified: DataFrame, weights: Sequence[float], mixture: Mixture) -> list[list[float]]:
+def _fit(
+    classified: DataFrame, domains: Sequence[str], evidence: int, mixture: Mixture
+) -> tuple[list[list[float]], MixReport]:
     """The steps of projected gradient descent, from a uniform rate.
 
-    Each domain's squared miss is divided by the larger of its supply and its target, and each
-    document's gradient by its tokens. The curvature is then at most 1, so steps of length 1 converge.
+    Each domain's squared miss is divided by its supply, and each document's gradient by its tokens.
+    The curvature is then at most 1, so steps of length 1 converge; where memberships are pure, at once.
     """
 
     def expected(rate: Column) -> list[float]:
         given = classified.select("posterior", (F.col("n_rows") * F.col("n_tokens") * rate).alias("tokens"))
-        shares = [F.sum(F.col("tokens") * F.col("posterior")[at]) for at in range(len(weights))]
-        return list(given.agg(*shares).first())
-
-    if not sum(weights):
-        return []
-    supply = expected(F.lit(1.0))
-    targets = [mixture.budget * sum(supply) * weight / sum(weights) for weight in weights]
-    scales = [max(have, want, 1.0) for have, want in zip(supply, targets, strict=True)]
-    steps, totals = [], [mixture.budget * have for have in supply]
-    while len(steps) < mixture.max_steps:
-        steps.append([(got - want) / scale for got, want, scale in zip(totals, targets, scales, strict=True)])
+        shares = [F.sum(F.col("tokens") * F.col("posterior")[at]) for at in range(len(domains))]
+        return given.agg(_doubles(shares)).first()[0]
+
+    weights, supply = [mixture.targets[domain] for domain in domains], expected(F.lit(1.0))
+    steps, totals, converged = [], [mixture.budget * have for have in supply], not sum(weights)
+    targets = totals if converged else [sum(totals) * weight / sum(weights) for weight in weights]
+    while not converged and len(steps) != mixture.max_steps:
+        steps.append([(got - want) / max(have, 1.0) for got, want, have in zip(totals, targets, supply, strict=True)])
         before, totals = totals, expected(_rate(steps, mixture))
-        if math.dist(before, totals) <= mixture.tolerance * sum(targets):
-            break
-    return steps
+        converged = math.dist(before, totals) <= mixture.tolerance * sum(targets)
+    wanted, reached = (dict(zip(domains, tokens, strict=True)) for tokens in (targets, totals))
+    return steps, MixReport(wanted, reached, evidence, len(steps), converged)
+
+
+def fit_mixture(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> tuple[DataFrame, MixReport]:
+    """``mixing_rates``, together with the report on how closely they meet the targets."""
+    with LeanStaging(docs.sparkSession) as staging:
+        classifier, evidence = _train(staging, docs, labels, mixture)
+        classified = classifier.with_posterior(classifier.summed(docs, mixture), F.lit(evidence))
+        classified = store_result(classified.select(*DOCUMENT_KEY, "n_rows", "n_tokens", "posterior"))
+    steps, report = _fit(classified, list(classifier.priors), evidence, mixture)
+    unlabelled = [domain for domain, weight in mixture.targets.items() if weight and domain not in report.wanted]
+    if unlabelled or not report.converged or report.largest_miss > _NOTABLE_MISS:
+        logger.warning("The mix misses its targets: %s; without labels: %s", report, unlabelled)
+
+    chance = F.shiftrightunsigned(F.xxhash64(*DOCUMENT_KEY, F.lit(mixture.seed)), 11) / 2.0**53
+    rated = classified.select(
+        *DOCUMENT_KEY,
+        "n_tokens",
+        F.map_from_arrays(constant(list(classifier.priors), "array<string>"), "posterior").alias("membership"),
+        _rate(steps, mixture).alias("rate"),
+    )
+    return annotate(docs, rated.withColumn("copies", F.floor(F.col("rate") + chance))), report
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:
@@ -155,23 +224,11 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFr
 
     Labels that are null or name no target are ignored. A target without labelled words is left
     out, and the others are scaled up; if none is left, every rate is the budget. Targets that the
-    rates cannot meet are approached as closely as least squares allows. A null or blank text has
-    no tokens and the prior as its membership. Repeated rows each count and get the same values.
+    rates cannot meet are approached as closely as least squares allows. Either is logged as a
+    warning. A null or blank text has no tokens and the prior as its membership, and a very long one
+    counts whole. Repeated rows each count and get the same values. An empty table stays empty.
     """
-    with LeanStaging(docs.sparkSession) as staging:
-        priors, model = _train(staging, docs, labels, mixture)
-        classified = store_result(_classify(docs, priors, model, mixture))
-    steps = _fit(classified, [mixture.targets[domain] for domain in priors], mixture)
-
-    domains = F.array(*map(F.lit, priors)).cast("array<string>")
-    chance = F.shiftrightunsigned(F.xxhash64(*DOCUMENT_KEY, F.lit(mixture.seed)), 11) / 2.0**53
-    rated = classified.select(
-        *DOCUMENT_KEY,
-        "n_tokens",
-        F.map_from_arrays(domains, "posterior").alias("membership"),
-        _rate(steps, mixture).alias("rate"),
-    )
-    return annotate(docs, rated.withColumn("copies", F.floor(F.col("rate") + chance)))
+    return fit_mixture(docs, labels, mixture)[0]
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:

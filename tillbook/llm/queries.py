@@ -8,7 +8,7 @@ from tillbook.llm.corpus import read_table, whole_text
 from tillbook.llm.jaccard_join import Similarity, jaccard_components
 from tillbook.llm.katz import score_texts, train_katz
 from tillbook.llm.licences import scan_licences
-from tillbook.llm.mixing import Mixture, mixing_rates
+from tillbook.llm.mixing import Mixture, fit_mixture
 from tillbook.llm.packing import Packing, cut_pieces, place_pieces
 from tillbook.llm.quality import judge_quality
 from tillbook.llm.resampling import Resampling, importance_ranks
@@ -97,10 +97,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's domain membership, and the rate and copies that give ``TRAINING_MIX``."""
+    """Every document's domain membership, the rate and copies that give ``TRAINING_MIX``, and how well they do."""
     docs = read_table(spark, data_dir, "documents")
-    rated = mixing_rates(docs, domain_labels(docs, read_table(spark, data_dir, "labels")), TRAINING_MIX)
-    return rated.select("doc_id", "source", "n_tokens", "membership", "rate", "copies")
+    rated, report = fit_mixture(docs, domain_labels(docs, read_table(spark, data_dir, "labels")), TRAINING_MIX)
+    outcome = F.lit(report.largest_miss).alias("largest_miss"), F.lit(report.converged).alias("converged")
+    return rated.select("doc_id", "source", "n_tokens", "membership", "rate", "copies", *outcome)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
