@@ -7,11 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations, groupby
+from itertools import combinations, dropwhile, groupby
 
 import numpy as np
 
 from tillbook.llm.katz import RELIABLE_COUNT, RESERVE
+from tillbook.llm.licences import EQUIVALENT_SPELLINGS
 
 
 def words(text):
@@ -74,6 +75,24 @@ def base_measures(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def canonical_licence(text):
+    """A text's letters and digits in lower case, without copyright sentences and list markers."""
+    kept = []
+    for line in (text or "").lower().split("\n"):
+        bare = "".join(dropwhile(lambda sign: not sign.isalnum() and sign not in "©(", line))
+        year = r"(\d{4}|[\[<{](year|yyyy))"
+        if re.match(rf"copyright[ :\t]*(\(c\)|©|{year})|©|\(c\) *{year}", bare):
+            sentences = re.split(r"(?<=[.;,] )|(?=all rights reserved)", bare)[1:]
+            line = "".join(dropwhile(lambda own: not re.search(r"all rights reserved|licen|commercial", own), sentences))
+        elif marker := re.match(r"\(?(\d\d?[.)]|[a-z]\)|[ivx]{2,4}\))[ \t]", bare):
+            line = bare[marker.end() :]
+        line = "".join(filter(str.isalnum, line.replace("&", "and")))
+        for spelling, same in EQUIVALENT_SPELLINGS.items():
+            line = line.replace(spelling, same)
+        kept.append(line)
+    return "".join(kept)
+
+
 def feature_buckets(text, width, buckets):
     found = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
     features = [found[at : at + n] for n in range(1, width + 1) for at in range(len(found) - n + 1)]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.made_up import documents, odd_documents, prose, tally
 from tillbook.llm import known_licences, queries
 from tillbook.llm.known_licences import Wording
@@ -14,6 +15,7 @@ from tillbook.llm.licences import scan_licences
 
 TEXTS = {file.stem: file.read_text() for file in Path(known_licences.__file__).parent.glob("licence_texts/*")}
 MIT, BSD = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
+CODE = "import os\n\nprint(os.name)\n"
 SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 
 # Each text with the licence that it is, the licences that it carries, and their least free terms.
@@ -42,6 +44,16 @@ CASES = {
         "non_commercial",
     ),
     "This is not released under the MIT License.": (None, [], None),
+    f"Copyright 2020 Ana Example\n{MIT}\n{CODE}": (None, ["MIT"], "permissive"),
+    f"/*\n{textwrap.indent(TEXTS['Apache-2.0'], ' * ')} */\n{CODE}": (None, ["Apache-2.0"], "permissive"),
+    f"Copyright 2001 Bo Q. Example, Inc. All rights reserved.\n\n{BSD}\n{CODE}": (None, ["BSD-3-Clause"], "permissive"),
+    f"{MIT}\n{TEXTS['BSD-2-Clause']}\n{TEXTS['GPL-3.0']}": (None, ["BSD-2-Clause", "GPL-3.0", "MIT"], "copyleft"),
+    f"© Bo\nAll rights reserved.\n\n{TEXTS['BSD-2-Clause']}\n{CODE}": (None, ["BSD-2-Clause"], "permissive"),
+    "Copyright 2020 A. Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", ["CC-BY-NC-4.0"], "non_commercial"),
+    f"// SPDX-License-Identifier: GPL-3.0-or-later\n{CODE}": (None, ["GPL-3.0"], "copyleft"),
+    "SPDX-License-Identifier: GPL-2.0-only": ("GPL-2.0", ["GPL-2.0"], "copyleft"),
+    f"Copyright 2020 A. Not for commercial use; ask first.\n\n{MIT}": (None, ["MIT"], None),
+    f"{BSD}\n{MIT.replace('sell', 'lend')}": (None, ["BSD-3-Clause"], None),
 }
 
 
@@ -55,7 +67,17 @@ def scanned(spark):
 
 @pytest.mark.parametrize(("doc_id", "expected"), list(enumerate(CASES.values())))
 def test_only_equivalent_wordings_match(scanned, doc_id, expected):
-    assert scanned[doc_id][2:] == expected
+    assert scanned[doc_id][2:5] == expected
+
+
+def test_a_text_is_modified_if_it_opens_like_a_licence_but_has_no_terms(scanned):
+    expected = [terms is None and "Permission is hereby" in text for text, (*_, terms) in CASES.items()]
+    assert [scanned[doc_id].modified for doc_id in range(len(CASES))] == expected
+
+
+def test_digests_are_those_of_a_plain_canonical_form(scanned):
+    expected = [hashlib.sha256(brute_force.canonical_licence(text).encode()).hexdigest() for text in CASES]
+    assert [scanned[doc_id].digest for doc_id in range(len(CASES))] == expected
 
 
 def test_every_known_text_is_its_own_licence(scanned):
@@ -79,9 +101,13 @@ def test_full_texts_are_known_by_digest(spark):
     found = scan_licences(documents(spark, list(enumerate(expected))))
     assert tally(found, "doc_id", "licence") == Counter(enumerate(expected.values()))
 
+    titled = [f"Terms of the example project\n{(SYSTEM_TEXTS / name).read_text()}\n{CODE}" for name in licences]
+    within = sorted(scan_licences(documents(spark, list(enumerate(titled)))).collect())
+    assert [(row.licences, row.modified) for row in within] == [([licence], False) for licence in licences.values()]
+
 
 def test_odd_texts_have_a_digest_and_no_licence(scanned):
-    assert all(scanned[doc_id][2:] == (None, [], None) for doc_id, _ in odd_documents())
+    assert all(scanned[doc_id][2:5] == (None, [], None) for doc_id, _ in odd_documents())
     assert scanned[900].digest == scanned[902].digest == hashlib.sha256().hexdigest()
     assert scanned[-5].digest == scanned[2**62].digest == hashlib.sha256(b"twowords").hexdigest()
 

@@ -12,15 +12,24 @@ from typing import NamedTuple
 
 # Kinds of terms, from the most free to the least.
 TERMS = ("public_domain", "permissive", "copyleft", "non_commercial", "reserved")
+ALL_RIGHTS_RESERVED = "All-Rights-Reserved"
+# A wording is sought within longer texts by so many of its first canonical letters.
+OPENING_LETTERS = 60
 
 
 class Wording(NamedTuple):
-    """One form of a licence: its ``text``, or else the ``digest`` that a scan gives for that text."""
+    """One form of a licence: its ``text``, or else the ``digest``, ``opening`` and ``length`` of its canonical form.
+
+    A ``titled`` text is another wording under a heading, and is not itself sought within longer texts.
+    """
 
     licence: str
     terms: str
     text: str | None = None
     digest: str | None = None
+    opening: str | None = None
+    length: int | None = None
+    titled: bool = False
 
 
 # Each licence's short identifier, its terms, and the names that notices call it by.
@@ -43,63 +52,86 @@ _NAMES = {
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
 }
-# Canonical digests of full texts, as Debian ships them. A second one leaves out the appendix on
-# how to apply the licence. They must be computed again whenever the canonical form changes.
+# Full texts as Debian ships them: the canonical opening, and the digest by canonical length. The shorter
+# of two leaves out the appendix, or "All rights reserved". Compute them again if the canonical form changes.
 _FULL_TEXTS = {
-    ("CC0-1.0", "public_domain"): ("b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",),
-    ("BSD-3-Clause", "permissive"): ("030702f0f7d6897c747f72a20442300edd5736042aec7979f0c57c86c52be1d1",),
-    ("Apache-2.0", "permissive"): (
-        "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
-        "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
-    ),
-    ("Artistic-1.0-Perl", "copyleft"): ("e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",),
-    ("MPL-1.1", "copyleft"): ("d3329e1581bb741f17a21009cd7177a82772c515255af77eef9564e549073fe5",),
-    ("MPL-2.0", "copyleft"): ("86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",),
-    ("LGPL-2.0", "copyleft"): (
-        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
-        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
-    ),
-    ("LGPL-2.1", "copyleft"): (
-        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
-        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
-    ),
-    ("LGPL-3.0", "copyleft"): ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
-    ("GPL-1.0", "copyleft"): (
-        "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
-        "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
-    ),
-    ("GPL-2.0", "copyleft"): (
-        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
-        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
-    ),
-    ("GPL-3.0", "copyleft"): (
-        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
-        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
-    ),
-    ("GFDL-1.2", "copyleft"): ("addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",),
-    ("GFDL-1.3", "copyleft"): ("1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",),
+    ("CC0-1.0", "public_domain", "creativecommonslegalcodecc010universalcreativecommonscorpora"): {
+        5606: "b721575ca5fb1bf68a95a5bfbee82f7452e409712204268fb6af0fa054b2d22a",
+    },
+    ("BSD-3-Clause", "permissive", "redistributionanduseinsourceandbinaryformswithorwithoutmodif"): {
+        1145: "6f3cace02a6df9041aef9c2a334279febd77e3401e7cdb9fb15084d084079567",
+        1162: "030702f0f7d6897c747f72a20442300edd5736042aec7979f0c57c86c52be1d1",
+    },
+    ("Apache-2.0", "permissive", "apachelicenseversion20january2004httpwwwapacheorglicensester"): {
+        8275: "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+        7430: "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
+    },
+    ("Artistic-1.0-Perl", "copyleft", "theartisticlicensepreambletheintentofthisdocumentistostateth"): {
+        4832: "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+    },
+    ("MPL-1.1", "copyleft", "mozillapubliclicenseversion11definitions101commercialusemean"): {
+        18650: "d3329e1581bb741f17a21009cd7177a82772c515255af77eef9564e549073fe5",
+    },
+    ("MPL-2.0", "copyleft", "mozillapubliclicenseversion20definitions11contributormeansea"): {
+        11897: "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",
+    },
+    ("LGPL-2.0", "copyleft", "gnulibrarygeneralpubliclicenseversion2june199151franklinstre"): {
+        19895: "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        18379: "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    },
+    ("LGPL-2.1", "copyleft", "gnulessergeneralpubliclicenseversion21february199951franklin"): {
+        20780: "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        19266: "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    },
+    ("LGPL-3.0", "copyleft", "gnulessergeneralpubliclicenseversion329june2007everyoneisper"): {
+        5854: "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    },
+    ("GPL-1.0", "copyleft", "gnugeneralpubliclicenseversion1february198951franklinstfifth"): {
+        9675: "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+        7753: "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
+    },
+    ("GPL-2.0", "copyleft", "gnugeneralpubliclicenseversion2june199151franklinstreetfifth"): {
+        14118: "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        11957: "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    },
+    ("GPL-3.0", "copyleft", "gnugeneralpubliclicenseversion329june2007everyoneispermitted"): {
+        27677: "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+        25684: "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+    },
+    ("GFDL-1.2", "copyleft", "gnufreedocumentationlicenseversion12november200251franklinst"): {
+        16252: "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",
+    },
+    ("GFDL-1.3", "copyleft", "gnufreedocumentationlicenseversion133november2008httpfsforge"): {
+        18267: "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",
+    },
 }
 _SUBJECTS = ("", "This work is ", "This project is ", "This software is ")
 _PHRASES = ("licensed under", "released under", "distributed under")
 _RESERVED = "All rights reserved."
 
 
-def _wordings(licence: str, names: tuple[str, ...]) -> Iterator[str]:
+def _wordings(licence: str, terms: str, names: tuple[str, ...]) -> Iterator[Wording]:
     names = [article + name for name in (licence, *names) for article in ("", "the ", "a ")]
-    yield f"SPDX-License-Identifier: {licence}"
-    yield from (f"{subject}{phrase} {name}" for subject, phrase, name in product(_SUBJECTS, _PHRASES, names))
+    for subject, phrase, name in product(_SUBJECTS, _PHRASES, names):
+        yield Wording(licence, terms, f"{subject}{phrase} {name}")
     body = Path(__file__).with_name("licence_texts") / f"{licence}.txt"
     if body.exists():
         text = body.read_text(encoding="utf-8")
-        yield from ("\n".join([*heading, text]) for heading in product(["", *names], ["", _RESERVED]))
+        for heading in product(["", *names], ["", _RESERVED]):
+            yield Wording(licence, terms, "\n".join([*heading, text]), titled=any(heading))
 
 
 def known_wordings() -> list[Wording]:
-    """Full texts and headers, with and without a title, and one-line notices."""
-    listed = [
-        Wording(licence, terms, text)
-        for (licence, terms), names in _NAMES.items()
-        for text in _wordings(licence, names)
+    """Full texts and headers, with and without a title, one-line notices and SPDX tags."""
+    listed = [wording for kind, names in _NAMES.items() for wording in _wordings(*kind, names)]
+    digested = [
+        Wording(licence, terms, digest=digest, opening=opening, length=length)
+        for (licence, terms, opening), digests in _FULL_TEXTS.items()
+        for length, digest in digests.items()
+    ]
+    tags = [
+        Wording(licence, terms, f"SPDX-License-Identifier: {licence}{versions}")
+        for licence, terms, *_ in (*_NAMES, *_FULL_TEXTS)
+        for versions in (("", "-only", "-or-later") if "GPL" in licence or "GFDL" in licence else ("",))
     ]
-    digested = [Wording(*kind, digest=digest) for kind, digests in _FULL_TEXTS.items() for digest in digests]
-    return [*listed, *digested, Wording("All-Rights-Reserved", "reserved", _RESERVED)]
+    return [*listed, *digested, *tags, Wording(ALL_RIGHTS_RESERVED, "reserved", _RESERVED)]

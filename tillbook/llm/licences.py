@@ -4,17 +4,18 @@ The canonical form follows the SPDX matching guidelines: it ignores case, white
 comment signs, list markers, copyright lines and equivalent spellings. Digests are hash-joined to
 those of the known wordings, so a match is exact: a licence with one changed word is not that
 licence. A document is looked up as an entire text, and so is each of its paragraphs and lines,
-since that is how a notice stands in a longer work.
+since that is how a notice stands in a longer work. So are the paragraphs from a known opening on, as
+far as that wording would reach, which is how a licence heads a source file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.json_text import constant
-from tillbook.llm.corpus import DOCUMENT_KEY, document_key, id_from_key, whole_text
-from tillbook.llm.known_licences import TERMS, Wording, known_wordings
+from tillbook.llm.corpus import DOCUMENT_KEY, document_key, id_from_key, store_result, whole_text
+from tillbook.llm.known_licences import ALL_RIGHTS_RESERVED, OPENING_LETTERS, TERMS, Wording, known_wordings
 from tillbook.operators.groups import greatest_per_key
 from tillbook.operators.rows import compute_once
 
@@ -50,68 +51,132 @@ EQUIVALENT_SPELLINGS = {
 _SIGNS = r"[^\p{L}\p{N}\n©(]*+"
 _YEAR = r"(?:\d{4}|[\[<{](?:year|yyyy))"
 # A wrapped sentence may start with "copyright" too, so the word must be followed by a sign or a year.
-_COPYRIGHT = rf"(?:copyright[ :\t]*+(?:\(c\)|©|{_YEAR})|©|\(c\) *+{_YEAR})[^\n]*?(?=all rights reserved|$)"
-_LIST_MARKER = r"\(?(?:\d{1,2}[.)]|[a-z]\)|[ivx]{2,4}\))(?=[ \t])"
-_LINE_START = rf"(?dm)\n{_SIGNS}(?:{_COPYRIGHT}|{_LIST_MARKER})"
+_COPYRIGHT = rf"(?:copyright[ :\t]*+(?:\(c\)|©|{_YEAR})|©|\(c\) *+{_YEAR})"
+# Words by which the rest of a copyright line, its rider, states terms and not holders.
+_STATES_TERMS = r"\b(?:licen[cs]|permi|commercial|use\b|redistribut|distributed|prohibit|forbid|restrict|confidential)"
+_RIDER = rf"all rights reserved|(?<=[.;,] )(?=[^.;,\n]{{0,200}}?{_STATES_TERMS})"
+_COPYRIGHT_SENTENCE = rf"(?dm)\n{_SIGNS}{_COPYRIGHT}[^\n]*?(?={_RIDER}|$)"
+_LIST_MARKER = rf"\n{_SIGNS}\(?(?:\d{{1,2}}[.)]|[a-z]\)|[ivx]{{2,4}}\))(?=[ \t])"
+# Stands before a rider. No text holds it, since texts are in lower case by then.
+_RIDER_SIGN = "R"
+_RESERVED = "allrightsreserved"
+
+# The kinds of text that are looked up.
+_ENTIRE, _RUN, _PARAGRAPH, _LINE = range(4)
 
 
 def canonical_lines(text: Column) -> Column:
-    """The canonical form, with its line breaks still in place."""
-    lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _LINE_START, "\n")
-    letters = F.regexp_replace(F.replace(lines, F.lit("&"), F.lit("and")), r"[^a-z\n\p{L}\p{N}]++", "")
-    for spelling, kept in EQUIVALENT_SPELLINGS.items():
+    """The canonical form, with its line breaks and the sign before each rider still in place."""
+    lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), _COPYRIGHT_SENTENCE, f"\n{_RIDER_SIGN}")
+    lines = F.replace(F.regexp_replace(lines, _LIST_MARKER, "\n"), F.lit("&"), F.lit("and"))
+    letters = F.regexp_replace(lines, r"[^a-z\n\p{L}\p{N}]++", "")
+    riders = {_RIDER_SIGN + _RESERVED: f"{_RESERVED}\n{_RIDER_SIGN}", f"{_RIDER_SIGN}\n": "\n"}
+    for spelling, kept in (EQUIVALENT_SPELLINGS | riders).items():
         letters = F.replace(letters, F.lit(spelling), F.lit(kept))
     return letters
 
 
+def _letters(lines: Column) -> Column:
+    return F.replace(F.replace(lines, F.lit("\n"), F.lit("")), F.lit(_RIDER_SIGN), F.lit(""))
+
+
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256)
+    return F.sha2(_letters(lines), 256)
 
 
-def _known_digests(spark: SparkSession, wordings: Sequence[Wording]) -> DataFrame:
+def _known(spark: SparkSession, wordings: Sequence[Wording]) -> DataFrame:
+    """Each wording's ``digest``, and if it can stand within a longer text, its ``opening`` and ``length``."""
     if len(wordings) > MAX_WORDINGS:
         raise ValueError(f"At most {MAX_WORDINGS} wordings can be broadcast.")
-    listed = [
-        {"strictness": TERMS.index(terms), "licence": licence, "text": text, "given": digest}
-        for licence, terms, text, digest in wordings
-    ]
-    rows = constant(listed, "array<struct<strictness: int, licence: string, text: string, given: string>>")
-    table = spark.range(1, numPartitions=1).select(F.inline(rows))
-    known = compute_once(table, digest=F.coalesce("given", _digest(canonical_lines(whole_text()))))
-    filled = known.where(F.col("digest") != _digest(F.lit("")))
-    return greatest_per_key(filled, ["digest"], ["strictness", "licence"])
+    listed = [own._asdict() | {"strictness": TERMS.index(own.terms)} for own in wordings]
+    fields = "strictness: int, licence: string, text: string, digest: string, opening: string, length: int, titled: boolean"
+    table = spark.range(1, numPartitions=1).select(F.inline(constant(listed, f"array<struct<{fields}>>")))
+    known = compute_once(table, letters=_letters(canonical_lines(whole_text()))).selectExpr(
+        "strictness",
+        "licence",
+        "coalesce(digest, sha2(nullif(letters, ''), 256)) AS digest",
+        "coalesce(length, length(letters)) AS length",
+        f"if(NOT titled AND length(letters) > 2 * {OPENING_LETTERS}, left(letters, {OPENING_LETTERS}), opening) AS opening",
+    )
+    return store_result(known.where(F.isnotnull("digest")))
 
 
-def scan_licences(docs: DataFrame, wordings: Sequence[Wording] | None = None) -> DataFrame:
-    """One row per input row: ``doc_id, digest, licence, licences, terms``.
+def _runs(lines: Column, lengths: Mapping[str, list[int]], opens: str) -> Column:
+    """For each opening in the text and each wording that has it, the fewest paragraphs that hold as many letters."""
+    longest = max((max(own) for own in lengths.values()), default=0)
+    # Three characters a letter leave room for a blank line after each.
+    tails = F.regexp_extract_all(lines, F.lit(rf"(?s){opens}(?=(.{{0,{3 * longest}}}+))"), 1)
 
-    ``digest`` is that of the entire text, and ``licence`` the licence that it is, if any.
-    ``licences`` lists that one, or else those that its paragraphs and lines are. ``terms`` are
-    the least free among them, or null. Of two wordings with one digest the less free counts.
+    def from_opening(tail: Column) -> Column:
+        def with_letters(length: Column) -> Column:
+            def extend(run: Column, paragraph: Column) -> Column:
+                longer = F.array(run[0] + F.length(_letters(paragraph)), run[1] + F.length(paragraph) + 2)
+                return F.when(run[0] < length, longer).otherwise(run)
 
-    A null text is empty and matches nothing. Ids may be null or repeated, and other columns are
-    ignored. The texts are read once and never shuffled.
-    """
-    known = _known_digests(docs.sparkSession, known_wordings() if wordings is None else wordings)
+            return F.left(tail, F.aggregate(F.split(tail, "\n\n"), F.lit([0, 0]), extend)[1])
+
+        opening = F.left(_letters(tail), F.lit(OPENING_LETTERS))
+        return F.transform(constant(dict(lengths), "map<string, array<int>>")[opening], with_letters)
+
+    return F.transform(tails, from_opening)
+
+
+def _units(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``digest`` of each text to look up. A run also says to which of the text's openings it ``reaches``."""
+    lengths = dict(known.dropna(subset="opening").groupBy("opening").agg(F.collect_set("length")).collect())
+    opens = r"\n(?=" + ("|".join(r"\n*+".join(opening) for opening in sorted(lengths)) or "(?!)") + ")"
     canonical = compute_once(docs.select(*document_key(), "text"), lines=canonical_lines(whole_text()))
-    lines = F.col("lines")
-    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
-    units = F.posexplode(F.concat(F.array(lines), paragraphs, F.split(lines, "\n"))).alias("place", "unit")
-    digests = canonical.select(*DOCUMENT_KEY, units).withColumn("digest", _digest(F.col("unit")))
+    lines, kind, unit = F.col("lines"), F.col("kind"), F.col("unit")
+    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n"))
+    by_kind = F.array(F.array(F.array(lines)), _runs(lines, lengths, opens), F.array(paragraphs), F.array(F.split(lines, "\n")))
+    kinds = canonical.select(*DOCUMENT_KEY, F.posexplode(by_kind).alias("kind", "own"))
+    places = kinds.select(*DOCUMENT_KEY, "kind", F.posexplode("own").alias("place", "units"))
+    return places.select("*", F.explode("units").alias("unit")).select(
+        *DOCUMENT_KEY,
+        "kind",
+        "place",
+        _digest(unit).alias("digest"),
+        F.when(kind == _RUN, F.col("place") + F.regexp_count(unit, F.lit(opens))).alias("reaches"),
+        ((kind == _LINE) & unit.startswith(_RIDER_SIGN)).alias("is_rider"),
+    )
 
-    entire = F.col("place") == 0
-    matches = digests.join(F.broadcast(known), "digest", "left").where(entire | F.isnotnull("licence"))
+
+def scan_licences(docs: DataFrame, wordings: Sequence[Wording] | None = None) -> DataFrame:
+    """One row per input row: ``doc_id, digest, licence, licences, terms, modified``.
+
+    ``digest`` is that of the entire text, and ``licence`` the licence that it is, if any. ``licences``
+    lists that one, or else those that stand within it. Beside a licence's own wording, "All rights
+    reserved" counts for nothing. ``terms`` are the least free among them, or null. Of two wordings
+    with one digest the less free counts. A text is ``modified``, and its terms are null, if a known
+    opening goes on in other words, or if a copyright line states unknown terms.
+
+    A null text is empty and matches nothing, and a very long one is scanned whole. Ids may be null or
+    repeated, other columns are ignored, and an empty table gives no rows. The texts are read once and
+    never shuffled.
+    """
+    known = _known(docs.sparkSession, known_wordings() if wordings is None else wordings)
+    digests = F.broadcast(greatest_per_key(known, ["digest"], ["strictness", "licence"]))
+    entire, run, is_known = F.col("kind") == _ENTIRE, F.col("kind") == _RUN, F.isnotnull("licence")
+    matches = _units(docs, known).join(digests, "digest", "left").where(entire | run | F.col("is_rider") | is_known)
+    match = F.when(is_known, F.struct("strictness", "licence"))
+    explained = F.flatten(F.collect_set(F.when(run & is_known, F.sequence("place", "reaches"))))
     found = matches.groupBy(*DOCUMENT_KEY).agg(
         F.count_if(entire).cast("int").alias("n_rows"),
         F.max(F.when(entire, F.col("digest"))).alias("digest"),
-        F.max(F.when(entire, F.col("licence"))).alias("licence"),
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.coalesce(F.max(F.when(entire, F.col("strictness"))), F.max("strictness")).alias("strictness"),
+        F.max(F.when(entire, match)).alias("whole"),
+        F.collect_set(match).alias("within"),
+        (F.size(explained) > 0).alias("granted"),
+        F.size(F.array_except(F.collect_set(F.when(run, F.col("place"))), explained)).alias("changed"),
+        F.count_if(F.col("is_rider") & ~is_known).alias("riders"),
     )
+    within = F.filter("within", lambda own: (own["licence"] != ALL_RIGHTS_RESERVED) | ~F.col("granted"))
+    counted = F.when(F.isnull("whole"), within).otherwise(F.array("whole"))
+    modified = F.expr("whole IS NULL AND changed + riders > 0")
     return found.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "n_rows"))).select(
         id_from_key(),
         "digest",
-        "licence",
-        F.when(F.isnull("licence"), F.col("licences")).otherwise(F.array("licence")).alias("licences"),
-        F.get(F.lit(list(TERMS)), "strictness").alias("terms"),
+        "whole.licence",
+        F.sort_array(F.array_distinct(counted["licence"])).alias("licences"),
+        F.when(~modified, F.get(F.lit(list(TERMS)), F.array_max(counted["strictness"]))).alias("terms"),
+        modified.alias("modified"),
     )
