@@ -12,7 +12,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A row may hold a whole file, so the usual batch of 4096 rows could outgrow a task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # The live tables remember every document, so their state must not live on the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Streams remember every path or document, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
