@@ -2,14 +2,14 @@
 
 Each stage takes all that the stage before it kept. All but the last return the columns of
 ``documents``, with any further columns passed through. Null ids, languages and sources are kept
-as they are, and an empty table stays empty.
+as they are, a very long text is handled whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe
-from tillbook.llm.corpus import LeanStaging, read_table, store_result
+from tillbook.llm.corpus import LeanStaging, hand_over_in_blocks, read_table, store_result
 from tillbook.llm.jaccard_join import drop_near_duplicates
 from tillbook.llm.mixing import mix_to_targets
 from tillbook.llm.quality import drop_low_quality
@@ -28,11 +28,13 @@ def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Repeated rows are such a family too.
     """
+    hand_over_in_blocks(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeated string of 200 bytes, bring ``n_chars`` up to date, and drop blank texts."""
+    hand_over_in_blocks(spark)
     cut = cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cut.where(F.col("text").rlike(r"\S"))
 
@@ -47,6 +49,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token ``ids`` and their number; a null text has none."""
+    hand_over_in_blocks(spark)
     encoded = bpe.encode(docs, Vocabulary(tokenizer_file(TOKENIZER)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 

@@ -68,6 +68,10 @@ def test_a_model_of_next_to_nothing_still_scores(spark, training):
     assert_scores(found, rows, brute_force.Katz([text for _, text in training], 3))
 
 
+def test_scoring_an_empty_table_gives_no_rows(spark):
+    assert not score_texts(documents(spark, []), train_katz(documents(spark, [(1, "la li")]), order=2), passes=1).collect()
+
+
 def test_query_equals_brute_force_and_beats_unigrams_on_held_out_texts(spark, corpus_dir, sample_documents):
     held_out = {doc_id for doc_id, _ in sample_documents if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     oracle = brute_force.Katz([text for doc_id, text in sample_documents if doc_id not in held_out], 3)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import byte_strings, even_slices, flat_lists, lists_of, offsets_of, run_sums, text_blocks
 from tillbook.llm.cells import Rows, map_texts
-from tillbook.llm.corpus import LeanStaging, hand_over_in_blocks, whole_text
+from tillbook.llm.corpus import LeanStaging, whole_text
 from tillbook.llm.lexicon import Lexicon, compile_lexicon
 from tillbook.llm.vocabulary import BYTE_OF_LETTER, Vocabulary, split_words
 from tillbook.storage.scratch import new_folder
@@ -79,9 +79,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None)
 
     ``lexicon`` names one that was published for this vocabulary in this session; by default one is
     made from the documents. A null text is empty and has no ids. Bytes that are not UTF-8 read as
-    U+FFFD. Special strings within a text become their tokens. Rows are encoded one by one.
+    U+FFFD. Special strings within a text become their tokens. Rows are encoded one by one, a very
+    long text whole, and an empty table stays empty.
     """
-    hand_over_in_blocks(docs.sparkSession)
     lexicon = lexicon or publish_lexicon(docs, vocabulary)
 
     @F.arrow_udf("array<int>")
@@ -128,7 +128,6 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = No
 
     The ids are packed as token files hold them: unsigned 32-bit integers, low byte first.
     """
-    hand_over_in_blocks(docs.sparkSession)
     lexicon = lexicon or publish_lexicon(docs, vocabulary)
     added = ["packed_ids", "decoded"]
 

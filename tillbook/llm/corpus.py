@@ -1,6 +1,8 @@
 """What all corpus operators share: words, document keys and staged tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,13 @@ _NO_ID = -(2**63)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_settings_lock = Lock()
+_freeing: dict[SparkSession, tuple[str, int]] = {}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, as the ready-made queries open it: for being handed over in blocks."""
+    hand_over_in_blocks(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -59,13 +66,31 @@ def annotate(docs: DataFrame, facts: DataFrame) -> DataFrame:
 def hand_over_in_blocks(spark: SparkSession) -> None:
     """Have Spark pass Python one block of text at a time, unless the session sets a limit of its own.
 
-    A batch of the default 64 MB is held several times over, outside the heap. The setting stays,
-    since results are computed later, and changes none of them.
+    A batch of the default 64 MB is held several times over, outside the heap. This changes the session,
+    and no result, so it is for an application to call; no operator does. ``build_session`` includes it.
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, BLOCK_BYTES)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn Spark's shuffle cleanup on, until the last of the threads that do so is done."""
+    with _settings_lock:
+        before, n_users = _freeing.get(spark, (spark.conf.get(_SHUFFLE_CLEANUP), 0))
+        _freeing[spark] = before, n_users + 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            before, n_users = _freeing.pop(spark)
+            if n_users > 1:
+                _freeing[spark] = before, n_users - 1
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class LeanStaging(Staging):
     """Staging that frees the shuffle files behind each table as soon as the table is written.
 
@@ -73,17 +98,12 @@ class LeanStaging(Staging):
     """
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _freeing_shuffles(rows.sparkSession):
             return super().write(rows, partition_by)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def store_result(rows: DataFrame) -> DataFrame:
-    """Stage rows on which a lazy result depends. Like a checkpoint, they are left in place."""
+    """Stage rows on which a lazy result depends. Like a checkpoint, they stay, unless in a ``scratch_scope``."""
     return LeanStaging(rows.sparkSession).write(rows)
 
 

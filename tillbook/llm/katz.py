@@ -401,7 +401,7 @@ def score_texts(docs: DataFrame, model: KatzModel, per_token: bool = False, pass
     ``score`` is the log10 probability of the whole text and its end token, and ``base_score`` the
     same under add-half unigram counts. ``per_token`` adds the terms of the first as
     ``token_scores``. A null text is empty, and so one token. Ids may be null or repeated, and
-    other columns are ignored.
+    other columns are ignored. A very long text is scored whole, and an empty table gives no rows.
 
     The documents are scored in ``passes`` shares, one after the other. More passes read the model
     more often, but need less scratch disk, and change no result.

@@ -192,7 +192,8 @@ def judge_quality(
 
     ``rejected_by`` is the first rule of the cascade that a document fails, so for one that fails
     several it can differ between runs. A null text is empty and has no words. Rows are judged
-    one by one, whatever their other columns hold and however often they repeat.
+    one by one, whatever their other columns hold and however often they repeat. A very long text is
+    measured whole, and an empty table stays empty.
     """
     cascade = plan_cascade(docs, rules, report, sample_size)
     verdict = _measured(report, lambda doc: record(**doc.known, rejected_by=_first_failed(cascade, doc)))

@@ -290,7 +290,8 @@ def find_repeated_spans(
     A byte repeats if it lies in a string of ``min_bytes`` that also starts anywhere else, in the
     same text or another, overlapping or not. Strings never cross from one text into the next.
     Null and short texts have no spans. Every row counts as a text, so a repeated row is covered
-    whole, and ids may be null or shared. ``shard_bytes`` sizes a task's work and changes no result.
+    whole, and ids may be null or shared. A very long text is searched whole, and an empty table stays
+    empty. ``shard_bytes`` sizes a task's work and changes no result.
     """
     if min_bytes < 2 or shard_bytes < 4 * min_bytes:
         raise ValueError("A repeat needs two bytes at least, and a shard room for four repeats.")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import run_sums, text_blocks
-from tillbook.llm.corpus import hand_over_in_blocks, whole_text
+from tillbook.llm.corpus import whole_text
 from tillbook.llm.vocabulary import BYTE_OF_LETTER, Vocabulary, split_words
 
 
@@ -39,9 +39,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens``, as the ``tokenizers`` library counts without added special tokens.
 
     It takes one scan and no shuffle. A null text is empty and has no tokens. Bytes that are not
-    UTF-8 read as U+FFFD. A special string within a text is one token. Rows are counted one by one.
+    UTF-8 read as U+FFFD. A special string within a text is one token. Rows are counted one by one,
+    a very long text whole, and an empty table stays empty.
     """
-    hand_over_in_blocks(docs.sparkSession)
     whole = whole_tokens(vocabulary)
 
     @F.arrow_udf("long")
