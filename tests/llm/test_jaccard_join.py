@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -8,11 +9,13 @@ from tests.llm.made_up import documents, edited, odd_documents, prose, tally
 from tillbook.llm import queries
 from tillbook.llm.jaccard_join import (
     Similarity,
+    _distinct_sets,
     drop_near_duplicates,
     jaccard_components,
     jaccard_join,
     jaccard_link_counts,
 )
+from tillbook.storage.scratch import Staging
 
 COLUMNS = ("doc_id", "n_shingles", "component_id")
 
@@ -43,6 +46,18 @@ def test_a_family_split_over_many_tiles_loses_no_link(spark, many_partitions):
     assert tally(found, *COLUMNS) == Counter(brute_force.components(rows, 3, 0.9))
 
 
+def test_a_variant_of_a_template_is_copied_only_to_the_tiles_of_those_that_share_a_filling(spark):
+    dice, template = random.Random(0), [prose(part, 12) for part in range(8)]
+    fillings = [[(part, dice.randrange(8000)) for part in template] for _ in range(8000)]
+    rows = [(n, " ".join(f"{part} {value}" for part, value in own)) for n, own in enumerate(fillings)]
+    sharing = sum(n * (n - 1) for n in Counter(filling for own in fillings for filling in own).values())
+    with Staging(spark) as staging:
+        _, sets = _distinct_sets(staging, documents(spark, rows), Similarity(3, 0.75))
+        groups = sets.groups(sets.light)
+        assert groups.select("tile").distinct().count() > 60
+        assert 0 < sets.candidates(groups).count() <= sharing < 9 * len(rows)
+
+
 def test_join_lists_every_link_between_different_sets_once(spark):
     rows = families()
     members, links = jaccard_join(documents(spark, rows), Similarity(3, 0.7, shingles_per_tile=3000))

@@ -6,12 +6,13 @@ pairs that pass are expanded into their members and verified.
 
 Groups are shuffled in *tiles* of bounded size. Groups with the same commonest prefix shingle share
 a tile, and are salted over as many as they need. A task joins two tiles, so no family of near
-copies has to fit one task, and candidate pairs never become rows.
+copies has to fit one task. It gets the shingles of only those groups whose prefixes pass the
+filters against the other tile.
 
 A document's set holds its distinct runs of ``width`` words, with A-Z in lower case, as 64-bit
 hashes. With fewer words it holds the whole sequence. A null or blank text has the empty set and
 links with nothing. Every input row gives one result row, whether its id is null or repeated, and
-other columns are ignored.
+other columns are ignored. A very long text counts whole, and an empty table gives no rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -34,10 +35,13 @@ from tillbook.operators.components import local_stars, stars
 from tillbook.operators.lookup import salted_lookup
 from tillbook.storage.scratch import Staging
 
-# What a member weighs in a tile beyond its shingles. It bounds the members of a tile of tiny sets.
+# What a member weighs in a tile beyond its shingles.
 _MEMBER_WEIGHT = 256
-# How many copies of one tile a task hands out.
+# Verifying two tiles of near copies takes time in the square of this.
+_MEMBERS_PER_TILE = 128
+# How many copies of one tile a task hands out, and how many postings of one shingle it tries.
 _COPIES_PER_TASK = 64
+_POSTINGS_PER_TASK = 256
 
 _PREFIX = "slice(shared, 1, int(n_prefix))"
 
@@ -77,12 +81,12 @@ class _Tile:
     """A tile as arrays: per member, per group, and per prefix shingle of a group."""
 
     def __init__(self, members: pa.Table, ratio: Fraction):
-        members = members.sort_by("leader")
+        members = members.sort_by("group_no")
         self.set_ids, self.member_sizes = members["set_id"].to_numpy(), members["n_shingles"].to_numpy()
         self.shared, self.n_shared = flat_lists(members["shared"].combine_chunks())
         self.shared_offsets = offsets_of(self.n_shared)
 
-        first = np.flatnonzero(changes(members["leader"].to_numpy()))
+        first = np.flatnonzero(changes(members["group_no"].to_numpy()))
         self.member_offsets = np.append(first, members.num_rows)
         self.n_members, self.sizes = np.diff(self.member_offsets), self.member_sizes[first]
 
@@ -118,7 +122,7 @@ def _group_pairs(left: _Tile, right: _Tile) -> Iterator[tuple[int, np.ndarray]]:
 def _verified(members: pa.Table, ratio: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join two tiles: their set ids, the linked pairs of places among those, and their similarities."""
     left = _Tile(members.filter(pc.equal(members["tile"], members["tile_a"])), ratio)
-    alone = len(left.set_ids) == members.num_rows
+    alone = members["tile_a"][0] == members["tile_b"][0]
     right = left if alone else _Tile(members.filter(pc.equal(members["tile"], members["tile_b"])), ratio)
     codes, shingles = pd.factorize(np.concatenate([left.shared, right.shared]))
     left_codes, right_codes = np.split(codes, [len(left.shared)])
@@ -153,55 +157,76 @@ class _Sets:
     similarity: Similarity
     staging: Staging
 
+    def _dealt(self, rows: DataFrame, keys: list[str], by: Column | str, limit: float) -> DataFrame:
+        """Add ``part``, one of the ``n_parts`` into which each key's rows must go to weigh about ``limit``."""
+        needed = rows.groupBy(*keys).agg(F.ceil(F.sum("weight") / limit).alias("n_parts"))
+        return salted_lookup(rows, needed, keys).withColumn("part", F.pmod(F.xxhash64(by), "n_parts"))
+
     def groups(self, light: DataFrame) -> DataFrame:
-        """Collapse sets with equal prefix and size into rows of ``members``, each in a ``tile``."""
-        home = ["neighbourhood", "settled"]
-        n_tiles = F.ceil(F.sum("weight") / self.similarity.shingles_per_tile)
-        placed = salted_lookup(light, light.groupBy(*home).agg(n_tiles.alias("n_tiles")), home)
-        tile = F.concat_ws("/", *home, F.pmod(F.xxhash64("set_id"), "n_tiles")).alias("tile")
-        groups = placed.groupBy(tile, "n_tiles", "settled", "n_shingles", "n_shared", "prefix_id")
-        return self.staging.write(groups.agg(F.collect_list("set_id").alias("members")))
+        """Collapse sets with equal prefix and size into rows of ``members``, and then put each in a ``tile``.
+
+        Only a group that would fill over a quarter of a tile is divided.
+        """
+        home, limit = ["neighbourhood", "settled"], self.similarity.shingles_per_tile
+        equal = [*home, "n_shingles", "n_shared", "prefix_id"]
+        groups = (
+            self._dealt(light, equal, "set_id", limit / 4)
+            .groupBy(*equal, "part")
+            .agg(F.sort_array(F.collect_list("set_id")).alias("members"), F.sum("weight").alias("weight"))
+        )
+        tiled = self._dealt(self.staging.write(groups.drop("part")), home, F.struct("prefix_id", "members"), limit)
+        numbers = {"tile": F.xxhash64(*home, "part"), "group_no": F.monotonically_increasing_id()}
+        return self.staging.write(tiled.withColumns(numbers).withColumnRenamed("n_parts", "n_tiles"))
 
     def _postings(self, groups: DataFrame) -> DataFrame:
-        """One row per prefix shingle and tile, with the loosest bounds of the tile's groups."""
-        prefixes = self.shingles.selectExpr("set_id", f"{_PREFIX} AS prefix")
+        """One row per group and prefix shingle, with the group's ``size`` and its ``reach`` from there."""
+        prefixes = self.shingles.selectExpr("set_id", f"{_PREFIX} AS prefix").distinct()
         leaders = groups.withColumn("set_id", F.col("members")[0]).join(prefixes, "set_id")
-        shingles = leaders.select("*", F.posexplode("prefix").alias("skipped", "shingle"))
         ratio, size = self.similarity.ratio, F.col("n_shingles")
-        return shingles.groupBy("shingle", "tile", "settled").agg(
-            F.min(size * ratio.numerator).alias("size"),
-            F.max(_reach(F.col("n_shared") - F.col("skipped"), size, ratio)).alias("reach"),
+        reach = _reach(F.col("n_shared") - F.col("skipped"), size, ratio)
+        return leaders.select("*", F.posexplode("prefix").alias("skipped", "shingle")).select(
+            "shingle", "settled", "tile", "group_no", (size * ratio.numerator).alias("size"), reach.alias("reach")
         )
 
-    def candidate_pairs(self, groups: DataFrame) -> DataFrame:
-        """The pairs of tiles in which some groups may pass the filters, unless settled as one component."""
-        postings = self._postings(groups)
-        may_link = F.expr(
-            """a.shingle = b.shingle AND a.tile < b.tile AND a.size <= b.reach AND b.size <= a.reach
-               AND (a.settled = '' OR a.settled != b.settled)"""
+    def candidates(self, groups: DataFrame) -> DataFrame:
+        """Each ``group_no`` with the ``other`` tiles in which a group may pass the filters against it.
+
+        A posting is tried first against a whole settled component, or all unsettled sets, and only
+        then against their tiles. So a component's groups never meet each other's tiles.
+        """
+        postings = self.staging.write(self._postings(groups))
+        others = postings.selectExpr("shingle", "settled AS family", "tile AS other", "size", "reach")
+        loosest = F.min("size").alias("least"), F.max("reach").alias("widest")
+        may_link = F.expr("size <= widest AND least <= reach")
+
+        only_tile = F.when(F.min("other") == F.max("other"), F.min("other")).alias("only_tile")
+        families = salted_lookup(postings, others.groupBy("shingle", "family").agg(*loosest, only_tile), ["shingle"])
+        elsewhere = F.expr("(settled = '' OR settled != family) AND tile IS DISTINCT FROM only_tile")
+        hopeful = self.staging.write(families.where(may_link & elsewhere).select(*postings.columns, "family"))
+        tiles = others.groupBy("shingle", "family", "other").agg(*loosest)
+        met = salted_lookup(hopeful, tiles, ["shingle", "family"], _POSTINGS_PER_TASK)
+        return met.where(may_link & (F.col("tile") != F.col("other"))).select("group_no", "other").distinct()
+
+    def around_hubs(self, groups: DataFrame) -> DataFrame:
+        """As ``candidates``, for each tile and the first that has one of its prefix shingles: linear in a family."""
+        postings = self.staging.write(self._postings(groups).select("shingle", "tile").distinct())
+        hubs = postings.groupBy("shingle").agg(F.min("tile").alias("other"))
+        pairs = salted_lookup(postings, hubs, ["shingle"]).where("other < tile").select("tile", "other").distinct()
+        sides = self.staging.write(pairs.selectExpr("stack(2, tile, other, other, tile) AS (tile, other)"))
+        return salted_lookup(sides, groups.select("tile", "group_no"), ["tile"], _COPIES_PER_TASK).drop("tile")
+
+    def join(self, groups: DataFrame, visits: DataFrame, work: Callable[[pa.Table], Rows], schema: str) -> DataFrame:
+        """Apply ``work`` to each tile that has several members, and to those that two tiles send each other."""
+        tiles = groups.groupBy("tile").agg(F.sum(F.size("members")).alias("n_members")).where("n_members > 1")
+        at_home = groups.join(tiles, "tile", "left_semi").withColumn("other", F.col("tile"))
+        members = at_home.unionByName(groups.join(visits, "group_no")).selectExpr(
+            "least(tile, other) AS tile_a", "greatest(tile, other) AS tile_b", "tile", "group_no", "explode(members) AS set_id"
         )
-        return postings.alias("a").join(postings.alias("b"), may_link).select("a.tile", "b.tile").distinct()
-
-    def hub_pairs(self, groups: DataFrame) -> DataFrame:
-        """Each tile with the first tile that has one of its prefix shingles: linear in a family's size."""
-        postings = self._postings(groups).select("shingle", "tile")
-        hubs = postings.groupBy("shingle").agg(F.min("tile").alias("hub"))
-        return salted_lookup(postings, hubs, ["shingle"]).where("hub < tile").select("hub", "tile").distinct()
-
-    def join(
-        self, groups: DataFrame, pairs: DataFrame, work: Callable[[pa.Table], Rows], schema: str
-    ) -> DataFrame:
-        """Apply ``work`` to the members of each pair of tiles, and of each tile that has several."""
-        tiles = groups.groupBy("tile").agg(F.sum(F.size("members")).alias("n_members"))
-        pairs = tiles.where("n_members > 1").selectExpr("tile AS tile_a", "tile AS tile_b").union(pairs)
-        sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b"))))
-        contents = groups.selectExpr("tile", "members[0] AS leader", "explode(members) AS set_id")
-        members = salted_lookup(self.staging.write(sides), contents, ["tile"], _COPIES_PER_TASK)
-        filled = members.join(self.shingles.repartition("set_id").distinct(), "set_id")
+        filled = self.staging.write(members).join(self.shingles.repartition("set_id").distinct(), "set_id")
         typed = as_table(schema)
         return filled.groupBy("tile_a", "tile_b").applyInArrow(lambda both: typed(work(both)), schema)
 
-    def spanning_edges(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    def spanning_edges(self, groups: DataFrame, visits: DataFrame) -> DataFrame:
         """For each pair of tiles, fewer edges than members, which connect all that its links connect."""
         ratio = self.similarity.ratio
 
@@ -209,7 +234,7 @@ class _Sets:
             set_ids, linked, _ = _verified(both, ratio)
             return {end: set_ids[places] for end, places in local_stars(linked).items()}
 
-        return self.join(groups, pairs, span, "node string, parent string")
+        return self.join(groups, visits, span, "node string, parent string")
 
 
 def _distinct_sets(staging: Staging, docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, _Sets]:
@@ -224,7 +249,7 @@ def _distinct_sets(staging: Staging, docs: DataFrame, similarity: Similarity) ->
         "neighbourhood",
         f"xxhash64({_PREFIX}) AS prefix_id",
         "bigint(size(shared)) AS n_shared",
-        f"n_shared + {_MEMBER_WEIGHT} AS weight",
+        f"greatest(n_shared + {_MEMBER_WEIGHT}, {similarity.shingles_per_tile // _MEMBERS_PER_TILE}) AS weight",
         "'' AS settled",
     )
     shingles = listed.select("set_id", "n_shingles", "n_prefix", "shared")
@@ -247,13 +272,13 @@ def _roots(sets: _Sets) -> DataFrame:
     crowded = groups.where("n_tiles > 1")
     known = sets.light.selectExpr("set_id AS node", "set_id AS parent").limit(0)
     if not crowded.isEmpty():
-        known = stars(sets.staging, sets.spanning_edges(crowded, sets.hub_pairs(crowded)))
+        known = stars(sets.staging, sets.spanning_edges(crowded, sets.around_hubs(crowded)))
         rooted = _with_root(sets.light, known)
         is_large = F.sum("weight") > sets.similarity.shingles_per_tile
         marked = salted_lookup(rooted, rooted.groupBy("root").agg(is_large.alias("is_large")), ["root"])
         settled = F.when(F.col("is_large"), F.col("root")).otherwise("")
         groups = sets.groups(sets.staging.write(marked.withColumn("settled", settled)))
-    edges = sets.spanning_edges(groups, sets.candidate_pairs(groups))
+    edges = sets.spanning_edges(groups, sets.candidates(groups))
     return _with_root(sets.light.select("set_id"), stars(sets.staging, edges.union(known)))
 
 
@@ -308,7 +333,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> Jacca
     with LeanStaging(docs.sparkSession) as staging:
         members, sets = _distinct_sets(staging, docs, similarity)
         groups, schema = sets.groups(sets.light), "set_a string, set_b string, jaccard double"
-        links = sets.join(groups, sets.candidate_pairs(groups), list_links, schema)
+        links = sets.join(groups, sets.candidates(groups), list_links, schema)
         return JaccardJoin(
             store_result(members.select(id_from_key(), "n_shingles", "set_id")), store_result(links)
         )
@@ -332,7 +357,7 @@ def jaccard_link_counts(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -
         members, sets = _distinct_sets(staging, docs, similarity)
         copies = staging.write(members.dropna(subset="set_id").groupBy("set_id").agg(F.count("*").alias("copies")))
         groups, weighed = sets.groups(sets.light), replace(sets, shingles=sets.shingles.join(copies, "set_id"))
-        with_others = weighed.join(groups, sets.candidate_pairs(groups), count_links, "set_id string, n_links long")
+        with_others = weighed.join(groups, sets.candidates(groups), count_links, "set_id string, n_links long")
         links = with_others.union(copies.selectExpr("set_id", "copies - 1"))
         totals = staging.write(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
         counted = salted_lookup(members.dropna(subset="set_id"), totals, ["set_id"])
