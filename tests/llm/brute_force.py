@@ -83,7 +83,7 @@ def canonical_licence(text):
         year = r"(\d{4}|[\[<{](year|yyyy))"
         if re.match(rf"copyright[ :\t]*(\(c\)|©|{year})|©|\(c\) *{year}", bare):
             sentences = re.split(r"(?<=[.;,] )|(?=all rights reserved)", bare)[1:]
-            line = "".join(dropwhile(lambda own: not re.search(r"all rights reserved|licen|commercial", own), sentences))
+            line = "".join(dropwhile(lambda own: not re.search(r"rights reserved|licen|commercial", own), sentences))
         elif marker := re.match(r"\(?(\d\d?[.)]|[a-z]\)|[ivx]{2,4}\))[ \t]", bare):
             line = bare[marker.end() :]
         line = "".join(filter(str.isalnum, line.replace("&", "and")))
@@ -146,7 +146,7 @@ def best_fit_loads(sizes, capacity):
 def fewest_bins(sizes, capacity):
     states = {()}
     for size in sorted(sizes, reverse=True):
-        grown = ((*loads[:at], load + size, *loads[at + 1 :]) for loads in states for at, load in enumerate((*loads, 0)))
+        grown = ((*own[:at], load + size, *own[at + 1 :]) for own in states for at, load in enumerate((*own, 0)))
         states = {tuple(sorted(loads)) for loads in grown if max(loads) <= capacity}
     return min(map(len, states))
 

@@ -69,7 +69,8 @@ def test_a_model_of_next_to_nothing_still_scores(spark, training):
 
 
 def test_scoring_an_empty_table_gives_no_rows(spark):
-    assert not score_texts(documents(spark, []), train_katz(documents(spark, [(1, "la li")]), order=2), passes=1).collect()
+    model = train_katz(documents(spark, [(1, "la li")]), order=2)
+    assert not score_texts(documents(spark, []), model, passes=1).collect()
 
 
 def test_query_equals_brute_force_and_beats_unigrams_on_held_out_texts(spark, corpus_dir, sample_documents):

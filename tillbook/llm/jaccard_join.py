@@ -220,7 +220,11 @@ class _Sets:
         tiles = groups.groupBy("tile").agg(F.sum(F.size("members")).alias("n_members")).where("n_members > 1")
         at_home = groups.join(tiles, "tile", "left_semi").withColumn("other", F.col("tile"))
         members = at_home.unionByName(groups.join(visits, "group_no")).selectExpr(
-            "least(tile, other) AS tile_a", "greatest(tile, other) AS tile_b", "tile", "group_no", "explode(members) AS set_id"
+            "least(tile, other) AS tile_a",
+            "greatest(tile, other) AS tile_b",
+            "tile",
+            "group_no",
+            "explode(members) AS set_id",
         )
         filled = self.staging.write(members).join(self.shingles.repartition("set_id").distinct(), "set_id")
         typed = as_table(schema)

@@ -89,14 +89,15 @@ def _known(spark: SparkSession, wordings: Sequence[Wording]) -> DataFrame:
     if len(wordings) > MAX_WORDINGS:
         raise ValueError(f"At most {MAX_WORDINGS} wordings can be broadcast.")
     listed = [own._asdict() | {"strictness": TERMS.index(own.terms)} for own in wordings]
-    fields = "strictness: int, licence: string, text: string, digest: string, opening: string, length: int, titled: boolean"
+    fields = "strictness int, licence string, text string, digest string, opening string, length int, titled boolean"
     table = spark.range(1, numPartitions=1).select(F.inline(constant(listed, f"array<struct<{fields}>>")))
+    is_sought = f"NOT titled AND length(letters) > {2 * OPENING_LETTERS}"
     known = compute_once(table, letters=_letters(canonical_lines(whole_text()))).selectExpr(
         "strictness",
         "licence",
         "coalesce(digest, sha2(nullif(letters, ''), 256)) AS digest",
         "coalesce(length, length(letters)) AS length",
-        f"if(NOT titled AND length(letters) > 2 * {OPENING_LETTERS}, left(letters, {OPENING_LETTERS}), opening) AS opening",
+        f"if({is_sought}, left(letters, {OPENING_LETTERS}), opening) AS opening",
     )
     return store_result(known.where(F.isnotnull("digest")))
 
@@ -128,7 +129,8 @@ def _units(docs: DataFrame, known: DataFrame) -> DataFrame:
     canonical = compute_once(docs.select(*document_key(), "text"), lines=canonical_lines(whole_text()))
     lines, kind, unit = F.col("lines"), F.col("kind"), F.col("unit")
     paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n"))
-    by_kind = F.array(F.array(F.array(lines)), _runs(lines, lengths, opens), F.array(paragraphs), F.array(F.split(lines, "\n")))
+    entire, runs = F.array(F.array(lines)), _runs(lines, lengths, opens)
+    by_kind = F.array(entire, runs, F.array(paragraphs), F.array(F.split(lines, "\n")))
     kinds = canonical.select(*DOCUMENT_KEY, F.posexplode(by_kind).alias("kind", "own"))
     places = kinds.select(*DOCUMENT_KEY, "kind", F.posexplode("own").alias("place", "units"))
     return places.select("*", F.explode("units").alias("unit")).select(

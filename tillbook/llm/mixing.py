@@ -148,7 +148,8 @@ def _train(staging: Staging, docs: DataFrame, labels: DataFrame, mixture: Mixtur
     known = labels.select("doc_id", "domain").where(F.col("domain").isin(*mixture.targets)).distinct()
     sample = known.orderBy(F.xxhash64("doc_id"), "domain").limit(mixture.max_labelled)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _HELD_OUT_ONE_IN == 0
-    examples = staging.write(docs.select("doc_id", "text", held_out.alias("held_out")).join(F.broadcast(sample), "doc_id"))
+    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    examples = staging.write(examples.withColumn("held_out", held_out))
     words = examples.select("domain", "held_out", F.explode(words_of(whole_text())).alias("word"))
     counts = staging.write(words.groupBy("domain", "held_out", _feature(mixture)).count())
     trial = _Classifier.of(counts.where("NOT held_out"))

@@ -27,6 +27,9 @@ _LONGS = np.iinfo(np.int64)
 _POWERS_OF_TWO = 2 ** np.arange(63)
 _SCORES_PER_STRIP = 1 << 20
 
+_BINS = "query_no long, low long, n long, block int"
+_FINALISTS = "query_no long, query_id long, vec_id long, score long, beyond byte"
+
 
 def quantized(embeddings: DataFrame, scale: int = 256, column: str = "embedding") -> DataFrame:
     """``vec_id`` and a ``vector`` of ``floor(scale * x)``, as doubles, which hold these at any size.
@@ -40,7 +43,8 @@ def quantized(embeddings: DataFrame, scale: int = 256, column: str = "embedding"
 
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col(column).alias("given"))
     checked = compute_once(rows, finite=F.forall("given", lambda component: F.abs(component) < math.inf))
-    return checked.where("vec_id IS NOT NULL AND finite").select("vec_id", F.transform("given", floored).alias("vector"))
+    usable = checked.where("vec_id IS NOT NULL AND finite")
+    return usable.select("vec_id", F.transform("given", floored).alias("vector"))
 
 
 def _packed(rows: DataFrame, *columns: str) -> DataFrame:
@@ -137,7 +141,8 @@ def _scan(asked: DataFrame, blocks: DataFrame, work: Callable[[_Strip], Rows], s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_pylist():
-                yield from pa.concat_tables(typed(work(strip)) for strip in _strips(**pair)).combine_chunks().to_batches()
+                found = pa.concat_tables(typed(work(strip)) for strip in _strips(**pair))
+                yield from found.combine_chunks().to_batches()
 
     # Scoring costs far more than the rows' size suggests, so Spark must not merge these partitions.
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -182,13 +187,13 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 16_3
         while bits < bits_needed:
             bits += bin_bits
             count = partial(_histogram, k, bits)
-            histograms = staging.write(_scan(asked, blocks, count, "query_no long, low long, n long, block int"))
+            histograms = staging.write(_scan(asked, blocks, count, _BINS))
             bins = staging.write(_kth_bins(histograms, k))
             bits_needed = (bins.agg(F.max(F.greatest("low", F.bitwise_not("low")))).first()[0] or 0).bit_length()
             reach = histograms.groupBy("query_no", "block").agg(F.max("low").alias("reach"))
             asked = addressed(reach.join(bins, "query_no").where("reach >= low").join(queries, "query_no"))
 
-        best = _scan(asked, blocks, partial(_best, k), "query_no long, query_id long, vec_id long, score long, beyond byte")
+        best = _scan(asked, blocks, partial(_best, k), _FINALISTS)
         in_order = Window.partitionBy("query_no").orderBy(F.desc("score"), F.desc("beyond"), "vec_id")
         ranked = store_result(best.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k))
     if misfit := ranked.where("beyond != 0").first():

@@ -105,7 +105,8 @@ def _side(tree: TemplateTree) -> Column:
     n, n_all = F.col("n_labelled"), F.col("node_n_labelled")
     share = F.try_divide("node_n_bad", n_all)
     excess, variance = F.col("n_bad") - n * share, n * share * (1 - share) * (1 - F.try_divide(n, n_all))
-    return F.when((variance > 0) & (excess * excess >= tree.min_z**2 * variance), F.when(excess > 0, "+").otherwise("-"))
+    differs = (variance > 0) & (excess * excess >= tree.min_z**2 * variance)
+    return F.when(differs, F.when(excess > 0, "+").otherwise("-"))
 
 
 def _leaves(staging: Staging, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
