@@ -39,9 +39,9 @@ class MailHistory:
     @cached_property
     def _may_concern(self) -> Column:
         # The hours are bounded by the calendar.
-        hours, first_id, last_id = self.mail.agg(F.collect_set(received_hour()), F.min("msg_id"), F.max("msg_id")).first()
+        hours, *id_range = self.mail.agg(F.collect_set(received_hour()), F.min("msg_id"), F.max("msg_id")).first()
         during = (f"received_hour BETWEEN {first} AND {last}" for first, last in _stretches(hours))
-        return F.expr(" OR ".join(["received_hour IS NULL", *during])) & F.col("msg_id").between(first_id, last_id)
+        return F.expr(" OR ".join(["received_hour IS NULL", *during])) & F.col("msg_id").between(*id_range)
 
     def of(self, log: Snapshot) -> DataFrame:
         """All the log's rows about the mail, and perhaps some others, with the message as ``msg_id``."""

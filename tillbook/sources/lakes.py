@@ -109,12 +109,11 @@ class JoinedLake(Lake):
         )
 
     def with_content(self, chosen: DataFrame) -> DataFrame:
-        return stack(
-            *(
-                part.with_content(chosen.withColumn(STORED_IN, F.col(STORED_IN)[f"part{number}"]).dropna(subset=STORED_IN))
-                for number, part in enumerate(self.parts)
-            )
-        )
+        fetched = []
+        for number, part in enumerate(self.parts):
+            place = F.col(STORED_IN)[f"part{number}"]
+            fetched.append(part.with_content(chosen.where(place.isNotNull()).withColumn(STORED_IN, place)))
+        return stack(*fetched)
 
 
 def as_lake(lake: DataFrame | Lake) -> Lake:

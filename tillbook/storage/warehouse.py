@@ -126,7 +126,7 @@ class Snapshot:
 
 
 class Batch:
-    """Writes to one or more tables, and moves of cursors, that become visible together."""
+    """One write to each of some tables, and moves of cursors, that become visible together."""
 
     def __init__(self, root: Folder):
         self._root = root
