@@ -13,7 +13,7 @@ held back, and its pieces are dealt again by longer anchors, at last by the whol
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +26,13 @@ from tillbook.llm.arrays import (
     byte_strings,
     changes,
     distinct,
+    even_slices,
     flat_bytes,
     mix,
     offsets_of,
     owners,
     ranges,
+    run_sums,
     stable_order,
     string_changes,
     windows,
@@ -62,6 +64,8 @@ _OVERFILL = 3
 # Windows hashed at a time, so that the work stays in the processor's cache.
 _WINDOWS_PER_STRIP = 1 << 15
 _PIECES_PER_BATCH = 1 << 17
+# What is handed to Spark at once is held several times over, on both sides and outside the heap.
+_BYTES_PER_SEND = 1 << 20
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -140,9 +144,9 @@ class _Deal:
         content, runs = data.tobytes(), self._runs(data, offsets)
         for skipped in range(0, len(runs[0]), _PIECES_PER_BATCH):
             row, first, length, anchor = (column[skipped : skipped + _PIECES_PER_BATCH] for column in runs)
-            texts = _first_two_copies(content, first, first + length)
             position = start[row] + first - offsets[row]
             pieces = _Pieces(id_key[row], text_key[row], position, length, (anchor >> 32).astype(np.uint32))
+            texts = _first_two_copies(content, first, first + length, pieces.anchor)
             yield pieces, texts, (anchor % self.n_shards).astype(np.int64)
 
     def weigh(self, rows: pa.RecordBatch) -> Iterator[Rows]:
@@ -160,14 +164,11 @@ class _Deal:
             shard = np.where(_sizes(texts) > 0, home, anywhere)
             order = stable_order(shard)
             order = order[~np.isin(home[order], overfull)]
-            data, offsets = flat_bytes(texts.take(order))
-            columns = [*(column[order] for column in pieces), np.diff(offsets)]
             bounds = np.append(np.flatnonzero(changes(shard[order])), len(order))
-            cells = [
-                pack([*(column[first:end] for column in columns), data[offsets[first] : offsets[end]]])
-                for first, end in zip(bounds[:-1], bounds[1:], strict=True)
-            ]
-            yield {"target": shard[order[bounds[:-1]]], "origin": [0] * len(cells), "data": cells}
+            for some in even_slices(run_sums(_sizes(texts)[order], np.diff(bounds)), _BYTES_PER_SEND):
+                own = bounds[some.start : some.stop + 1]
+                cells = _packed(pieces, texts, order[own[0] : own[-1]], own - own[0])
+                yield {"target": shard[order[own[:-1]]], "origin": [0] * len(cells), "data": cells}
 
     def hold_back(self, rows: pa.RecordBatch, overfull: np.ndarray) -> Iterator[Rows]:
         for pieces, texts, shard in self.cut(rows):
@@ -181,7 +182,7 @@ class _Deal:
         pieces, texts = _Pieces(*columns), byte_strings(data, offsets_of(sizes))
         rivals = np.flatnonzero(self._has_rival(pieces, texts) & (sizes > 0))
         text, offsets = flat_bytes(texts.take(rivals))
-        text, offsets = flat_bytes(_first_two_copies(text.tobytes(), offsets[:-1], offsets[1:]))
+        text, offsets = flat_bytes(_first_two_copies(text.tobytes(), offsets[:-1], offsets[1:], pieces.anchor[rivals]))
         sizes[rivals] = np.diff(offsets)
         rivals = rivals[sizes[rivals] > 0]
         offsets = offsets_of(sizes[rivals])
@@ -209,14 +210,28 @@ class _Deal:
         return (np.bincount(places)[places] > 1) | recurs
 
 
-def _first_two_copies(content: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The content between the bounds; empty where it has occurred twice already."""
-    seen, texts = {}, []
-    for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-        text = content[start:end]
-        copies = seen[text] = seen.get(text, 0) + 1
-        texts.append(text if copies <= 2 else b"")
-    return byte_strings(b"".join(texts), offsets_of(list(map(len, texts))))
+def _packed(pieces: _Pieces, texts: pa.Array, chosen: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A cell for each stretch of the chosen pieces."""
+    data, offsets = flat_bytes(texts.take(chosen))
+    columns = [*(column[chosen] for column in pieces), np.diff(offsets)]
+    return [
+        pack([*(column[first:end] for column in columns), data[offsets[first] : offsets[end]]])
+        for first, end in pairwise(bounds)
+    ]
+
+
+def _first_two_copies(content: bytes, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray) -> pa.Array:
+    """The content between the bounds; empty where it has occurred twice already, as its anchor must have too."""
+    places = distinct(anchors)[1]
+    seen, texts, offsets = {}, bytearray(), [0]
+    for start, end, is_common in zip(starts.tolist(), ends.tolist(), np.bincount(places)[places] > 2, strict=True):
+        text, copies = content[start:end], 1
+        if is_common:
+            copies = seen[text] = seen.get(text, 0) + 1
+        if copies <= 2:
+            texts += text
+        offsets.append(len(texts))
+    return byte_strings(texts, np.array(offsets))
 
 
 def _sizes(texts: pa.Array) -> np.ndarray:
