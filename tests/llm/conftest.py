@@ -1,6 +1,18 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tillbook.llm import routes
+
+
+@pytest.fixture
+def relays(monkeypatch):
+    """Send even a few shards' records through relays, as those of a large corpus go."""
+    taken, grouped = [], routes.grouped
+    monkeypatch.setattr(routes, "FAN_OUT", 5)
+    monkeypatch.setattr(routes, "grouped", lambda cells, n, *keys: taken.append(keys) or grouped(cells, n, *keys))
+    yield
+    assert ("target", "lane") in taken
+
 
 @pytest.fixture(scope="session")
 def corpus_dir(sample_root):

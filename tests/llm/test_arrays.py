@@ -24,6 +24,13 @@ def test_packed_columns_come_back_bit_for_bit(columns):
     assert [(own.dtype, own.tobytes()) for own in restored] == [(own.dtype, own.tobytes()) for own in columns]
 
 
+@unhurried
+@given(st.lists(st.binary(max_size=700)))
+def test_packed_strings_come_back_between_numbers(strings):
+    before, restored, after = unpack(pack([np.arange(3), pa.array([b"cut off", *strings])[1:], np.ones(2)]))
+    assert (before.tolist(), restored.to_pylist(), after.tolist()) == ([0, 1, 2], strings, [1, 1])
+
+
 @unhurried
 @given(_KEYS)
 def test_keys_of_any_width_are_sorted_stably(keys):

@@ -38,6 +38,12 @@ def test_components_equal_brute_force(spark, width, threshold):
     assert tally(found, *COLUMNS) == Counter(brute_force.components(rows, width, threshold))
 
 
+def test_shingles_counted_through_relays_lose_no_link(spark, relays):
+    rows = families()
+    found = jaccard_components(documents(spark, rows, partitions=7), Similarity(3, 0.9, shingles_per_shard=400))
+    assert tally(found, *COLUMNS) == Counter(brute_force.components(rows, 3, 0.9))
+
+
 def test_a_family_split_over_many_tiles_loses_no_link(spark, many_partitions):
     crowd = [(1000 + n, edited(prose("crowd", 120), n, n % 4)) for n in range(300)]
     rows = families() + crowd

@@ -49,6 +49,15 @@ def test_scores_equal_brute_force(spark, order, tokens_per_shard):
     assert_scores(found, scored, brute_force.Katz([text for _, text in training], order))
 
 
+def test_scores_through_relays_equal_brute_force(spark, relays):
+    training = zipf_texts("training", 150) + [(None, None), (7, "")]
+    scored = zipf_texts("new", 60) + [(999, "never seen w0 w1 before")]
+    model = train_katz(documents(spark, training, 7), tokens_per_shard=100)
+    assert model.statistics.word_shards > 5 and model.statistics.gram_shards > 25
+    found = score_texts(documents(spark, scored, 7), model, passes=1)
+    assert_scores(found, scored, brute_force.Katz([text for _, text in training], 3))
+
+
 def test_every_context_s_probabilities_sum_to_one(spark):
     training = zipf_texts("training", 150) + [(0, "always the same")] * 9
     known = sorted({word for _, text in training for word in text.split()})

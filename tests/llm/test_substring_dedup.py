@@ -60,15 +60,31 @@ def test_spans_equal_brute_force(spark, length):
     assert_equals_brute_force(remove_repeats(documents(spark, rows), length), rows, length)
 
 
+def with_a_common_passage():
+    common = prose("common", 12)
+    return corpus(40) + [(100 + n, f"{prose(n + 9, 8)} {common} {prose(-n - 999, 8)}") for n in range(300)]
+
+
 def test_overfull_shards_are_dealt_again_without_loss(spark, many_partitions, monkeypatch):
     deals, plan = [], substring_dedup._plan_deal
     monkeypatch.setattr(substring_dedup, "_plan_deal", lambda *a, **k: deals.append(a) or plan(*a, **k))
-    common = prose("common", 12)
-    rows = corpus(40) + [(100 + n, f"{prose(n + 9, 8)} {common} {prose(-n - 999, 8)}") for n in range(300)]
+    rows = with_a_common_passage()
     assert_equals_brute_force(remove_repeats(documents(spark, rows, 6), 40, shard_bytes=600), rows, 40)
     assert len(deals) > 2
 
 
+def test_pieces_pass_relays_and_lanes_without_loss_and_no_shard_is_collected(spark, relays, monkeypatch):
+    rows, collected = with_a_common_passage(), []
+    docs = documents(spark, rows, 6)
+    with monkeypatch.context() as patch:
+        collect = type(docs).collect
+        patch.setattr(substring_dedup, "_LANE_BYTES", 8000)
+        patch.setattr(type(docs), "collect", lambda frame: collected.append(collect(frame)) or collected[-1])
+        found = remove_repeats(docs, 40, shard_bytes=2000)
+    assert len(collected) > 1 and {len(own) for own in collected} == {1}
+    assert_equals_brute_force(found, rows, 40)
+
+
 def test_cut_texts_keep_whole_characters_and_other_columns(spark):
     rows = corpus(200) + odd_documents()
     spans = brute_force.repeated_spans([text for _, text in rows], 200)

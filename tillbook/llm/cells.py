@@ -4,30 +4,36 @@ A Spark row for each token or n-gram would cost many times the corpus in shuffle
 packs all the records that it has for one destination into a single row, a *cell*: ``target`` says
 where it goes, ``origin`` where it came from, and ``data`` holds the records as compressed columns.
 Spark groups the cells by target. Blocks of documents and shards of tables are cells as well.
+Records are divided into cells by a ``routes.Route``.
 """
 
-import json
+import struct
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.arrays import changes, offsets_of, stable_order, text_blocks
-from tillbook.llm.corpus import every_part
+from tillbook.llm.arrays import byte_strings, flat_bytes, offsets_of, text_blocks
+from tillbook.llm.corpus import parts_needed
 
 CELLS = "target long, origin long, data binary"
 
-Columns = Sequence[np.ndarray]
+# Numbers are numpy arrays, and byte strings Arrow arrays.
+Columns = Sequence[np.ndarray | pa.Array]
 Rows = Mapping[str, Sequence]
 
+GROUPS_PER_TASK = 8
+
 # Shorter byte planes do not repay a code table of their own.
 _LONG_PLANE = 512
+# A cell starts with its number of arrays, and then gives the type, length and number of planes of each.
+_N_ARRAYS, _ARRAY = "<H", "<cIB"
+# The type of the bytes of strings, whose lengths are in the array before.
+_STRINGS = b"S"
 
 
 def _planes(column: np.ndarray) -> np.ndarray:
@@ -37,13 +43,26 @@ def _planes(column: np.ndarray) -> np.ndarray:
     return bits.view(np.uint8).reshape(-1, column.itemsize).T[:used]
 
 
-def pack(columns: Columns) -> bytes:
-    """Compress numeric columns of any lengths, byte plane by byte plane."""
-    split = [_planes(column) for column in columns]
-    layout = [(column.dtype.str, len(column), len(planes)) for column, planes in zip(columns, split, strict=True)]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(planes.size for planes in split))
-    parts = [json.dumps(layout).encode(), b"\n"]
-    for planes in split:
+def _typed_arrays(columns: Columns) -> Iterator[tuple[bytes, np.ndarray]]:
+    for column in columns:
+        if isinstance(column, np.ndarray):
+            yield column.dtype.char.encode(), column
+        else:
+            data, offsets = flat_bytes(column)
+            yield from ((b"q", np.diff(offsets)), (_STRINGS, data))
+
+
+def new_compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=1)
+
+
+def pack(columns: Columns, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
+    """Compress columns of any lengths, byte plane by byte plane. Many small cells should share a compressor."""
+    split = [(kind, _planes(array)) for kind, array in _typed_arrays(columns)]
+    parts = [struct.pack(_N_ARRAYS, len(split))]
+    parts += (struct.pack(_ARRAY, kind, planes.shape[1], len(planes)) for kind, planes in split)
+    stream = (compressor or new_compressor()).compressobj(sum(planes.size for _, planes in split))
+    for _, planes in split:
         if planes.shape[1] < _LONG_PLANE:
             parts.append(stream.compress(planes.tobytes()))
             continue
@@ -52,17 +71,25 @@ def pack(columns: Columns) -> bytes:
     return b"".join([*parts, stream.flush()])
 
 
-def _layout(data: bytes) -> list[tuple[str, int, int]]:
-    return json.loads(data[: data.index(b"\n")])
+def _layout(data: bytes) -> tuple[list[tuple[bytes, int, int]], int]:
+    """A cell's header, and where it ends."""
+    start = struct.calcsize(_N_ARRAYS)
+    end = start + struct.unpack_from(_N_ARRAYS, data)[0] * struct.calcsize(_ARRAY)
+    return list(struct.iter_unpack(_ARRAY, data[start:end])), end
+
+
+def n_records(data: bytes) -> int:
+    return _layout(data)[0][0][1]
 
 
-def unpack(data: bytes) -> list[np.ndarray]:
-    planes = np.frombuffer(zstandard.decompress(data[data.index(b"\n") + 1 :]), np.uint8)
-    columns = []
-    for kind, length, n_planes in _layout(data):
-        columns.append(np.zeros(length, kind))
-        for plane in columns[-1].view(np.uint8).reshape(length, columns[-1].itemsize).T[:n_planes]:
+def unpack(data: bytes) -> list[np.ndarray | pa.Array]:
+    layout, end = _layout(data)
+    planes, columns = np.frombuffer(zstandard.decompress(data[end:]), np.uint8), []
+    for kind, length, n_planes in layout:
+        array = np.zeros(length, np.uint8 if kind == _STRINGS else kind.decode())
+        for plane in array.view(np.uint8).reshape(length, array.itemsize).T[:n_planes]:
             plane[:], planes = planes[:length], planes[length:]
+        columns.append(byte_strings(array, offsets_of(columns.pop())) if kind == _STRINGS else array)
     return columns
 
 
@@ -71,27 +98,22 @@ def one_cell(target: int, columns: Columns, **more: object) -> Rows:
     return {name: [value] for name, value in values.items()}
 
 
-def deal(targets: np.ndarray, columns: Columns, origin: int = 0) -> Rows:
-    """One cell for each target, in which the records keep their order."""
-    order = stable_order(targets)
-    starts = np.flatnonzero(changes(targets[order]))
-    shares = (order[start:end] for start, end in pairwise([*starts, len(order)]))
-    data = [pack([column[share] for column in columns]) for share in shares]
-    return {"target": targets[order[starts]].tolist(), "origin": [origin] * len(data), "data": data}
+def opened(cells: pa.Table) -> list[Columns]:
+    """The columns of each cell, by origin."""
+    pa.default_memory_pool().release_unused()
+    return [unpack(cells["data"][row].as_py()) for row in np.argsort(cells["origin"].to_numpy())]
 
 
-def _gather(cells: pa.Table) -> list[np.ndarray]:
-    """The columns of all cells end to end, by origin; no columns if there are no cells."""
-    pa.default_memory_pool().release_unused()
-    unpacked = [unpack(cells["data"][row].as_py()) for row in np.argsort(cells["origin"].to_numpy())]
-    return [np.concatenate(parts) for parts in zip(*unpacked, strict=True)]
+def end_to_end(cells: Sequence[Columns]) -> Columns:
+    """The columns of opened cells as one; no columns if there are no cells."""
+    return [
+        np.concatenate(parts) if isinstance(parts[0], np.ndarray) else pa.concat_arrays(parts)
+        for parts in zip(*cells, strict=True)
+    ]
 
 
-def in_asked_order(targets: np.ndarray, answers: Columns) -> list[np.ndarray]:
-    """Line up gathered answers with the records that were dealt to ``targets``."""
-    places = np.empty(len(targets), np.int64)
-    places[stable_order(targets)] = np.arange(len(targets))
-    return [column[places] for column in answers]
+def gather(cells: pa.Table) -> Columns:
+    return end_to_end(opened(cells))
 
 
 def as_table(schema: str) -> Callable[[Rows], pa.Table]:
@@ -100,6 +122,14 @@ def as_table(schema: str) -> Callable[[Rows], pa.Table]:
     return lambda rows: pa.table(dict(rows), types) if rows else types.empty_table()
 
 
+def grouped(cells: DataFrame, n_groups: int, *keys: str) -> GroupedData:
+    """Group cells, over more partitions than the session's where those would each get too many groups."""
+    n_tasks = parts_needed(n_groups, GROUPS_PER_TASK)
+    if n_tasks > int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        cells = cells.repartition(n_tasks, *keys)
+    return cells.groupBy(*keys)
+
+
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Rows]], schema: str) -> DataFrame:
     """Apply ``work`` to the rows, a bounded amount of ``text`` at a time."""
     typed = as_table(schema)
@@ -113,70 +143,39 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Rows]],
     return rows.mapInArrow(run, schema)
 
 
-def map_cells(cells: DataFrame, work: Callable[[int, Columns], Rows]) -> DataFrame:
+def map_cells(cells: DataFrame, work: Callable[[int, Columns], Iterable[Rows]]) -> DataFrame:
     """Turn each cell, given as its target and columns, into further cells."""
     typed = as_table(CELLS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for target, data in zip(batch["target"], batch["data"], strict=True):
-                yield from typed(work(target.as_py(), unpack(data.as_py()))).to_batches()
+                for result in work(target.as_py(), unpack(data.as_py())):
+                    yield from typed(result).to_batches()
 
     return cells.select("target", "data").mapInArrow(run, CELLS)
 
 
-def reduce_cells(cells: DataFrame, work: Callable[[int, Columns], Rows], schema: str = CELLS) -> DataFrame:
+def reduce_cells(cells: DataFrame, n_targets: int, work: Callable[[int, Columns], Rows], schema: str) -> DataFrame:
     """Apply ``work`` to each target and all the records that were dealt to it."""
     typed = as_table(schema)
-    return cells.groupBy("target").applyInArrow(
-        lambda key, arrived: typed(work(key[0].as_py(), _gather(arrived))), schema
+    return grouped(cells, n_targets, "target").applyInArrow(
+        lambda key, arrived: typed(work(key[0].as_py(), gather(arrived))), schema
     )
 
 
 def deliver(
-    stored: DataFrame, cells: DataFrame, work: Callable[[int, Columns, Columns], Rows], schema: str = CELLS
+    stored: DataFrame,
+    cells: DataFrame,
+    n_targets: int,
+    work: Callable[[int, Columns, Columns], Rows],
+    schema: str = CELLS,
 ) -> DataFrame:
     """Apply ``work`` to each stored cell's target and columns, and to the records dealt to that target."""
     typed = as_table(schema)
 
     def run(key, own, arrived):
-        return typed(work(key[0].as_py(), unpack(own["data"][0].as_py()), _gather(arrived)))
+        return typed(work(key[0].as_py(), unpack(own["data"][0].as_py()), gather(arrived)))
 
-    both = stored.select("target", "data").groupBy("target").cogroup(cells.groupBy("target"))
+    both = grouped(stored.select("target", "data"), n_targets, "target").cogroup(grouped(cells, n_targets, "target"))
     return both.applyInArrow(run, schema)
-
-
-def _replies(shard: int, questions: pa.Table, answers: Columns) -> Rows:
-    order = np.argsort(questions["origin"].to_numpy())
-    offsets = offsets_of([_layout(questions["data"][row].as_py())[0][1] for row in order])
-    data = [pack([column[start:end] for column in answers]) for start, end in pairwise(offsets)]
-    return {"target": questions["origin"].take(order), "origin": [shard] * len(data), "data": data}
-
-
-def answer_together(questions: DataFrame, answer: Callable[[Columns], Columns]) -> DataFrame:
-    """Answer each record from all the records of its target, and address the answer to its origin."""
-    typed = as_table(CELLS)
-    return questions.groupBy("target").applyInArrow(
-        lambda key, asked: typed(_replies(key[0].as_py(), asked, answer(_gather(asked)))), CELLS
-    )
-
-
-def answer_from(
-    shards: DataFrame, questions: DataFrame, answer: Callable[[Columns, Columns], Columns], copies: int
-) -> DataFrame:
-    """Answer each record from the shard stored at its target, and address the answer to its origin.
-
-    The askers are divided among ``copies`` of each shard, so that a small table can serve a large
-    corpus. A shard that does not exist has no columns.
-    """
-    typed = as_table(CELLS)
-
-    def run(key, shard, asked):
-        if not asked.num_rows:
-            return typed({})
-        return typed(_replies(key[0].as_py(), asked, answer(_gather(shard), _gather(asked))))
-
-    copied = shards.select("target", "origin", "data", every_part(copies).alias("copy"))
-    divided = questions.withColumn("copy", F.pmod(F.hash("origin"), F.lit(copies)))
-    both = copied.groupBy("target", "copy").cogroup(divided.groupBy("target", "copy"))
-    return both.applyInArrow(run, CELLS)

@@ -11,10 +11,10 @@ context of the first word.
 The model is two tables of shards. ``words`` is divided by word hash and gives each word an id.
 ``grams`` is divided by an n-gram's last two words, so that an n-gram lies with its suffixes and
 the followers of a common word are spread over all shards. Each block of documents adds up or
-deduplicates its n-grams before it sends them, so a common n-gram costs one record per block.
+deduplicates its n-grams before it sends them, and so does each relay on their way (``routes``).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -25,19 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import distinct, find_sorted, lists_of, merge_rows, mix, pick, ranges, run_sums
-from tillbook.llm.cells import (
-    CELLS,
-    Columns,
-    Rows,
-    answer_from,
-    deal,
-    deliver,
-    in_asked_order,
-    map_cells,
-    one_cell,
-    reduce_cells,
-)
+from tillbook.llm.cells import CELLS, Columns, Rows, deliver, map_cells, one_cell, reduce_cells
 from tillbook.llm.corpus import LeanStaging, document_key, id_from_key, parts_needed, store_result, total
+from tillbook.llm.routes import Route, in_asked_order
 from tillbook.llm.word_blocks import WordBlock, store_word_blocks
 from tillbook.storage.scratch import Staging
 
@@ -175,27 +165,29 @@ def _summed_spectra(shards: DataFrame, lengths: int) -> list[list[int]]:
 
 def _count_words(blocks: DataFrame, n_shards: int) -> DataFrame:
     """Shards of word hashes, counts and log backoffs, commonest first so that most ids are small."""
+    route = Route.between(blocks.count(), n_shards, n_sums=1)
 
-    def count(_: int, block: Columns) -> Rows:
+    def count(number: int, block: Columns) -> Iterator[Rows]:
         block = _with_ends(block)
-        return deal(block.vocabulary % n_shards, [block.vocabulary, np.bincount(block.codes)])
+        return route.deal(block.vocabulary % n_shards, [np.bincount(block.codes), block.vocabulary], number)
 
     def add_up(shard: int, arrived: Columns) -> Rows:
-        hashes, places = np.unique(arrived[0], return_inverse=True)
-        counts = np.bincount(places, arrived[1]).astype(np.int64)
+        hashes, places = np.unique(arrived[1], return_inverse=True)
+        counts = np.bincount(places, arrived[0]).astype(np.int64)
         order = np.argsort(-counts, kind="stable")
         columns = hashes[order], counts[order], np.zeros(len(order), np.float32)
         return one_cell(shard, [*columns, np.array([shard])], size=len(order), spectrum=_spectrum(counts))
 
-    return reduce_cells(map_cells(blocks, count), add_up, _COUNTED)
+    return reduce_cells(route.carry(map_cells(blocks, count)), n_shards, add_up, _COUNTED)
 
 
 def _sentences(blocks: DataFrame, words: DataFrame, n_shards: int, tokens_per_shard: int) -> DataFrame:
     """Look up each block's distinct words."""
+    route = Route.between(blocks.count(), n_shards)
 
-    def ask(number: int, block: Columns) -> Rows:
+    def ask(number: int, block: Columns) -> Iterator[Rows]:
         hashes = _with_ends(block).vocabulary
-        return deal(hashes % n_shards, [hashes], number)
+        return route.deal(hashes % n_shards, [hashes], number)
 
     def answer(shard: Columns, asked: Columns) -> Columns:
         hashes, counts, backoffs, number = shard or [np.zeros(0, kind) for kind in "Qqfq"]
@@ -209,17 +201,18 @@ def _sentences(blocks: DataFrame, words: DataFrame, n_shards: int, tokens_per_sh
         return one_cell(number, [block.id_key, block.lengths, block.codes, *known], size=len(block.codes))
 
     copies = parts_needed(total(blocks, "n_distinct"), n_shards * tokens_per_shard)
-    answers = answer_from(words, map_cells(blocks, ask), answer, copies)
-    return deliver(blocks, answers, fill, f"{CELLS}, size long")
+    answers = route.answer_from(words, map_cells(blocks, ask), answer, copies)
+    return deliver(blocks, answers, route.n_origins, fill, f"{CELLS}, size long")
 
 
 def _count_grams(sentences: DataFrame, model: Statistics) -> DataFrame:
     """Shards of n-gram counts. Only the longest n-grams are sent; shorter ones are sums of those."""
+    route = Route.between(sentences.count(), model.gram_shards, n_sums=1)
 
-    def count(_: int, block: Columns) -> Rows:
+    def count(number: int, block: Columns) -> Iterator[Rows]:
         block = _Sentences(*block)
         (*grams, word_counts), places = merge_rows(*block.grams(model.order), block.counts[block.codes])
-        return deal(model.shard_of(grams), [np.bincount(places), word_counts, *grams])
+        return route.deal(model.shard_of(grams), [np.bincount(places), word_counts, *grams], number)
 
     def add_up(shard: int, arrived: Columns) -> Rows:
         counts, word_counts, *grams = arrived
@@ -234,7 +227,7 @@ def _count_grams(sentences: DataFrame, model: Statistics) -> DataFrame:
         spectrum = [n for own in real for n in _spectrum(own)]
         return one_cell(shard, model.columns(levels), size=len(levels[-1].keys), spectrum=spectrum)
 
-    return reduce_cells(map_cells(sentences, count), add_up, _COUNTED)
+    return reduce_cells(route.carry(map_cells(sentences, count)), model.gram_shards, add_up, _COUNTED)
 
 
 def _context_sums(model: Statistics, shard: Columns, length: int) -> tuple[Columns, Columns]:
@@ -266,25 +259,28 @@ def _log_backoffs(
 
 
 def _weigh_words(words: DataFrame, grams: DataFrame, model: Statistics) -> DataFrame:
-    def send(_: int, shard: Columns) -> Rows:
+    route = Route.between(model.gram_shards, model.word_shards, n_sums=2)
+
+    def send(number: int, shard: Columns) -> Iterator[Rows]:
         (ids,), sums = _context_sums(model, shard, 2)
         ranks, shards = np.divmod(ids - _FIRST_ID, model.word_shards)
-        return deal(shards, [ranks, *sums])
+        return route.deal(shards, [*sums, ranks], number)
 
     def weigh(target: int, shard: Columns, arrived: Columns) -> Rows:
         hashes, counts, _, number = shard
-        backoffs = _log_backoffs(arrived[0], arrived[1:], counts, model.n_tokens)
+        backoffs = _log_backoffs(arrived[2], arrived[:2], counts, model.n_tokens)
         return one_cell(target, [hashes, counts, backoffs, number])
 
-    return deliver(words, map_cells(grams, send), weigh)
+    return deliver(words, route.carry(map_cells(grams, send)), model.word_shards, weigh)
 
 
 def _weigh_grams(grams: DataFrame, model: Statistics, length: int) -> DataFrame:
     """Give the n-grams of one length their backoff weights as contexts."""
+    route = Route.between(model.gram_shards, model.gram_shards, n_sums=2)
 
-    def send(_: int, shard: Columns) -> Rows:
+    def send(number: int, shard: Columns) -> Iterator[Rows]:
         context, sums = _context_sums(model, shard, length + 1)
-        return deal(model.shard_of(context), [*sums, *context])
+        return route.deal(model.shard_of(context), [*sums, *context], number)
 
     def weigh(target: int, shard: Columns, arrived: Columns) -> Rows:
         if not arrived:
@@ -296,7 +292,7 @@ def _weigh_grams(grams: DataFrame, model: Statistics, length: int) -> DataFrame:
         own.backoffs[:] = _log_backoffs(places, arrived[:2], own.counts, lower_counts)
         return one_cell(target, model.columns(levels))
 
-    return deliver(grams, map_cells(grams, send), weigh)
+    return deliver(grams, route.carry(map_cells(grams, send)), model.gram_shards, weigh)
 
 
 def _count(staging: Staging, docs: DataFrame, order: int, tokens_per_shard: int) -> KatzModel:
@@ -352,10 +348,11 @@ def _log_probabilities(model: Statistics, counts: Columns, backoffs: Columns, po
 
 def _scores(sentences: DataFrame, trained: KatzModel, per_token: bool) -> DataFrame:
     model = trained.statistics
+    route = Route.between(sentences.count(), model.gram_shards)
 
-    def ask(number: int, block: Columns) -> Rows:
+    def ask(number: int, block: Columns) -> Iterator[Rows]:
         grams, _ = merge_rows(*_Sentences(*block).grams(model.order))
-        return deal(model.shard_of(grams), grams, number)
+        return route.deal(model.shard_of(grams), grams, number)
 
     def answer(shard: Columns, grams: Columns) -> Columns:
         levels = model.levels(shard)
@@ -381,9 +378,9 @@ def _scores(sentences: DataFrame, trained: KatzModel, per_token: bool) -> DataFr
         }
 
     copies = parts_needed(total(sentences, "size"), model.gram_shards * trained.tokens_per_shard)
-    answers = answer_from(trained.grams, map_cells(sentences, ask), answer, copies)
+    answers = route.answer_from(trained.grams, map_cells(sentences, ask), answer, copies)
     schema = f"{_SCORES}, token_scores array<double>" if per_token else _SCORES
-    return deliver(sentences, answers, evaluate, schema)
+    return deliver(sentences, answers, route.n_origins, evaluate, schema)
 
 
 def _score_share(docs: DataFrame, model: KatzModel, per_token: bool) -> DataFrame:

@@ -4,6 +4,7 @@ Two sets of Jaccard similarity t or more share one of the first ``n - ceil(t * n
 each, under any one order (Chaudhuri et al., 2006). Rare shingles first keeps chance hits few.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -11,8 +12,9 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tillbook.llm.arrays import changes, distinct, lists_of, mix, offsets_of, owners, ranges, run_sums
-from tillbook.llm.cells import Columns, Rows, answer_together, deal, deliver, in_asked_order, map_cells
+from tillbook.llm.cells import Columns, Rows, deliver, map_cells
 from tillbook.llm.corpus import LeanStaging, parts_needed, total
+from tillbook.llm.routes import Route, in_asked_order
 from tillbook.llm.word_blocks import WordBlock, store_word_blocks
 from tillbook.storage.scratch import Staging
 
@@ -43,7 +45,7 @@ def _shard_of(shingles: np.ndarray, n_shards: int) -> np.ndarray:
 
 def _frequency_classes(asked: Columns) -> Columns:
     """The base-2 logarithm of how many documents hold each shingle, rounded down."""
-    keys, counts = asked
+    counts, keys = asked
     places = distinct(keys)[1]
     return [np.log2(np.bincount(places, counts)).astype(np.uint8)[places]]
 
@@ -93,11 +95,12 @@ def store_prefixes(
     with LeanStaging(docs.sparkSession) as passing:
         blocks = store_word_blocks(passing, docs)
         n_shards = parts_needed(total(blocks, "n_words"), shingles_per_shard)
+        route = Route.between(blocks.count(), n_shards, n_sums=1)
 
-        def count(number: int, block: Columns) -> Rows:
+        def count(number: int, block: Columns) -> Iterator[Rows]:
             shingles, _, codes = _shingle_sets(WordBlock(*block), width)
             counts = np.bincount(codes).astype(np.uint32)
-            return deal(_shard_of(shingles, n_shards), [shingles.astype(np.uint32), counts], number)
+            return route.deal(_shard_of(shingles, n_shards), [counts, shingles.astype(np.uint32)], number)
 
         def order(_: int, block: Columns, answers: Columns) -> Rows:
             block = WordBlock(*block)
@@ -108,5 +111,5 @@ def store_prefixes(
             sizes = np.bincount(holders, minlength=len(block.lengths))
             return _prefixed(block, shingles.view(np.int64)[codes], classes[codes], sizes, threshold)
 
-        frequencies = passing.write(answer_together(map_cells(blocks, count), _frequency_classes))
-        return staging.write(deliver(blocks, frequencies, order, _PREFIXED))
+        frequencies = passing.write(route.answer_together(map_cells(blocks, count), _frequency_classes))
+        return staging.write(deliver(blocks, frequencies, route.n_origins, order, _PREFIXED))

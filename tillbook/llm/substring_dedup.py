@@ -7,17 +7,18 @@ keeps the shuffle to a few times the corpus. Each shard is sorted blockwise with
 (``suffix_sort``), and neighbours in that order with equal windows are the repeats.
 
 Shards are weighed before anything is shuffled. One that a very common passage would overfill is
-held back, and its pieces are dealt again by longer anchors, at last by the whole window.
+spread over many tasks, and its pieces are dealt again by longer anchors, at last by the whole window.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, pairwise, repeat
+from functools import partial, reduce
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +27,15 @@ from tillbook.llm.arrays import (
     byte_strings,
     changes,
     distinct,
-    even_slices,
     flat_bytes,
     mix,
     offsets_of,
     owners,
     ranges,
-    run_sums,
-    stable_order,
     string_changes,
     windows,
 )
-from tillbook.llm.cells import CELLS, Columns, Rows, map_texts, pack, reduce_cells
+from tillbook.llm.cells import CELLS, Columns, Rows, map_texts, reduce_cells
 from tillbook.llm.corpus import (
     DOCUMENT_KEY,
     LeanStaging,
@@ -49,13 +47,15 @@ from tillbook.llm.corpus import (
     whole_text,
     with_whole_row,
 )
+from tillbook.llm.routes import Route
 from tillbook.llm.suffix_sort import SuffixSorter
 from tillbook.operators.rows import let, record
 
 MIN_BYTES = 200
 SHARD_BYTES = 4 << 20
 
-_SPANS = "id_key long, text_key long, start long, end long"
+# A span without a text repeats. One with a text is a piece that is still to be searched.
+_SPANS = "id_key long, text_key long, start long, end long, text binary"
 
 # The anchor's share of the window in each deal, in percent. All later deals use the whole window.
 _ANCHOR_PERCENTS = (16, 64, 92)
@@ -64,8 +64,8 @@ _OVERFILL = 3
 # Windows hashed at a time, so that the work stays in the processor's cache.
 _WINDOWS_PER_STRIP = 1 << 15
 _PIECES_PER_BATCH = 1 << 17
-# What is handed to Spark at once is held several times over, on both sides and outside the heap.
-_BYTES_PER_SEND = 1 << 20
+# What a task takes at a time of pieces that it only passes on.
+_LANE_BYTES = 2 * BLOCK_BYTES
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -154,32 +154,23 @@ class _Deal:
             shards, places = distinct(shard)
             yield {"shard": shards, "size": np.bincount(places, _sizes(texts)).astype(np.int64)}
 
-    def send(self, rows: pa.RecordBatch, overfull: np.ndarray) -> Iterator[Rows]:
-        """A cell for each shard with its pieces, their sizes as sent, and their bytes.
-
-        Pieces without text need not meet any other, so they are spread over all shards.
-        """
+    def send(self, rows: pa.RecordBatch, route: Route) -> Iterator[Rows]:
+        """Deal the pieces. Those without text need not meet any other, so they are spread over all shards."""
         for pieces, texts, home in self.cut(rows):
             anywhere = (pieces.id_key + pieces.text_key + pieces.start) % self.n_shards
-            shard = np.where(_sizes(texts) > 0, home, anywhere)
-            order = stable_order(shard)
-            order = order[~np.isin(home[order], overfull)]
-            bounds = np.append(np.flatnonzero(changes(shard[order])), len(order))
-            for some in even_slices(run_sums(_sizes(texts)[order], np.diff(bounds)), _BYTES_PER_SEND):
-                own = bounds[some.start : some.stop + 1]
-                cells = _packed(pieces, texts, order[own[0] : own[-1]], own - own[0])
-                yield {"target": shard[order[own[:-1]]], "origin": [0] * len(cells), "data": cells}
-
-    def hold_back(self, rows: pa.RecordBatch, overfull: np.ndarray) -> Iterator[Rows]:
-        for pieces, texts, shard in self.cut(rows):
-            held = np.isin(shard, overfull)
-            columns = {name: getattr(pieces, name)[held] for name in (*DOCUMENT_KEY, "start")}
-            yield {**columns, "end": (pieces.start + pieces.length)[held], "text": texts.filter(held)}
-
-    def find_repeats(self, _: int, arrived: Columns) -> Rows:
+            yield from route.deal(np.where(_sizes(texts) > 0, home, anywhere), [*pieces, texts], origin=0)
+
+    def receive(self, target: int, arrived: Columns) -> Rows:
+        """Search a shard. A negative target is a part of an overfull one, whose pieces are passed on."""
+        pieces, texts = _Pieces(*arrived[:-1]), arrived[-1]
+        if target >= 0:
+            return self._find_repeats(pieces, texts)
+        columns = {name: getattr(pieces, name) for name in (*DOCUMENT_KEY, "start")}
+        return {**columns, "end": pieces.start + pieces.length, "text": pc.if_else(_sizes(texts) > 0, texts, None)}
+
+    def _find_repeats(self, pieces: _Pieces, texts: pa.Array) -> Rows:
         """The spans that a shard's repeated windows cover. Two copies of a piece are sorted at most."""
-        *columns, sizes, data = arrived
-        pieces, texts = _Pieces(*columns), byte_strings(data, offsets_of(sizes))
+        sizes = _sizes(texts)
         rivals = np.flatnonzero(self._has_rival(pieces, texts) & (sizes > 0))
         text, offsets = flat_bytes(texts.take(rivals))
         text, offsets = flat_bytes(_first_two_copies(text.tobytes(), offsets[:-1], offsets[1:], pieces.anchor[rivals]))
@@ -195,7 +186,7 @@ class _Deal:
         start = pieces.start[piece] + np.concatenate([first - offsets[holder], np.zeros_like(copies)])
         length = np.concatenate([end - first + self.window - 1, pieces.length[copies]])
         keys = {name: getattr(pieces, name)[piece] for name in DOCUMENT_KEY}
-        return {**keys, "start": start, "end": start + length}
+        return {**keys, "start": start, "end": start + length, "text": pa.nulls(len(start), pa.binary())}
 
     def _has_rival(self, pieces: _Pieces, texts: pa.Array) -> np.ndarray:
         """False for a piece that is alone with its anchor and cannot repeat itself: it has no ties.
@@ -210,16 +201,6 @@ class _Deal:
         return (np.bincount(places)[places] > 1) | recurs
 
 
-def _packed(pieces: _Pieces, texts: pa.Array, chosen: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """A cell for each stretch of the chosen pieces."""
-    data, offsets = flat_bytes(texts.take(chosen))
-    columns = [*(column[chosen] for column in pieces), np.diff(offsets)]
-    return [
-        pack([*(column[first:end] for column in columns), data[offsets[first] : offsets[end]]])
-        for first, end in pairwise(bounds)
-    ]
-
-
 def _first_two_copies(content: bytes, starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray) -> pa.Array:
     """The content between the bounds; empty where it has occurred twice already, as its anchor must have too."""
     places = distinct(anchors)[1]
@@ -258,26 +239,38 @@ def _plan_deal(pieces: DataFrame, window: int, percent: int, shard_bytes: int, s
     return _Deal(window, anchor, parts_needed(expected, shard_bytes), seed)
 
 
+def _in_lanes(cells: DataFrame, overfull: DataFrame, span: int, shard_bytes: int) -> DataFrame:
+    """Divide the cells for each ``span`` shards into lanes, with more for the ``excess`` of overfull shards."""
+    excess = overfull.groupBy(F.expr(f"shard div {span}").alias("target")).agg(F.sum("size").alias("excess"))
+    n_lanes = F.ceil((F.coalesce("excess", F.lit(0)) + span * shard_bytes) / _LANE_BYTES)
+    return cells.join(excess, "target", "left").withColumn("lane", F.pmod(F.xxhash64("origin"), n_lanes))
+
+
+def _sent(pieces: DataFrame, deal: _Deal, overfull: DataFrame, shard_bytes: int) -> DataFrame:
+    """The pieces in cells for their shards. Each lane of an overfull shard has a negative target of its own."""
+    route = Route.between(parts_needed(deal.n_shards * shard_bytes, _LANE_BYTES), deal.n_shards, n_sums=None)
+    cells = map_texts(pieces, partial(deal.send, route=route), CELLS)
+    cells = cells.withColumn("origin", F.monotonically_increasing_id())
+    while not route.is_direct:
+        cells, route = route.relay(_in_lanes(cells, overfull, route.span, shard_bytes)), route.onward
+    aside = F.when(F.isnotnull("excess"), F.xxhash64("target", "lane").bitwiseOR(-(2**63)))
+    return _in_lanes(cells, overfull, 1, shard_bytes).select(
+        F.coalesce(aside, "target").alias("target"), "origin", "data"
+    )
+
+
 def _search(
     staging: LeanStaging, pieces: DataFrame, deal: _Deal, shard_bytes: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The spans found in the shards that fit a task, and the pieces of those that do not, if any.
 
-    The numbers of the overfull shards are broadcast. They are at most a third of all shards.
+    The overfull shards are a stored table, which Spark broadcasts only while it is small.
     """
-    sizes = map_texts(pieces, deal.weigh, "shard long, size long").groupBy("shard").sum("size")
-    heavy = dict(sizes.where(F.col("sum(size)") > _OVERFILL * shard_bytes).collect())
-    overfull = pieces.sparkSession.sparkContext.broadcast(np.fromiter(heavy, np.int64))
-
-    cells = map_texts(pieces, lambda rows: deal.send(rows, overfull.value), CELLS)
-    spans = staging.write(reduce_cells(cells, deal.find_repeats, _SPANS))
-    if not heavy:
-        return spans, None
-    held = map_texts(pieces, lambda rows: deal.hold_back(rows, overfull.value), f"{_SPANS}, text binary")
-    # Full blocks bring more copies of a piece together, so that each deal leaves fewer of them.
-    held = staging.write(held.repartition(parts_needed(sum(heavy.values()), BLOCK_BYTES)))
-    has_text = F.octet_length("text") > 0
-    return spans.union(held.where(~has_text).drop("text")), held.where(has_text)
+    sizes = map_texts(pieces, deal.weigh, "shard long, size long").groupBy("shard").agg(F.sum("size").alias("size"))
+    overfull = staging.write(sizes.where(F.col("size") > _OVERFILL * shard_bytes))
+    cells = _sent(pieces, deal, overfull, shard_bytes)
+    found = staging.write(reduce_cells(cells, deal.n_shards, deal.receive, _SPANS))
+    return found.where(F.isnull("text")).drop("text"), None if overfull.isEmpty() else found.dropna(subset="text")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
