@@ -4,6 +4,8 @@ import os
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 
 def spoil(folder):
     """Corrupt every Parquet file under a folder on purpose, keeping its size and time, so that opening one fails."""
@@ -14,6 +16,22 @@ def spoil(folder):
             os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
+def spoil_row_groups(folder, column, kept):
+    """Corrupt on purpose each row group under a folder that has no ``kept`` value, and count the rows left whole."""
+    n_whole = 0
+    for file in Path(folder.path).rglob("*.parquet"):
+        with pq.ParquetFile(file) as stored, open(file, "r+b") as opened:
+            for number in range(stored.num_row_groups):
+                group = stored.metadata.row_group(number)
+                if not kept.isdisjoint(stored.read_row_group(number, [column])[column].to_pylist()):
+                    n_whole += group.num_rows
+                    continue
+                for chunk in map(group.column, range(group.num_columns)):
+                    opened.seek(chunk.dictionary_page_offset or chunk.data_page_offset)
+                    opened.write(b"\xff" * chunk.total_compressed_size)
+    return n_whole
+
+
 def jobs_of(spark, action):
     """How many Spark jobs an action starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

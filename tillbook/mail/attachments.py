@@ -1,10 +1,8 @@
 """Attachments: which ones a message names, their bytes, and where they belong in the lake."""
 
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.encodings import is_urlsafe_base64, urlsafe_base64_bytes
@@ -18,9 +16,10 @@ from tillbook.sources.parquet_files import STORED_IN, ParquetFiles
 LANDED_ENDINGS = ("txt", "xlsx", "xls", "json")
 ALL_ENDINGS = (*LANDED_ENDINGS, "csv")
 
-_PAYLOAD_KEY = ["msg_id", "attachment_id"]
-_BUCKETS = 16
-_BUCKET = f"pmod(hash(msg_id), {_BUCKETS})"
+PAYLOAD_KEY = ["msg_id", "attachment_id"]
+
+# From distinct parts to those that the export has, each with where it is ``stored_in``.
+Locate = Callable[[DataFrame], DataFrame]
 
 
 def _attachment_list() -> Column:
@@ -63,57 +62,40 @@ def _decoded(payloads: DataFrame) -> DataFrame:
 
 
 def _with_facts(parts: DataFrame, facts: DataFrame) -> DataFrame:
-    return parts.join(facts.distinct(), _PAYLOAD_KEY, "left").fillna({"status": "missing"})
+    return parts.join(facts.distinct(), PAYLOAD_KEY, "left").fillna({"status": "missing"})
 
 
 def with_status(parts: DataFrame, attachments: DataFrame) -> DataFrame:
     """Add each part's ``status``, for which nothing needs to be decoded."""
     status = _status(is_urlsafe_base64(F.col("data")))
-    return _with_facts(parts, attachments.select(*_PAYLOAD_KEY, status.alias("status")))
+    return _with_facts(parts, attachments.select(*PAYLOAD_KEY, status.alias("status")))
 
 
 def with_digests(parts: DataFrame, attachments: DataFrame) -> DataFrame:
     """Add each part's ``status``, ``size`` and ``sha256``. No content is shuffled."""
-    return _with_facts(parts, _decoded(attachments.select(*_PAYLOAD_KEY, "data")).drop("content"))
-
-
-def index_entries(located: DataFrame) -> DataFrame:
-    """Each located attachment's key and place, with the ``bucket`` of its message."""
-    return located.selectExpr(*_PAYLOAD_KEY, STORED_IN, f"{_BUCKET} AS bucket")
+    return _with_facts(parts, _decoded(attachments.select(*PAYLOAD_KEY, "data")).drop("content"))
 
 
-def _stored_with_ranges(parts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Column]:
-    """The stored parts, and a filter on index entries: each bucket's range of wanted messages."""
-    seen = Observation()
-    ends = [
-        f"array({', '.join(f'{end}(if({_BUCKET} = {bucket}, msg_id, NULL))' for bucket in range(_BUCKETS))}) AS {end}"
-        for end in ("min", "max")
-    ]
-    stored = store(parts.observe(seen, *map(F.expr, ends)))
-    ranges = (
-        (F.col("bucket") == bucket) & F.col("msg_id").between(first, last)
-        for bucket, (first, last) in enumerate(zip(seen.get["min"], seen.get["max"], strict=True))
-        if first is not None
-    )
-    return stored, reduce(or_, ranges, F.lit(False))
+def with_places(parts: DataFrame, located: DataFrame) -> DataFrame:
+    """Locate parts by a scan of all ``located`` keys."""
+    copies = located.select(*PAYLOAD_KEY, STORED_IN).join(parts, PAYLOAD_KEY)
+    return copies.groupBy(*parts.columns).agg(F.min(STORED_IN).alias(STORED_IN))
 
 
 def fetch(
-    parts: DataFrame, attachments: DataFrame, store: Callable[[DataFrame], DataFrame], index: DataFrame | None = None
+    parts: DataFrame, attachments: DataFrame, store: Callable[[DataFrame], DataFrame], index: Locate | None = None
 ) -> DataFrame:
     """As ``with_digests`` for distinct parts, and add their ``content``.
 
-    Attachments in Parquet files are looked up in stored ``index_entries``, or else in a scan of their
+    Attachments in Parquet files are looked up in a stored ``index``, or else in a scan of their
     keys, and only the row groups that hold a part are read. Any other frame is scanned once. The
     bytes then cross one shuffle, by message, which later windows over a message reuse.
     """
-    export, (parts, is_wanted) = ParquetFiles.behind(attachments), _stored_with_ranges(parts, store)
+    export, parts = ParquetFiles.behind(attachments), store(parts)
     if export:
-        entries = index_entries(export.located()) if index is None else index
-        copies = entries.where(is_wanted).join(parts, _PAYLOAD_KEY).groupBy(*parts.columns)
-        found = export.fetch(copies.agg(F.min(STORED_IN).alias(STORED_IN)), _PAYLOAD_KEY, "data")
+        found = export.fetch(index(parts) if index else with_places(parts, export.located()), PAYLOAD_KEY, "data")
     else:
-        found = attachments.select(*_PAYLOAD_KEY, "data").join(parts, _PAYLOAD_KEY)
+        found = attachments.select(*PAYLOAD_KEY, "data").join(parts, PAYLOAD_KEY)
     # Every part also comes once without data, which stands if none was found.
     part = F.struct(*parts.columns)
     previous = F.lag(part).over(Window.partitionBy("msg_id").orderBy(part, F.isnull("data")))

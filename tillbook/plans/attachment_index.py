@@ -1,17 +1,37 @@
-"""The stored index from an attachment's key to its place in the export."""
+"""The stored index from an attachment's key to its place in the export.
+
+It is bucketed and sorted by message, in small row groups. A lookup reads about one of those for each
+wanted message and live batch, however many keys the index holds and however scattered the wanted ones are.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillbook.mail.attachments import index_entries
+from tillbook.mail.attachments import PAYLOAD_KEY, Locate, with_places
 from tillbook.operators.groups import stack
 from tillbook.plans.manifests import file_changes
-from tillbook.sources.parquet_files import STORED_IN, ParquetFiles
-from tillbook.storage.warehouse import Warehouse
+from tillbook.sources.arrow_files import can_open
+from tillbook.sources.parquet_files import STORED_IN, ParquetFiles, look_up
+from tillbook.storage.warehouse import Snapshot, Warehouse
 from tillbook.tables import ATTACHMENT_FILES, ATTACHMENT_INDEX
 
+_BUCKET = "pmod(hash(msg_id), 16)"
+
+
+def _looked_up(index: Snapshot, parts: DataFrame) -> DataFrame:
+    """Pending mail is mostly new, so the newest batch is searched first, and older ones only for what it lacks."""
+    uri = index.folder.uri()
+    if not can_open(uri):
+        return with_places(parts, index.since(0))
+    batches = [f"{uri}/batch={name}" for name in reversed(index.live)]
+    place = StructType.fromDDL(index.table.ddl)[STORED_IN]
+    return look_up(parts, batches, F.expr(f"'bucket=' || {_BUCKET}"), PAYLOAD_KEY, place)
+
 
-def updated_index(attachments: DataFrame, warehouse: Warehouse) -> DataFrame | None:
+def updated_index(attachments: DataFrame, warehouse: Warehouse) -> Locate | None:
     """The index, extended by the keys of the export's new files and rid of those of files that are gone.
 
     Attachments that are not a plain read of Parquet files have none.
@@ -22,10 +42,10 @@ def updated_index(attachments: DataFrame, warehouse: Warehouse) -> DataFrame | N
     index = warehouse.snapshot(ATTACHMENT_INDEX)
     with warehouse.batch() as batch:
         new_rows, gone = file_changes(export, warehouse.snapshot(ATTACHMENT_FILES), batch)
-        added = [] if new_rows is None else [index_entries(new_rows)]
+        added = [] if new_rows is None else [new_rows.selectExpr(*PAYLOAD_KEY, STORED_IN, f"{_BUCKET} AS bucket")]
         if gone is not None:
             kept = index.since(0).withColumn("file", F.col(STORED_IN)["file"]).join(gone, "file", "left_anti")
             batch.rewrite(index, index.live, stack(kept, *added))
         elif added:
             batch.write(ATTACHMENT_INDEX, *added)
-    return warehouse.read(ATTACHMENT_INDEX)
+    return partial(_looked_up, warehouse.snapshot(ATTACHMENT_INDEX))

@@ -6,6 +6,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -23,6 +25,16 @@ def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, top.rstrip("/") + path
 
 
+def can_open(uri: str) -> bool:
+    """Whether Arrow reaches a location, which Spark may do through file systems of its own."""
+    try:
+        file_system, path = open_uri(uri)
+        file_system.get_file_info(path)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def open_tree(uri: str) -> fs.FileSystem:
     """A file system whose paths are relative to a folder."""
     file_system, path = open_uri(uri)
@@ -42,3 +54,37 @@ def take_rows(source: pa.NativeFile, columns: Sequence[str], rows: np.ndarray) -
             if n_here:
                 yield batch.take(own[:n_here])
             own = own[n_here:] - len(batch)
+
+
+def _rows_with(uri: str, columns: Sequence[str], values: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows of a folder's Parquet files with one of the values in the first column; none if it is absent."""
+    file_system, path = open_uri(uri)
+    entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    if files := sorted(entry.path for entry in entries if entry.extension == "parquet"):
+        table, is_wanted = ds.dataset(files, filesystem=file_system), ds.field(columns[0]).isin(values)
+        yield from filter(len, table.to_batches(columns=list(columns), filter=is_wanted, use_threads=False))
+
+
+def _joint_key(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.Array:
+    """Several strings as one. Each comes after its length, so no two combinations look alike."""
+    parts = (part.cast(pa.string()) for key in keys for part in (pc.binary_length(rows[key]), rows[key]))
+    return pc.binary_join_element_wise(*parts, ":")
+
+
+def first_matches(
+    asked: pa.RecordBatch, folders: Sequence[str], keys: Sequence[str], column: pa.Field
+) -> Iterator[pa.RecordBatch]:
+    """The asked rows whose string ``keys`` are in some folder, each with the ``column`` of its first match.
+
+    A row group is read only if its statistics admit the first key of a row that is still unmatched.
+    """
+    for folder in folders:
+        own_keys = _joint_key(asked, keys)
+        for found in _rows_with(folder, [*keys, column.name], asked[keys[0]].unique()):
+            places = pc.index_in(own_keys, _joint_key(found, keys), skip_nulls=True)
+            values = found[column.name].take(places.drop_null()).cast(column.type)
+            if len(values):
+                yield asked.filter(places.is_valid()).append_column(column, values)
+            asked, own_keys = asked.filter(places.is_null()), own_keys.filter(places.is_null())
+            if not len(asked):
+                return

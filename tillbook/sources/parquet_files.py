@@ -15,18 +15,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillbook.sources.arrow_files import open_uri, take_rows
+from tillbook.sources.arrow_files import can_open, first_matches, open_uri, take_rows
 
 STORED_IN = "stored_in"
+_FOLDER = "bucket_folder"
+
+
+def _all_cores(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows to all cores. Each stands for something to open, which costs far more than its size suggests."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(_all_cores(rows.sparkSession), *keys)
+
+
+def look_up(
+    wanted: DataFrame, roots: Sequence[str], folder: Column, keys: Sequence[str], field: StructField
+) -> DataFrame:
+    """The wanted rows that a bucketed table has, with one ``field`` of it, from the first root that has them.
+
+    Under each root, a row can only be in the ``folder`` of its bucket, whose files are sorted by the first
+    key. Each task takes a range of the wanted keys and reads only the row groups that may hold one. A filter
+    in Spark could do that for just a few keys, since they would all have to pass through the driver.
+    """
+    column = pa.field(field.name, to_arrow_type(field.dataType))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asked, done = batch.drop_columns(_FOLDER), 0
+            for name, own in groupby(batch[_FOLDER].to_pylist()):
+                first, done = done, done + len(list(own))
+                yield from first_matches(asked[first:done], [f"{root}/{name}" for root in roots], keys, column)
+
+    ranged = wanted.withColumn(_FOLDER, folder).repartitionByRange(_all_cores(wanted.sparkSession), _FOLDER, *keys)
+    return ranged.sortWithinPartitions(_FOLDER, *keys).mapInArrow(search, StructType([*wanted.schema, field]))
 
 
 def _modified() -> Column:
@@ -51,10 +76,7 @@ class ParquetFiles:
         if roots.size() != 1 or options.keys().mkString() != "path":
             return None
         uri = roots.head().toString()
-        try:
-            file_system, path = open_uri(uri)
-            file_system.get_file_info(path)
-        except (pa.ArrowException, OSError):
+        if not can_open(uri):
             return None
         return cls(rows.sparkSession, re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", uri), rows.schema)
 

@@ -32,7 +32,7 @@ class Table:
 
     ``dated_by`` is SQL for a row's date. Such a table of documents lies in one folder per month,
     and can have rows ``set_aside`` in folders beside those. A filter on ``sort_by`` reads only the
-    Parquet pages that may match.
+    Parquet pages that may match; a lookup from within tasks needs few ``rows_per_group`` for that.
     """
 
     name: str
@@ -41,6 +41,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     dated_by: str | None = None
+    rows_per_group: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -178,7 +179,10 @@ class Batch:
         rows = rows.observe(seen, *map(F.expr, metrics))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.folders, *table.sort_by)
-        rows.write.options(**_SORTED_PAGES if table.sort_by else {}).partitionBy(*table.folders).parquet(folder.path)
+        writer = rows.write.options(**_SORTED_PAGES if table.sort_by else {}).partitionBy(*table.folders)
+        if table.rows_per_group:
+            writer = writer.option("parquet.block.row.count.limit", table.rows_per_group)
+        writer.parquet(folder.path)
         if rewrite or seen.get["all"]:
             self.written[table], self.changes[table.name] = folder, change._replace(added_in=seen.get["newest"])
         else:

@@ -111,6 +111,7 @@ ATTACHMENT_INDEX = Table(
     "msg_id string, attachment_id string, stored_in struct<file:string,block:bigint,row:bigint>, bucket int",
     partition_by=("bucket",),
     sort_by=("msg_id",),
+    rows_per_group=2048,
 )
 OPEN_MAIL = Table(
     "open_mail",
