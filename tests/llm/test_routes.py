@@ -81,4 +81,7 @@ def test_answers_come_back_through_relays_in_the_order_asked(blocks, counts, rel
 
 def test_the_number_of_tasks_follows_the_number_of_shards(blocks):
     reduced = reduce_cells(blocks, 30 * GROUPS_PER_TASK, lambda shard, _: {"shard": [shard]}, "shard long")
-    assert reduced.rdd.getNumPartitions() == 30
+    delivered = deliver(blocks, blocks, 30 * GROUPS_PER_TASK, lambda shard, *_: {"shard": [shard]}, "shard long")
+    for result, n_inputs in ((reduced, 1), (delivered, 2)):
+        assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == n_inputs
+        assert result.rdd.getNumPartitions() == 30
