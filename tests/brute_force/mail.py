@@ -418,6 +418,18 @@ class MailAnswers:
         other.table = lambda name: tables[name] if name in tables else self.table(name)
         return other
 
+    @property
+    def process_landed_files(self):
+        landed = [landing for landing in self.landings if landing["outcome"] == "uploaded"]
+        ledger = [*self.table("load_ledger"), *self.process_lake_restart]
+        return self._seeing(lake_objects=landed, load_ledger=ledger).process_lake
+
+    @property
+    def process_lake_overlapping(self):
+        branch = [file for file in self.table("lake_objects") if file["path"].startswith("NORTE/")]
+        first = self._seeing(lake_objects=branch).process_lake_restart
+        return first + self._seeing(load_ledger=[*self.table("load_ledger"), *first]).process_lake_restart
+
     def _without_marked(self, marks, **tables):
         marked = {mark["msg_id"] for mark in marks}
         return self._seeing(mail_messages=[m for m in self.table("mail_messages") if m["id"] not in marked], **tables)

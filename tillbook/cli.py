@@ -17,6 +17,7 @@ from tillbook.mail.attachments import ALL_ENDINGS
 from tillbook.mail.mailbox import Mailbox
 from tillbook.plans.all_routes import run_all_routes
 from tillbook.plans.ingest_mail import ingest_mail, whole_lake
+from tillbook.plans.lake_arrivals import process_arrivals
 from tillbook.plans.maintenance import compact_table, divide_lake, replay_journals
 from tillbook.plans.process_lake import process_lake
 from tillbook.plans.recovery import merge_recovered_invoices
@@ -34,6 +35,7 @@ from tillbook.streaming.loads import stream_tree
 EXIT_PARTIAL = 3
 
 _TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, Table)}
+_LAKE_TABLES = [table.name for table in (tables.LANDED_FILES, tables.PACKED_LAKE, tables.DIVIDED_LAKE)]
 
 
 def _json_pieces(summary: dict) -> Iterator[str]:
@@ -90,6 +92,12 @@ def _process(options: argparse.Namespace, warehouse: Warehouse) -> dict:
     return _summary(report)
 
 
+def _arrivals(options: argparse.Namespace, warehouse: Warehouse) -> dict:
+    ledger = read_input_or_nothing(warehouse.spark, options.data, "load_ledger")
+    chosen = feeds.ALL_LAKE_FEEDS if options.all_formats else feeds.LAKE_FEEDS
+    return _summary(process_arrivals(_TABLES[options.lake], warehouse, ledger, feeds=chosen))
+
+
 def _watch(options: argparse.Namespace, warehouse: Warehouse) -> dict:
     if options.expire_hours is not None:
         warehouse = Warehouse(warehouse.spark, options.warehouse, expire_after=timedelta(hours=options.expire_hours))
@@ -171,6 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--by-content", action="store_true", help="tell new files by their bytes")
     process.add_argument("--divided", action="store_true", help="keep a copy of the lake by feed and day; load that")
 
+    arrivals = job("arrivals", _arrivals, "load only the files that a lake in the warehouse has gained")
+    arrivals.add_argument("--lake", choices=_LAKE_TABLES, default=_LAKE_TABLES[0], help="default: %(default)s")
+
     watch = job("watch", _watch, "load each file that is dropped into a folder tree, once")
     watch.add_argument("--tree", required=True, help="the folder tree of raw files")
     watch.add_argument("--every", help='keep looking at this interval, such as "5 minutes"')
@@ -198,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     for own in (ingest, sync, routes):
         own.add_argument("--bank-senders", type=json.loads, help='as {"CHASE": ["address"], ...}')
-    for own in (process, watch, ingest, sync):
+    for own in (process, arrivals, watch, ingest, sync):
         own.add_argument("--all-formats", action="store_true", help="take every known file format")
     for own in (process, ingest, routes, replay):
         own.add_argument("--tree", help="the lake is this folder tree of raw files")

@@ -1,7 +1,7 @@
-"""Drills: stop a real job at a chosen write, or take a table away from it, to rehearse recovery."""
+"""Drills: stop a real job at a chosen write, overtake it, or take a table away from it, to rehearse recovery."""
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
@@ -61,6 +61,23 @@ class WarehouseWithOutage(Warehouse):
         return _FailingBatch(self.root, self._broken)
 
 
+class OvertakenWarehouse(Warehouse):
+    """The same tables, but a ``rival`` job runs from start to end just before the first commit to a contested one."""
+
+    def __init__(self, warehouse: Warehouse, contested: Collection[Table], rival: Callable[[Warehouse], object]):
+        super().__init__(warehouse.spark, warehouse.root.path)
+        self._plain, self._contested, self._waiting = warehouse, set(contested), [rival]
+        self._lock = Lock()
+
+    @contextmanager
+    def batch(self) -> Iterator[Batch]:
+        with super().batch() as batch:
+            yield batch
+            with self._lock:
+                if self._waiting and self._contested & batch.written.keys():
+                    self._waiting.pop()(self._plain)
+
+
 def interrupt(
     job: Callable[[Warehouse], object],
     warehouse: Warehouse,

@@ -12,8 +12,9 @@ from tillbook.extract.rejects import rejected
 from tillbook.feeds import Feed
 from tillbook.operators.groups import stack
 from tillbook.plans.runs import Run, counter_rows, describe, side_by_side
+from tillbook.storage.commits import Claim
 from tillbook.storage.warehouse import Warehouse
-from tillbook.tables import FILE_LOG, REJECTS, SOURCE_FILE
+from tillbook.tables import FILE_KEY, FILE_LOG, REJECTS, SOURCE_FILE
 
 logger = logging.getLogger(__name__)
 
@@ -53,15 +54,23 @@ def file_outcomes(files: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def load_feed(
-    files: DataFrame, feed: Feed, warehouse: Warehouse, run: Run, with_content: Fetch | None = None
+    files: DataFrame,
+    feed: Feed,
+    warehouse: Warehouse,
+    run: Run,
+    with_content: Fetch | None = None,
+    chosen_at: int | None = None,
 ) -> FeedLoad:
     """Parse and write the files once, and commit their rows, their rejects and their log together.
 
-    Files that lack their ``content`` get it from ``with_content``.
+    Files that lack their ``content`` get it from ``with_content``. Files that were ``chosen_at`` some
+    commit as not loaded yet end in a ``Conflict`` if another job has loaded one of them since.
     """
     totals = Observation()
     contents = (with_content(files) if with_content else files).selectExpr(*SOURCE_FILE, "content")
     with warehouse.batch() as batch:
+        if chosen_at is not None:
+            batch.claims[feed.table] = Claim(FILE_KEY, chosen_at)
         rows_loaded, items = batch.write_split(feed.table, run.stamp(feed.parse(contents)), "reject")
         items = items.withColumn("feed", F.lit(feed.name))
         log = file_outcomes(files, items).observe(
@@ -84,13 +93,14 @@ def load_feeds(
     feeds: Sequence[Feed],
     warehouse: Warehouse,
     run: Run,
+    chosen_at: int,
     with_content: Fetch | None = None,
 ) -> dict[str, FeedLoad]:
     """Load files that are staged by feed. The feeds run side by side, and fail on their own."""
 
     def load(feed: Feed) -> FeedLoad:
         try:
-            return load_feed(files.where(F.col("feed") == feed.name), feed, warehouse, run, with_content)
+            return load_feed(files.where(F.col("feed") == feed.name), feed, warehouse, run, with_content, chosen_at)
         except Exception as failure:
             logger.exception("%s could not be loaded", feed.table.name)
             return FeedLoad(error=describe(failure))

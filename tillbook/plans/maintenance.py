@@ -13,12 +13,13 @@ from tillbook.extract.tenders import KNOWN_TENDERS
 from tillbook.lake import as_source_files, classify
 from tillbook.operators.groups import stack
 from tillbook.plans.feed_loads import file_outcomes
-from tillbook.plans.runs import Run
+from tillbook.plans.runs import Run, until_committed
 from tillbook.sources.lakes import Lake, as_lake
 from tillbook.sources.parquet_files import STORED_IN
+from tillbook.storage.commits import Claim
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Batch, Snapshot, Table, Warehouse
-from tillbook.tables import DIVIDED_LAKE, FILE_LOG, REJECTS
+from tillbook.tables import DIVIDED_LAKE, FILE_KEY, FILE_LOG, REJECTS
 
 logger = logging.getLogger(__name__)
 
@@ -44,17 +45,18 @@ def compact_table(warehouse: Warehouse, table: Table) -> Compaction:
     return report
 
 
+@until_committed
 def divide_lake(lake: DataFrame | Lake, warehouse: Warehouse) -> int:
     """Copy the lake's files that ``DIVIDED_LAKE`` lacks into it, by feed and day, and count them.
 
     A load from that table opens only the folders that hold a new file, and stages no content.
     """
-    lake = as_lake(lake)
+    lake, new_paths = as_lake(lake), Claim(("path",), warehouse.commit_no())
     listed = lake.listing.select("path", "updated_at", STORED_IN)
     with Staging(warehouse.spark) as staging:
         new = lake.with_content(staging.write(listed.join(warehouse.read(DIVIDED_LAKE), "path", "left_anti")))
         files = classify(new, feeds.ALL_LAKE_FEEDS).withColumn("size", F.octet_length("content"))
-        return warehouse.append(DIVIDED_LAKE, files)
+        return warehouse.append(DIVIDED_LAKE, files, new_paths)
 
 
 def _replace_files(batch: Batch, old: Snapshot, filenames: DataFrame, rows: DataFrame) -> None:
@@ -62,6 +64,7 @@ def _replace_files(batch: Batch, old: Snapshot, filenames: DataFrame, rows: Data
     stored_files = old.stored(old.live).select("batch", "filename").distinct()
     holding = stored_files.join(filenames, "filename", "left_semi")
     touched = [row["batch"] for row in holding.select("batch").distinct().collect()]
+    batch.claims[old.table] = Claim(FILE_KEY, old.commit_no)
     batch.rewrite(old, touched, stack(old.current(touched).join(filenames, "filename", "left_anti"), rows))
 
 
@@ -75,7 +78,7 @@ def replay_journals(
 
     Every stored invoice, credit note, reject and log entry whose ``filename`` is one of the journals'
     paths is replaced, all in one commit. Other rows stay as they are, so a replay can safely be
-    repeated, as it must be if it ends in a ``Conflict`` with another rewrite.
+    repeated, as it must be if it ends in a ``Conflict`` with another rewrite or a load of a journal.
     """
     lake, run = as_lake(lake), run or Run()
     by_feed = [(feed, F.col("feed") == feed.name) for feed in _JOURNAL_FEEDS]

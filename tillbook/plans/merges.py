@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.extract.old_journals import is_stub
 from tillbook.feeds import INVOICES
 from tillbook.lake import rows_of
-from tillbook.plans.runs import Run
+from tillbook.plans.runs import Run, until_committed
+from tillbook.storage.commits import Claim
 from tillbook.storage.scratch import materialize
 from tillbook.storage.warehouse import Table, Warehouse
 from tillbook.tables import (
@@ -27,6 +28,7 @@ from tillbook.versions import (
 )
 
 
+@until_committed
 def merge(
     warehouse: Warehouse, table: Table, source: DataFrame, compared: Sequence[str], wins: Column
 ) -> DataFrame:
@@ -34,13 +36,14 @@ def merge(
 
     A row for a known key is taken if ``wins`` holds, which sees the ``compared`` columns of the
     table's row as the struct ``stored``. Returns the source with ``action``: inserted, updated
-    or kept.
+    or kept. If another merge writes one of the same keys meanwhile, this one decides again.
     """
-    stored = warehouse.read(table).select(*table.key, F.struct(*compared).alias("stored"))
+    before = warehouse.snapshot(table)
+    stored = before.since(0).select(*table.key, F.struct(*compared).alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(wins, "updated").otherwise("kept")
     matched = source.join(stored, list(table.key), "left")
     decided = materialize(matched.withColumn("action", action).drop("stored"))
-    warehouse.append(table, decided.where("action != 'kept'"))
+    warehouse.append(table, decided.where("action != 'kept'"), Claim(table.key, before.commit_no))
     return decided
 
 

@@ -23,6 +23,7 @@ from tillbook.operators.groups import stack
 from tillbook.operators.rows import record
 from tillbook.plans.mail_history import MailHistory, received_hour
 from tillbook.plans.manifests import file_changes
+from tillbook.plans.runs import until_committed
 from tillbook.sources.parquet_files import ParquetFiles
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Snapshot, Table, Warehouse
@@ -79,6 +80,7 @@ def _own_tables(mailbox: Mailbox, by_feeds: Sequence[Feed]) -> tuple[Table, Tabl
     return tuple(replace(table, name=f"{table.name}_{digest}") for table in (OPEN_MAIL, MESSAGE_FILES))
 
 
+@until_committed
 def _carried_forward(
     export: ParquetFiles, mailbox: Mailbox, warehouse: Warehouse, staging: Staging, by_feeds: Sequence[Feed]
 ) -> DataFrame:

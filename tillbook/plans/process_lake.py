@@ -1,6 +1,6 @@
 """Lake to tables: load the files that the warehouse does not have yet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -64,12 +64,14 @@ def load_new_files(
     feeds: Sequence[Feed],
     warehouse: Warehouse,
     run: Run,
+    decided_at: int,
     log_unread: bool = False,
 ) -> tuple[dict[str, FeedLoad], dict[str, int]]:
     """Load the files that ``decisions`` gives a feed and does not skip. Returns, by feed, its load and its skips.
 
     Only the new files are fetched, once, however many feeds there are. Where the lake lies by feed,
-    each feed reads its own straight from there; otherwise they are first staged by feed.
+    each feed reads its own straight from there; otherwise they are first staged by feed. A feed
+    fails if another job has loaded one of its files since the commit that they were ``decided_at``.
     """
     seen, is_new = Observation(), F.expr("feed IS NOT NULL AND NOT skipped")
     counted = decisions.observe(
@@ -87,10 +89,10 @@ def load_new_files(
             warehouse.append(FILE_LOG, run.stamp(decided.where(~is_new).withColumn("outcome", outcome)))
         busy, chosen = [feed for feed in feeds if seen.get["new"][feed.name]], decided.where(is_new)
         if lake.lies_by_feed:
-            loads |= load_feeds(chosen, busy, warehouse, run, lake.with_content)
+            loads |= load_feeds(chosen, busy, warehouse, run, decided_at, lake.with_content)
         elif busy:
             files = lake.with_content(chosen).withColumn("size", F.octet_length("content"))
-            loads |= load_feeds(staging.write(files, ["feed"]), busy, warehouse, run)
+            loads |= load_feeds(staging.write(files, ["feed"]), busy, warehouse, run, decided_at)
     return loads, seen.get["old"]
 
 
@@ -124,7 +126,14 @@ def process_lake(
         decisions = _decide_by_content(lake, scoped, loaded, warehouse, feeds)
     else:
         decisions = decide_by_name(scoped, loaded, feeds, keep=[STORED_IN])
-    loads, skipped = load_new_files(lake, decisions, feeds, warehouse, run)
+    loads, skipped = load_new_files(lake, decisions, feeds, warehouse, run, start)
+    return finish_lake_run(loads, skipped, warehouse, run, start)
+
+
+def finish_lake_run(
+    loads: Mapping[str, FeedLoad], skipped: Mapping[str, int], warehouse: Warehouse, run: Run, start: int
+) -> RunReport:
+    """Store and return the report, with a row per feed, of a run that began at the commit ``start``."""
     counters = [
         {
             "feed": name,

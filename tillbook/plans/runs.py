@@ -4,20 +4,24 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from functools import cached_property
+from functools import cached_property, wraps
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.storage.commits import Conflict
 from tillbook.storage.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class Run:
@@ -57,6 +61,19 @@ def describe(failure: Exception) -> str:
     return f"{type(failure).__name__}: {failure}"
 
 
+def until_committed(step: Callable) -> Callable:
+    """Have a step that looks at the warehouse and then commits once look again after a ``Conflict``, a few times."""
+
+    @wraps(step)
+    def attempts(*arguments, **options):
+        for _ in range(_ATTEMPTS - 1):
+            with suppress(Conflict):
+                return step(*arguments, **options)
+        return step(*arguments, **options)
+
+    return attempts
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
     """Run independent steps at once, so that their Spark jobs share the cluster, and give their results."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -15,7 +15,8 @@ from tillbook.mail.routing import as_source_files, claims_on, with_reach
 from tillbook.plans.attachment_index import updated_index
 from tillbook.plans.feed_loads import FeedLoad, count_by_feed, load_errors, load_feeds
 from tillbook.plans.open_mail import pending_mail
-from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run, side_by_side
+from tillbook.plans.runs import Run, RunReport, counter_rows, finish_run, side_by_side, until_committed
+from tillbook.storage.commits import Claim
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
 from tillbook.tables import FILE_LOG, MAIL_MARKS, SOURCE_FILE, SYNC_RUNS
@@ -57,7 +58,7 @@ def _unfetched(files: DataFrame) -> DataFrame:
 
 
 def _load_attachments(
-    mailbox: Mailbox, warehouse: Warehouse, feeds: Sequence[Feed], take: Take, run: Run
+    mailbox: Mailbox, warehouse: Warehouse, feeds: Sequence[Feed], take: Take, run: Run, start: int
 ) -> dict[str, FeedLoad]:
     """Write the rows of pending attachments, but no marks yet."""
     loads, seen = dict.fromkeys((feed.name for feed in feeds), FeedLoad()), Observation()
@@ -74,16 +75,18 @@ def _load_attachments(
         fetched, faults = seen.get["files"], seen.get["faults"]
         if any(faults.values()):
             warehouse.append(FILE_LOG, run.stamp(_unfetched(files)))
-        loads |= load_feeds(files.where("fetched"), [feed for feed in feeds if fetched[feed.name]], warehouse, run)
+        busy = [feed for feed in feeds if fetched[feed.name]]
+        loads |= load_feeds(files.where("fetched"), busy, warehouse, run, start)
     return {name: replace(load, files_failed=load.files_failed + faults[name]) for name, load in loads.items()}
 
 
+@until_committed
 def _mark_loaded(warehouse: Warehouse, feeds: Sequence[Feed], run: Run) -> Counter[str]:
     """Give a done mark to every message and feed whose rows are stored; count them by feed.
 
     A cursor is committed with the marks, so only what the log has gained since the last ones is read.
     """
-    since, log = warehouse.cursor(_MARKED_UP_TO), warehouse.snapshot(FILE_LOG)
+    log, since = warehouse.snapshot(FILE_LOG), warehouse.cursor(_MARKED_UP_TO)
     if not log.batches_since(since):
         return Counter()
     loaded = log.since(since).where("part_no IS NOT NULL AND outcome != 'unfetched'")
@@ -91,6 +94,7 @@ def _mark_loaded(warehouse: Warehouse, feeds: Sequence[Feed], run: Run) -> Count
     marks, seen = run.stamp(messages.agg(F.count("*").alias("files"))), Observation()
     with warehouse.batch() as batch:
         batch.write(MAIL_MARKS, marks.observe(seen, count_by_feed("marks", feeds)))
+        batch.claims[MAIL_MARKS] = Claim(("msg_id", "feed"), log.commit_no)
         batch.cursors[_MARKED_UP_TO] = log.commit_no
     return Counter(seen.get["marks"])
 
@@ -99,8 +103,9 @@ def sync_once(
     mailbox: Mailbox, warehouse: Warehouse, feeds: Sequence[Feed], take: Take, run: Run
 ) -> tuple[dict[str, FeedLoad], Counter[str]]:
     """Rows and then marks, each counted by feed. The marks that a stopped run still owes come first."""
+    start = warehouse.commit_no()
     owed = _mark_loaded(warehouse, feeds, run)
-    loads = _load_attachments(mailbox, warehouse, feeds, take, run)
+    loads = _load_attachments(mailbox, warehouse, feeds, take, run, start)
     return loads, owed + _mark_loaded(warehouse, feeds, run)
 
 

@@ -8,7 +8,7 @@ from tillbook.feeds import LAKE_FEEDS, Feed
 from tillbook.lake import files_of
 from tillbook.operators.groups import stack
 from tillbook.plans import process_lake as job
-from tillbook.plans.drills import restart_drill
+from tillbook.plans.drills import OvertakenWarehouse, restart_drill
 from tillbook.plans.feed_loads import load_feed
 from tillbook.plans.maintenance import divide_lake
 from tillbook.queries.common import new_run, new_warehouse, read_lake
@@ -132,3 +132,13 @@ def process_lake_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     files = stored_rows(warehouse, LAKE_FEEDS).groupBy("feed", "filename")
     return files.agg(F.count("*").alias("n_rows"))
+
+
+def process_lake_overlapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let one branch's load overtake a full load, repeat the latter, and count each file's rows: none is doubled."""
+    (lake, ledger), warehouse = _lake_and_ledger(spark, data_dir), new_warehouse(spark)
+    contested = [feed.table for feed in LAKE_FEEDS]
+    slow = OvertakenWarehouse(warehouse, contested, lambda own: job.process_lake(lake, own, ledger, etiqueta="NORTE"))
+    for target in (slow, warehouse):
+        job.process_lake(lake, target, ledger)
+    return stored_rows(warehouse, LAKE_FEEDS).groupBy("feed", "filename").agg(F.count("*").alias("n_rows"))

@@ -15,6 +15,7 @@ from tillbook.plans import ingest_mail as ingest
 from tillbook.plans import sync_mail as sync
 from tillbook.plans.attachment_index import updated_index
 from tillbook.plans.drills import WarehouseWithOutage, restart_drill
+from tillbook.plans.lake_arrivals import process_arrivals
 from tillbook.plans.open_mail import pending_mail
 from tillbook.plans.process_lake import process_lake
 from tillbook.queries.common import RUN_DATE, new_run, new_warehouse, read_mailbox
@@ -95,6 +96,16 @@ def mail_to_warehouse_all_formats(spark: SparkSession, data_dir: str) -> DataFra
     return _through_the_lake(mailbox, data_dir, feeds.ALL_LAKE_FEEDS)
 
 
+def process_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With the lake loaded, ingest the mail and load just what it landed; return that last load's counters."""
+    lake, ledger = (read_input(spark, data_dir, name) for name in ("lake_objects", "load_ledger"))
+    warehouse = new_warehouse(spark)
+    process_lake(lake, warehouse, ledger)
+    ingest.ingest_mail(read_mailbox(spark, data_dir), lake, warehouse, run=new_run())
+    counters = process_arrivals(LANDED_FILES, warehouse, ledger).counters
+    return counters.drop("load_error", "duracion_s", "run_id", "processed_at")
+
+
 def _sync_one(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = new_warehouse(spark)
     sync.sync_mail(read_mailbox(spark, data_dir), warehouse, [feed.name])

@@ -2,8 +2,8 @@
 
 A batch writes ``<root>/<table>/batch=<name>/`` for each table it touches, and then one commit makes
 them live (``commits``). Readers take live batches only, so an interrupted job leaves nothing half
-visible. Stored files are never changed. Appends never conflict; of two rewrites of one table that
-overlap in time, the later is refused. Two jobs must still not load the same input at once.
+visible. Stored files are never changed. Of two batches that overlap in time, the later is refused
+if both rewrite one table, or if it has a claim on keys that the earlier has stored.
 """
 
 import time
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.json_text import constant
 from tillbook.schemas import column_types
-from tillbook.storage.commits import REWRITE, Change, CommitLog, Conflict
+from tillbook.storage.commits import REWRITE, Change, Claim, Commit, CommitLog, Conflict
 from tillbook.storage.folders import Folder, NewFolder
 
 MAX_LIVE_BATCHES = 16
@@ -90,6 +90,10 @@ class Snapshot:
     commit_no: int
     added_in: Mapping[str, int]
 
+    @classmethod
+    def of(cls, table: Table, root: Folder, commit: Commit) -> "Snapshot":
+        return cls(table, root / table.name, commit.number, commit.live.get(table.name, {}))
+
     @property
     def live(self) -> list[str]:
         return self.batches_since(0)
@@ -135,6 +139,7 @@ class Batch:
         self.written: dict[Table, NewFolder] = {}
         self.changes: dict[str, Change] = {}
         self.cursors: dict[str, int] = {}
+        self.claims: dict[Table, Claim] = {}
 
     def write(self, table: Table, rows: DataFrame) -> int:
         """Add this batch's rows for a table and count them. No rows leave no files."""
@@ -165,6 +170,17 @@ class Batch:
             rows = rows.hint("rebalance", *table.folders)
         return self._store(table, rows, Change(self.id + REWRITE, old.live, replaced))
 
+    def check_claims(self, latest: Commit) -> None:
+        """Only what a claimed table has gained meanwhile is read, so a job that runs alone pays nothing."""
+        for table, (keys, since) in self.claims.items():
+            now = Snapshot.of(table, self._root, latest)
+            if table in self.written and now.batches_since(since):
+                sides = now.stored([self.changes[table.name].batch]), now.since(since)
+                own, others = (rows.select(*keys).distinct() for rows in sides)
+                if not own.intersect(others).isEmpty():
+                    raise Conflict(f"Another job has meanwhile stored some of these rows in {table.name}.")
+            self.claims[table] = Claim(keys, latest.number)
+
     def _read_back(self, table: Table, rows: DataFrame) -> DataFrame:
         folder = self.written.get(table)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder.path) if folder else rows.limit(0)
@@ -223,7 +239,7 @@ class Warehouse:
         yield batch
         try:
             if batch.changes or batch.cursors:
-                self._commits.add(batch.changes, batch.cursors)
+                self._commits.add(batch.changes, batch.cursors, batch.check_claims)
         except Conflict:
             for folder in batch.written.values():
                 folder.remove()
@@ -232,8 +248,10 @@ class Warehouse:
         if self.expire_after is not None:
             self._own |= {(table.name, batch.changes[table.name].batch): own for table, own in batch.written.items()}
 
-    def append(self, table: Table, rows: DataFrame) -> int:
+    def append(self, table: Table, rows: DataFrame, claim: Claim | None = None) -> int:
         with self.batch() as batch:
+            if claim:
+                batch.claims[table] = claim
             return batch.write(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
@@ -295,5 +313,4 @@ class Warehouse:
         return self._commits.latest().cursors.get(name, 0)
 
     def snapshot(self, table: Table) -> Snapshot:
-        commit = self._commits.latest()
-        return Snapshot(table, self.root / table.name, commit.number, commit.live.get(table.name, {}))
+        return Snapshot.of(table, self.root, self._commits.latest())

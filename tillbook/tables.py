@@ -18,6 +18,8 @@ _SOURCE_FILE = "feed string, etiqueta string, filename string, gmail_msg_id stri
 
 # The columns that tell one source file from all others.
 SOURCE_FILE = list(schemas.column_types(_SOURCE_FILE))
+# Those that do so among the rows of one feed's table.
+FILE_KEY = ("filename", "gmail_msg_id", "part_no")
 
 # The day of a text that starts with ``yyyy-MM-dd`` or ``dd/MM/yyyy``.
 _DAY_OF = "coalesce(try_cast(left({0}, 10) AS date), try_to_date(left({0}, 10), 'dd/MM/yyyy'))"
@@ -98,6 +100,15 @@ MAIL_MARKS = Table(
     sort_by=("received_hour",),
 )
 
+# An index of the names in the ledger and the file log, each with one file that was loaded under it.
+NAME_INDEX = Table(
+    "name_index",
+    "basename string, feed string, filename string, bucket int",
+    partition_by=("bucket",),
+    sort_by=("basename",),
+    rows_per_group=2048,
+)
+
 # What a lake stream must pass over: names in the first ledger, and paths that its state does not hold.
 NAMES_AT_START = Table("names_at_start", "feed string, basename string")
 HANDLED_PATHS = Table("handled_paths", "path string, folder_date date", sort_by=("folder_date",))
