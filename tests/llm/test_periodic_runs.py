@@ -102,7 +102,7 @@ def test_collapsing_changes_only_the_texts_that_have_runs(spark):
     cleaned = collapse_runs(docs)
     assert cleaned.columns == docs.columns
     assert tally(cleaned, "doc_id", "text", "runs") == Counter(
-        [(1, "so and on it goes", "extra"), (2, "left\n alone ", "extra"), (None, None, "extra")]
+        [(1, "so\nand on it goes", "extra"), (2, "left\n alone ", "extra"), (None, None, "extra")]
     )
 
 
@@ -114,3 +114,10 @@ def test_a_table_without_words_has_no_runs(spark, rows):
 def test_a_run_of_one_period_is_refused():
     with pytest.raises(ValueError):
         Repetition(min_repeats=1)
+
+
+def test_collapsing_keeps_the_layout_of_the_rest(spark):
+    before, loop, after = "  Title\r\n\n\tindented  line\n", "buy it now\n", "\nThe end. \n"
+    docs = documents(spark, [(1, before + loop * 30 + after), (2, loop * 30), (3, None), (4, " \n")])
+    expected = {1: before + loop + after, 2: loop, 3: None, 4: " \n"}
+    assert dict(collapse_runs(docs).select("doc_id", "text").collect()) == expected

@@ -36,6 +36,8 @@ from tillbook.operators.rows import let
 _TILES = """id_key long, text_key long, least_period long, first_word long, first_boundary long,
             core_end long, words array<int>"""
 _FRAGMENT = (*DOCUMENT_KEY, "period", "start", "end")
+# Each word with the white space before it, and then the white space that ends the text.
+_SPACED_WORD = r"\s*\S*"
 
 
 @dataclass(frozen=True)
@@ -165,6 +167,17 @@ def _within(spans: Column, words: Column) -> Column:
     return F.flatten(F.transform(spans, own_words))
 
 
+def _with_runs(docs: DataFrame, repetition: Repetition) -> DataFrame:
+    """Each whole ``row`` and its ``text``, with its ``runs`` and kept ``spans``, which are null if it has no run."""
+    rows, has_tiles = with_whole_row(docs), _has_tiles(repetition)
+    tiled = store_result(rows.where(has_tiles).select(*document_key(), "row")).withColumn("text", F.col("row.text"))
+    tiles = map_texts(tiled.select(*DOCUMENT_KEY, whole_text().alias("text")), partial(_cut_tiles, repetition), _TILES)
+    runs = store_result(_per_document(_stitched(_solved(tiles, repetition), repetition)))
+
+    # The runs grow with the corpus, so they are never broadcast.
+    return stack(tiled.join(runs.hint("merge"), list(DOCUMENT_KEY), "left"), rows.where(~has_tiles))
+
+
 def find_runs(docs: DataFrame, repetition: Repetition = LOOPS) -> DataFrame:
     """Add ``runs``, each with ``start``, ``period`` and ``length`` in words, and the ``collapsed`` text.
 
@@ -176,21 +189,19 @@ def find_runs(docs: DataFrame, repetition: Repetition = LOOPS) -> DataFrame:
     one task and solved by many. Ids may be null, repeated rows each get the same result, and an
     empty table stays empty.
     """
-    rows, has_tiles = with_whole_row(docs), _has_tiles(repetition)
-    tiled = store_result(rows.where(has_tiles).select(*document_key(), "row")).withColumn("text", F.col("row.text"))
-    tiles = map_texts(tiled.select(*DOCUMENT_KEY, whole_text().alias("text")), partial(_cut_tiles, repetition), _TILES)
-    runs = store_result(_per_document(_stitched(_solved(tiles, repetition), repetition)))
-
-    # The runs grow with the corpus, so they are never broadcast.
-    found = stack(tiled.join(runs.hint("merge"), list(DOCUMENT_KEY), "left"), rows.where(~has_tiles))
-    words = words_of(whole_text())
+    found, words = _with_runs(docs, repetition), words_of(whole_text())
     kept = F.when(F.isnull("spans"), words).otherwise(let(words, partial(_within, F.col("spans"))))
     added = {"runs": F.coalesce("runs", F.array()), "collapsed": F.array_join(kept, " ")}
     return found.withColumns(added).select(*(f"row.{name}" for name in columns_except(docs, list(added))), *added)
 
 
 def collapse_runs(docs: DataFrame, repetition: Repetition = LOOPS) -> DataFrame:
-    """Replace each text that has runs by its collapsed form. All other values stay as they are."""
-    found = find_runs(with_whole_row(docs), repetition)
-    text = F.when(F.size("runs") > 0, F.col("collapsed")).otherwise(F.col("text"))
-    return found.select(F.inline(F.array(F.col("row").withField("text", text))))
+    """Cut the words that ``find_runs`` drops out of each text, together with the white space before them.
+
+    So the rest keeps its lines, paragraphs and indentation. Texts without runs, null ones too, and all
+    other values stay as they are.
+    """
+    spaced_words = F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0)
+    kept = F.array_join(let(spaced_words, partial(_within, F.col("spans"))), "")
+    text = F.when(F.isnull("spans"), F.col("text")).otherwise(kept)
+    return _with_runs(docs, repetition).select(F.inline(F.array(F.col("row").withField("text", text))))
