@@ -12,8 +12,8 @@ from tests.llm import brute_force
 from tests.llm.made_up import documents, odd_documents, tally, with_clashes
 from tillbook.llm import queries
 from tillbook.llm.arrays import BLOCK_BYTES
-from tillbook.llm.bin_patterns import Pattern, best_fit_decreasing, pack_sizes, reduce_by_dominance
-from tillbook.llm.packing import Packing, cut_pieces, pack_documents, place_pieces
+from tillbook.llm.bin_patterns import Pattern, best_fit_decreasing, lower_bound, pack_sizes, reduce_by_dominance
+from tillbook.llm.packing import Packing, PackingReport, cut_pieces, pack_documents, packing_report, place_pieces
 from tillbook.llm.vocabulary import Vocabulary, tokenizer_file
 
 
@@ -62,6 +62,19 @@ def test_the_reduction_never_costs_a_bin(sizes):
     assert sum(pattern.bins for pattern in fixed) + rest == brute_force.fewest_bins(sizes, 30)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.integers(1, 30), max_size=9), st.sampled_from([30, 31]))
+def test_the_lower_bound_lies_between_the_volume_and_the_optimum(sizes, capacity):
+    assert sum(sizes) / capacity <= lower_bound(Counter(sizes), capacity) <= brute_force.fewest_bins(sizes, capacity)
+
+
+def test_a_report_proves_a_packing_optimal_although_it_has_much_padding(spark):
+    pieces, packing = with_clashes(spark.range(30).selectExpr("if(id < 10, 70, 35) AS length")), Packing(100, 0)
+    assert packing_report(pieces.where("length = 70"), packing) == PackingReport(10, 700, 10, 300, 10)
+    assert packing_report(pieces, packing) == PackingReport(30, 1400, 20, 600, 17)
+    assert packing_report(pieces.limit(0), packing) == PackingReport(0, 0, 0, 0, 0)
+
+
 def test_singles_pairs_and_triples_are_fixed():
     fixed, remaining = reduce_by_dominance({99: 4, 70: 2, 30: 3, 60: 1, 39: 1, 42: 1, 25: 1}, 100)
     assert not remaining

@@ -1,3 +1,4 @@
+import math
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from tests.llm.made_up import documents, odd_documents, prose, tally
 from tillbook.llm import queries
 from tillbook.llm.arrays import BLOCK_BYTES
 from tillbook.llm.crc_matrices import crc32
-from tillbook.llm.resampling import Resampling, importance_ranks, resample
+from tillbook.llm.resampling import Resampling, divergence_from, importance_ranks, resample
 
 RESULT = ("doc_id", "n_features", "weight", "score", "rank")
 WANTED = "ba be bi"
@@ -61,6 +62,18 @@ def test_the_sample_resembles_the_target_and_keeps_its_rows_unchanged(spark):
     assert sum(doc_id % 5 == 0 for doc_id, *_ in sample) >= 35
 
 
+def test_the_divergence_equals_its_definition_and_is_nil_for_the_target_itself(spark):
+    def shares(words):
+        counts = Counter(zlib.crc32(word.encode()) % 7 for word in words)
+        return [(counts[bucket] + 1) / (len(words) + 7) for bucket in range(7)]
+
+    unigrams, target = Resampling(width=1, buckets=7), documents(spark, [(1, "A a b")])
+    docs = documents(spark, [(1, "c d"), (1, "c d"), (None, "a"), (2, None)])
+    expected = sum(p * math.log(p / q) for p, q in zip(shares("aab"), shares("cdcda"), strict=True))
+    assert divergence_from(target, docs, unigrams) == pytest.approx(expected)
+    assert divergence_from(target, target, unigrams) == divergence_from(docs.limit(0), docs.limit(0), unigrams) == 0
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not importance_ranks(documents(spark, []), documents(spark, []), Resampling()).collect()
 

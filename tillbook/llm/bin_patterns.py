@@ -7,7 +7,7 @@ for any number of equal bins. The work and the result grow with the capacity, no
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import islice, repeat, takewhile
+from itertools import accumulate, islice, repeat, takewhile
 from typing import NamedTuple
 
 
@@ -117,3 +117,20 @@ def pack_sizes(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
         raise ValueError(f"Every size must be from 1 to {capacity}.")
     fixed, remaining = reduce_by_dominance(counts, capacity)
     return fixed + best_fit_decreasing(remaining, capacity)
+
+
+def lower_bound(counts: Mapping[int, int], capacity: int) -> int:
+    """No packing has fewer bins than this (Martello and Toth's second bound).
+
+    Each item over half the capacity needs a bin of its own. For any size up to half, the items from
+    that size to half need more bins for what exceeds the room in those own bins that can take one.
+    """
+    sizes = sorted(counts)
+    n_below = [0, *accumulate(counts[size] for size in sizes)]
+    load_below = [0, *accumulate(size * counts[size] for size in sizes)]
+    half, further = bisect_right(sizes, capacity // 2), 0
+    for first, size in enumerate(sizes[:half]):
+        end = bisect_right(sizes, capacity - size)
+        excess = load_below[end] - load_below[first] - capacity * (n_below[end] - n_below[half])
+        further = max(further, -(-excess // capacity))
+    return n_below[-1] - n_below[half] + further

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import byte_strings, flat_lists, offsets_of, owners, ranges, run_sums
-from tillbook.llm.bin_patterns import Pattern, pack_sizes
+from tillbook.llm.bin_patterns import Pattern, lower_bound, pack_sizes
 from tillbook.llm.cells import Rows, map_texts
 from tillbook.llm.corpus import LeanStaging, columns_except, store_result, whole_text
 from tillbook.llm.vocabulary import Vocabulary, split_words
@@ -41,6 +41,17 @@ class Packing:
             raise ValueError(f"The capacity must be from 1 to {MAX_CAPACITY}.")
 
 
+@dataclass(frozen=True)
+class PackingReport:
+    """A packing's ``sequences`` and their unused ``padding`` tokens. None can have under ``fewest_possible``."""
+
+    pieces: int
+    tokens: int
+    sequences: int
+    padding: int
+    fewest_possible: int
+
+
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, packing: Packing) -> DataFrame:
     """One row per piece of each row's tokens: ``doc_id, piece, start, length, packed_ids``.
 
@@ -84,6 +95,12 @@ def _slots(patterns: Sequence[Pattern]) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT)).T), _SLOT)
 
 
+def _length_or_zero(packing: Packing) -> Column:
+    """All lengths that fit no sequence become 0, so that they cannot swell the histogram."""
+    length = F.col("length").cast("long")
+    return F.when(length.between(1, packing.capacity), length).otherwise(0).alias("length")
+
+
 def place_pieces(pieces: DataFrame, packing: Packing) -> DataFrame:
     """Add ``sequence_id``, from 0, and ``offset`` to rows with a ``length`` from 1 to the capacity.
 
@@ -91,9 +108,9 @@ def place_pieces(pieces: DataFrame, packing: Packing) -> DataFrame:
     the order of a hash of the row, which also mixes the sources, and are numbered in range slices,
     so one length may hold any share of the rows. Any other length, or a null one, is refused.
     """
-    spark, length = pieces.sparkSession, F.col("length").cast("long")
+    spark = pieces.sparkSession
     rows = pieces.select(
-        F.when(length.between(1, packing.capacity), length).otherwise(0).alias("length"),
+        _length_or_zero(packing),
         F.struct("*").alias("row"),
         F.xxhash64(F.struct("*").cast("string")).alias("turn"),
         F.monotonically_increasing_id().alias("row_no"),
@@ -112,6 +129,19 @@ def place_pieces(pieces: DataFrame, packing: Packing) -> DataFrame:
     )
 
 
+def packing_report(pieces: DataFrame, packing: Packing) -> PackingReport:
+    """What ``place_pieces`` would make of these rows, from one aggregation and without placing any.
+
+    Where ``sequences`` equals ``fewest_possible``, the packing is proven optimal for these pieces.
+    An empty table gives zeros, repeated rows each count, and the same lengths are refused.
+    """
+    counts = dict(pieces.groupBy(_length_or_zero(packing)).count().collect())
+    sequences = sum(pattern.bins for pattern in pack_sizes(counts, packing.capacity))
+    tokens = sum(length * n for length, n in counts.items())
+    padding, fewest = sequences * packing.capacity - tokens, lower_bound(counts, packing.capacity)
+    return PackingReport(sum(counts.values()), tokens, sequences, padding, fewest)
+
+
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing) -> DataFrame:
     """The sequences themselves: ``sequence_id, n_tokens, packed_ids`` and the ``pieces`` that they hold.
 

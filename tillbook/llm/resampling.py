@@ -149,3 +149,14 @@ def resample(docs: DataFrame, target: DataFrame, settings: Resampling) -> DataFr
     """The rows that ``importance_ranks`` draws, with all their columns unchanged."""
     ranked = _ranked(_scored(docs, target, settings, F.struct("*").alias("row")), settings)
     return ranked.where(F.isnotnull("rank")).select("row.*")
+
+
+def divergence_from(target: DataFrame, docs: DataFrame, settings: Resampling) -> float:
+    """How unlike the target a corpus is: the Kullback-Leibler divergence of their buckets' shares, in nats.
+
+    By how much it falls from a corpus to its sample tells whether the drawing worked, and lets settings
+    be compared without training on each sample. All texts count whole, repeated ones each time and null
+    ones as empty. As for the gains, one is added to each count, so an empty table is uniform.
+    """
+    wanted, found = (bucket_counts(texts, settings) + 1.0 for texts in (target, docs))
+    return float(np.average(np.log(wanted * found.sum() / (found * wanted.sum())), weights=wanted))
