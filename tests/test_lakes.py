@@ -1,13 +1,18 @@
 """Each form of lake gives the chosen files' content at a cost that follows those files."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.probes import jobs_of, metric, spoil
-from tests.samples import frame, lake_object
+from tests.samples import frame, lake_object, receipt
+from tillbook.feeds import INVOICES
 from tillbook.plans.maintenance import divide_lake
+from tillbook.plans.process_lake import process_lake
 from tillbook.sources.inputs import read_input
 from tillbook.sources.lakes import FileLake, JoinedLake, TableLake, as_lake
 from tillbook.storage.scratch import materialize
@@ -54,6 +59,19 @@ def test_any_number_of_files_takes_the_same_jobs_and_no_content_is_shuffled(spar
     assert jobs == {2}
 
 
+def test_files_that_lie_together_are_parsed_by_several_tasks(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "256k"})
+    rows, shares = [lake_object(f"A/FAC{number}.txt", receipt(str(number))) for number in range(400)], []
+
+    def parse(files):
+        shares.extend(row["count"] for row in files.groupBy(F.spark_partition_id()).count().collect())
+        return INVOICES.parse(files)
+
+    report = process_lake(file_lake(spark, tmp_path, rows, 1), warehouse, feeds=[replace(INVOICES, parse=parse)])
+    assert report.counters.first()["cargados"] == sum(shares) == len(rows)
+    assert max(shares) < len(rows) / 4
+
+
 def test_row_groups_without_a_chosen_file_are_not_read(spark, tmp_path):
     rows = objects("abcdef")
     lake = file_lake(spark, tmp_path, rows, 1, row_group_size=2, use_dictionary=False)

@@ -70,8 +70,9 @@ def load_new_files(
     """Load the files that ``decisions`` gives a feed and does not skip. Returns, by feed, its load and its skips.
 
     Only the new files are fetched, once, however many feeds there are. Where the lake lies by feed,
-    each feed reads its own straight from there; otherwise they are first staged by feed. A feed
-    fails if another job has loaded one of its files since the commit that they were ``decided_at``.
+    each feed reads its own straight from there; otherwise they are first staged by feed. If another
+    job has loaded one of a feed's files since the commit that they were ``decided_at``, the feed
+    reports that as its error, and commits only the files of other names.
     """
     seen, is_new = Observation(), F.expr("feed IS NOT NULL AND NOT skipped")
     counted = decisions.observe(
@@ -89,10 +90,13 @@ def load_new_files(
             warehouse.append(FILE_LOG, run.stamp(decided.where(~is_new).withColumn("outcome", outcome)))
         busy, chosen = [feed for feed in feeds if seen.get["new"][feed.name]], decided.where(is_new)
         if lake.lies_by_feed:
-            loads |= load_feeds(chosen, busy, warehouse, run, decided_at, lake.with_content)
+            loads |= load_feeds(chosen, busy, warehouse, run, decided_at, lake.with_content, keep_uncontested=True)
         elif busy:
             files = lake.with_content(chosen).withColumn("size", F.octet_length("content"))
-            loads |= load_feeds(staging.write(files, ["feed"]), busy, warehouse, run, decided_at)
+            if not lake.is_read_evenly:
+                # Spark packs the largest staged files into one task, which would then do most of the parsing.
+                files = files.hint("rebalance", "filename")
+            loads |= load_feeds(staging.write(files, ["feed"]), busy, warehouse, run, decided_at, keep_uncontested=True)
     return loads, seen.get["old"]
 
 
