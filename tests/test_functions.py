@@ -49,6 +49,13 @@ def test_only_plain_numbers_are_numbers(spark):
     check(spark, amounts.whole_number, {"007": 7, "7.0": None, "9" * 19: None})
 
 
+@pytest.mark.parametrize("read", [amounts.comma_amount, amounts.whole_number, dates.parse_local_time])
+def test_a_text_is_prepared_once_for_reading_also_within_an_array(spark, read):
+    rows = spark.range(1).selectExpr("array(string(id)) AS texts")
+    values = rows.select(F.transform("texts", lambda text: read(F.reverse(text))).alias("values"))
+    assert values._jdf.queryExecution().optimizedPlan().toString().count("reverse(") == 1
+
+
 def test_cents_go_half_up_as_printed(spark):
     cases = {1.005: Decimal("1.01"), -2.675: Decimal("-2.68"), 1e30: None}
     check(spark, amounts.cents, cases, "double")

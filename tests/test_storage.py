@@ -11,8 +11,9 @@ from tests.probes import spoil
 from tests.samples import frame, lake_object, message, text_part
 from tillbook.lake import in_scope
 from tillbook.plans.maintenance import compact_table
+from tillbook.sources.arrow_files import open_tree
 from tillbook.sources.json_lines import read_mail_export, write_json_lines
-from tillbook.sources.lake_tree import pack_tree, read_tree, write_tree
+from tillbook.sources.lake_tree import add_files, pack_tree, read_tree, write_tree
 from tillbook.storage.commits import Change, CommitLog, Conflict
 from tillbook.storage.folders import Folder
 from tillbook.storage.scratch import Staging, materialize, scratch_scope
@@ -194,6 +195,34 @@ def test_a_tree_gives_back_every_file_whatever_its_name(spark, warehouse, tmp_pa
     assert_rows(read_tree(spark, root).select("path", "content"), expected)
 
 
+def test_tasks_write_aside_in_their_own_folders_and_make_only_missing_ones(spark, tmp_path, monkeypatch):
+    root, calls = tmp_path / "tree", tmp_path / "calls"
+    (root / "old").mkdir(parents=True)
+
+    class Recording:
+        def __init__(self, tree):
+            self.tree, self.get_file_info, self.open_output_stream = tree, tree.get_file_info, tree.open_output_stream
+
+        def create_dir(self, path):
+            with calls.open("a") as log:
+                log.write(f"made {path}\n")
+            self.tree.create_dir(path)
+
+        def move(self, source, target):
+            with calls.open("a") as log:
+                log.write(f"from {Path(source).parent}\n")
+            self.tree.move(source, target)
+
+    monkeypatch.setattr("tillbook.sources.lake_tree.open_tree", lambda uri: Recording(open_tree(uri)))
+    objects = spark.range(0, 40, 1, 4).selectExpr("if(id = 0, 'new/', 'old/') || id AS path", "binary('x') AS content")
+    add_files(objects, str(root))
+
+    logged = calls.read_text().splitlines()
+    assert len({line for line in logged if line.startswith("from ")}) == 4
+    assert (logged.count("made old"), logged.count("made new")) == (0, 1)
+    assert [file.read_bytes() for file in root.rglob("*") if file.is_file()] == [b"x"] * 40
+
+
 def test_a_mail_export_gives_back_every_value(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "America/Caracas"})
     # Made-up messages.
