@@ -117,3 +117,18 @@ def test_a_frame_without_files_is_scanned_once_for_its_content(spark, tmp_path):
     listed = scanned.value
     assert_rows(chosen, contents(objects("abc") + objects("xyz"), "bcxy".__contains__))
     assert scanned.value - listed == 3
+
+
+def test_a_load_scans_the_lake_once_to_decide_and_once_for_content(spark, warehouse):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    lake = frame(spark, "lake_objects", [lake_object(f"A/FAC{number}.txt", receipt(number)) for number in "123"])
+    ledger = frame(spark, "load_ledger", [{"feed": INVOICES.name, "filename": "FAC1.txt"}])
+    report = process_lake(lake.mapInArrow(counting, lake.schema), warehouse, ledger, feeds=[INVOICES])
+    assert report.counters.select("skipped", "cargados").collect() == [(1, 2)]
+    assert scanned.value == 2 * 3

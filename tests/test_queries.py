@@ -56,6 +56,11 @@ def test_a_restart_query_really_was_stopped(name, results):
     assert any(batch.name.removeprefix("batch=") not in commits for batch in root.glob("*/batch=*"))
 
 
+@pytest.mark.parametrize("name", ["mail_to_warehouse", "mail_to_warehouse_all_formats"])
+def test_a_file_s_origin_is_told_without_opening_the_landed_files(name, results):
+    assert not any("/landed_files/" in file for file in results[name].result().inputFiles())
+
+
 def test_only_estimates_lack_an_exact_answer():
     inexact = QUERIES.keys() - SQL_FILES.keys() - set(BRUTE_FORCED)
     assert {name.split("_")[0] for name in inexact} <= {"approx", "learn", "forecast", "predict", "unusual"}

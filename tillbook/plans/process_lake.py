@@ -126,11 +126,12 @@ def process_lake(
         scoped = scoped.where(feed_of("path", feeds).isin([feed.name for feed in wanted]))
 
     loaded = _loaded_files(warehouse, ledger, feeds)
-    if by_content:
-        decisions = _decide_by_content(lake, scoped, loaded, warehouse, feeds)
-    else:
-        decisions = decide_by_name(scoped, loaded, feeds, keep=[STORED_IN])
-    loads, skipped = load_new_files(lake, decisions, feeds, warehouse, run, start)
+    with Staging(warehouse.spark) as staging:
+        if by_content:
+            decisions = _decide_by_content(lake, scoped, loaded, warehouse, feeds)
+        else:
+            decisions = decide_by_name(scoped, loaded, feeds, keep=[STORED_IN], store=staging.write)
+        loads, skipped = load_new_files(lake, decisions, feeds, warehouse, run, start)
     return finish_lake_run(loads, skipped, warehouse, run, start)
 
 

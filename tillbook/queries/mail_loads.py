@@ -23,7 +23,7 @@ from tillbook.reports import intake
 from tillbook.sources.inputs import read_input
 from tillbook.storage.scratch import Staging
 from tillbook.storage.warehouse import Warehouse
-from tillbook.tables import LANDED_FILES, MAIL_MARKS, REJECTS, ZELLE_PAYMENTS
+from tillbook.tables import LANDED_FILES, LANDING_LOG, MAIL_MARKS, REJECTS, ZELLE_PAYMENTS
 
 
 def land_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def _through_the_lake(mailbox: Mailbox, data_dir: str, lake_feeds: Sequence[Feed
     process_lake(ingest.whole_lake(lake, warehouse), warehouse, ledger, feeds=lake_feeds)
 
     files = intake.stored_rows(warehouse, lake_feeds).groupBy("feed", "filename", "etiqueta").count()
-    landed = warehouse.read(LANDED_FILES).selectExpr("path AS filename", "msg_id")
+    landed = warehouse.read(LANDING_LOG).where("outcome = 'uploaded'").selectExpr("path AS filename", "msg_id")
     return files.join(landed, "filename", "left").selectExpr(
         "feed", "filename", "etiqueta", "msg_id IS NOT NULL AS from_mail", "count AS n_rows"
     )
